@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from txwatch.schemas import ARCHIVED_TABLES
@@ -18,12 +19,11 @@ PROCESSING_TIMES = {
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table that the folder holds."""
+    """An in-process DuckDB that holds the folder's tables."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in ARCHIVED_TABLES:
-        # Loaded rather than viewed: Parquet's statistics leave NaN out, and would hide such rows.
-        connection.execute(f"CREATE TABLE {name} AS FROM '{folder}/{name}.parquet'")
+        connection.from_arrow(pq.read_table(f"{folder}/{name}.parquet")).create(name)
     return connection
 
 

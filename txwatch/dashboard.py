@@ -4,9 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from txwatch import tables
 from txwatch.functions.times import DAY
 from txwatch.operators import widgets
 from txwatch.session import in_parallel
@@ -26,6 +28,18 @@ class Snapshot:
     minute_counts: DataFrame
     cardholders: DataFrame
 
+    @classmethod
+    def of_pipeline(cls, warehouse: Warehouse, cardholders: DataFrame, as_of: datetime) -> Self:
+        """The tables that the pipeline has stored, as they are now."""
+        return cls(
+            as_of,
+            warehouse.read(tables.PAYMENTS),
+            warehouse.read(tables.FRAUD_ALERTS),
+            warehouse.read(tables.HIGH_VALUE_ALERTS),
+            warehouse.read(tables.MINUTE_COUNTS),
+            cardholders,
+        )
+
 
 PAGES: dict[str, dict[str, Callable[[Snapshot], DataFrame]]] = {
     "monitoring": {

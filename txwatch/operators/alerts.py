@@ -6,8 +6,9 @@ row repeats the alert, and the outbox sends one message per `alert_id`.
 
 from dataclasses import dataclass
 from datetime import timedelta
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.text import full_name
@@ -17,6 +18,7 @@ from txwatch.operators.skew import join_dimension, replicated, salted
 from txwatch.operators.watchlist import listed_cards
 from txwatch.operators.windows import LATENESS
 from txwatch.schemas import POSITION
+from txwatch.session import shuffle_partitions
 
 FRAUD = "FRAUD_WATCHLIST_MATCH"
 HIGH_VALUE = "HIGH_VALUE_TRANSACTION"
@@ -52,14 +54,18 @@ class Matching:
         within: match only this close in time. Without it, two streams are remembered for ever.
         lateness: two streams drop rows that are further behind than this. None drops nothing.
         salts: over how many tasks two streams spread one card. Each entry is stored that many
-            times. It cannot change once a job has state.
+            times. It cannot change once a job has state. None chooses by the cluster's size.
     """
 
     active_only: bool = False
     effective_only: bool = False
     within: timedelta | None = None
     lateness: timedelta | None = LATENESS
-    salts: int = 8
+    salts: int | None = None
+
+    def salt_count(self, spark: SparkSession) -> int:
+        """More salts shrink a hot card's task but swell all others; a square root evens that out."""
+        return self.salts or isqrt(8 * shuffle_partitions(spark))
 
 
 def match_watchlist(
@@ -237,9 +243,8 @@ def _join_streams(payments: DataFrame, entries: DataFrame, matching: Matching) -
     if matching.lateness is not None:
         payments = payments.withWatermark("payment_clock", duration(matching.lateness))
         entries = entries.withWatermark("entry_clock", duration(matching.lateness))
-    matches = salted(payments, matching.salts).join(
-        replicated(entries, matching.salts), ["card_number", "salt"]
-    )
+    salts = matching.salt_count(payments.sparkSession)
+    matches = salted(payments, salts).join(replicated(entries, salts), ["card_number", "salt"])
     if matching.within is not None:
         # From a range on the clocks, in this form, Spark works out when it can forget a row.
         seconds = int(matching.within.total_seconds()) + 1

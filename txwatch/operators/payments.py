@@ -80,23 +80,16 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 
 
 def without_copies(payments: DataFrame) -> DataFrame:
-    """Each distinct payload once, however far apart its copies arrive.
+    """One payment of each distinct payload, however far apart its copies arrive.
 
     A stream remembers a 32-byte digest per payload. Streaming deduplication has no map-side
     step, so a salted first stage thins out a retry storm before it can reach a single task.
     """
-    if not payments.isStreaming:
-        return payments.select(*PAYMENT.names).distinct()
     # Adding zero turns -0.0 into 0.0, which it equals.
     payload = F.struct(*PAYMENT.names).withField("amount", F.col("amount") + 0.0)
     digested = payments.withColumn("digest", F.unhex(F.sha2(F.to_json(payload), 256)))
-    return (
-        salted(digested, _COPY_SALTS)
-        .select(*PAYMENT.names, "digest", "salt")
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .select(*PAYMENT.names)
-    )
+    thinned = salted(digested, _COPY_SALTS).dropDuplicates(["digest", "salt"])
+    return thinned.dropDuplicates(["digest"]).select(*payments.columns)
 
 
 def with_event_time(payments: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from txwatch.storage.scratch import materialize
 
 # Session setting: a key with fewer rows than this is not worth splitting.
 MIN_HOT_ROWS = "spark.txwatch.skew.minHotRows"
-_DEFAULT_MIN_HOT_ROWS = 20_000
+_DEFAULT_MIN_HOT_ROWS = 30_000
+# A low guess at the stored size of a row, to tell from a table's size that it has few rows.
+_BYTES_PER_ROW = 8
 
 # Bounds the samples below, and so everything that is collected or broadcast from them.
 _MAX_TASKS = 1024
@@ -44,6 +46,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     divided, never what the result is.
     """
     spark = rows.sparkSession
+    if _estimated_bytes(rows) <= min_hot_rows(spark) * _BYTES_PER_ROW:
+        return {}
     tasks = task_count(spark)
     draws = (
         rows.select(key_hash(keys).alias("key"), F.rand(1).alias("ticket"))
@@ -67,7 +71,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark sizes the rows within the session's `autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(rows) <= threshold
 
 
 def salts_per_key(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
@@ -122,3 +126,7 @@ def join_dimension(
     salts = salts_per_key(hot, keys)
     spread = salted(facts, salts, spread_by)
     return spread.join(replicated(dimension, salts), [*keys, "salt"], how).drop("salt")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
 from txwatch.functions.columns import once
 from txwatch.functions.json_objects import members_to_json, object_members
@@ -69,14 +70,12 @@ def field_profile(lines: DataFrame) -> DataFrame:
     """Per top-level field of the lines: the narrowest type that holds all its values."""
     members = _with_members(lines).select(F.inline("members"))
     is_long = F.col("text").rlike(r"^-?\d+$") & F.isnotnull(F.col("text").try_cast("long"))
-    value_type = (
-        F.when(F.col("kind") == "number", F.when(is_long, "long").otherwise("double"))
-        .when(F.col("kind") != "null", F.col("kind"))
-    )
+    kind, number_type = F.col("kind"), F.when(is_long, "long").otherwise("double")
+    value_type = F.when(kind == "number", number_type).when(kind != "null", kind)
     profile = members.groupBy(F.col("name").alias("field_name")).agg(
         F.sort_array(F.collect_set(value_type)).alias("types"),
         F.count("*").alias("line_count"),
-        F.count_if(F.col("kind") == "null").alias("null_count"),
+        F.count_if(kind == "null").alias("null_count"),
     )
     inferred = (
         F.when(F.size("types") == 1, F.get("types", 0))
@@ -92,6 +91,17 @@ def field_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def profiled_schema(profile: DataFrame) -> StructType:
+    """The schema that a `field_profile` describes. Entry fields and nested values stay text."""
+    types = {"long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
+    schema = StructType(list(WATCHLIST_ENTRY))
+    for field in profile.where("NOT is_known").orderBy("field_name").toLocalIterator():
+        # Spark cannot tell columns apart by case alone.
+        if field.field_name.lower() not in map(str.lower, schema.names):
+            schema.add(field.field_name, types.get(field.inferred_type, StringType()))
+    return schema
+
+
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: how many of its lines were blank, broken, incomplete or carried stray fields."""
     is_entry, is_blank = F.col("is_object"), ~has_content("line_text")

@@ -7,11 +7,10 @@ stream that is when Spark emits it; on a table the same functions return the clo
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from txwatch.functions.times import HOUR, MINUTE, duration, shifted
-from txwatch.operators.ordered import trailing_sums
+from txwatch.functions.times import DAY, HOUR, MINUTE, duration, shifted, slot_number
 from txwatch.operators.payments import timed
 from txwatch.storage.scratch import materialize
 
@@ -32,13 +31,14 @@ def window_counts(
     groups = [*keys, F.expr("window.start AS window_start"), F.expr("window.end AS window_end")]
     measures = [F.count("*").alias("transaction_count"), *measures]
     if not rows.isStreaming:
-        return _closed(rows, groups, measures, F.col("window_end"), lateness)
+        return _closed(rows.groupBy(*groups), measures, lateness)
     # Watermarks start at 1970, so a window from a clock that was reset would be late from the
     # outset. State is therefore closed by a copy of the window's end that is never that early.
     closes_at = F.greatest("window.end", F.timestamp_seconds(F.lit(1))).alias(
         "closes_at", metadata=rows.schema["window"].metadata
     )
-    return rows.select("*", closes_at).groupBy(*groups, "closes_at").agg(*measures).drop("closes_at")
+    counts = rows.select("*", closes_at).groupBy(*groups, "closes_at").agg(*measures)
+    return counts.drop("closes_at")
 
 
 def tumbling_count(
@@ -96,10 +96,23 @@ def traffic_spikes(
 ) -> DataFrame:
     """The minutes with more than `factor` times the mean count of the minutes before them."""
     minutes = look_back // MINUTE
-    count = F.col("transaction_count")
-    counts = trailing_sums(minute_counts, [], "window_start", look_back, (), earlier=count)
-    spikes = counts.where((count >= min_count) & (count * minutes > F.col("earlier") * factor))
-    return spikes.select("window_start", count, (F.col("earlier") / minutes).alias("baseline"))
+    block_size = max(look_back, DAY)
+    block = slot_number("window_start", block_size)
+    # The series is cut into blocks. A minute near the end of one is also lent to the next.
+    lent_to = slot_number(shifted("window_start", look_back), block_size)
+    before = (
+        Window.partitionBy("block")
+        .orderBy(slot_number("window_start", MINUTE))
+        .rangeBetween(-minutes, -1)
+    )
+    count, earlier = F.col("transaction_count"), F.col("earlier")
+    return (
+        minute_counts.withColumn("block", F.explode(F.sequence(block, lent_to)))
+        .withColumn("earlier", F.zeroifnull(F.sum(count).over(before)))
+        .where(F.col("block") == block)
+        .where((count >= min_count) & (count * minutes > earlier * factor))
+        .select("window_start", count, (earlier / minutes).alias("baseline"))
+    )
 
 
 def _watermarked(payments: DataFrame, lateness: timedelta) -> DataFrame:
@@ -110,13 +123,7 @@ def _declined_count() -> Column:
     return F.expr("count_if(status = 'DECLINED') AS declined_count")
 
 
-def _closed(
-    rows: DataFrame,
-    groups: Sequence[Column | str],
-    measures: Sequence[Column],
-    end: Column,
-    lateness: timedelta,
-) -> DataFrame:
-    windows = materialize(rows.groupBy(*groups).agg(*measures, F.max("event_time").alias("latest")))
+def _closed(grouped: GroupedData, measures: Sequence[Column], lateness: timedelta) -> DataFrame:
+    windows = materialize(grouped.agg(*measures, F.max("event_time").alias("latest")))
     watermark = windows.agg(shifted(F.max("latest"), -lateness)).scalar()
-    return windows.where(end <= watermark).drop("latest")
+    return windows.where(F.col("window_end") <= watermark).drop("latest")

@@ -9,7 +9,7 @@ from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import FEEDS, LISTING_TIME, STORED
 from txwatch.plans.stages import DECODE_ENVELOPE_SQL
 from txwatch.sources.kafka import KafkaConnection, live_topic
-from txwatch.sources.watchlist_files import file_name, restore_files
+from txwatch.sources.watchlist_files import file_name, restore_files, stream_typed
 from txwatch.storage.warehouse import Warehouse
 from txwatch.streaming import layers
 from txwatch.streaming.runner import append_to_table
@@ -88,8 +88,8 @@ def quarantine_transactions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Keep the messages that validation drops, with the reasons and the text, for repair."""
-    rejected = payments.rejected_records(payments.decode_envelope(Inputs(spark, data_dir).topic()))
-    return append_to_table(rejected, Warehouse(spark, root), tables.QUARANTINE)
+    raw_messages = payments.decode_envelope(Inputs(spark, data_dir).topic())
+    return layers.quarantine_messages(Warehouse(spark, root), raw_messages)
 
 
 QUARANTINE_TRANSACTIONS_SQL = rf"""{FEEDS}
@@ -177,6 +177,20 @@ SELECT field_name,
 FROM fields"""
 
 
+def json_file_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take in watchlist files with a typed column for every field that the first run discovers."""
+    warehouse, lines = Warehouse(spark, root), Inputs(spark, data_dir).read("watchlist_lines")
+    landing = warehouse.path("landing.watchlist")
+    restore_files(lines, landing)
+    if tables.TYPED_WATCHLIST in warehouse:
+        schema = warehouse.read(tables.TYPED_WATCHLIST).drop("source_file").schema
+    else:
+        schema = watchlist.profiled_schema(infer_json_schema(spark, data_dir, warehouse.root))
+    entries = stream_typed(spark, landing, schema)
+    stored = append_to_table(entries, warehouse, tables.TYPED_WATCHLIST)
+    return stored.withColumn("source_file", file_name("source_file"))
+
+
 def rescue_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything in the watchlist files that the schema cannot hold, so that drift is seen."""
     return watchlist.rescued_pieces(Inputs(spark, data_dir).read("watchlist_lines"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from txwatch.operators.payments import with_event_time
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import STORED
 from txwatch.schemas import POSITION
+from txwatch.session import in_parallel
 from txwatch.sources.replay import instalments, release
 from txwatch.storage.scratch import materialize
 from txwatch.storage.warehouse import Warehouse
@@ -125,19 +127,26 @@ def late_rows_in_join(
     """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
     landing, table = warehouse.path("landing.replayed_matches"), tables.REPLAYED_MATCHES
+    matching = layers.pinned_matching(warehouse, table, alerts.Matching())
+    watchlist = data.watchlist().where("watchlist_id IS NOT NULL")
     runs = zip(
         instalments(with_event_time(data.payments()), "kafka_timestamp", restarts),
-        instalments(data.watchlist().dropna(subset="watchlist_id"), "ingestion_timestamp", restarts),
+        instalments(watchlist, "ingestion_timestamp", restarts),
         strict=True,
     )
-    for run, (payments, entries) in enumerate(runs, start=1):
-        payments = payments.select(*POSITION, "transaction_id", "card_number", "event_time")
-        payments = release(payments, f"{landing}/payments", run)
-        entries = release(entries.select("watchlist_id", "effective_from"), f"{landing}/entries", run)
+    for run, (paid, listed) in enumerate(runs, start=1):
+        paid = paid.select(*POSITION, "transaction_id", "card_number", "event_time")
+        listed = listed.select("watchlist_id", "effective_from")
+        payments, entries = in_parallel(
+            spark,
+            partial(release, paid, f"{landing}/payments", run),
+            partial(release, listed, f"{landing}/entries", run),
+        )
         cutoff = progress.last_watermark(warehouse, table)
         matches = alerts.match_watchlist(
             layers.count_late(payments, "event_time", cutoff, "late_payments"),
             layers.count_late(entries, "effective_from", cutoff, "late_entries"),
+            matching,
         )
         append_to_table(matches.withColumn("run_number", F.lit(run)), warehouse, table)
     matched = warehouse.read(table).groupBy("run_number", "transaction_id", "watchlist_id")
@@ -166,6 +175,21 @@ WHERE (paid.run = 3 AND event_time <= (FROM cutoff)) IS NOT TRUE
 GROUP BY ALL"""
 
 
+def join_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per run of the replayed watchlist match: the rows that it lost and those it must remember."""
+    warehouse = Warehouse(spark, root)
+    late_rows_in_join(spark, data_dir, warehouse.root)
+    runs = progress.batches(warehouse).where(F.col("table") == tables.REPLAYED_MATCHES.name)
+    return runs.selectExpr(
+        "int(batch_id + 1) AS run_number",
+        "input_rows",
+        "counters.late_payments",
+        "counters.late_entries",
+        "state_rows_written",
+        "state_rows_removed",
+    )
+
+
 def dual_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour: how far each feed has advanced, and when a quiet watchlist holds the match."""
     data = Inputs(spark, data_dir)

@@ -82,15 +82,14 @@ def incremental_update(
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
     landing = warehouse.path("landing")
     pipeline = Pipeline(warehouse, matching=Matching(lateness=None), counts_traffic=False)
-    appended = warehouse.versioned(
-        tables.REPLAYED_ALERTS, "run_number int, alert_id string, alert_type string, alert_count long"
-    )
+    columns = "run_number int, alert_id string, alert_type string, alert_count bigint"
+    appended = warehouse.versioned(tables.REPLAYED_ALERTS, columns)
     messages = instalments(data.read("card_messages"), "kafka_timestamp", cuts)
     files = instalments(_with_file_arrival(data.read("watchlist_lines")), "file_landed_at", cuts)
     for run in range(1, len(messages) + 2):
         if run <= len(messages):
             topic = release(recorded_topic(messages[run - 1]), f"{landing}/topic", run)
-            restore_files(files[run - 1], f"{landing}/watchlist/instalment-{run}")
+            restore_files(files[run - 1], f"{landing}/watchlist")
         pipeline.update(topic, f"{landing}/watchlist", data.cardholders())
         new_alerts = _alerts_beyond(warehouse, appended.read())
         appended.append(new_alerts.withColumn("run_number", F.lit(run)), version=run)

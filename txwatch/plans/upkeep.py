@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txwatch import tables
 from txwatch.operators import changes
-from txwatch.operators.payments import without_copies
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import FEEDS, STORED
 from txwatch.schemas import PAYMENT, POSITION
 from txwatch.storage.warehouse import Warehouse
-from txwatch.streaming import merges
-from txwatch.streaming.runner import append_to_table
+from txwatch.streaming import layers, merges
 
 _TRANSACTION_SUMMARY = (
     "transaction_id",
@@ -29,8 +27,8 @@ def deduplicate_transactions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Store each payment once, so that a re-sent copy cannot raise a second alert."""
-    payments = without_copies(Inputs(spark, data_dir).accepted_message_stream())
-    return append_to_table(payments, Warehouse(spark, root), tables.DISTINCT_PAYMENTS)
+    payments = Inputs(spark, data_dir).accepted_message_stream()
+    return layers.drop_copies(Warehouse(spark, root), payments).select(*PAYMENT.names)
 
 
 DEDUPLICATE_TRANSACTIONS_SQL = f"{FEEDS} SELECT DISTINCT {', '.join(PAYMENT.names)} FROM accepted"

@@ -6,6 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txwatch.storage.files import Files
+
 
 def instalments(rows: DataFrame, arrival: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """The rows that arrive before the first cut, between each two cuts, and from the last on."""
@@ -21,6 +23,8 @@ def release(rows: DataFrame, folder: str, number: int) -> DataFrame:
 
     An empty instalment still lands as a file, so each one makes exactly one micro-batch.
     """
-    rows.write.mode("ignore").parquet(f"{folder}/instalment-{number}")
+    instalment = f"{folder}/instalment-{number}"
+    if not Files(rows.sparkSession, folder).glob(f"{instalment}/part-*"):
+        rows.write.mode("append").parquet(instalment)
     reader = rows.sparkSession.readStream.schema(rows.schema)
     return reader.parquet(folder, recursiveFileLookup=True)

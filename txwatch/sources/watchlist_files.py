@@ -2,6 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from txwatch.functions.columns import once
+from txwatch.functions.json_objects import parse_object
+from txwatch.operators.skew import join_dimension
+from txwatch.storage.files import Files
 
 # A restored file is written in parts of at most this many lines, each by a task of its own.
 _LINES_PER_PART = 1_000_000
@@ -20,18 +26,32 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_typed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The entries under a growing folder with the columns of `schema`, and their `source_file`.
+
+    For looking at fields that the pipeline only rescues. What does not fit the schema is null.
+    """
+    lines = stream_lines(spark, folder).withColumn("entry", once(parse_object("line_text", schema)))
+    return lines.where("entry IS NOT NULL").select("entry.*", "source_file")
+
+
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write rows of `watchlist_lines` out as the files that they came from.
+    """Write rows of `watchlist_lines` out as their files, except those that are there already.
 
     Spark names the files that it writes, so the original name goes on the folder around them:
-    `<folder>/file_name=<name>/part-*`. If `folder` exists, it is left alone.
+    `<folder>/file_name=<name>/part-*`.
     """
+    spark = lines.sparkSession
+    if Files(spark, folder).exists(folder):
+        parts = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        landed = parts.select(file_name("_metadata.file_path").alias("file_name"))
+        lines = join_dimension(lines, landed, "file_name", "left_anti", spread_by=["line_number"])
     (
         lines.repartition("file_name", F.floor(F.col("line_number") / _LINES_PER_PART))
         .sortWithinPartitions("file_name", "line_number")
         .select("file_name", "line_text")
         .write.partitionBy("file_name")
-        .mode("ignore")
+        .mode("append")
         .text(folder, lineSep="\n")
     )
 

@@ -1,7 +1,7 @@
 """One storage root that holds named tables and the progress of the jobs that fill them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
 
@@ -39,13 +39,21 @@ class Warehouse:
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
 
+    def __contains__(self, table: Table) -> bool:
+        return self.files.exists(self._pin_path(f"tables.{table.name}"))
+
+    def tables(self) -> list[Table]:
+        """Every table that a job has created here."""
+        definitions = map(self.files.read_json, self.files.glob(self._pin_path("tables.*.*")))
+        return [Table(d["name"], d["comment"], tuple(d["key"])) for d in definitions]
+
     def path(self, name: str) -> str:
         """The folder of a dotted name."""
         return f"{self.root}/{name.replace('.', '/')}"
 
     def pinned(self, name: str, value: Any) -> Any:
         """The value stored under this name. The first call stores the one that it is given."""
-        path = self._definition_path(name)
+        path = self._pin_path(name)
         if self.files.exists(path):
             return self.files.read_json(path)
         self.files.create_json(path, value)
@@ -54,8 +62,8 @@ class Warehouse:
     def declare(self, table: Table, schema: StructType, versioned: bool = False) -> StructType:
         """Record a table's columns on first use, and refuse other columns ever after."""
         plain = StructType([StructField(f.name, f.dataType) for f in schema]).toNullable()
-        definition = {"comment": table.comment, "versioned": versioned, "schema": plain.jsonValue()}
-        stored = StructType.fromJson(self.pinned(table.name, definition)["schema"])
+        definition = {**asdict(table), "versioned": versioned, "schema": plain.jsonValue()}
+        stored = StructType.fromJson(self.pinned(f"tables.{table.name}", definition)["schema"])
         if stored != plain:
             raise ValueError(
                 f"{table.name} is stored as {stored.simpleString()}, not {plain.simpleString()}"
@@ -97,17 +105,19 @@ class Warehouse:
 
     def row_counts(self, tables: Mapping[tuple[str, ...], Table], *labels: str) -> DataFrame:
         """One row per table: its key in `tables`, under the names in `labels`, and `row_count`."""
-        counts = (
-            self.read(table).agg(*map(F.lit, label), F.count("*")) for label, table in tables.items()
-        )
+        counts = (self.read(tables[key]).agg(*map(F.lit, key), F.count("*")) for key in tables)
         return reduce(DataFrame.union, counts).toDF(*labels, "row_count")
 
+    def create_views(self) -> None:
+        """Make each table's current rows available to SQL, `gold.x` as the view `gold_x`."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name.replace(".", "_"))
+
     def _definition(self, table: Table) -> tuple[StructType, bool]:
-        path = self._definition_path(table.name)
-        if not self.files.exists(path):
+        if table not in self:
             raise LookupError(f"No job has created {table.name} under {self.root}")
-        definition = self.files.read_json(path)
+        definition = self.files.read_json(self._pin_path(f"tables.{table.name}"))
         return StructType.fromJson(definition["schema"]), definition["versioned"]
 
-    def _definition_path(self, name: str) -> str:
-        return f"{self.root}/meta/definitions/{name}.json"
+    def _pin_path(self, name: str) -> str:
+        return f"{self.root}/meta/{name}.json"

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from txwatch import tables
 from txwatch.operators import alerts, screening, windows
 from txwatch.operators.alerts import Matching
-from txwatch.operators.payments import accepted_payments, decode_envelope, stamp
+from txwatch.operators.payments import (
+    accepted_payments,
+    decode_envelope,
+    rejected_records,
+    stamp,
+    without_copies,
+)
 from txwatch.operators.watchlist import normalize_watchlist, project_watchlist
 from txwatch.schemas import POSITION, WATCHLIST_ENTRY
 from txwatch.sources.watchlist_files import stream_lines
@@ -39,6 +45,16 @@ def clean_payments(warehouse: Warehouse, raw_messages: DataFrame) -> DataFrame:
     return append_to_table(payments, warehouse, tables.PAYMENTS)
 
 
+def quarantine_messages(warehouse: Warehouse, raw_messages: DataFrame) -> DataFrame:
+    """Store the records that `clean_payments` drops, for repair and replay."""
+    return append_to_table(rejected_records(raw_messages), warehouse, tables.QUARANTINE)
+
+
+def drop_copies(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
+    """Store one of each set of payments with the same payload."""
+    return append_to_table(without_copies(payments), warehouse, tables.DISTINCT_PAYMENTS)
+
+
 def clean_watchlist(warehouse: Warehouse, raw_entries: DataFrame) -> DataFrame:
     """Store the normalised watchlist entries."""
     entries = normalize_watchlist(raw_entries).select(*WATCHLIST_ENTRY.names, "source_file")
@@ -104,7 +120,8 @@ def count_sliding_windows(warehouse: Warehouse, payments: DataFrame) -> DataFram
 
 def pinned_matching(warehouse: Warehouse, table: Table, matching: Matching) -> Matching:
     """Keep the salts of a job's first run; with others, new rows would miss remembered ones."""
-    return replace(matching, salts=warehouse.pinned(f"{table.name}.salts", matching.salts))
+    salts = warehouse.pinned(f"salts.{table.name}", matching.salt_count(warehouse.spark))
+    return replace(matching, salts=salts)
 
 
 def count_late(rows: DataFrame, time: str, cutoff: datetime | None, counter: str) -> DataFrame:

@@ -26,13 +26,19 @@ class Pipeline:
 
     Attributes:
         transport: takes the customers' emails. Without one, none are written.
+        attempts: how often an email is tried in all.
         counts_traffic: whether to maintain the two window counts.
+        quarantines: whether to keep the messages that the quality rules drop.
+        drops_copies: whether to remove re-sent payments before they are counted or raise alerts.
     """
 
     warehouse: Warehouse
     transport: Transport | None = None
+    attempts: int = 1
     matching: Matching = Matching()
     counts_traffic: bool = True
+    quarantines: bool = False
+    drops_copies: bool = False
 
     def update(self, topic: DataFrame, watchlist_folder: str, cardholders: DataFrame) -> None:
         """Take what is new through every layer, then stop.
@@ -53,11 +59,15 @@ class Pipeline:
         if self.counts_traffic:
             jobs.append(lambda: layers.count_minutes(self.warehouse, self._payments()))
             jobs.append(lambda: layers.count_sliding_windows(self.warehouse, self._payments()))
+        if self.quarantines:
+            jobs.append(lambda: layers.quarantine_messages(self.warehouse, self._raw_messages()))
         in_parallel(spark, *jobs)
 
     def _take_in_payments(self, topic: DataFrame) -> None:
         layers.ingest_messages(self.warehouse, topic)
-        layers.clean_payments(self.warehouse, self.warehouse.stream(tables.RAW_MESSAGES))
+        layers.clean_payments(self.warehouse, self._raw_messages())
+        if self.drops_copies:
+            layers.drop_copies(self.warehouse, self.warehouse.stream(tables.PAYMENTS))
 
     def _take_in_watchlist(self, folder: str) -> None:
         layers.ingest_watchlist(self.warehouse, folder)
@@ -75,8 +85,16 @@ class Pipeline:
         self._notify(HIGH_VALUE_MAIL)
 
     def _notify(self, mailing: Mailing) -> None:
-        if self.transport is not None:
-            Outbox(self.warehouse, mailing, self.transport).deliver_new_alerts()
+        if self.transport is None:
+            return
+        outbox = Outbox(self.warehouse, mailing, self.transport)
+        outbox.deliver_new_alerts()
+        if self.attempts > 1:
+            outbox.retry(self.attempts)
+
+    def _raw_messages(self) -> DataFrame:
+        return self.warehouse.stream(tables.RAW_MESSAGES)
 
     def _payments(self) -> DataFrame:
-        return self.warehouse.stream(tables.PAYMENTS)
+        table = tables.DISTINCT_PAYMENTS if self.drops_copies else tables.PAYMENTS
+        return self.warehouse.stream(table)

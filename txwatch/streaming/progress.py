@@ -1,4 +1,4 @@
-"""What each micro-batch of each job did: rows read, watermark, state size and named counters."""
+"""What each micro-batch of each job did: rows read, watermark, changes to state and named counters."""
 
 import json
 import logging
@@ -14,8 +14,8 @@ from txwatch.storage.warehouse import Table, Warehouse
 _LOG = logging.getLogger(__name__)
 
 _SCHEMA = """table string, batch_id bigint, started_at timestamp_ltz, input_rows bigint,
-    watermark timestamp_ltz, state_rows bigint, late_state_rows bigint,
-    counters map<string, bigint>"""
+    watermark timestamp_ltz, state_rows_written bigint, state_rows_removed bigint,
+    late_state_rows bigint, counters map<string, bigint>"""
 
 
 def record(warehouse: Warehouse, table: Table, query: StreamingQuery) -> None:
@@ -63,7 +63,8 @@ def _summary(report: dict[str, Any]) -> dict[str, Any]:
         "started_at": report["timestamp"],
         "input_rows": report["numInputRows"],
         "watermark": report.get("eventTime", {}).get("watermark"),
-        "state_rows": sum(step["numRowsTotal"] for step in steps),
+        "state_rows_written": sum(step["numRowsUpdated"] for step in steps),
+        "state_rows_removed": sum(step["numRowsRemoved"] for step in steps),
         "late_state_rows": sum(step["numRowsDroppedByWatermark"] for step in steps),
         "counters": {name: value for group in observed for name, value in group.items()},
     }

@@ -14,11 +14,17 @@ _DEFAULTS = {
     # The watchlist match remembers every payment, which is far more than a heap can hold.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping an exact row count costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Without this, all payments of a hot card travel to one task before they form sessions.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a mounted file system the default manager starts several processes for each file it renames.
+# On a mounted file system, Hadoop starts a process for each file that it creates, and the default
+# manager several more to rename it. Hadoop also keeps checksums there, so Spark need not.
 _MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

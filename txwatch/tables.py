@@ -10,6 +10,7 @@ from txwatch.storage.warehouse import Table
 RAW_MESSAGES = Table("bronze.transactions", "Topic records as text, with their broker position")
 RAW_WATCHLIST = Table("bronze.watchlist", "Watchlist lines with their stray fields and file")
 WATCHLIST_FIELDS = Table("bronze.watchlist_fields", "Fields and types seen in watchlist files")
+TYPED_WATCHLIST = Table("bronze.typed_watchlist", "Watchlist lines with all discovered fields")
 
 PAYMENTS = Table("silver.transactions", "Parsed payments that have all four ids")
 QUARANTINE = Table("silver.quarantine", "Rejected topic records, with the reason and raw text")
