@@ -21,6 +21,7 @@ from txwatch.streaming.transports import Smtp
 
 _DATA_HELP = "folder of Parquet tables, such as cardholders.parquet"
 _ROOT_HELP = "where tables and progress are stored"
+_DATABASE_HELP = "database of Spark's catalog in which to publish the tables"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -47,16 +48,19 @@ def _update(options: Namespace) -> None:
         attempts=options.attempts,
     )
     pipeline.update(topic, options.watchlist, data.cardholders())
+    if options.database:
+        pipeline.warehouse.publish(options.database)
 
 
 def _dashboard(options: Namespace) -> None:
     """Refresh the dashboard's tables from those of the pipeline."""
     spark = build_session()
-    warehouse, cardholders = Warehouse(spark, options.root), Inputs(spark, options.data).cardholders()
-    snapshot = dashboard.Snapshot.of_pipeline(
-        warehouse, cardholders, options.as_of or datetime.now(UTC)
-    )
+    warehouse, as_of = Warehouse(spark, options.root), options.as_of or datetime.now(UTC)
+    cardholders = Inputs(spark, options.data).cardholders()
+    snapshot = dashboard.Snapshot.of_pipeline(warehouse, cardholders, as_of)
     dashboard.refresh(warehouse, snapshot).show(truncate=False)
+    if options.database:
+        warehouse.publish(options.database)
 
 
 def _run(options: Namespace) -> None:
@@ -78,6 +82,14 @@ def _jobs(options: Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _tables(options: Namespace) -> None:
+    """List the stored tables, or the folders that they no longer need."""
+    warehouse = Warehouse(build_session(), options.root)
+    tables = [f"{table.sql_name:40}{table.comment}" for table in warehouse.tables()]
+    for line in warehouse.superseded_folders() if options.superseded else tables:
+        print(line)
+
+
 def _sql(options: Namespace) -> None:
     """Query the stored tables, as views like gold_fraud_alerts, and `progress` and `counters`."""
     warehouse = Warehouse(build_session(), options.root)
@@ -105,6 +117,7 @@ def _parser() -> ArgumentParser:
     update.add_argument("--root", required=True, help=_ROOT_HELP)
     update.add_argument("--data", required=True, help=_DATA_HELP)
     update.add_argument("--watchlist", required=True, help="folder in which watchlist files land")
+    update.add_argument("--database", help=_DATABASE_HELP)
     update.add_argument("--kafka", type=Path, help="JSON file of connection settings")
     update.add_argument("--smtp", type=Path, help="JSON file of mail server settings")
     update.add_argument("--attempts", type=int, default=1, help="how often to try each email")
@@ -117,6 +130,7 @@ def _parser() -> ArgumentParser:
     refresh = command("dashboard", _dashboard)
     refresh.add_argument("--root", required=True, help=_ROOT_HELP)
     refresh.add_argument("--data", required=True, help=_DATA_HELP)
+    refresh.add_argument("--database", help=_DATABASE_HELP)
     refresh.add_argument("--as-of", type=_instant, help="reporting time; now by default")
 
     run = command("run", _run)
@@ -129,6 +143,10 @@ def _parser() -> ArgumentParser:
 
     command("jobs", _jobs)
 
+    stored = command("tables", _tables)
+    stored.add_argument("--root", required=True, help=_ROOT_HELP)
+    stored.add_argument("--superseded", action="store_true", help="list folders that may expire")
+
     sql = command("sql", _sql)
     sql.add_argument("query")
     sql.add_argument("--root", required=True, help=_ROOT_HELP)

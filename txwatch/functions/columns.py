@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def once(expensive: Column) -> Column:
+def once(expensive: Column | str) -> Column:
     """Compute a column exactly once per row, however often later steps use it.
 
     Spark copies an expression into every filter that it pushes below a projection, but never

@@ -5,11 +5,16 @@ numbers that it reads into string fields (1.50 becomes 1.5). These expressions c
 without leaving the JVM.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Each match starts where the last one ended, so neither can begin inside a string.
 _NEXT_STRING = rf'\G([^"]*+)"({_STRING_BODY})"'
@@ -33,6 +38,21 @@ def parse_object(text: Column | str, schema: DataType, allow_nan: bool = True) -
     return F.get(F.transform(F.array(items), sole_object), 0)
 
 
+def has_only_strings(text: Column | str, names: Iterable[str]) -> Column:
+    """Whether the text is a valid object whose members all have these names and hold text or null.
+
+    This is many times cheaper than `object_members`, which only the other texts then need.
+    """
+    name = "|".join(map(re.escape, names))
+    member = rf'{_SPACE}"(?:{name})"{_SPACE}:{_SPACE}(?:{_VALID_STRING}|null){_SPACE}'
+    return F.rlike(text, F.lit(rf"^{_SPACE}\{{{member}(?:,{member})*+\}}{_SPACE}\z"))
+
+
+def with_strings_emptied(text: Column | str) -> Column:
+    """An object that `has_only_strings`, reduced to its shape."""
+    return F.regexp_replace(text, f":{_SPACE}{_VALID_STRING}", ':""')
+
+
 def object_members(text: Column | str) -> Column:
     """An object's top-level members in written order; null unless the text is one JSON object.
 

@@ -22,6 +22,11 @@ def full_name() -> Column:
     return F.concat_ws(" ", "first_name", "last_name")
 
 
+def upper_case(text: Column | str) -> Column:
+    """Upper case in any locale. Left to itself, a JVM set to Turkish would put a dot on the I."""
+    return F.upper(F.replace(text, F.lit("i"), F.lit("I")))
+
+
 def normalized_id(text: Column | str) -> Column:
     """An id in upper case and without any spaces."""
     return F.upper(F.replace(text, F.lit(" ")))

@@ -35,7 +35,7 @@ _TRAITS = {
     "share_of_limit": "floor(ln(try_divide(amount, transaction_limit)))",
     "time_of_day": "hour div 3",
     "risk": "risk_score div 20",
-    "pause": "floor(ln(1 + unix_seconds(kafka_timestamp) - unix_seconds(previous.kafka_timestamp)))",
+    "pause": "floor(ln(1 + unix_seconds(kafka_timestamp) - unix_seconds(previous.arrived_at)))",
     "previous_status": "previous.status",
     "same_device": "device_id = previous.device_id",
     "same_country": "country = previous.country",
@@ -69,7 +69,7 @@ def features(payments: DataFrame, cardholders: DataFrame) -> DataFrame:
             for name in ("payment_channel", "status", "merchant_category", "country")
         ),
     )
-    arrival = F.struct("kafka_timestamp", "status", "device_id", "country")
+    arrival = F.struct(F.expr("kafka_timestamp AS arrived_at"), "status", "device_id", "country")
     rows = scan(
         rows,
         ["card_number"],
@@ -81,12 +81,10 @@ def features(payments: DataFrame, cardholders: DataFrame) -> DataFrame:
         F.max("risk_score").alias("risk_score"),
     )
     kept = [*POSITION, "transaction_id", "kafka_timestamp"]
-    described = join_dimension(rows, customers, "customer_id", "left", skew_from=payments).selectExpr(
-        *kept,
-        *(f"concat_ws('=', '{name}', string({value})) AS {name}" for name, value in _TRAITS.items()),
-    )
-    traits = F.array(*_TRAITS, *(F.concat_ws("&", *pair) for pair in _INTERACTIONS))
-    return described.select(*kept, traits.alias("traits"))
+    rows = join_dimension(rows, customers, "customer_id", "left", skew_from=payments)
+    hashes = (f"hash('{name}', {value}) AS {name}" for name, value in _TRAITS.items())
+    traits = F.array(*_TRAITS, *(F.hash(*pair) for pair in _INTERACTIONS))
+    return rows.selectExpr(*kept, *hashes).select(*kept, traits.alias("traits"))
 
 
 def train(
@@ -100,7 +98,8 @@ def train(
     # are no labels yet, or only labels of one kind.
     prior = described.sparkSession.range(2, numPartitions=1).selectExpr("array()", "double(id)")
     learner = LogisticRegression(regParam=regularization, tol=1e-5)
-    return learner.fit(_hashed(examples.union(prior)))
+    # Few payments have a verdict, so each of the many passes needs far fewer tasks than the scan.
+    return learner.fit(_hashed(examples.union(prior).hint("rebalance")))
 
 
 def save(model: LogisticRegressionModel, warehouse: Warehouse) -> None:

@@ -2,6 +2,9 @@
 
 Both work on tables and on streams. Nothing is deduplicated: a repeated payment, entry or customer
 row repeats the alert, and the outbox sends one message per `alert_id`.
+
+Where a function takes `skew_from`, it means the payments as a stored table. Joins look there for
+hot customers and cards, which a stream does not reveal in advance.
 """
 
 from dataclasses import dataclass
@@ -64,12 +67,15 @@ class Matching:
     salts: int | None = None
 
     def salt_count(self, spark: SparkSession) -> int:
-        """More salts shrink a hot card's task but swell all others; a square root evens that out."""
+        """More salts shrink a hot card's task but swell all others; a root evens that out."""
         return self.salts or isqrt(8 * shuffle_partitions(spark))
 
 
 def match_watchlist(
-    payments: DataFrame, watchlist: DataFrame, matching: Matching = Matching()
+    payments: DataFrame,
+    watchlist: DataFrame,
+    matching: Matching = Matching(),
+    skew_from: DataFrame | None = None,
 ) -> DataFrame:
     """One row per payment and entry whose `watchlist_id` is exactly the payment's `card_number`.
 
@@ -84,7 +90,7 @@ def match_watchlist(
     if entries.isStreaming:
         matches = _join_streams(payments, entries, matching)
     else:
-        matches = join_dimension(payments, entries, "card_number")
+        matches = join_dimension(payments, entries, "card_number", skew_from=skew_from)
     if matching.effective_only:
         matches = matches.where("effective_from <= event_time")
     if matching.within is not None:
@@ -94,7 +100,10 @@ def match_watchlist(
 
 
 def watchlist_matches(
-    payments: DataFrame, watchlist: DataFrame, matching: Matching = Matching()
+    payments: DataFrame,
+    watchlist: DataFrame,
+    matching: Matching = Matching(),
+    skew_from: DataFrame | None = None,
 ) -> DataFrame:
     """Match clean payments and entries, keeping only what a fraud alert shows."""
     payment_side = with_event_time(payments).selectExpr(
@@ -114,10 +123,12 @@ def watchlist_matches(
         "city AS watchlist_city",
         "country AS watchlist_country",
     )
-    return match_watchlist(payment_side, entry_side, matching).drop("status")
+    return match_watchlist(payment_side, entry_side, matching, skew_from).drop("status")
 
 
-def enrich(rows: DataFrame, cardholders: DataFrame, how: str = "inner") -> DataFrame:
+def enrich(
+    rows: DataFrame, cardholders: DataFrame, how: str = "inner", skew_from: DataFrame | None = None
+) -> DataFrame:
     """Add `customer_email`, `customer_name` and `transaction_limit` by exact `customer_id`."""
     customers = cardholders.select(
         "customer_id",
@@ -125,7 +136,7 @@ def enrich(rows: DataFrame, cardholders: DataFrame, how: str = "inner") -> DataF
         full_name().alias("customer_name"),
         "transaction_limit",
     )
-    return join_dimension(rows, customers, "customer_id", how)
+    return join_dimension(rows, customers, "customer_id", how, skew_from=skew_from)
 
 
 def over_limit(enriched: DataFrame) -> DataFrame:
@@ -133,9 +144,14 @@ def over_limit(enriched: DataFrame) -> DataFrame:
     return enriched.where("amount > transaction_limit")
 
 
-def fraud_alerts(matches: DataFrame, cardholders: DataFrame, how: str = "inner") -> DataFrame:
+def fraud_alerts(
+    matches: DataFrame,
+    cardholders: DataFrame,
+    how: str = "inner",
+    skew_from: DataFrame | None = None,
+) -> DataFrame:
     """Turn `watchlist_matches` into alerts. With `how="left"`, unknown customers alert too."""
-    return enrich(matches, cardholders, how).selectExpr(
+    return enrich(matches, cardholders, how, skew_from).selectExpr(
         "concat_ws('-', 'FRAUD', transaction_id, watchlist_id) AS alert_id",
         f"'{FRAUD}' AS alert_type",
         "current_timestamp() AS alert_timestamp",
@@ -155,9 +171,11 @@ def fraud_alerts(matches: DataFrame, cardholders: DataFrame, how: str = "inner")
     )
 
 
-def high_value_alerts(payments: DataFrame, cardholders: DataFrame) -> DataFrame:
+def high_value_alerts(
+    payments: DataFrame, cardholders: DataFrame, skew_from: DataFrame | None = None
+) -> DataFrame:
     """One alert per payment and cardholder row whose limit the payment exceeds."""
-    return over_limit(enrich(payments, cardholders)).selectExpr(
+    return over_limit(enrich(payments, cardholders, skew_from=skew_from)).selectExpr(
         "concat_ws('-', 'ALERT', transaction_id) AS alert_id",
         f"'{HIGH_VALUE}' AS alert_type",
         "current_timestamp() AS alert_timestamp",

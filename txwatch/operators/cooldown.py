@@ -23,9 +23,12 @@ WAIT = HOUR
 _MOMENT = ["customer_id", "event_time"]
 
 
-def over_limit_payments(payments: DataFrame, cardholders: DataFrame) -> DataFrame:
+def over_limit_payments(
+    payments: DataFrame, cardholders: DataFrame, skew_from: DataFrame | None = None
+) -> DataFrame:
     """Each payment with an event time that raises a high-value alert, once."""
-    alerting = over_limit(join_dimension(payments, lowest_limits(cardholders), "customer_id"))
+    limits = lowest_limits(cardholders)
+    alerting = over_limit(join_dimension(payments, limits, "customer_id", skew_from=skew_from))
     return timed(alerting).select(*POSITION, "transaction_id", *_MOMENT)
 
 

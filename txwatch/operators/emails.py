@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txwatch.functions.money import amount_text
 from txwatch.functions.text import escape_html, masked_card
 from txwatch.functions.times import utc_text
+from txwatch.operators.ordered import first_of_each
 
 _MISSING = "N/A"
 _ANYONE = "cardholder"
@@ -87,10 +88,10 @@ def high_value_messages(alerts: DataFrame) -> DataFrame:
 def one_per_alert(alerts: DataFrame) -> DataFrame:
     """One row of each `alert_id`: that with the smallest usable address, else with none."""
     usable = F.when(F.trim("customer_email") != "", F.col("customer_email"))
-    others = [name for name in alerts.columns if name not in ("alert_id", "customer_email")]
-    candidate = F.struct(F.isnull(usable).alias("unusable"), usable.alias("customer_email"), *others)
-    chosen = alerts.groupBy("alert_id").agg(F.min(candidate).alias("chosen"))
-    return chosen.select("alert_id", "chosen.*").drop("unusable")
+    addressed = alerts.withColumn("customer_email", usable)
+    # The hash makes the choice among a payment's corrections the same in every run.
+    order = F.asc_nulls_last("customer_email"), F.xxhash64(*alerts.drop("alert_timestamp").columns)
+    return first_of_each(addressed, ["alert_id"], *order)
 
 
 def _body(news: str, details: Mapping[str, Column | str]) -> Column:

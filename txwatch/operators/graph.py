@@ -63,25 +63,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smallest = pairs.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS smallest"))
         return join_dimension(pairs, smallest, "node", spread_by=["neighbour"])
 
-    edges, fingerprint = edges.toDF("node", "neighbour"), None
+    edges = edges.toDF("node", "neighbour")
     while True:
         both_ways = edges.union(edges.select("neighbour", "node"))
-        large_star = materialize(
+        # In a star, each edge has the smallest node of its neighbourhood at one of its ends.
+        progress = Observation()
+        loose = F.expr("count_if(smallest NOT IN (node, neighbour)) AS loose_edges")
+        edges = materialize(
             with_smallest_neighbour(both_ways)
+            .observe(progress, loose)
             .where("neighbour > node")
             .selectExpr("neighbour AS node", "smallest AS neighbour")
         )
-        small_star = with_smallest_neighbour(large_star).selectExpr(
+        if not progress.get.get("loose_edges"):
+            break
+        small_star = with_smallest_neighbour(edges).selectExpr(
             "if(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour"
         )
-        seen = Observation()
-        digest = F.expr("bit_xor(xxhash64(node, neighbour))")
-        edges = materialize(small_star.distinct().observe(seen, F.count("*"), digest))
-        if seen.get == fingerprint:
-            break
-        fingerprint = seen.get
-    centres = edges.selectExpr("neighbour AS node", "neighbour").distinct()
-    return edges.union(centres).toDF("node", "root")
+        edges = materialize(small_star.distinct())
+    members = edges.selectExpr("explode(array(node, neighbour)) AS node", "neighbour AS root")
+    return members.distinct()
 
 
 def distances(links: DataFrame) -> DataFrame:

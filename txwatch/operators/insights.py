@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwatch.functions.times import DAY, parse_iso_time, shifted, utc_date
+from txwatch.functions.times import DAY, HOUR, micros, parse_iso_time, shifted, utc_date
 from txwatch.operators.payments import timed
 from txwatch.operators.skew import join_dimension
 from txwatch.storage.scratch import materialize
@@ -127,7 +127,9 @@ def rule_quality(screened: DataFrame, labels: DataFrame) -> DataFrame:
     transactions = (
         join_dimension(screened, verdicts(labels), "transaction_id")
         .groupBy("transaction_id", "is_fraud")
-        .agg(F.bool_or("raises_fraud").alias("listed"), F.bool_or("raises_high_value").alias("high"))
+        .agg(
+            F.bool_or("raises_fraud").alias("listed"), F.bool_or("raises_high_value").alias("high")
+        )
     )
     flags = {
         "WATCHLIST": "listed",
@@ -156,6 +158,36 @@ def rule_quality(screened: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def source_quality(payments: DataFrame, watchlist: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per reporter: how late its listings arrive, and how many of its cards prove fraudulent.
+
+    An id counts once for each reporter that lists it, with the shortest delay of its entries.
+    """
+    cards = (
+        join_dimension(payments, verdicts(labels), "transaction_id", "left")
+        .groupBy("card_number")
+        .agg(F.bool_or("is_fraud").alias("is_fraud"))
+    )
+    delay = (F.unix_micros("ingestion_timestamp") - F.unix_micros("effective_from")) / micros(HOUR)
+    listings = (
+        watchlist.where("watchlist_id IS NOT NULL")
+        .groupBy("reported_by", "watchlist_id")
+        .agg(F.min(delay).alias("delay_hours"))
+    )
+    return (
+        listings.join(cards, F.expr("watchlist_id = card_number"), "left")
+        .groupBy("reported_by")
+        .agg(
+            F.expr("count(*) AS listed_ids"),
+            F.expr("avg(delay_hours) AS mean_delay_hours"),
+            F.expr("count(card_number) AS paying_cards"),
+            F.expr("count(is_fraud) AS investigated_cards"),
+            F.expr("count_if(is_fraud) AS fraud_cards"),
+        )
+        .withColumn("confirmed_share", F.try_divide("fraud_cards", "investigated_cards"))
+    )
+
+
 def limit_backtest(
     payments: DataFrame,
     cardholders: DataFrame,

@@ -1,4 +1,4 @@
-"""How far each feed has advanced, what a watermark would cost, and whether the topic is whole."""
+"""How far each feed has advanced, and what a watermark costs in payments that come too late."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions.times import HOUR, MINUTE, micros, parse_iso_time, shifted, slot_start
-from txwatch.operators.ordered import highest, latest, scan
+from txwatch.operators.ordered import highest, scan
 from txwatch.operators.payments import timed
 from txwatch.operators.skew import join_dimension
 from txwatch.operators.windows import LATENESS
@@ -109,27 +109,3 @@ def count_corrections(stored: DataFrame, true_counts: DataFrame) -> DataFrame:
             "if(stored_count IS NULL, 'INSERT', 'UPDATE') AS change_type",
         )
     )
-
-
-def offset_audit(messages: DataFrame) -> DataFrame:
-    """Per topic partition: its load, skipped offsets and timestamps that run backwards."""
-    records = messages.selectExpr(
-        "kafka_partition",
-        "kafka_offset",
-        "kafka_timestamp",
-        "zeroifnull(octet_length(message_value)) AS bytes",
-    )
-    previous = latest(F.struct("kafka_offset", "kafka_timestamp"), includes_own_row=False)
-    return (
-        scan(records, ["kafka_partition"], ["kafka_offset"], previous=previous)
-        .groupBy("kafka_partition")
-        .agg(
-            F.expr("count(*) AS record_count"),
-            F.expr("min(kafka_offset) AS first_offset"),
-            F.expr("max(kafka_offset) AS last_offset"),
-            F.expr("count_if(kafka_offset - previous.kafka_offset > 1) AS gap_count"),
-            F.expr("max(kafka_offset) - min(kafka_offset) - count(*) + 1 AS missing_offsets"),
-            F.expr("count_if(kafka_timestamp < previous.kafka_timestamp) AS backward_steps"),
-            F.expr("sum(bytes) AS value_bytes"),
-        )
-    )

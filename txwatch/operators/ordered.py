@@ -10,22 +10,22 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Literal, Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txwatch.functions.columns import same_keys
 from txwatch.functions.times import shifted
 from txwatch.operators.skew import (
-    PIECES_PER_TASK,
-    hot_keys,
+    DRAWS_PER_PIECE,
+    draw_rows,
+    hot_among,
     join_dimension,
     key_hash,
-    task_count,
+    may_be_skewed,
 )
 from txwatch.schemas import POSITION
-
-# Rows drawn for each cut point; more draws make the pieces more even.
-_DRAWS_PER_CUT = 8
+from txwatch.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -97,16 +97,18 @@ def scan(
     Looks for hot keys at once, with one narrow pass. `rows` is read more than once and must be
     deterministic; materialize it first if it is costly.
     """
-    hot = hot_keys(rows, keys)
+    hot = {}
+    if may_be_skewed(rows):
+        draws = draw_rows(rows, keys, F.struct(*order).alias("place"))
+        hot = hot_among(draws, rows.sparkSession)
     if not hot:
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: m.over(group, order) for name, m in measures.items()})
 
-    is_hot = key_hash(keys).isin(list(hot))
-    pieces = _cut_into_pieces(rows, keys, order, is_hot)
-    # One row per piece of a hot key, and `_cut_into_pieces` makes a bounded number of those.
+    pieces = _cut_into_pieces(rows, keys, order, draws, list(hot))
+    # One row per piece of a hot key: fewer than were drawn, so they can be broadcast.
     passed_on = (
-        pieces.where(is_hot)
+        pieces.where(key_hash(keys).isin(list(hot)))
         .groupBy(*keys, "piece")
         .agg(*(m.summary(order).alias(name) for name, m in measures.items()))
         .withColumns(
@@ -156,7 +158,7 @@ def as_of_join(
         change_rows, allowMissingColumns=True
     )
     order = [event_time, "is_event", *spread_by]
-    matched = scan(timeline, [key], order, in_force=latest(F.col("change")))
+    matched = scan(materialize(timeline), [key], order, in_force=latest(F.col("change")))
     return matched.where("is_event").select(*events.columns, "in_force.*")
 
 
@@ -201,28 +203,27 @@ def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
     return join_dimension(rows, ranks, score, spread_by=rows.columns).select(*rows.columns, name)
 
 
+def first_of_each(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each group's first row along `order`. Every task picks its own before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where("place = 1").drop("place")
+
+
 def _cut_into_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_hot: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], draws: pa.Table, hot: list[int]
 ) -> DataFrame:
     """Add `piece`: 0 for ordinary keys, and a number that rises along `order` for hot ones."""
-    placed = rows.withColumns({"key_hash": key_hash(keys), "place": F.struct(*order)})
-    # Each of a fixed number of slots draws one row, which bounds the broadcast below. Drawing by
-    # hash gives the same cuts each time that the plan is evaluated.
-    slots = task_count(rows.sparkSession) * PIECES_PER_TASK * _DRAWS_PER_CUT
-    ticket = F.xxhash64("key_hash", "place")
-    drawn = (
-        placed.where(is_hot)
-        .groupBy(F.pmod(ticket, slots))
-        .agg(F.min(F.struct(ticket.alias("ticket"), "key_hash", "place")).alias("draw"))
-        .selectExpr("draw.key_hash AS cut_key", "draw.place AS cut_from")
-    )
-    along_key = Window.partitionBy("cut_key").orderBy("cut_from")
+    places = F.sort_array(F.collect_list("place"))
     cuts = (
-        drawn.withColumn("piece", F.row_number().over(along_key))
-        .where(F.col("piece") % _DRAWS_PER_CUT == 0)
-        .withColumn("cut_until", F.lead("cut_from").over(along_key))
-    )
-    within = "key_hash = cut_key AND place >= cut_from AND (cut_until IS NULL OR place < cut_until)"
-    return placed.join(F.broadcast(cuts), F.expr(within), "left").select(
-        *rows.columns, F.coalesce("piece", F.lit(0)).alias("piece")
+        rows.sparkSession.createDataFrame(draws)
+        .where(F.col("key").isin(hot))
+        .groupBy(F.col("key").alias("cut_key"))
+        .agg(F.filter(places, lambda _, index: (index + 1) % DRAWS_PER_PIECE == 0).alias("cuts"))
     )
+    pieces = rows.join(F.broadcast(cuts), key_hash(keys) == F.col("cut_key"), "left")
+    pieces, piece = pieces.withColumn("piece", F.lit(0)), F.col("piece")
+    # A binary search for the number of cuts at or before the row.
+    for power in reversed(range((len(draws) // DRAWS_PER_PIECE).bit_length())):
+        is_beyond = F.try_element_at("cuts", piece + 2**power) <= F.struct(*order)
+        pieces = pieces.withColumn("piece", piece + F.when(is_beyond, 2**power).otherwise(0))
+    return pieces.select(*rows.columns, "piece")

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions import money
-from txwatch.functions.times import DAY, HOUR, MINUTE, shifted, slot_number, utc_date
+from txwatch.functions.times import DAY, HOUR, MINUTE, duration, shifted, slot_number, utc_date
 from txwatch.operators.alerts import lowest_limits
 from txwatch.operators.ordered import latest, scan, total, trailing_sums, upcoming
 from txwatch.operators.payments import CARD_PRESENT_CHANNELS, timed
 from txwatch.operators.skew import join_dimension
 from txwatch.schemas import POSITION
+from txwatch.storage.scratch import materialize
 
+BURST_WINDOW = 5 * MINUTE
 HOP_WINDOW = HOUR
 TESTING_WINDOW = 10 * MINUTE
 DUPLICATE_WINDOW = 2 * MINUTE
@@ -26,6 +28,25 @@ _IN_TIME = ("event_time", *POSITION)
 _PURCHASE = ("card_number", "merchant_id", "amount", "currency")
 
 
+def bursts(
+    payments: DataFrame, window: timedelta = BURST_WINDOW, min_payments: int = 5
+) -> DataFrame:
+    """The windows, starting on every minute, that hold at least `min_payments` of one card."""
+    return (
+        _near_crowds(payments, payments, window, min_payments)
+        .groupBy("card_number", F.window("event_time", duration(window), duration(MINUTE)))
+        .agg(F.count("*").alias("payments"), F.expr("count_if(status = 'DECLINED') AS declined"))
+        .where(F.col("payments") >= min_payments)
+        .selectExpr(
+            "card_number",
+            "window.start AS window_start",
+            "window.end AS window_end",
+            "payments AS transaction_count",
+            "declined AS declined_count",
+        )
+    )
+
+
 def card_presentations(payments: DataFrame) -> DataFrame:
     """The payments for which the card was physically in a known country."""
     present = F.upper("payment_channel").isin(*CARD_PRESENT_CHANNELS) & F.isnotnull("country")
@@ -35,7 +56,7 @@ def card_presentations(payments: DataFrame) -> DataFrame:
 
 
 def country_hops(presentations: DataFrame, window: timedelta = HOP_WINDOW) -> DataFrame:
-    """The presentations that follow the card's previous one, in another country, within `window`."""
+    """The presentations within `window` of the card's previous one, but in another country."""
     previous = latest(F.struct("event_time", "country"), includes_own_row=False)
     return (
         scan(presentations, ["card_number"], _IN_TIME, previous=previous)
@@ -63,23 +84,14 @@ def card_testing(
     Approvals are never paired with declines. A declined transaction raises a running count for as
     long as it is recent, and each approval reads the count at its own time.
     """
-    decided = decided.withColumn("slot", slot_number("event_time", window))
-    declines = decided.where("status = 'DECLINED'")
+    is_decline = F.col("status") == "DECLINED"
+    decided = materialize(_near_crowds(decided, decided.where(is_decline), window, min_declines))
+    approvals = decided.where(~is_decline).drop("status").withColumn("is_decline", F.lit(False))
+    declines = decided.where(is_decline).withColumn("slot", slot_number("event_time", window))
     # Copies of a transaction in one slot overlap in time, so they merge into a single span.
     spans = declines.groupBy("card_number", "transaction_id", "slot").agg(
         F.min("event_time").alias("first"), shifted(F.max("event_time"), window).alias("ends")
     )
-    # Only approvals in or just after a slot with enough declines need to be sorted at all.
-    troubled = (
-        spans.selectExpr("card_number", "explode(array(slot, slot + 1)) AS slot")
-        .groupBy("card_number", "slot")
-        .count()
-        .where(F.col("count") >= min_declines)
-    )
-    approvals = join_dimension(
-        decided.where("status = 'APPROVED'"), troubled, ["card_number", "slot"], "left_semi"
-    ).selectExpr(*POSITION, "transaction_id", "card_number", "event_time", "false AS is_decline")
-
     # A span starts where the transaction's previous one ends, so that it never counts twice.
     earlier_end = F.lag("ends").over(
         Window.partitionBy("card_number", "transaction_id").orderBy("slot")
@@ -112,7 +124,7 @@ def card_testing(
 def charges(payments: DataFrame) -> DataFrame:
     """The approved payments of a finite amount above zero."""
     approved = payments.where((F.col("status") == "APPROVED") & money.is_spend("amount"))
-    return timed(approved).select(*POSITION, "transaction_id", "customer_id", *_PURCHASE, "event_time")
+    return timed(approved).select("transaction_id", "customer_id", *_PURCHASE, *_IN_TIME)
 
 
 def daily_limit_breaches(charged: DataFrame, cardholders: DataFrame) -> DataFrame:
@@ -133,22 +145,30 @@ def daily_limit_breaches(charged: DataFrame, cardholders: DataFrame) -> DataFram
     )
     spent, limit = F.col("spent"), money.in_cents("transaction_limit")
     was_within = (F.col("payment_count") == 1) | (spent - F.col("amount") <= limit)
-    return summed.where((spent > limit) & was_within).selectExpr(
-        *day, "transaction_id", "payment_count", "double(spent) AS running_total", "transaction_limit"
+    running_total = spent.cast("double").alias("running_total")
+    return summed.where((spent > limit) & was_within).select(
+        *day, "transaction_id", "payment_count", running_total, "transaction_limit"
     )
 
 
 def duplicate_charges(charged: DataFrame, window: timedelta = DUPLICATE_WINDOW) -> DataFrame:
     """The pairs of transactions that charge one card for the same purchase within `window`.
 
-    Copies of a transaction are merged first, and a charge meets only those of its own and the
-    next time slot. Every pair inside a slot is a result, so the work follows the result's size.
+    One sort finds the few charges that have a neighbour close enough. Among those, copies of a
+    transaction are merged, and a charge meets only those of its own and the next time slot. Every
+    pair inside a slot is a result, so the work follows the result's size.
     """
-    spans = charged.groupBy(
-        F.struct(*_PURCHASE).alias("purchase"),
-        slot_number("event_time", window).alias("slot"),
-        "transaction_id",
-    ).agg(F.min("event_time").alias("first"), shifted(F.max("event_time"), window).alias("ends"))
+    charge = F.struct("transaction_id", "event_time")
+    in_order = scan(charged, _PURCHASE, _IN_TIME, previous=latest(charge, includes_own_row=False))
+    repeated = in_order.where(F.col("event_time") <= shifted("previous.event_time", window)).select(
+        F.struct(*_PURCHASE).alias("purchase"), F.inline(F.array("previous", charge))
+    )
+    slot = slot_number("event_time", window).alias("slot")
+    spans = materialize(
+        repeated.groupBy("purchase", slot, "transaction_id").agg(
+            F.min("event_time").alias("first"), shifted(F.max("event_time"), window).alias("ends")
+        )
+    )
     earlier = spans.selectExpr(
         "purchase", "explode(array(slot, slot + 1)) AS slot", "transaction_id AS other_id", "ends"
     )
@@ -183,3 +203,16 @@ def amount_outliers(
     return with_history.where(is_outlier).select(
         *kept, count, (spent.cast("double") / count).alias("history_mean")
     )
+
+
+def _near_crowds(rows: DataFrame, counted: DataFrame, window: timedelta, size: int) -> DataFrame:
+    """The rows that can share a `window` with `size` of their card's `counted` rows.
+
+    A window touches two time slots at most, so one of them has to hold half of such a crowd. Few
+    do, and only the rows in and beside those need a closer look.
+    """
+    slot = slot_number("event_time", window).alias("slot")
+    crowded = counted.groupBy("card_number", slot).count().where(2 * F.col("count") >= size)
+    around = crowded.selectExpr("card_number", "explode(sequence(slot - 1, slot + 1)) AS slot")
+    near = join_dimension(rows.select("*", slot), materialize(around), around.columns, "left_semi")
+    return near.select(*rows.columns)

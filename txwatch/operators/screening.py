@@ -48,7 +48,8 @@ def over_limit_at_the_time(
     suspects = join_dimension(payments, limits, "customer_id").where("amount > lowest_ever")
     kept = [*POSITION, "transaction_id", "customer_id", "amount"]
     candidates = with_event_time(suspects).select(*kept, "event_time", "snapshot")
-    dated = as_of_join(candidates, limit_changes(updates), "customer_id", "event_time", "changed_at")
+    changes = limit_changes(updates)
+    dated = as_of_join(candidates, changes, "customer_id", "event_time", "changed_at")
     return over_limit(
         dated.selectExpr(
             *kept,
@@ -78,7 +79,9 @@ def entity_matches(payments: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def unknown_customers(payments: DataFrame, watchlist: DataFrame, cardholders: DataFrame) -> DataFrame:
+def unknown_customers(
+    payments: DataFrame, watchlist: DataFrame, cardholders: DataFrame
+) -> DataFrame:
     """Per customer id that the customer table lacks: the payments that could raise no alert."""
     known = cardholders.select("customer_id").distinct()
     orphans = join_dimension(payments, known, "customer_id", "left_anti")

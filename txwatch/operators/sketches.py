@@ -87,7 +87,8 @@ def frequency_summary(payments: DataFrame) -> DataFrame:
         F.expr(f"approx_top_k_accumulate({column}, {_COUNTERS}) AS {column}")
         for column in ENTITY_COLUMNS.values()
     )
-    return combine_summaries(grouped.groupBy("group").agg(F.count("*").alias("payments"), *sketches))
+    per_group = grouped.groupBy("group").agg(F.count("*").alias("payments"), *sketches)
+    return combine_summaries(per_group)
 
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
@@ -96,9 +97,9 @@ def combine_summaries(summaries: DataFrame) -> DataFrame:
         F.expr(f"approx_top_k_combine({column}, {_COUNTERS}) AS {column}")
         for column in ENTITY_COLUMNS.values()
     )
-    return summaries.groupBy(F.lit(True).alias("all")).agg(
-        F.sum("payments").alias("payments"), *sketches
-    ).drop("all")
+    # Grouping by a constant gives no row for no input, rather than a row of empty sketches.
+    together = summaries.groupBy(F.lit(True).alias("all"))
+    return together.agg(F.sum("payments").alias("payments"), *sketches).drop("all")
 
 
 def heavy_hitters(summary: DataFrame, min_share: float = 0.005) -> DataFrame:

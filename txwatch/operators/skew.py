@@ -4,12 +4,12 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.schemas import POSITION
 from txwatch.session import shuffle_partitions
-from txwatch.storage.scratch import materialize
 
 # Session setting: a key with fewer rows than this is not worth splitting.
 MIN_HOT_ROWS = "spark.txwatch.skew.minHotRows"
@@ -17,16 +17,14 @@ _DEFAULT_MIN_HOT_ROWS = 30_000
 # A low guess at the stored size of a row, to tell from a table's size that it has few rows.
 _BYTES_PER_ROW = 8
 
-# Bounds the samples below, and so everything that is collected or broadcast from them.
+# Bounds what `draw_rows` collects, and so everything that is broadcast from it.
 _MAX_TASKS = 1024
-_DRAWS_PER_TASK = 32
 # Hot keys are cut finer than a task's share, since pieces land on tasks at random.
-PIECES_PER_TASK = 4
-
-
-def task_count(spark: SparkSession) -> int:
-    """Over how many tasks the rows should spread evenly."""
-    return min(shuffle_partitions(spark), _MAX_TASKS)
+_PIECES_PER_TASK = 4
+# More draws make the pieces more even.
+DRAWS_PER_PIECE = 8
+# Rows are drawn from a thin sample that still holds about this many rows of any hot key.
+_SAMPLED_PER_HOT_KEY = 300
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -40,29 +38,44 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key with more than a task's share of the rows: its hash and the pieces it needs.
+    """For each key with more than a task's share of the rows: its hash and the pieces it needs."""
+    return hot_among(draw_rows(rows, keys), rows.sparkSession) if may_be_skewed(rows) else {}
+
+
+def may_be_skewed(rows: DataFrame) -> bool:
+    """Whether there can be enough rows for any key to be hot."""
+    return _estimated_bytes(rows) > min_hot_rows(rows.sparkSession) * _BYTES_PER_ROW
+
+
+def draw_rows(rows: DataFrame, keys: Sequence[str], *details: Column) -> pa.Table:
+    """At most 32,768 random rows: the hash of the `key`, the details, and the `rows` stood for.
 
-    Runs one narrow pass that draws a fixed number of keys. The draw only decides how work is
-    divided, never what the result is.
+    Runs one narrow pass. A draw only ever decides how work is divided, never what the result is.
     """
     spark = rows.sparkSession
-    if _estimated_bytes(rows) <= min_hot_rows(spark) * _BYTES_PER_ROW:
-        return {}
-    tasks = task_count(spark)
-    draws = (
-        rows.select(key_hash(keys).alias("key"), F.rand(1).alias("ticket"))
-        .groupBy(F.floor(F.col("ticket") * tasks * _DRAWS_PER_TASK))
-        .agg(F.min_by("key", "ticket").alias("key"), F.count("*").alias("rows"))
-        .select("key", "rows")
-        .collect()
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_hot_rows(spark))
+    slots = _task_count(spark) * _PIECES_PER_TASK * DRAWS_PER_PIECE
+    return (
+        rows.sample(fraction, seed=1)
+        .select(F.struct(key_hash(keys).alias("key"), *details).alias("draw"))
+        # Tasks add their number to a seed, so this one is far from that of the sample.
+        .withColumn("ticket", F.rand(seed=2**40))
+        .groupBy(F.floor(F.col("ticket") * slots))
+        .agg(F.min_by("draw", "ticket").alias("draw"), (F.count("*") / fraction).alias("rows"))
+        .select("draw.*", "rows")
+        .toArrow()
     )
+
+
+def hot_among(draws: pa.Table, spark: SparkSession) -> dict[int, int]:
+    """The `hot_keys` that the result of `draw_rows` shows."""
     estimates: Counter[int] = Counter()
-    for draw in draws:
-        estimates[draw.key] += draw.rows
-    fair_share = estimates.total() / tasks
+    for draw in draws.select(["key", "rows"]).to_pylist():
+        estimates[draw["key"]] += draw["rows"]
+    fair_share = estimates.total() / _task_count(spark)
     threshold = max(fair_share, min_hot_rows(spark))
     return {
-        key: ceil(PIECES_PER_TASK * count / fair_share)
+        key: ceil(_PIECES_PER_TASK * count / fair_share)
         for key, count in estimates.items()
         if count > threshold
     }
@@ -104,23 +117,19 @@ def join_dimension(
     """Equi-join facts, which may have hot keys, with a table of any size.
 
     Spark broadcasts a dimension that it measures as small. Otherwise both sides are shuffled,
-    with only the hot keys salted, so the dimension hardly grows. A stream cannot be sampled
-    ahead; it is joined with a plain scan, the form in which adaptive execution splits skewed
-    partitions in each micro-batch.
+    with only the hot keys salted, so the dimension hardly grows.
 
     Args:
         how: inner, left, left_semi or left_anti.
         spread_by: columns that tell the facts of one key apart.
-        skew_from: a cheaper superset of the facts in which to look for hot keys.
+        skew_from: a table that holds the facts, in which to look for hot keys. A stream cannot
+            be sampled, so without one it relies on adaptive execution to split its partitions.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched rows of a salted dimension")
     keys = [on] if isinstance(on, str) else list(on)
-    if is_broadcastable(dimension):
-        return facts.join(dimension, keys, how)
-    if facts.isStreaming:
-        return facts.join(materialize(dimension), keys, how)
-    hot = hot_keys(facts if skew_from is None else skew_from, keys)
+    sampled = facts if skew_from is None else skew_from
+    hot = {} if sampled.isStreaming or is_broadcastable(dimension) else hot_keys(sampled, keys)
     if not hot:
         return facts.join(dimension, keys, how)
     salts = salts_per_key(hot, keys)
@@ -128,5 +137,9 @@ def join_dimension(
     return spread.join(replicated(dimension, salts), [*keys, "salt"], how).drop("salt")
 
 
+def _task_count(spark: SparkSession) -> int:
+    return min(shuffle_partitions(spark), _MAX_TASKS)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

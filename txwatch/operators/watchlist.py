@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
 from txwatch.functions.columns import once
-from txwatch.functions.json_objects import members_to_json, object_members
-from txwatch.functions.text import has_content
+from txwatch.functions.json_objects import (
+    has_only_strings,
+    members_to_json,
+    object_members,
+    with_strings_emptied,
+)
+from txwatch.functions.text import has_content, upper_case
 from txwatch.functions.times import parse_listing_time
 from txwatch.schemas import WATCHLIST_ENTRY
 
+_TEXT = "line_text"
+_MAX_COLUMNS = 1000
 # The entry fields that cleaning puts in upper case.
 _CASELESS_FIELDS = ("watchlist_id", "status", "risk_level", "action")
 
@@ -20,31 +27,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Nothing is lost: unknown fields, entry fields that hold an object or array, and the text of a
     broken line all go into `_rescued_data`, a JSON object that is null if there are none.
     """
-    members = F.col("members")
+    plain, members = F.col("plain"), F.col("members")
     pairs = F.transform(F.filter(members, _fits), lambda m: F.struct(m["name"], m["text"]))
-    sorted_out = _with_members(lines).withColumns(
-        {"fields": F.map_from_entries(pairs), "strays": F.filter(members, lambda m: ~_fits(m))}
+    sorted_out = (
+        lines.withColumn("plain", once(F.when(_is_plain(), F.from_json(_TEXT, WATCHLIST_ENTRY))))
+        .withColumn("members", once(F.when(F.isnull(plain), object_members(_TEXT))))
+        .withColumn("fields", F.map_from_entries(pairs))
+        .withColumn("strays", F.filter(members, lambda member: ~_fits(member)))
+    )
+    is_object = F.isnotnull(plain) | F.isnotnull(members)
+    rescued = F.when(~is_object, F.to_json(F.struct(F.col(_TEXT).alias("_corrupt_record")))).when(
+        F.size("strays") > 0, members_to_json(F.col("strays"))
     )
-    rescued = F.when(
-        F.isnull(members), F.to_json(F.struct(F.col("line_text").alias("_corrupt_record")))
-    ).when(F.size("strays") > 0, members_to_json(F.col("strays")))
     return sorted_out.select(
-        *(F.try_element_at("fields", F.lit(name)).alias(name) for name in WATCHLIST_ENTRY.names),
+        *(
+            F.coalesce(plain[name], F.try_element_at("fields", F.lit(name))).alias(name)
+            for name in WATCHLIST_ENTRY.names
+        ),
         rescued.alias("_rescued_data"),
-        F.isnotnull(members).alias("is_object"),
+        is_object.alias("is_object"),
         *lines.columns,
     )
 
 
 def project_watchlist(lines: DataFrame) -> DataFrame:
     """One raw entry per line that is not blank, with its rescued data and `source_file`."""
-    entries = parse_lines(lines.where(has_content("line_text")))
+    entries = parse_lines(lines.where(has_content(_TEXT)))
     return entries.select(*WATCHLIST_ENTRY.names, "_rescued_data", "source_file")
 
 
 def normalize_watchlist(entries: DataFrame) -> DataFrame:
     """Upper-case the id and the labels and parse `effective_from`. No row is dropped."""
-    cleaned = {name: F.upper(name) for name in _CASELESS_FIELDS}
+    cleaned = {name: upper_case(name) for name in _CASELESS_FIELDS}
     return entries.withColumns({**cleaned, "effective_from": parse_listing_time("effective_from")})
 
 
@@ -60,22 +74,24 @@ def rescued_pieces(lines: DataFrame) -> DataFrame:
 
     pieces = F.coalesce(
         F.transform(F.filter("members", lambda member: ~_fits(member)), stray),
-        F.array(piece(F.lit(""), F.lit("BROKEN"), F.col("line_text"))),
+        F.array(piece(F.lit(""), F.lit("BROKEN"), F.col(_TEXT))),
     )
-    filled = _with_members(lines.where(has_content("line_text")))
-    return filled.select("file_name", "line_number", F.inline(pieces))
+    irregular = _with_members(lines.where(has_content(_TEXT) & ~_is_plain()))
+    return irregular.select("file_name", "line_number", F.inline(pieces))
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """Per top-level field of the lines: the narrowest type that holds all its values."""
-    members = _with_members(lines).select(F.inline("members"))
+    shape = F.when(_is_plain(), with_strings_emptied(_TEXT)).otherwise(F.col(_TEXT))
+    shapes = lines.groupBy(shape.alias(_TEXT)).count()
+    members = _with_members(shapes).select("count", F.inline("members"))
     is_long = F.col("text").rlike(r"^-?\d+$") & F.isnotnull(F.col("text").try_cast("long"))
     kind, number_type = F.col("kind"), F.when(is_long, "long").otherwise("double")
     value_type = F.when(kind == "number", number_type).when(kind != "null", kind)
     profile = members.groupBy(F.col("name").alias("field_name")).agg(
         F.sort_array(F.collect_set(value_type)).alias("types"),
-        F.count("*").alias("line_count"),
-        F.count_if(kind == "null").alias("null_count"),
+        F.expr("sum(count) AS line_count"),
+        F.expr("sum(if(kind = 'null', count, 0)) AS null_count"),
     )
     inferred = (
         F.when(F.size("types") == 1, F.get("types", 0))
@@ -95,7 +111,10 @@ def profiled_schema(profile: DataFrame) -> StructType:
     """The schema that a `field_profile` describes. Entry fields and nested values stay text."""
     types = {"long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
     schema = StructType(list(WATCHLIST_ENTRY))
-    for field in profile.where("NOT is_known").orderBy("field_name").toLocalIterator():
+    unknown = profile.where("NOT is_known").orderBy("field_name").take(_MAX_COLUMNS + 1)
+    if len(unknown) > _MAX_COLUMNS:
+        raise ValueError(f"The files have over {_MAX_COLUMNS} fields, too many to make columns of")
+    for field in unknown:
         # Spark cannot tell columns apart by case alone.
         if field.field_name.lower() not in map(str.lower, schema.names):
             schema.add(field.field_name, types.get(field.inferred_type, StringType()))
@@ -104,7 +123,7 @@ def profiled_schema(profile: DataFrame) -> StructType:
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: how many of its lines were blank, broken, incomplete or carried stray fields."""
-    is_entry, is_blank = F.col("is_object"), ~has_content("line_text")
+    is_entry, is_blank = F.col("is_object"), ~has_content(_TEXT)
     return (
         normalize_watchlist(parse_lines(lines))
         .groupBy("file_name")
@@ -128,8 +147,13 @@ def listed_cards(watchlist: DataFrame) -> DataFrame:
     return ids.distinct().withColumn("is_listed", F.lit(True))
 
 
+def _is_plain() -> Column:
+    """Whether a line has nothing to rescue or convert, as nearly all do."""
+    return has_only_strings(_TEXT, WATCHLIST_ENTRY.names)
+
+
 def _with_members(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("members", once(object_members("line_text")))
+    return lines.withColumn("members", once(object_members(_TEXT)))
 
 
 def _is_known(name: Column) -> Column:

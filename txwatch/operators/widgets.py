@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions import money
+from txwatch.functions.columns import once
 from txwatch.functions.text import full_name
 from txwatch.functions.times import DAY, HOUR, slot_start, utc_date
 from txwatch.operators.ordered import with_rank
@@ -101,16 +102,18 @@ def daily_volume(payments: DataFrame) -> DataFrame:
     )
 
 
-def active_fraud_alerts(alerts: DataFrame, as_of: datetime, look_back: timedelta = DAY) -> DataFrame:
+def active_fraud_alerts(
+    alerts: DataFrame, as_of: datetime, look_back: timedelta = DAY
+) -> DataFrame:
     """How many fraud alerts are for payments made in the `look_back` up to `as_of`."""
-    return _recent(alerts, F.col("transaction_timestamp"), as_of, look_back)
+    return _recent(alerts.withColumn("event_time", once("transaction_timestamp")), as_of, look_back)
 
 
 def active_high_value_alerts(
     alerts: DataFrame, as_of: datetime, look_back: timedelta = DAY
 ) -> DataFrame:
     """The same for high-value alerts, which keep their payment's time as text."""
-    return _recent(with_event_time(alerts), F.col("event_time"), as_of, look_back)
+    return _recent(with_event_time(alerts), as_of, look_back)
 
 
 def alert_severity(fraud_alerts: DataFrame) -> DataFrame:
@@ -194,7 +197,8 @@ def _alert_count(alerts: DataFrame, name: str = "alert_count") -> Column:
     return count.alias(name)
 
 
-def _recent(alerts: DataFrame, time: Column, as_of: datetime, look_back: timedelta) -> DataFrame:
+def _recent(alerts: DataFrame, as_of: datetime, look_back: timedelta) -> DataFrame:
+    time = F.col("event_time")
     recent = alerts.where((time > as_of - look_back) & (time <= as_of))
     return recent.agg(F.lit(as_of).alias("as_of"), _alert_count(alerts, "active_alerts"))
 

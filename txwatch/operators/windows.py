@@ -4,10 +4,9 @@ A window closes when it ends at or before the latest event time minus the allowe
 stream that is when Spark emits it; on a table the same functions return the closed windows only.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions.times import DAY, HOUR, MINUTE, duration, shifted, slot_number
@@ -18,27 +17,23 @@ LATENESS = 5 * MINUTE
 
 
 def window_counts(
-    payments: DataFrame,
-    size: timedelta,
-    slide: timedelta,
-    lateness: timedelta = LATENESS,
-    keys: Sequence[str] = (),
-    measures: Sequence[Column] = (),
+    payments: DataFrame, size: timedelta, slide: timedelta, lateness: timedelta = LATENESS
 ) -> DataFrame:
-    """`transaction_count` and the other measures per key and closed, non-empty window."""
+    """`transaction_count` per closed, non-empty window."""
     rows = _watermarked(payments, lateness)
     rows = rows.withColumn("window", F.window("event_time", duration(size), duration(slide)))
-    groups = [*keys, F.expr("window.start AS window_start"), F.expr("window.end AS window_end")]
-    measures = [F.count("*").alias("transaction_count"), *measures]
+    bounds = [F.expr("window.start AS window_start"), F.expr("window.end AS window_end")]
+    count = F.count("*").alias("transaction_count")
     if not rows.isStreaming:
-        return _closed(rows.groupBy(*groups), measures, lateness)
+        counts = materialize(rows.groupBy(*bounds).agg(count, F.max("event_time").alias("latest")))
+        is_closed = F.col("window_end") <= watermark_of(counts, "latest", lateness)
+        return counts.where(is_closed).drop("latest")
     # Watermarks start at 1970, so a window from a clock that was reset would be late from the
     # outset. State is therefore closed by a copy of the window's end that is never that early.
     closes_at = F.greatest("window.end", F.timestamp_seconds(F.lit(1))).alias(
         "closes_at", metadata=rows.schema["window"].metadata
     )
-    counts = rows.select("*", closes_at).groupBy(*groups, "closes_at").agg(*measures)
-    return counts.drop("closes_at")
+    return rows.select("*", closes_at).groupBy(*bounds, "closes_at").agg(count).drop("closes_at")
 
 
 def tumbling_count(
@@ -58,18 +53,6 @@ def sliding_count(
     return window_counts(payments, size, slide, lateness)
 
 
-def velocity_alerts(
-    payments: DataFrame,
-    min_payments: int = 5,
-    size: timedelta = 5 * MINUTE,
-    slide: timedelta = MINUTE,
-    lateness: timedelta = LATENESS,
-) -> DataFrame:
-    """The sliding windows in which one card pays at least `min_payments` times."""
-    counts = window_counts(payments, size, slide, lateness, ["card_number"], [_declined_count()])
-    return counts.where(F.col("transaction_count") >= min_payments)
-
-
 def card_sessions(
     payments: DataFrame, gap: timedelta = 30 * MINUTE, lateness: timedelta = LATENESS
 ) -> DataFrame:
@@ -86,7 +69,7 @@ def card_sessions(
         F.min("event_time").alias("first_payment_at"),
         F.max("event_time").alias("last_payment_at"),
         F.count("*").alias("transaction_count"),
-        _declined_count(),
+        F.expr("count_if(status = 'DECLINED') AS declined_count"),
         F.count_if("is_international").alias("international_count"),
     ).drop("session_window")
 
@@ -115,15 +98,10 @@ def traffic_spikes(
     )
 
 
-def _watermarked(payments: DataFrame, lateness: timedelta) -> DataFrame:
-    return timed(payments).withWatermark("event_time", duration(lateness))
-
+def watermark_of(rows: DataFrame, time: str, lateness: timedelta = LATENESS) -> Column:
+    """The table's latest time minus `lateness`, as a scalar subquery; null if it has no rows."""
+    return rows.agg(shifted(F.max(time), -lateness)).scalar()
 
-def _declined_count() -> Column:
-    return F.expr("count_if(status = 'DECLINED') AS declined_count")
 
-
-def _closed(grouped: GroupedData, measures: Sequence[Column], lateness: timedelta) -> DataFrame:
-    windows = materialize(grouped.agg(*measures, F.max("event_time").alias("latest")))
-    watermark = windows.agg(shifted(F.max("latest"), -lateness)).scalar()
-    return windows.where(F.col("window_end") <= watermark).drop("latest")
+def _watermarked(payments: DataFrame, lateness: timedelta) -> DataFrame:
+    return timed(payments).withWatermark("event_time", duration(lateness))

@@ -12,14 +12,18 @@ from txwatch.plans.shared_sql import STORED
 from txwatch.schemas import POSITION
 from txwatch.storage.warehouse import Warehouse
 from txwatch.streaming import layers, merges
-from txwatch.streaming.runner import append_to_table
+from txwatch.streaming.runner import NO_EMPTY_BATCHES, append_to_table
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Raise and store an alert for every payment with a watchlisted card."""
     data = Inputs(spark, data_dir)
     return layers.raise_fraud_alerts(
-        Warehouse(spark, root), data.payment_stream(), data.watchlist_stream(), data.cardholders()
+        Warehouse(spark, root),
+        data.payment_stream(),
+        data.watchlist_stream(),
+        data.cardholders(),
+        skew_from=data.payments(),
     )
 
 
@@ -37,7 +41,7 @@ def high_value_alerts(spark: SparkSession, data_dir: str, root: str | None = Non
     """Raise and store an alert for every payment above its customer's limit."""
     data = Inputs(spark, data_dir)
     return layers.raise_high_value_alerts(
-        Warehouse(spark, root), data.payment_stream(), data.cardholders()
+        Warehouse(spark, root), data.payment_stream(), data.cardholders(), skew_from=data.payments()
     )
 
 
@@ -77,7 +81,7 @@ def time_bounded_matches(spark: SparkSession, data_dir: str, root: str | None =
         entries.select("watchlist_id", "effective_from", "risk_level"),
         layers.pinned_matching(warehouse, tables.NEAR_MATCHES, Matching(within=DAY)),
     )
-    stored = append_to_table(matches, warehouse, tables.NEAR_MATCHES)
+    stored = append_to_table(matches, warehouse, tables.NEAR_MATCHES, NO_EMPTY_BATCHES)
     return stored.select(*shown, "effective_from", "risk_level")
 
 

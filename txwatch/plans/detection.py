@@ -16,12 +16,12 @@ from txwatch.streaming.sequence_rules import (
     DuplicateCharges,
     run_rule,
 )
+from txwatch.streaming.velocity import raise_velocity_alerts
 
 
 def card_velocity_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Alert when one card makes five or more payments within a five-minute sliding window."""
-    bursts = windows.velocity_alerts(Inputs(spark, data_dir).payment_stream())
-    return append_to_table(bursts, Warehouse(spark, root), tables.VELOCITY_ALERTS)
+    return raise_velocity_alerts(Warehouse(spark, root), Inputs(spark, data_dir).payment_stream())
 
 
 CARD_VELOCITY_ALERTS_SQL = f"""{STORED}
@@ -37,7 +37,8 @@ def card_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 
 CARD_SESSIONS_SQL = f"""{STORED}, gaps AS (
-    SELECT *, event_time - lag(event_time) OVER (PARTITION BY card_number ORDER BY event_time) AS gap
+    SELECT *,
+        event_time - lag(event_time) OVER (PARTITION BY card_number ORDER BY event_time) AS gap
     FROM timed
 ), numbered AS (
     SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE)
@@ -107,7 +108,8 @@ QUALIFY payment_count = min(payment_count) OVER (PARTITION BY customer_id, curre
 def alert_cooldown(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Notify each customer of at most one high-value payment per hour, counting those held back."""
     data = Inputs(spark, data_dir)
-    return run_rule(Warehouse(spark, root), data.payment_stream(), Cooldown(data.cardholders()))
+    rule = Cooldown(data.cardholders(), skew_from=data.payments())
+    return run_rule(Warehouse(spark, root), data.payment_stream(), rule)
 
 
 ALERT_COOLDOWN_SQL = f"""{STORED}, alerting AS (
@@ -152,7 +154,8 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 AMOUNT_OUTLIERS_SQL = f"""{STORED}
 SELECT kafka_partition, kafka_offset, transaction_id, card_number, currency, amount,
     count(*) OVER w AS history_count, (sum(cents) OVER w)::DOUBLE / history_count AS history_mean
-FROM (SELECT *, amount::TEXT::DECIMAL(28, 2) AS cents FROM timed WHERE isfinite(amount) AND amount > 0)
+FROM (SELECT *, amount::TEXT::DECIMAL(28, 2) AS cents
+      FROM timed WHERE isfinite(amount) AND amount > 0)
 WINDOW w AS (PARTITION BY card_number, currency ORDER BY event_time
     RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW EXCLUDE GROUP)
 QUALIFY history_count >= 5 AND cents * history_count > 5 * sum(cents) OVER w"""

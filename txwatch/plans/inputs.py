@@ -39,11 +39,11 @@ class Inputs(Archive):
 
     def fraud_alerts(self, payments: DataFrame) -> DataFrame:
         """The fraud alerts of these payments, against the whole stored watchlist."""
-        matches = alerts.watchlist_matches(payments, self.watchlist())
-        return alerts.fraud_alerts(matches, self.cardholders())
+        matches = alerts.watchlist_matches(payments, self.watchlist(), skew_from=self.payments())
+        return alerts.fraud_alerts(matches, self.cardholders(), skew_from=self.payments())
 
     def high_value_alerts(self, payments: DataFrame) -> DataFrame:
-        return alerts.high_value_alerts(payments, self.cardholders())
+        return alerts.high_value_alerts(payments, self.cardholders(), skew_from=self.payments())
 
     def counted_fraud_alerts(self) -> DataFrame:
         return alerts.counted_fraud_alerts(self.payments(), self.watchlist(), self.cardholders())

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch import tables
-from txwatch.operators import lateness, payments, quality, watchlist
+from txwatch.operators import audits, payments, quality, watchlist
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import FEEDS, LISTING_TIME, STORED
-from txwatch.plans.stages import DECODE_ENVELOPE_SQL
+from txwatch.plans.stages import DECODE_ENVELOPE_SQL, expect_or_drop
+from txwatch.session import in_parallel
 from txwatch.sources.kafka import KafkaConnection, live_topic
-from txwatch.sources.watchlist_files import file_name, restore_files, stream_typed
+from txwatch.sources.watchlist_files import file_name, restore_files
 from txwatch.storage.warehouse import Warehouse
 from txwatch.streaming import layers
-from txwatch.streaming.runner import append_to_table
 
 
 def ingest_transaction_messages(
@@ -113,16 +113,15 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPECTATION_METRICS_SQL = f"""{FEEDS}, results AS (
     UNPIVOT (
-        SELECT transaction_id IS NOT NULL AS valid_transaction_id,
-            customer_id IS NOT NULL AS valid_customer_id,
-            card_number IS NOT NULL AS valid_card_number,
-            merchant_id IS NOT NULL AS valid_merchant_id, (amount > 0) IS TRUE AS valid_amount
+        SELECT count(transaction_id) AS valid_transaction_id,
+            count(customer_id) AS valid_customer_id, count(card_number) AS valid_card_number,
+            count(merchant_id) AS valid_merchant_id, count(*) FILTER (amount > 0) AS valid_amount
         FROM messages
-    ) ON COLUMNS(*) INTO NAME rule VALUE passes
+    ) ON COLUMNS(*) INTO NAME rule VALUE passed
 )
-SELECT rule, if(rule = 'valid_amount', 'warn', 'drop') AS action,
-    count(*) FILTER (passes) AS passed, count(*) FILTER (NOT passes) AS failed
-FROM results GROUP BY rule"""
+SELECT rule, if(rule = 'valid_amount', 'warn', 'drop') AS action, passed,
+    (SELECT count(*) FROM messages) - passed AS failed
+FROM results"""
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +139,7 @@ FROM payments"""
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: skipped offsets, timestamps that run backwards, and load."""
-    return lateness.offset_audit(Inputs(spark, data_dir).read("card_messages"))
+    return audits.offset_audit(Inputs(spark, data_dir).read("card_messages"))
 
 
 TOPIC_OFFSET_AUDIT_SQL = """
@@ -156,6 +155,55 @@ FROM (
 ) GROUP BY ALL"""
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per topic partition: proof that each stored record was accepted or quarantined just once."""
+    warehouse = Warehouse(spark, root)
+    raw = layers.ingest_messages(warehouse, Inputs(spark, data_dir).topic())
+    accepted, rejected = in_parallel(
+        spark,
+        lambda: layers.clean_payments(warehouse, warehouse.stream(tables.RAW_MESSAGES)),
+        lambda: layers.quarantine_messages(warehouse, warehouse.stream(tables.RAW_MESSAGES)),
+    )
+    return audits.reconcile(raw, accepted, rejected)
+
+
+LAYER_RECONCILIATION_SQL = f"""{FEEDS}
+SELECT kafka_partition, count(*) AS raw_records, count(a.transaction_id) AS accepted_records,
+    raw_records - accepted_records AS quarantined_records, 0::BIGINT AS lost_records,
+    0::BIGINT AS repeated_records
+FROM card_messages LEFT JOIN accepted a USING (kafka_partition, kafka_offset)
+GROUP BY kafka_partition"""
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field: how far the new messages differ from the stored payments, though each is valid."""
+    data = Inputs(spark, data_dir)
+    return audits.field_drift(data.payments(), expect_or_drop(spark, data_dir))
+
+
+FEED_DRIFT_SQL = f"""{FEEDS}, sides AS (
+    SELECT * REPLACE (
+        if(isfinite(amount), sign(amount) * floor(log10(1 + abs(amount)) + 1), amount) AS amount)
+    FROM (SELECT *, false AS is_recent FROM card_payments
+          UNION ALL BY NAME SELECT * EXCLUDE (kafka_timestamp), true AS is_recent FROM accepted)
+), counts AS (
+    SELECT field_name, value, count(*) FILTER (NOT is_recent) AS earlier,
+        count(*) FILTER (is_recent) AS recent
+    FROM (SELECT is_recent, COLUMNS({list(audits.STEADY_FIELDS)})::TEXT FROM sides)
+    UNPIVOT INCLUDE NULLS (value FOR field_name IN (COLUMNS(* EXCLUDE is_recent))) GROUP BY ALL
+), shares AS (
+    SELECT *, (earlier + 0.5) / sum(earlier + 0.5) OVER f AS p,
+        (recent + 0.5) / sum(recent + 0.5) OVER f AS q
+    FROM counts WINDOW f AS (PARTITION BY field_name)
+)
+SELECT field_name, count(*) FILTER (earlier = 0) AS new_values,
+    count(*) FILTER (recent = 0) AS vanished_values,
+    sum(if(value IS NULL, earlier, 0)) / nullif(sum(earlier), 0) AS earlier_null_share,
+    sum(if(value IS NULL, recent, 0)) / nullif(sum(recent), 0) AS recent_null_share,
+    if(sum(earlier) > 0 AND sum(recent) > 0, sum((q - p) * ln(q / p)), NULL) AS stability_index
+FROM shares GROUP BY field_name"""
+
+
 def infer_json_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Discover the fields and types of the watchlist files and store them for later runs."""
     fields = watchlist.field_profile(Inputs(spark, data_dir).read("watchlist_lines"))
@@ -186,8 +234,7 @@ def json_file_source(spark: SparkSession, data_dir: str, root: str | None = None
         schema = warehouse.read(tables.TYPED_WATCHLIST).drop("source_file").schema
     else:
         schema = watchlist.profiled_schema(infer_json_schema(spark, data_dir, warehouse.root))
-    entries = stream_typed(spark, landing, schema)
-    stored = append_to_table(entries, warehouse, tables.TYPED_WATCHLIST)
+    stored = layers.ingest_typed_watchlist(warehouse, landing, schema)
     return stored.withColumn("source_file", file_name("source_file"))
 
 

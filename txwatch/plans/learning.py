@@ -27,7 +27,8 @@ def fraud_score_model(
     described = materialize(fraud_score.features(data.payments(), data.cardholders()))
     had_arrived = F.col("kafka_timestamp") < as_of
 
-    model = fraud_score.train(described.where(had_arrived), labels.where(F.col("decided_at") < as_of))
+    known_labels = labels.where(F.col("decided_at") < as_of)
+    model = fraud_score.train(described.where(had_arrived), known_labels)
     fraud_score.save(model, warehouse)
 
     scores = fraud_score.score(fraud_score.load(warehouse), described.where(~had_arrived))
@@ -39,7 +40,7 @@ def fraud_score_model(
 def payment_anomaly_scores(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Score every payment by how unusual its amount, time, place and device are for its customer."""
+    """Score each payment by how unusual its amount, time, place and device are for the customer."""
     data = Inputs(spark, data_dir)
     described = materialize(anomaly.describe(data.payments()))
     profiles = anomaly.learn_profiles(described, data.cardholders())
@@ -55,5 +56,5 @@ def customer_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 3, 14, tzinfo=UTC)
 ) -> DataFrame:
-    """Hourly payments per merchant category for the three days from `as_of`: expected and actual."""
+    """Expected and actual payments per hour and merchant category for three days from `as_of`."""
     return forecast(hourly_counts(Inputs(spark, data_dir).payments()), as_of)

@@ -16,22 +16,6 @@ from txwatch.storage.warehouse import Warehouse
 REPORTING_TIME = datetime(2025, 3, 17, tzinfo=UTC)
 
 
-def dashboard_refresh(
-    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = REPORTING_TIME
-) -> DataFrame:
-    """Store all eighteen widgets from one state of the inputs, and count the rows of each."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
-    payments, watchlist, cardholders = data.payments(), data.watchlist(), data.cardholders()
-    fraud, high_value, minute_counts = in_parallel(
-        spark,
-        lambda: materialize(alerts.counted_fraud_alerts(payments, watchlist, cardholders)),
-        lambda: materialize(alerts.counted_high_value_alerts(payments, cardholders)),
-        lambda: windows.tumbling_count(payments),
-    )
-    snapshot = dashboard.Snapshot(as_of, payments, fraud, high_value, minute_counts, cardholders)
-    return dashboard.refresh(warehouse, snapshot)
-
-
 def transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, total and mean of the payments per currency."""
     return widgets.transaction_volume(Inputs(spark, data_dir).payments())
@@ -241,6 +225,30 @@ SELECT customer_segment, count(*) AS customer_count, avg(risk_score) AS mean_ris
 FROM cardholders GROUP BY ALL"""
 
 
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Store all eighteen widgets from one state of the inputs, and count the rows of each."""
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    payments, watchlist, cardholders = data.payments(), data.watchlist(), data.cardholders()
+    fraud, high_value, minute_counts = in_parallel(
+        spark,
+        lambda: materialize(alerts.counted_fraud_alerts(payments, watchlist, cardholders)),
+        lambda: materialize(alerts.counted_high_value_alerts(payments, cardholders)),
+        lambda: windows.tumbling_count(payments),
+    )
+    snapshot = dashboard.Snapshot(as_of, payments, fraud, high_value, minute_counts, cardholders)
+    return dashboard.refresh(warehouse, snapshot)
+
+
+DASHBOARD_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{widget}' AS widget, '{page}' AS page, count(*) AS row_count"
+    f" FROM ({globals()[f'{widget.upper()}_SQL']})"
+    for page, on_page in dashboard.PAGES.items()
+    for widget in on_page
+)
+
+
 def daily_volume_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store daily totals by category and channel, with subtotals. A rerun replaces its days."""
     totals = widgets.daily_volume(Inputs(spark, data_dir).payments())

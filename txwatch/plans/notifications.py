@@ -1,4 +1,7 @@
-"""Composing and delivering alert emails. These jobs send nothing: `mailbox_faults` plays the server."""
+"""Composing and delivering alert emails.
+
+Unless a job is given a transport it sends nothing, and `mailbox_faults` decides each outcome.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -122,7 +125,8 @@ def notification_retries(
 NOTIFICATION_RETRIES_SQL = f"""{_MESSAGES}, judged AS (
     SELECT *, if(failure = 'REFUSED', coalesce(failing_attempts, 3), 0) AS refusals FROM messages
 )
-SELECT alert_id, alert_type, recipient, if(recipient IS NULL, 0, least(refusals, 2) + 1) AS attempts,
+SELECT alert_id, alert_type, recipient,
+    if(recipient IS NULL, 0, least(refusals, 2) + 1) AS attempts,
     CASE WHEN recipient IS NULL THEN 'NO_RECIPIENT' WHEN refusals >= 3 THEN 'GAVE_UP' ELSE 'SENT'
     END AS status,
     if(refusals >= 3, reply_text, NULL) AS last_reply
@@ -139,7 +143,8 @@ def _delivered(
 
 
 def _alerts(data: Inputs, mailing: Mailing, payments: DataFrame) -> DataFrame:
-    return data.fraud_alerts(payments) if mailing is FRAUD_MAIL else data.high_value_alerts(payments)
+    raise_alerts = data.fraud_alerts if mailing is FRAUD_MAIL else data.high_value_alerts
+    return raise_alerts(payments)
 
 
 def _dry_run(data: Inputs) -> Transport:

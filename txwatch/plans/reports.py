@@ -116,6 +116,32 @@ SELECT rule, count(*) FILTER (flagged AND is_fraud) AS true_positives,
 FROM judged GROUP BY rule"""
 
 
+def watchlist_source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporter of watchlist entries: how late they arrive and how often they prove right."""
+    data = Inputs(spark, data_dir)
+    return insights.source_quality(data.payments(), data.watchlist(), data.read("fraud_labels"))
+
+
+WATCHLIST_SOURCE_QUALITY_SQL = f"""{STORED}, verdicts AS (
+    SELECT * FROM fraud_labels
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id ORDER BY decided_at DESC, is_fraud DESC) = 1
+), judged AS (
+    SELECT card_number, is_fraud FROM payments JOIN verdicts USING (transaction_id)
+), listings AS (
+    SELECT reported_by, watchlist_id AS id,
+        min(epoch_us(ingestion_timestamp) - epoch_us(effective_from)) / 3600000000 AS hours
+    FROM watchlist WHERE watchlist_id IS NOT NULL GROUP BY ALL
+), reporters AS (
+    SELECT reported_by, count(*) AS listed_ids, avg(hours) AS mean_delay_hours,
+        count(*) FILTER (id IN (SELECT card_number FROM payments)) AS paying_cards,
+        count(*) FILTER (id IN (SELECT card_number FROM judged)) AS investigated_cards,
+        count(*) FILTER (id IN (SELECT card_number FROM judged WHERE is_fraud)) AS fraud_cards
+    FROM listings GROUP BY reported_by
+)
+SELECT *, fraud_cards / nullif(investigated_cards, 0) AS confirmed_share FROM reporters"""
+
+
 def limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-value alerts that each segment would get if all limits were lowered or raised."""
     data = Inputs(spark, data_dir)

@@ -18,7 +18,7 @@ from txwatch.sources.replay import instalments, release
 from txwatch.storage.scratch import materialize
 from txwatch.storage.warehouse import Warehouse
 from txwatch.streaming import layers, progress
-from txwatch.streaming.runner import append_to_table
+from txwatch.streaming.runner import STATE_ON_HEAP, append_to_table
 
 # Replays stop and restart at these arrival times: after a week, and after one more day.
 RESTARTS = (datetime(2025, 3, 10, tzinfo=UTC), datetime(2025, 3, 11, tzinfo=UTC))
@@ -50,8 +50,8 @@ def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAFFIC_SPIKES_SQL = f"""{STORED}
 SELECT window_start, transaction_count, coalesce(sum(transaction_count) OVER w, 0) / 60 AS baseline
 FROM minutes
-WINDOW w AS (
-    ORDER BY window_start RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING)
+WINDOW w AS (ORDER BY window_start
+    RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING)
 QUALIFY transaction_count >= 5
     AND 60 * transaction_count > 3 * coalesce(sum(transaction_count) OVER w, 0)"""
 
@@ -69,7 +69,7 @@ def late_rows_in_windows(
     for run, arrived in enumerate(runs, start=1):
         payments = release(arrived.select("transaction_timestamp"), landing, run)
         closed = windows.tumbling_count(payments).withColumn("run_number", F.lit(run))
-        append_to_table(closed, warehouse, tables.REPLAYED_COUNTS)
+        append_to_table(closed, warehouse, tables.REPLAYED_COUNTS, STATE_ON_HEAP)
     return warehouse.read(tables.REPLAYED_COUNTS)
 
 
@@ -90,6 +90,20 @@ SELECT window_end - INTERVAL 1 MINUTE AS window_start, *,
 FROM counted"""
 
 
+def watermarked_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per micro-batch of the replayed minute counts: its watermark and the minutes it closed."""
+    warehouse = Warehouse(spark, root)
+    late_rows_in_windows(spark, data_dir, warehouse.root)
+    batches = progress.batches(warehouse).where(F.col("table") == tables.REPLAYED_COUNTS.name)
+    return batches.selectExpr(
+        "batch_id",
+        "input_rows",
+        "watermark",
+        "state_rows_written AS minutes_updated",
+        "state_rows_removed AS minutes_closed",
+    )
+
+
 def repair_window_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Correct the stored minute counts with the payments that were dropped as late.
 
@@ -120,7 +134,7 @@ def late_rows_in_join(
     root: str | None = None,
     restarts: Sequence[datetime] = RESTARTS,
 ) -> DataFrame:
-    """Replay the watchlist match across restarts; late payments and back-dated entries are dropped.
+    """Replay the watchlist match across restarts, dropping late payments and back-dated entries.
 
     Spark drops by the watermark of the batch before, so nothing is lost until the third run. The
     job's progress reports the losses as the counters `late_payments` and `late_entries`.

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -18,7 +17,7 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-_SETTINGS_LOCK = RLock()
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,23 +26,29 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("txwatch").config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks share the work after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks share the work after a shuffle. A local session defaults to one per core."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of `defaults` that the session does not set, for the length of the block."""
-    with _SETTINGS_LOCK:
-        missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
         for key in missing:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+            spark.conf.unset(key)
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

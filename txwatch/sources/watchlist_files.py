@@ -1,5 +1,7 @@
 """The landing folder of JSON-lines watchlist files."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,12 +9,20 @@ from pyspark.sql.types import StructType
 from txwatch.functions.columns import once
 from txwatch.functions.json_objects import parse_object
 from txwatch.operators.skew import join_dimension
+from txwatch.session import default_settings, shuffle_partitions
 from txwatch.storage.files import Files
 
 # A restored file is written in parts of at most this many lines, each by a task of its own.
 _LINES_PER_PART = 1_000_000
 # Spark's default would skip a new file that is dated a week before the newest one seen.
 _ANY_FILE_AGE = "36500d"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark lists many small files per task, rather than one each."""
+    tasks = str(shuffle_partitions(spark))
+    return default_settings(spark, {_LISTING_TASKS: tasks})
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,11 +53,13 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     """
     spark = lines.sparkSession
     if Files(spark, folder).exists(folder):
-        parts = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        with listing_in_bulk(spark):
+            parts = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
         landed = parts.select(file_name("_metadata.file_path").alias("file_name"))
         lines = join_dimension(lines, landed, "file_name", "left_anti", spread_by=["line_number"])
+    part = F.floor(F.col("line_number") / _LINES_PER_PART)
     (
-        lines.repartition("file_name", F.floor(F.col("line_number") / _LINES_PER_PART))
+        lines.repartition(shuffle_partitions(spark), "file_name", part)
         .sortWithinPartitions("file_name", "line_number")
         .select("file_name", "line_text")
         .write.partitionBy("file_name")

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txwatch.session import is_local
 from txwatch.storage.files import Files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
@@ -13,7 +14,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
     shared = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txwatch-"))
         shared = spark.sparkContext.getCheckpointDir()

@@ -55,8 +55,10 @@ class VersionedTable:
         writes = _in_effect([w for w in self._writes() if before is None or w.version < before])
         if not self.key or len(writes) < 2:
             return self._scan(writes).drop("version")
-        newest = F.max("version").over(Window.partitionBy(*self.key))
-        changes = self._scan(writes[1:]).withColumn("newest", newest).where("version = newest")
+        changes = self._scan(writes[1:])
+        if len(writes) > 2:
+            newest = F.max("version").over(Window.partitionBy(*self.key))
+            changes = changes.withColumn("newest", newest).where("version = newest")
         return self._overlay(self._scan(writes[:1]), changes)
 
     def read_version(self, version: int) -> DataFrame:
@@ -80,6 +82,11 @@ class VersionedTable:
         else:
             self.append(rows, version)
 
+    def replacement_folder(self) -> str | None:
+        """The plain Parquet folder that holds all rows, if the table was last replaced whole."""
+        writes = self._writes()
+        return writes[-1].folder if writes and writes[-1].is_full else None
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current rows no longer need, for a retention job to expire."""
         writes = self._writes()

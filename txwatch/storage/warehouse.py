@@ -26,6 +26,10 @@ class Table:
     def layer(self) -> str:
         return self.name.partition(".")[0]
 
+    @property
+    def sql_name(self) -> str:
+        return self.name.replace(".", "_")
+
 
 class Warehouse:
     """Tables live in `<root>/<layer>/<table>`. Without a root they last until the session ends.
@@ -111,7 +115,38 @@ class Warehouse:
     def create_views(self) -> None:
         """Make each table's current rows available to SQL, `gold.x` as the view `gold_x`."""
         for table in self.tables():
-            self.read(table).createOrReplaceTempView(table.name.replace(".", "_"))
+            self.read(table).createOrReplaceTempView(table.sql_name)
+
+    def publish(self, database: str) -> None:
+        """Enter tables in Spark's catalog for other tools, `gold.x` as `<database>.gold_x`.
+
+        That is possible for those that are one Parquet folder: the tables that a stream appends
+        to, and those that are replaced whole, which must be published again after each change.
+        """
+        sql = self.spark.sql
+        sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.root)}")
+        for table in self.tables():
+            schema, versioned = self._definition(table)
+            folder = self.path(table.name)
+            if versioned:
+                folder = None if table.key else self.versioned(table, schema).replacement_folder()
+            if folder:
+                name, location = f"{database}.{table.sql_name}", f"LOCATION {_literal(folder)}"
+                sql(
+                    f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+                    f"COMMENT {_literal(table.comment)} {location}"
+                )
+                sql(f"ALTER TABLE {name} SET {location}")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table needs any more. Nothing here ever removes them."""
+        definitions = {table: self._definition(table) for table in self.tables()}
+        return [
+            folder
+            for table, (schema, versioned) in definitions.items()
+            if versioned
+            for folder in self.versioned(table, schema).superseded_folders()
+        ]
 
     def _definition(self, table: Table) -> tuple[StructType, bool]:
         if table not in self:
@@ -121,3 +156,8 @@ class Warehouse:
 
     def _pin_path(self, name: str) -> str:
         return f"{self.root}/meta/{name}.json"
+
+
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txwatch import tables
 from txwatch.operators import alerts, screening, windows
@@ -21,9 +22,9 @@ from txwatch.operators.payments import (
 )
 from txwatch.operators.watchlist import normalize_watchlist, project_watchlist
 from txwatch.schemas import POSITION, WATCHLIST_ENTRY
-from txwatch.sources.watchlist_files import stream_lines
+from txwatch.sources.watchlist_files import listing_in_bulk, stream_lines, stream_typed
 from txwatch.storage.warehouse import Table, Warehouse
-from txwatch.streaming.runner import append_to_table, for_each_batch
+from txwatch.streaming.runner import STATE_ON_HEAP, append_to_table, for_each_batch
 
 
 def ingest_messages(warehouse: Warehouse, topic: DataFrame) -> DataFrame:
@@ -34,8 +35,17 @@ def ingest_messages(warehouse: Warehouse, topic: DataFrame) -> DataFrame:
 
 def ingest_watchlist(warehouse: Warehouse, folder: str) -> DataFrame:
     """Store the lines of the watchlist files that have landed in a folder."""
-    entries = project_watchlist(stream_lines(warehouse.spark, folder))
-    return append_to_table(stamp(entries, "ingestion_timestamp"), warehouse, tables.RAW_WATCHLIST)
+    with listing_in_bulk(warehouse.spark):
+        lines = stream_lines(warehouse.spark, folder)
+        entries = stamp(project_watchlist(lines), "ingestion_timestamp")
+        return append_to_table(entries, warehouse, tables.RAW_WATCHLIST)
+
+
+def ingest_typed_watchlist(warehouse: Warehouse, folder: str, schema: StructType) -> DataFrame:
+    """Store the entries of the watchlist files with the columns of a discovered schema."""
+    with listing_in_bulk(warehouse.spark):
+        entries = stream_typed(warehouse.spark, folder, schema)
+        return append_to_table(entries, warehouse, tables.TYPED_WATCHLIST)
 
 
 def clean_payments(warehouse: Warehouse, raw_messages: DataFrame) -> DataFrame:
@@ -68,24 +78,29 @@ def raise_fraud_alerts(
     watchlist: DataFrame,
     cardholders: DataFrame,
     matching: Matching = Matching(),
+    skew_from: DataFrame | None = None,
 ) -> DataFrame:
     """Store an alert for every payment with a watchlisted card.
 
-    The match and the customer lookup are two queries. Spark plans a query that has state once and
-    for all, but splits a hot customer in one that has none.
+    The match and the customer lookup are two queries. Spark cannot adapt the plan of a query that
+    has state to the size and skew of a batch, but does so for one that has none.
     """
     matching = pinned_matching(warehouse, tables.WATCHLIST_MATCHES, matching)
     matches = alerts.watchlist_matches(payments, watchlist, matching)
     append_to_table(matches, warehouse, tables.WATCHLIST_MATCHES)
-    raised = alerts.fraud_alerts(warehouse.stream(tables.WATCHLIST_MATCHES), cardholders)
+    new_matches = warehouse.stream(tables.WATCHLIST_MATCHES)
+    raised = alerts.fraud_alerts(new_matches, cardholders, skew_from=skew_from)
     return append_to_table(raised, warehouse, tables.FRAUD_ALERTS)
 
 
 def raise_high_value_alerts(
-    warehouse: Warehouse, payments: DataFrame, cardholders: DataFrame
+    warehouse: Warehouse,
+    payments: DataFrame,
+    cardholders: DataFrame,
+    skew_from: DataFrame | None = None,
 ) -> DataFrame:
     """Store an alert for every payment above its customer's limit."""
-    raised = alerts.high_value_alerts(payments, cardholders)
+    raised = alerts.high_value_alerts(payments, cardholders, skew_from)
     return append_to_table(raised, warehouse, tables.HIGH_VALUE_ALERTS)
 
 
@@ -110,12 +125,14 @@ def screen_against_listings(
 
 def count_minutes(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     """Store each minute's number of payments when the minute closes."""
-    return append_to_table(windows.tumbling_count(payments), warehouse, tables.MINUTE_COUNTS)
+    counts = windows.tumbling_count(payments)
+    return append_to_table(counts, warehouse, tables.MINUTE_COUNTS, STATE_ON_HEAP)
 
 
 def count_sliding_windows(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     """Store each five-minute window's number of payments when the window closes."""
-    return append_to_table(windows.sliding_count(payments), warehouse, tables.SLIDING_COUNTS)
+    counts = windows.sliding_count(payments)
+    return append_to_table(counts, warehouse, tables.SLIDING_COUNTS, STATE_ON_HEAP)
 
 
 def pinned_matching(warehouse: Warehouse, table: Table, matching: Matching) -> Matching:

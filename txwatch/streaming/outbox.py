@@ -104,7 +104,8 @@ class Outbox:
 
     def first_outcomes(self) -> DataFrame:
         """Per email: whether it was SENT in its own batch, or why it FAILED."""
-        return self._deliveries.read().select("alert_id", "recipient", "subject", "status", "failure")
+        outcomes = self._deliveries.read()
+        return outcomes.select("alert_id", "recipient", "subject", "status", "failure")
 
     def final_outcomes(self) -> DataFrame:
         """Per email, after `retry`: SENT, NO_RECIPIENT or GAVE_UP, and after how many attempts."""

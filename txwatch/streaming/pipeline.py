@@ -8,6 +8,7 @@
 """
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -46,15 +47,17 @@ class Pipeline:
         Independent jobs run side by side. If one fails, its error is raised once the others of
         its stage have ended; every job keeps its progress, so the next update completes the work.
         """
-        spark = self.warehouse.spark
+        spark, started = self.warehouse.spark, datetime.now(UTC)
         in_parallel(
             spark,
             lambda: self._take_in_payments(topic),
             lambda: self._take_in_watchlist(watchlist_folder),
         )
+        stored = self.warehouse.read(tables.PAYMENTS)
+        arrived = stored.where(stored.silver_ingestion_timestamp >= started)
         jobs = [
-            lambda: self._alert_on_fraud(cardholders),
-            lambda: self._alert_on_high_values(cardholders),
+            lambda: self._alert_on_fraud(cardholders, arrived),
+            lambda: self._alert_on_high_values(cardholders, arrived),
         ]
         if self.counts_traffic:
             jobs.append(lambda: layers.count_minutes(self.warehouse, self._payments()))
@@ -73,15 +76,15 @@ class Pipeline:
         layers.ingest_watchlist(self.warehouse, folder)
         layers.clean_watchlist(self.warehouse, self.warehouse.stream(tables.RAW_WATCHLIST))
 
-    def _alert_on_fraud(self, cardholders: DataFrame) -> None:
+    def _alert_on_fraud(self, cardholders: DataFrame, arrived: DataFrame) -> None:
         watchlist = self.warehouse.stream(tables.WATCHLIST)
         layers.raise_fraud_alerts(
-            self.warehouse, self._payments(), watchlist, cardholders, self.matching
+            self.warehouse, self._payments(), watchlist, cardholders, self.matching, arrived
         )
         self._notify(FRAUD_MAIL)
 
-    def _alert_on_high_values(self, cardholders: DataFrame) -> None:
-        layers.raise_high_value_alerts(self.warehouse, self._payments(), cardholders)
+    def _alert_on_high_values(self, cardholders: DataFrame, arrived: DataFrame) -> None:
+        layers.raise_high_value_alerts(self.warehouse, self._payments(), cardholders, arrived)
         self._notify(HIGH_VALUE_MAIL)
 
     def _notify(self, mailing: Mailing) -> None:

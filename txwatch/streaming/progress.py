@@ -1,4 +1,4 @@
-"""What each micro-batch of each job did: rows read, watermark, changes to state and named counters."""
+"""What each micro-batch of each job did: rows read, watermark, changes to state and counters."""
 
 import json
 import logging

@@ -1,18 +1,20 @@
 """Running a stream until it has caught up, so that the next run resumes where this one stopped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from txwatch.session import default_settings
+from txwatch.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from txwatch.storage.warehouse import Table, Warehouse
 from txwatch.streaming import progress
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _DEFAULTS = {
     # The watchlist match remembers every payment, which is far more than a heap can hold.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Keeping an exact row count costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -30,12 +32,26 @@ _MOUNTED_DEFAULTS = {
     ),
 }
 
+# For state that does not grow with the traffic, such as one count per open minute.
+STATE_ON_HEAP = {_STATE_STORE: f"{_STREAMING}.state.HDFSBackedStateStoreProvider"}
+# For a job that emits nothing when its watermark moves. It then forgets old rows as part of its
+# next batch, instead of going through all of its state once more in a batch without input.
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-def append_to_table(rows: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
-    """Append a stream's new rows to a table, each exactly once, and return the whole table."""
+# A query copies the session's settings when it starts, so only one may be starting at a time.
+_STARTING = Lock()
+
+
+def append_to_table(
+    rows: DataFrame, warehouse: Warehouse, table: Table, tuning: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Append a stream's new rows to a table, each exactly once, and return the whole table.
+
+    `tuning` holds settings for this query. Like the defaults above, they yield to the session's.
+    """
     warehouse.declare(table, rows.schema)
     writer = rows.writeStream.format("parquet").option("path", warehouse.path(table.name))
-    _catch_up(writer, warehouse, table)
+    _catch_up(writer, warehouse, table, tuning or {})
     return warehouse.read(table)
 
 
@@ -46,15 +62,21 @@ def for_each_batch(
 
     After a failure the same batch comes again with the same id, so `handle` must be idempotent.
     """
-    _catch_up(rows.writeStream.foreachBatch(handle), warehouse, table)
+    _catch_up(rows.writeStream.foreachBatch(handle), warehouse, table, {})
 
 
-def _catch_up(writer: DataStreamWriter, warehouse: Warehouse, table: Table) -> None:
-    checkpoint = warehouse.path(f"meta.checkpoints.{table.name}")
+def _catch_up(
+    writer: DataStreamWriter, warehouse: Warehouse, table: Table, tuning: Mapping[str, str]
+) -> None:
+    spark, checkpoint = warehouse.spark, warehouse.path(f"meta.checkpoints.{table.name}")
     writer = writer.queryName(f"{table.name} in {warehouse.root}").trigger(availableNow=True)
-    defaults = _DEFAULTS | (_MOUNTED_DEFAULTS if checkpoint.startswith("file:") else {})
-    # A query copies the session's settings when it starts.
-    with default_settings(warehouse.spark, defaults):
+    defaults = {
+        SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)),
+        **_DEFAULTS,
+        **(_MOUNTED_DEFAULTS if checkpoint.startswith("file:") else {}),
+        **tuning,
+    }
+    with _STARTING, default_settings(spark, defaults):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

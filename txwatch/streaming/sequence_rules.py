@@ -149,14 +149,15 @@ class DailySpend(SequenceRule):
 @dataclass(frozen=True)
 class Cooldown(SequenceRule):
     cardholders: DataFrame
+    skew_from: DataFrame | None = None
 
-    ledger = Table("gold.cooled_down_alerts", "High-value alerts, at most one per customer and hour")
+    ledger = Table("gold.cooled_down_alerts", "At most one high-value alert per customer and hour")
     columns = f"{_PAYMENT}, customer_id string, event_time timestamp_ltz, suppressed_count bigint"
     key = "customer_id"
     slot = cooldown.WAIT
 
     def relevant(self, payments: DataFrame) -> DataFrame:
-        return cooldown.over_limit_payments(payments, self.cardholders)
+        return cooldown.over_limit_payments(payments, self.cardholders, self.skew_from)
 
     def detect(self, rows: DataFrame) -> DataFrame:
         return cooldown.notifications(rows, self.slot)

@@ -48,6 +48,7 @@ DAILY_SKETCHES = Table(
 
 WATCHLIST_MATCHES = Table("state.watchlist_matches", "Pairs of a payment and an entry for its card")
 CARD_ARRIVALS = Table("state.card_arrivals", "The card, arrival and status of every payment")
+OPEN_WINDOW_PAYMENTS = Table("state.open_windows", "Payments whose velocity windows are still open")
 FREQUENT_ENTITIES = Table("state.frequent_entities", "Fixed-size summaries of the busiest ids")
 
 REPLAYED_COUNTS = Table("replay.minute_counts", "Minute counts, with the run that closed each")
