@@ -19,7 +19,7 @@ _DEVICES = ["SHARED"] * 5 + ["D1", "D2", "HOT", "", None]
 _AMOUNTS = [5.0] * 8 + [50.0] * 4 + [100.0, 100.01, 499.99, 500.0, 9000.0, 0.0, -7.5, None]
 _EMAILS = ["a@mail.test", "b@mail.test", "c@mail.test", "d@mail.test", "e@mail.test", " ", None]
 # Days around the replays' restarts, the reporting time and a change of daylight saving time.
-_DAYS = [datetime(2025, 3, day, hour) for day, hour in ((2, 6), (9, 6), (10, 6), (15, 23), (16, 23))]
+_DAYS = [datetime(2025, 3, *when) for when in ((2, 6), (9, 6), (10, 6), (15, 23), (16, 23))]
 _FEED_DAYS = [datetime(2025, 3, 18, 23), datetime(2025, 3, 19, 2)]
 
 

@@ -1,7 +1,7 @@
 """Building small archives by hand. All names, cards and addresses are made up for the tests."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -9,8 +9,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from txwatch.operators.skew import MIN_HOT_ROWS
 from txwatch.plans.inputs import Inputs
@@ -39,6 +40,13 @@ class Tables(Inputs):
         pq.write_table(table, f"{self.folder}/{name}.parquet/part-{next(_numbers):06}.parquet")
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """The rows as a DataFrame that, coming through Arrow, needs no Python workers to be read."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

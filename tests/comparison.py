@@ -33,6 +33,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def records(frame: DataFrame) -> list[dict]:
+    """The frame's rows by column name, with instants as in `rows`."""
+    return [dict(zip(frame.columns, row, strict=True)) for row in rows(frame)]
+
+
 def in_order(unordered: Iterable[Sequence]) -> list[tuple]:
     return sorted((tuple(map(_plain, row)) for row in unordered), key=_sort_key)
 

@@ -4,10 +4,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_data import awkward_tables
 from tests.builders import AS_IF_LARGE, Tables, session_settings
 from txwatch.session import build_session
 from txwatch.storage.warehouse import Warehouse
 
+# Thousands of tiny queries end sooner without the optimising compiler.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -15,6 +19,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -33,6 +38,15 @@ def sample_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Tables:
+    """An archive full of nulls, ties, repeats and hot keys. Tests must not add to it."""
+    archive = Tables(spark, str(tmp_path_factory.mktemp("awkward")))
+    for table, rows in awkward_tables(seed=1).items():
+        archive.add(table, *rows)
+    return archive
+
+
 @pytest.fixture
 def tables(spark, tmp_path) -> Tables:
     """An archive whose tables are all empty at first."""

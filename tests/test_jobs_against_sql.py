@@ -1,4 +1,4 @@
-"""Every job that has SQL gives that SQL's result: on the sample data, on awkward data, and when
+"""Every job that has SQL gives that SQL's result: on sample, awkward and empty tables, and when
 its input arrives in shuffled instalments with a restart after each."""
 
 from collections.abc import Callable
@@ -41,7 +41,10 @@ def check_side_by_side(
 
     def check(name: str) -> None:
         result, folder = run(name)
-        assert_matches_sql(result, equivalent_sql(name), duck(folder))
+        if name in WITH_SQL:
+            assert_matches_sql(result, equivalent_sql(name), duck(folder))
+        else:
+            result.collect()
 
     selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
     with ThreadPoolExecutor(max_workers=6) as pool:
@@ -55,17 +58,20 @@ def on_sample_data(request, spark, sample_data):
 
 
 @pytest.fixture(scope="module")
-def on_awkward_data(request, spark, tmp_path_factory):
-    tables = Tables(spark, str(tmp_path_factory.mktemp("awkward")))
-    for table, rows in awkward_tables(seed=1).items():
-        tables.add(table, *rows)
+def on_awkward_data(request, spark, awkward):
     unusual_session = AS_IF_LARGE | {"spark.sql.session.timeZone": "America/St_Johns"}
     with session_settings(spark, unusual_session):
         return check_side_by_side(
-            request, lambda name: (JOBS[name](spark, tables.folder), tables.folder)
+            request, lambda name: (JOBS[name](spark, awkward.folder), awkward.folder)
         )
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    folder = Tables(spark, str(tmp_path_factory.mktemp("empty"))).folder
+    return check_side_by_side(request, lambda name: (JOBS[name](spark, folder), folder))
+
+
 @pytest.fixture(scope="module")
 def in_instalments(request, spark, tmp_path_factory):
     data, folder = awkward_tables(seed=2), tmp_path_factory.mktemp("instalments")
@@ -94,6 +100,11 @@ def test_awkward_data_without_broadcasts_in_another_time_zone(on_awkward_data, n
     on_awkward_data[name].result()
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
+
+
 @pytest.mark.parametrize("name", ORDER_INDEPENDENT)
 def test_restarts_and_order_of_arrival_do_not_matter(in_instalments, name):
     in_instalments[name].result()

@@ -1,15 +1,16 @@
 """How unusual each payment is for its customer, learned without any labels.
 
 A profile holds the size of a customer's usual amount and their habits: the times of day, countries
-and devices behind a noticeable share of their payments. Each trait of a payment gets a surprise,
-the negative logarithm of its likelihood under that profile, and the score is their sum.
+and devices that they come back to. Habits are counted in days rather than payments, so that a
+fraudster's burst cannot make its own device look familiar. Each trait of a payment gets a
+surprise, the negative logarithm of its likelihood under that profile, and the score is their sum.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.functions import money
-from txwatch.functions.times import parse_iso_time, utc_hour
+from txwatch.functions.times import parse_iso_time, utc_date, utc_hour
 from txwatch.operators.payments import REMOTE_CHANNELS
 from txwatch.operators.skew import join_dimension
 from txwatch.schemas import POSITION
@@ -19,7 +20,7 @@ from txwatch.storage.warehouse import Table
 PROFILES = Table("models.customer_profiles", "Each customer's usual amount and habits")
 
 _HABITS = ("time", "place", "device")
-# A value is a habit from one payment in this many, which also bounds the size of a profile.
+# A value is a habit from one use in this many, which also bounds the size of a profile.
 _MAX_HABITS = 200
 # A customer's own amounts weigh as much as their segment's once they have made this many payments.
 _SEGMENT_PRIOR = 3.0
@@ -39,6 +40,7 @@ def describe(payments: DataFrame) -> DataFrame:
         "customer_id",
         F.coalesce(F.upper("currency"), F.lit("")).alias("currency"),
         F.ln(money.finite("amount")).alias("size"),
+        utc_date(paid_at).alias("day"),
         F.floor(utc_hour(paid_at) / 6).cast("string").alias("time"),
         F.upper("country").alias("place"),
         # Every shop has terminals of its own, so a new one says nothing about the payer.
@@ -58,7 +60,6 @@ def learn_profiles(described: DataFrame, cardholders: DataFrame) -> DataFrame:
             F.expr("count(size) AS sizes"),
             F.expr("zeroifnull(sum(size)) AS size_sum"),
             F.expr("zeroifnull(sum(size * size)) AS square_sum"),
-            F.map_from_arrays(F.lit(list(_HABITS)), F.array(*map(F.count, _HABITS))).alias("known"),
         )
         .join(segments, "customer_id", "left")
         .fillna("", "segment")
@@ -68,7 +69,7 @@ def learn_profiles(described: DataFrame, cardholders: DataFrame) -> DataFrame:
         F.expr("zeroifnull(try_divide(sum(square_sum), sum(sizes))) AS peer_square"),
     )
     with_peers = join_dimension(customers, peers, "segment", spread_by=["customer_id"])
-    return with_peers.join(_habits(described, customers), "customer_id").drop("segment")
+    return with_peers.join(_habits(described), "customer_id").drop("segment")
 
 
 def score(described: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -86,23 +87,26 @@ def score(described: DataFrame, profiles: DataFrame) -> DataFrame:
     return scored.withColumn("anomaly_score", F.expr(" + ".join(surprises)))
 
 
-def _habits(described: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per customer and trait: how often each habit occurs, and how many values occur just once."""
-    uses = (
-        described.unpivot("customer_id", list(_HABITS), "trait", "value")
+def _habits(described: DataFrame) -> DataFrame:
+    """Per customer and trait: the days of each habit and of all values, and the one-day values."""
+    uses = materialize(
+        described.unpivot(["customer_id", "day"], list(_HABITS), "trait", "value")
         .where("value IS NOT NULL")
         .groupBy("customer_id", "trait", "value")
-        .count()
+        .agg(F.count_distinct("day").alias("days"))
     )
-    totals = customers.select("customer_id", "known")
-    uses = join_dimension(uses, totals, "customer_id", spread_by=["value"], skew_from=described)
-    is_habit = F.expr(f"count * {_MAX_HABITS} >= known[trait]")
+    totals = uses.groupBy("customer_id", "trait").agg(F.sum("days").alias("all_days"))
+    uses = join_dimension(uses, totals, ["customer_id", "trait"], spread_by=["value"])
+    is_habit = F.col("days") * _MAX_HABITS >= F.col("all_days")
     summaries = []
     for habit in _HABITS:
         of_trait = F.col("trait") == habit
-        frequent = F.collect_list(F.when(of_trait & is_habit, F.struct("value", "count")))
-        summaries.append(F.map_from_entries(frequent).alias(f"{habit}_habits"))
-        summaries.append(F.count_if(of_trait & (F.col("count") == 1)).alias(f"{habit}_one_offs"))
+        frequent = F.collect_list(F.when(of_trait & is_habit, F.struct("value", "days")))
+        summaries += [
+            F.map_from_entries(frequent).alias(f"{habit}_habits"),
+            F.sum(F.when(of_trait, F.col("days"))).alias(f"{habit}_days"),
+            F.count_if(of_trait & (F.col("days") == 1)).alias(f"{habit}_one_offs"),
+        ]
     return uses.groupBy("customer_id").agg(*summaries)
 
 
@@ -118,7 +122,7 @@ def _amount_surprise() -> Column:
 
 def _habit_surprise(habit: str) -> Column:
     """A customer with many one-off values is expected to try new ones, and surprises less."""
-    other_uses = F.zeroifnull(F.try_element_at(f"{habit}_habits", habit) - 1)
-    novelty = F.col(f"{habit}_one_offs") + 1
-    likelihood = (other_uses + novelty / _NEW_VALUES) / (F.col("known")[habit] - 1 + novelty)
-    return F.when(F.isnotnull(habit) & (F.col("known")[habit] > 1), -F.ln(likelihood))
+    days_with_value = F.zeroifnull(F.try_element_at(f"{habit}_habits", habit) - 1)
+    other_days, novelty = F.col(f"{habit}_days") - 1, F.col(f"{habit}_one_offs") + 1
+    likelihood = (days_with_value + novelty / _NEW_VALUES) / (other_days + novelty)
+    return F.when(F.isnotnull(habit), -F.ln(likelihood))

@@ -48,7 +48,8 @@ def cluster_customers(
     points = behavior.withColumn("features", array_to_vector(F.array(*varying)))
     models = []
     for seed in range(max_starts):
-        models.append(KMeans(k=clusters, seed=seed, tol=0.02, predictionCol="cluster_id").fit(points))
+        learner = KMeans(k=clusters, seed=seed, tol=0.02, predictionCol="cluster_id")
+        models.append(learner.fit(points))
         if models[-1].summary.trainingCost <= good_enough * customers * len(varying):
             break
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -67,7 +67,8 @@ def forecast(
 
 
 def _without_rushes(counts: DataFrame) -> DataFrame:
-    typical = F.median("actual_count").over(Window.partitionBy("merchant_category", utc_hour("hour")))
+    same_hour = Window.partitionBy("merchant_category", utc_hour("hour"))
+    typical = F.median("actual_count").over(same_hour)
     cap = _RUSH_FACTOR * typical + 3 * F.sqrt(typical)
     return counts.select("merchant_category", "hour", F.least("actual_count", cap).alias("volume"))
 

@@ -18,7 +18,7 @@ _DEFAULT_MIN_HOT_ROWS = 30_000
 _BYTES_PER_ROW = 8
 
 # Bounds what `draw_rows` collects, and so everything that is broadcast from it.
-_MAX_TASKS = 1024
+_MAX_TASKS = 4096
 # Hot keys are cut finer than a task's share, since pieces land on tasks at random.
 _PIECES_PER_TASK = 4
 # More draws make the pieces more even.
@@ -48,7 +48,7 @@ def may_be_skewed(rows: DataFrame) -> bool:
 
 
 def draw_rows(rows: DataFrame, keys: Sequence[str], *details: Column) -> pa.Table:
-    """At most 32,768 random rows: the hash of the `key`, the details, and the `rows` stood for.
+    """32 random rows per task: the hash of the `key`, the details, and the `rows` stood for.
 
     Runs one narrow pass. A draw only ever decides how work is divided, never what the result is.
     """

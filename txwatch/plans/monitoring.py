@@ -241,9 +241,29 @@ def dashboard_refresh(
     return dashboard.refresh(warehouse, snapshot)
 
 
+_WIDGET_SQL = {
+    "transaction_volume": TRANSACTION_VOLUME_SQL,
+    "active_fraud_alerts": ACTIVE_FRAUD_ALERTS_SQL,
+    "active_high_value_alerts": ACTIVE_HIGH_VALUE_ALERTS_SQL,
+    "alert_severity": ALERT_SEVERITY_SQL,
+    "transactions_per_minute": TRANSACTIONS_PER_MINUTE_SQL,
+    "alert_distribution": ALERT_DISTRIBUTION_SQL,
+    "merchant_category_volume": MERCHANT_CATEGORY_VOLUME_SQL,
+    "payment_channel_breakdown": PAYMENT_CHANNEL_BREAKDOWN_SQL,
+    "international_split": INTERNATIONAL_SPLIT_SQL,
+    "amount_distribution": AMOUNT_DISTRIBUTION_SQL,
+    "top_merchants": TOP_MERCHANTS_SQL,
+    "fraud_hotspots": FRAUD_HOTSPOTS_SQL,
+    "top_watchlist_matches": TOP_WATCHLIST_MATCHES_SQL,
+    "device_alerts": DEVICE_ALERTS_SQL,
+    "fraud_alerts_over_time": FRAUD_ALERTS_OVER_TIME_SQL,
+    "risk_score_distribution": RISK_SCORE_DISTRIBUTION_SQL,
+    "high_risk_customers": HIGH_RISK_CUSTOMERS_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
+}
 DASHBOARD_REFRESH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{widget}' AS widget, '{page}' AS page, count(*) AS row_count"
-    f" FROM ({globals()[f'{widget.upper()}_SQL']})"
+    f" FROM ({_WIDGET_SQL[widget]})"
     for page, on_page in dashboard.PAGES.items()
     for widget in on_page
 )

@@ -13,6 +13,8 @@ from txwatch.streaming import progress
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _DEFAULTS = {
+    # Unlike the legacy encoding, this one lets readers skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The watchlist match remembers every payment, which is far more than a heap can hold.
     _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
