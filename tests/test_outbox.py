@@ -8,10 +8,10 @@ from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import cardholder, payment
+from tests.builders import cardholder, entry, payment
 from tests.comparison import rows
-from txwatch.plans import notifications
-from txwatch.streaming.outbox import HIGH_VALUE_MAIL, Outbox
+from txwatch.plans import alerting, notifications
+from txwatch.streaming.outbox import FRAUD_MAIL, HIGH_VALUE_MAIL, Outbox
 from txwatch.streaming.transports import Smtp
 
 
@@ -30,7 +30,7 @@ class Recorder:
         return messages.withColumns({"accepted": ~is_full, "reply": F.when(is_full, "552 full")})
 
 
-def alerting(name: str, customer: str = "C1") -> dict:
+def over_limit(name: str, customer: str = "C1") -> dict:
     return payment(transaction_id=name, customer_id=customer, amount=500.0)
 
 
@@ -42,7 +42,7 @@ def customers(tables):
 def test_no_alert_id_is_sent_twice(spark, tables, warehouse):
     recorder = Recorder()
     for arriving in (["a", "a"], ["a", "b"], []):
-        tables.add("card_payments", *map(alerting, arriving))
+        tables.add("card_payments", *map(over_limit, arriving))
         notifications.high_value_notification_sink(spark, tables.folder, warehouse.root, recorder)
     outbox = Outbox(warehouse, HIGH_VALUE_MAIL, recorder)
     outbox.deliver(warehouse.read(HIGH_VALUE_MAIL.alerts), batch_id=1)
@@ -50,12 +50,22 @@ def test_no_alert_id_is_sent_twice(spark, tables, warehouse):
     assert rows(outbox.first_outcomes(), "status") == [("SENT",), ("SENT",)]
 
 
+def test_the_sink_shares_the_alerts_of_the_alert_job(spark, tables, warehouse):
+    tables.add("card_payments", *(payment(transaction_id=card, card_number=card) for card in "AB"))
+    tables.add("watchlist_entries", entry("A"))
+    alerting.fraud_alerts(spark, tables.folder, warehouse.root)
+    tables.add("watchlist_entries", entry("B"))
+    sent = notifications.fraud_notification_sink(spark, tables.folder, warehouse.root)
+    expected = [("FRAUD-A-A",), ("FRAUD-B-B",)]
+    assert rows(sent, "alert_id") == rows(warehouse.read(FRAUD_MAIL.alerts), "alert_id") == expected
+
+
 def test_a_run_that_dies_before_sending_is_completed_by_the_next(spark, tables, warehouse):
     def run(recorder: Recorder) -> DataFrame:
         job = notifications.high_value_notification_sink
         return job(spark, tables.folder, warehouse.root, recorder)
 
-    tables.add("card_payments", alerting("a"))
+    tables.add("card_payments", over_limit("a"))
     with pytest.raises(StreamingQueryException, match="the relay is down"):
         run(Recorder(is_down=True))
     assert rows(run(Recorder()), "alert_id", "status") == [("ALERT-a", "SENT")]
@@ -63,7 +73,7 @@ def test_a_run_that_dies_before_sending_is_completed_by_the_next(spark, tables,
 
 
 def test_only_refused_emails_are_retried_and_then_set_aside(tables, warehouse):
-    tables.add("card_payments", alerting("a"), alerting("b", "FULL"), alerting("c", "BLANK"))
+    tables.add("card_payments", over_limit("a"), over_limit("b", "FULL"), over_limit("c", "BLANK"))
     recorder = Recorder()
     for _ in range(2):
         outbox = Outbox(warehouse, HIGH_VALUE_MAIL, recorder)
@@ -106,7 +116,7 @@ def smtp(password: str) -> Smtp:
 
 def test_one_smtp_failure_does_not_stop_the_other_emails(tables, warehouse):
     names = ["a", "hang-up", "b\nBcc: x@mail.test"]
-    tables.add("card_payments", *map(alerting, names), alerting("full", "FULL"))
+    tables.add("card_payments", *map(over_limit, names), over_limit("full", "FULL"))
     outbox = Outbox(warehouse, HIGH_VALUE_MAIL, smtp("made-up"))
     outbox.deliver(tables.high_value_alerts(tables.payments()), batch_id=0)
     failed = outbox.first_outcomes().where("status = 'FAILED'")
@@ -115,7 +125,7 @@ def test_one_smtp_failure_does_not_stop_the_other_emails(tables, warehouse):
 
 
 def test_wrong_credentials_fail_the_job_instead_of_using_up_attempts(tables, warehouse):
-    tables.add("card_payments", alerting("a"))
+    tables.add("card_payments", over_limit("a"))
     outbox = Outbox(warehouse, HIGH_VALUE_MAIL, smtp("wrong"))
     with pytest.raises(PythonException, match="bad credentials"):
         outbox.deliver(tables.high_value_alerts(tables.payments()), batch_id=0)

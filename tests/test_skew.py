@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import cardholder, frame_of, payment, session_settings
+from tests.builders import cardholder, entry, frame_of, payment, session_settings
 from tests.comparison import assert_same_rows, rows
 from txwatch.operators import ordered
 from txwatch.operators.skew import hot_keys, join_dimension
 from txwatch.plans import alerting
+from txwatch.streaming import progress
+from txwatch.tables import WATCHLIST_MATCHES
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -71,6 +73,16 @@ def test_a_hot_customer_of_a_stream_is_spread_over_tasks(spark, tables, uncoales
     assert largest_share(alerts, F.input_file_name()) < 0.3
 
 
+def test_the_match_spreads_a_hot_card_without_copying_all_entries(spark, tables, warehouse):
+    tables.add("watchlist_entries", entry(), *(entry(f"other{n}") for n in range(500)))
+    tables.add("card_payments", *(payment(kafka_offset=n) for n in range(2000)))
+    alerting.fraud_alerts(spark, tables.folder, warehouse.root)
+    matches = warehouse.read(WATCHLIST_MATCHES)
+    assert matches.count() == 2000
+    assert largest_share(matches, F.input_file_name()) < 0.3
+    assert progress.batches(warehouse).where("state_rows_written > 2000 + 3 * 500").isEmpty()
+
+
 def test_a_hot_group_is_scanned_by_several_tasks(frame, uncoalesced):
     scanned = ordered.scan(frame, ["key"], ["time", "id"], total=ordered.total(F.col("value")))
     assert largest_share(scanned, F.spark_partition_id()) < 0.3

@@ -7,9 +7,11 @@ Where a function takes `skew_from`, it means the payments as a stored table. Joi
 hot customers and cards, which a stream does not reveal in advance.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from math import isqrt
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from txwatch.functions.text import full_name
 from txwatch.functions.times import duration, micros, parse_iso_time
 from txwatch.operators.payments import with_event_time
-from txwatch.operators.skew import join_dimension, replicated, salted
+from txwatch.operators.skew import hot_keys, join_dimension, replicated, salted, salts_per_key
 from txwatch.operators.watchlist import listed_cards
 from txwatch.operators.windows import LATENESS
 from txwatch.schemas import POSITION
@@ -26,6 +28,8 @@ from txwatch.session import shuffle_partitions
 FRAUD = "FRAUD_WATCHLIST_MATCH"
 HIGH_VALUE = "HIGH_VALUE_TRANSACTION"
 
+_MAX_COMMON_SALTS = 16
+
 _PAYMENT_DETAILS = (
     "card_number",
     "amount",
@@ -56,8 +60,9 @@ class Matching:
         effective_only: ignore entries that take effect after the payment.
         within: match only this close in time. Without it, two streams are remembered for ever.
         lateness: two streams drop rows that are further behind than this. None drops nothing.
-        salts: over how many tasks two streams spread one card. Each entry is stored that many
-            times. It cannot change once a job has state. None chooses by the cluster's size.
+        salts: over how many tasks two streams spread any card, in case it turns hot later. Each
+            entry is stored that many times. None chooses by the cluster's size.
+        hot_cards: the larger number of salts of the cards that are known to be hot, by hash.
     """
 
     active_only: bool = False
@@ -65,10 +70,13 @@ class Matching:
     within: timedelta | None = None
     lateness: timedelta | None = LATENESS
     salts: int | None = None
+    hot_cards: Mapping[int, int] = field(default_factory=dict)
 
-    def salt_count(self, spark: SparkSession) -> int:
-        """More salts shrink a hot card's task but swell all others; a root evens that out."""
-        return self.salts or isqrt(8 * shuffle_partitions(spark))
+    def sized_for(self, spark: SparkSession, skew_from: DataFrame | None = None) -> Self:
+        """This matching with its salts chosen. They cannot change once a job has state."""
+        salts = self.salts or min(isqrt(shuffle_partitions(spark)), _MAX_COMMON_SALTS)
+        found = {} if skew_from is None else hot_keys(skew_from, ["card_number"])
+        return replace(self, salts=salts, hot_cards={**found, **self.hot_cards})
 
 
 def match_watchlist(
@@ -83,12 +91,12 @@ def match_watchlist(
     share no column name. Two streams match whichever side arrives first; every column given
     becomes state, and the two `_clock` columns that are added must reach the sink.
     """
-    entries = watchlist.where("watchlist_id IS NOT NULL")
+    spark, entries = watchlist.sparkSession, watchlist.where("watchlist_id IS NOT NULL")
     if matching.active_only:
         entries = entries.where("status = 'ACTIVE'")
     entries = entries.withColumn("card_number", F.col("watchlist_id"))
     if entries.isStreaming:
-        matches = _join_streams(payments, entries, matching)
+        matches = _join_streams(payments, entries, matching.sized_for(spark, skew_from))
     else:
         matches = join_dimension(payments, entries, "card_number", skew_from=skew_from)
     if matching.effective_only:
@@ -261,7 +269,7 @@ def _join_streams(payments: DataFrame, entries: DataFrame, matching: Matching) -
     if matching.lateness is not None:
         payments = payments.withWatermark("payment_clock", duration(matching.lateness))
         entries = entries.withWatermark("entry_clock", duration(matching.lateness))
-    salts = matching.salt_count(payments.sparkSession)
+    salts = F.greatest(salts_per_key(matching.hot_cards, ["card_number"]), F.lit(matching.salts))
     matches = salted(payments, salts).join(replicated(entries, salts), ["card_number", "salt"])
     if matching.within is not None:
         # From a range on the clocks, in this form, Spark works out when it can forget a row.

@@ -28,7 +28,8 @@ REMOTE_CHANNELS = ("ONLINE", "MOBILE")
 # Channels on which the card itself has to be at the place of payment.
 CARD_PRESENT_CHANNELS = ("POS", "ATM")
 
-_COPY_SALTS = 256
+# At most this many copies of one payment ever reach the same task.
+_COPY_SALTS = 16_384
 
 
 def stamp(rows: DataFrame, name: str, clock: datetime | None = None) -> DataFrame:

@@ -73,15 +73,15 @@ GROUP BY ALL"""
 
 def time_bounded_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Match payments and entries only within a day of each other, so that state stays bounded."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    data, warehouse, table = Inputs(spark, data_dir), Warehouse(spark, root), tables.NEAR_MATCHES
     shown = [*POSITION, "transaction_id", "card_number", "event_time"]
     entries = data.watchlist_stream().where("effective_from IS NOT NULL")
     matches = alerts.match_watchlist(
         timed(data.payment_stream()).select(*shown),
         entries.select("watchlist_id", "effective_from", "risk_level"),
-        layers.pinned_matching(warehouse, tables.NEAR_MATCHES, Matching(within=DAY)),
+        layers.pinned_matching(warehouse, table, Matching(within=DAY), data.payments()),
     )
-    stored = append_to_table(matches, warehouse, tables.NEAR_MATCHES, NO_EMPTY_BATCHES)
+    stored = append_to_table(matches, warehouse, table, NO_EMPTY_BATCHES)
     return stored.select(*shown, "effective_from", "risk_level")
 
 

@@ -88,8 +88,9 @@ def quarantine_transactions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Keep the messages that validation drops, with the reasons and the text, for repair."""
-    raw_messages = payments.decode_envelope(Inputs(spark, data_dir).topic())
-    return layers.quarantine_messages(Warehouse(spark, root), raw_messages)
+    warehouse = Warehouse(spark, root)
+    layers.ingest_messages(warehouse, Inputs(spark, data_dir).topic())
+    return layers.quarantine_messages(warehouse, warehouse.stream(tables.RAW_MESSAGES))
 
 
 QUARANTINE_TRANSACTIONS_SQL = rf"""{FEEDS}

@@ -4,12 +4,14 @@ Unless a job is given a transport it sends nothing, and `mailbox_faults` decides
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txwatch.operators import emails
+from txwatch.plans import alerting
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import STORED
 from txwatch.plans.traffic import RESTARTS
@@ -55,8 +57,7 @@ def fraud_notification_sink(
     spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
     """Turn each new fraud alert into an email, hand it over and record the outcome."""
-    outbox = _delivered(Inputs(spark, data_dir), Warehouse(spark, root), FRAUD_MAIL, transport)
-    return outbox.first_outcomes()
+    return _delivered(Inputs(spark, data_dir), root, FRAUD_MAIL, transport).first_outcomes()
 
 
 FRAUD_NOTIFICATION_SINK_SQL = f"""{_MESSAGES}
@@ -70,8 +71,7 @@ def high_value_notification_sink(
     spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
     """Turn each new high-value alert into an email, hand it over and record the outcome."""
-    outbox = _delivered(Inputs(spark, data_dir), Warehouse(spark, root), HIGH_VALUE_MAIL, transport)
-    return outbox.first_outcomes()
+    return _delivered(Inputs(spark, data_dir), root, HIGH_VALUE_MAIL, transport).first_outcomes()
 
 
 HIGH_VALUE_NOTIFICATION_SINK_SQL = f"""{_MESSAGES}
@@ -90,7 +90,7 @@ def delivery_tally(
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
 
     def deliver_in_batches(mailing: Mailing) -> DataFrame:
-        outbox = Outbox(warehouse, mailing, _dry_run(data))
+        outbox = Outbox(warehouse, replace(mailing, layer="replay"), _dry_run(data))
         for batch_id, payments in enumerate(instalments(data.payments(), "kafka_timestamp", cuts)):
             outbox.deliver(_alerts(data, mailing, payments), batch_id)
         return outbox.tally()
@@ -112,10 +112,9 @@ def notification_retries(
     spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
     """Attempt each alert email up to three times, and set aside those that cannot be delivered."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
 
     def deliver_and_retry(mailing: Mailing) -> DataFrame:
-        outbox = _delivered(data, warehouse, mailing, transport)
+        outbox = _delivered(Inputs(spark, data_dir), root, mailing, transport)
         outbox.retry()
         return outbox.final_outcomes()
 
@@ -134,9 +133,14 @@ FROM judged"""
 
 
 def _delivered(
-    data: Inputs, warehouse: Warehouse, mailing: Mailing, transport: Transport | None
+    data: Inputs, root: str | None, mailing: Mailing, transport: Transport | None
 ) -> Outbox:
-    append_to_table(_alerts(data, mailing, data.payment_stream()), warehouse, mailing.alerts)
+    warehouse = Warehouse(data.spark, root)
+    # Only a run that can be resumed has to remember payments for entries that are yet to come.
+    if mailing is FRAUD_MAIL and root:
+        alerting.fraud_alerts(data.spark, data.folder, root)
+    else:
+        append_to_table(_alerts(data, mailing, data.payment_stream()), warehouse, mailing.alerts)
     outbox = Outbox(warehouse, mailing, transport or _dry_run(data))
     outbox.deliver_new_alerts()
     return outbox

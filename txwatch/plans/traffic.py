@@ -141,7 +141,7 @@ def late_rows_in_join(
     """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
     landing, table = warehouse.path("landing.replayed_matches"), tables.REPLAYED_MATCHES
-    matching = layers.pinned_matching(warehouse, table, alerts.Matching())
+    matching = layers.pinned_matching(warehouse, table, alerts.Matching(), data.payments())
     watchlist = data.watchlist().where("watchlist_id IS NOT NULL")
     runs = zip(
         instalments(with_event_time(data.payments()), "kafka_timestamp", restarts),

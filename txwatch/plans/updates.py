@@ -77,9 +77,10 @@ def incremental_update(
     """Replay the feeds as scheduled runs, and show the alerts that each run appended.
 
     One run happens at each of the `cuts`, one when everything has arrived, and a last one finds
-    nothing new. No row counts as late.
+    nothing new. No row counts as late. The replay keeps its layers in `<root>/replay/updates`,
+    apart from those of real updates.
     """
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root and f"{root}/replay/updates")
     landing = warehouse.path("landing")
     pipeline = Pipeline(warehouse, matching=Matching(lateness=None), counts_traffic=False)
     columns = "run_number int, alert_id string, alert_type string, alert_count bigint"

@@ -1,6 +1,6 @@
 """One storage root that holds named tables and the progress of the jobs that fill them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
@@ -55,11 +55,12 @@ class Warehouse:
         """The folder of a dotted name."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def pinned(self, name: str, value: Any) -> Any:
-        """The value stored under this name. The first call stores the one that it is given."""
+    def pinned(self, name: str, choose: Callable[[], Any]) -> Any:
+        """The value stored under this name. The first call chooses it."""
         path = self._pin_path(name)
         if self.files.exists(path):
             return self.files.read_json(path)
+        value = choose()
         self.files.create_json(path, value)
         return value
 
@@ -67,7 +68,8 @@ class Warehouse:
         """Record a table's columns on first use, and refuse other columns ever after."""
         plain = StructType([StructField(f.name, f.dataType) for f in schema]).toNullable()
         definition = {**asdict(table), "versioned": versioned, "schema": plain.jsonValue()}
-        stored = StructType.fromJson(self.pinned(f"tables.{table.name}", definition)["schema"])
+        first = self.pinned(f"tables.{table.name}", lambda: definition)
+        stored = StructType.fromJson(first["schema"])
         if stored != plain:
             raise ValueError(
                 f"{table.name} is stored as {stored.simpleString()}, not {plain.simpleString()}"

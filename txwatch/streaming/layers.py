@@ -85,7 +85,7 @@ def raise_fraud_alerts(
     The match and the customer lookup are two queries. Spark cannot adapt the plan of a query that
     has state to the size and skew of a batch, but does so for one that has none.
     """
-    matching = pinned_matching(warehouse, tables.WATCHLIST_MATCHES, matching)
+    matching = pinned_matching(warehouse, tables.WATCHLIST_MATCHES, matching, skew_from)
     matches = alerts.watchlist_matches(payments, watchlist, matching)
     append_to_table(matches, warehouse, tables.WATCHLIST_MATCHES)
     new_matches = warehouse.stream(tables.WATCHLIST_MATCHES)
@@ -135,10 +135,17 @@ def count_sliding_windows(warehouse: Warehouse, payments: DataFrame) -> DataFram
     return append_to_table(counts, warehouse, tables.SLIDING_COUNTS, STATE_ON_HEAP)
 
 
-def pinned_matching(warehouse: Warehouse, table: Table, matching: Matching) -> Matching:
+def pinned_matching(
+    warehouse: Warehouse, table: Table, matching: Matching, skew_from: DataFrame | None
+) -> Matching:
     """Keep the salts of a job's first run; with others, new rows would miss remembered ones."""
-    salts = warehouse.pinned(f"salts.{table.name}", matching.salt_count(warehouse.spark))
-    return replace(matching, salts=salts)
+
+    def choose() -> dict:
+        sized = matching.sized_for(warehouse.spark, skew_from)
+        return {"salts": sized.salts, "hot_cards": list(sized.hot_cards.items())}
+
+    chosen = warehouse.pinned(f"salts.{table.name}", choose)
+    return replace(matching, salts=chosen["salts"], hot_cards=dict(chosen["hot_cards"]))
 
 
 def count_late(rows: DataFrame, time: str, cutoff: datetime | None, counter: str) -> DataFrame:

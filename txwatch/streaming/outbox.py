@@ -28,22 +28,26 @@ class Mailing:
     alert_type: str
     alerts: Table
     render: Callable[[DataFrame], DataFrame]
+    layer: str = "outbox"
 
     @property
     def messages(self) -> Table:
-        return Table(f"outbox.{self.name}_messages", "One email per alert id")
+        return self._table("messages", "One email per alert id")
 
     @property
     def deliveries(self) -> Table:
-        return Table(f"outbox.{self.name}_deliveries", "What became of each email in its batch")
+        return self._table("deliveries", "What became of each email in its batch")
 
     @property
     def retries(self) -> Table:
-        return Table(f"outbox.{self.name}_retries", "Later attempts at refused emails")
+        return self._table("retries", "Later attempts at refused emails")
 
     @property
     def dead_letters(self) -> Table:
-        return Table(f"outbox.{self.name}_dead_letters", "Emails that cannot be delivered")
+        return self._table("dead_letters", "Emails that cannot be delivered")
+
+    def _table(self, kind: str, comment: str) -> Table:
+        return Table(f"{self.layer}.{self.name}_{kind}", comment)
 
 
 FRAUD_MAIL = Mailing("fraud", alerts.FRAUD, tables.FRAUD_ALERTS, emails.fraud_messages)

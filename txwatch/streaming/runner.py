@@ -17,7 +17,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The watchlist match remembers every payment, which is far more than a heap can hold.
     _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job that stops after each run would have to replay its changelogs at every start.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
     # Keeping an exact row count costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One store per partition of a join instead of four.
