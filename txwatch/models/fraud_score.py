@@ -99,7 +99,7 @@ def train(
     prior = described.sparkSession.range(2, numPartitions=1).selectExpr("array()", "double(id)")
     learner = LogisticRegression(regParam=regularization, tol=1e-5)
     # Few payments have a verdict, so each of the many passes needs far fewer tasks than the scan.
-    return learner.fit(_hashed(examples.union(prior).hint("rebalance")))
+    return learner.fit(_hashed(materialize(examples.union(prior).hint("rebalance"))))
 
 
 def save(model: LogisticRegressionModel, warehouse: Warehouse) -> None:

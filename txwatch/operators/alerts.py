@@ -29,6 +29,8 @@ FRAUD = "FRAUD_WATCHLIST_MATCH"
 HIGH_VALUE = "HIGH_VALUE_TRANSACTION"
 
 _MAX_COMMON_SALTS = 16
+# Spark never rebalances the partitions of a query with state, so hot cards are cut finer there.
+_SALTS_PER_HOT_PIECE = 8
 
 _PAYMENT_DETAILS = (
     "card_number",
@@ -76,7 +78,8 @@ class Matching:
         """This matching with its salts chosen. They cannot change once a job has state."""
         salts = self.salts or min(isqrt(shuffle_partitions(spark)), _MAX_COMMON_SALTS)
         found = {} if skew_from is None else hot_keys(skew_from, ["card_number"])
-        return replace(self, salts=salts, hot_cards={**found, **self.hot_cards})
+        hot_cards = {card: pieces * _SALTS_PER_HOT_PIECE for card, pieces in found.items()}
+        return replace(self, salts=salts, hot_cards={**hot_cards, **self.hot_cards})
 
 
 def match_watchlist(

@@ -10,17 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.operators.ordered import latest, scan, upcoming
+from txwatch.operators.ordered import first_of_each, latest, scan, upcoming
 from txwatch.schemas import CARDHOLDER, PAYMENT, POSITION
 from txwatch.storage.scratch import materialize
 
+_ARRIVAL = ("kafka_timestamp", *POSITION)
 _ENTRY_PRECEDENCE = ("effective_from", "source_file", "status", "risk_level", "action")
 
 
-def transaction_versions(payments: DataFrame, *, from_history: bool) -> DataFrame:
-    """Payments as input for `latest_transactions`: the initial load, or messages merged later."""
-    change_type = F.lit("KEEP" if from_history else "INSERT").alias("change_type")
-    return payments.select(*PAYMENT.names, "kafka_timestamp", *POSITION, change_type)
+def transaction_versions(payments: DataFrame) -> DataFrame:
+    """New payments as input for `latest_transactions`."""
+    return payments.select(*PAYMENT.names, *_ARRIVAL, F.lit("INSERT").alias("change_type"))
+
+
+def initial_transactions(history: DataFrame) -> DataFrame:
+    """The initial load for `latest_transactions`: each id's last arrival among earlier payments."""
+    versions = transaction_versions(history)
+    last = first_of_each(versions, ["transaction_id"], *map(F.desc, _ARRIVAL))
+    return last.withColumn("change_type", F.lit("KEEP"))
 
 
 def latest_transactions(versions: DataFrame) -> DataFrame:
@@ -30,7 +37,7 @@ def latest_transactions(versions: DataFrame) -> DataFrame:
     """
     was_loaded = F.col("change_type") != "INSERT"
     merged = versions.groupBy("transaction_id").agg(
-        _row_with_highest(versions, ["kafka_timestamp", *POSITION, was_loaded]),
+        _row_with_highest(versions, [*_ARRIVAL, was_loaded]),
         F.bool_or(was_loaded).alias("was_loaded"),
     )
     change_type = F.expr("if(was_loaded AND change_type = 'INSERT', 'UPDATE', change_type)")

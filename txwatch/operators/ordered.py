@@ -179,17 +179,20 @@ def trailing_sums(
     def step(at: Column, sign: int, row: Column) -> Column:
         return F.struct(at.alias("step_time"), F.lit(sign).alias("sign"), row.alias("row"))
 
+    shared = [*keys, *spread_by]
     steps = F.array(
-        step(F.col(time), 0, F.struct(*rows.columns)),
+        step(F.col(time), 0, F.struct(*rows.drop(*shared).columns)),
         step(F.col(time), 1, F.lit(None)),
         step(shifted(time, span), -1, F.lit(None)),
     )
-    timeline = rows.select(
-        *keys, *spread_by, *(value.alias(name) for name, value in values.items()), F.inline(steps)
-    ).withColumn("is_move", F.col("sign") != 0)
+    timeline = (
+        rows.withColumns(values)
+        .select(*shared, *values, F.inline(steps))
+        .withColumn("is_move", F.col("sign") != 0)
+    )
     sums = {name: total(F.col(name) * F.col("sign").cast("tinyint")) for name in values}
     summed = scan(timeline, keys, ["step_time", "is_move", *spread_by], **sums)
-    return summed.where("NOT is_move").select("row.*", *values)
+    return summed.where("NOT is_move").select("*", "row.*").select(*rows.columns, *values)
 
 
 def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:

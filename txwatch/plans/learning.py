@@ -31,7 +31,8 @@ def fraud_score_model(
     model = fraud_score.train(described.where(had_arrived), known_labels)
     fraud_score.save(model, warehouse)
 
-    scores = fraud_score.score(fraud_score.load(warehouse), described.where(~had_arrived))
+    saved = fraud_score.load(warehouse)
+    scores = materialize(fraud_score.score(saved, described.where(~had_arrived)))
     quality = fraud_score.quality(scores, labels)
     warehouse.versioned(fraud_score.QUALITY, quality.schema).append(quality)
     return scores

@@ -35,8 +35,9 @@ def merge_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        arrived = materialize(reduce_to_latest(batch))
-        touched = stored.read(before=version).join(arrived, list(table.key), "left_semi")
+        arrived = materialize(batch)
+        keys = arrived.select(*table.key).distinct()
+        touched = stored.read(before=version).join(keys, keys.columns, "left_semi")
         stored.upsert(reduce_to_latest(arrived.unionByName(touched)), version)
 
     for_each_batch(versions, warehouse, table, merge)
@@ -46,11 +47,11 @@ def merge_stream(
 def merge_transactions(warehouse: Warehouse, history: DataFrame, payments: DataFrame) -> DataFrame:
     """Keep the latest version of each transaction, starting from a table of earlier payments."""
     return merge_stream(
-        changes.transaction_versions(payments, from_history=False),
+        changes.transaction_versions(payments),
         warehouse,
         tables.CURRENT_PAYMENTS,
         changes.latest_transactions,
-        changes.latest_transactions(changes.transaction_versions(history, from_history=True)),
+        changes.initial_transactions(history),
     )
 
 
