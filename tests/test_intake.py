@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import awkward_tables
 from tests.builders import frame_of, line, message, payment
 from tests.comparison import assert_same_rows, rows
 from txwatch import tables as stored
 from txwatch.operators import audits
 from txwatch.operators.quality import Expectation, expect_or_drop, rule_counts
 from txwatch.plans import intake, stages
-from txwatch.schemas import WATCHLIST_ENTRY
+from txwatch.schemas import PAYMENT, WATCHLIST_ENTRY
 from txwatch.streaming import layers, progress
 
 IDS = '"transaction_id": "T", "customer_id": "C", "merchant_id": "M"'
@@ -49,6 +50,44 @@ def test_rule_counts_are_kept_over_runs_and_include_dropped_rows(spark, tables,
     assert rows(warehouse.read(stored.PAYMENTS), "amount") == [(0.0,)]
 
 
+def test_only_lossless_repairs_recover_a_quarantined_message(spark, tables, warehouse):
+    def with_card(card: str, name: str = "card_number") -> str:
+        return f'{{"{name}" : "{card}", "city": "\\"AMOUNT\\": Amount", {IDS}}}'
+
+    beyond_repair = [
+        f"[{with_card('one')}, {with_card('of two')}]",
+        f"[[{with_card('nested')}]]",
+        with_card("cut off")[:-1],
+        with_card("no such field", "card"),
+        "[]",
+        None,
+    ]
+    arrivals = [
+        [with_card("valid"), f" [\n{with_card('wrapped')}] ", *beyond_repair],
+        [with_card("misspelt", "Card_Number"), f"[{with_card('both', 'CARD_NUMBER')}]"],
+        [],
+    ]
+    for values in arrivals:
+        tables.add("card_messages", *map(message, values))
+        recovered = intake.quarantine_replay(spark, tables.folder, warehouse.root)
+    assert rows(recovered, "card_number", "repair") == [
+        ("both", "UNWRAPPED"),
+        ("misspelt", "RECASED"),
+        ("wrapped", "UNWRAPPED"),
+    ]
+    assert set(rows(recovered, "city")) == {('"AMOUNT": Amount',)}
+
+
+def test_a_recovered_payment_equals_the_one_that_was_spoilt(spark, tables):
+    sent = awkward_tables(seed=3)["card_payments"][:100]
+    payloads = [{name: one[name] for name in PAYMENT.names} for one in sent]
+    spoilt = [[payload] for payload in payloads[:50]]
+    spoilt += [{name.title(): value for name, value in one.items()} for one in payloads[50:]]
+    tables.add("card_messages", *(message(json.dumps(value)) for value in spoilt))
+    recovered = intake.quarantine_replay(spark, tables.folder)
+    assert_same_rows(rows(recovered, *PAYMENT.names), (one.values() for one in payloads))
+
+
 def test_any_list_of_rules_can_be_applied(spark):
     numbers = frame_of(spark, [(1,), (5,), (None,)], "n int")
     rules = [Expectation("positive", "n > 0", "drop"), Expectation("small", "n < 3", "warn")]

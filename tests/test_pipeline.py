@@ -45,6 +45,23 @@ def test_a_failed_job_fails_the_update_and_the_next_completes_it(tables, warehou
     assert rows(warehouse.read(stored.HIGH_VALUE_ALERTS), "transaction_id") == [("big",)] * 2
 
 
+def test_a_recovered_payment_alerts_like_any_other(tables, warehouse, landing):
+    wrapped = b"[%s]" % message(payment(transaction_id="wrapped", amount=500.0))["message_value"]
+    tables.add("card_messages", message(wrapped))
+    for _ in range(2):
+        Pipeline(warehouse, recovers=True).update(tables.topic(), landing, tables.cardholders())
+    for alerts in (stored.FRAUD_ALERTS, stored.HIGH_VALUE_ALERTS):
+        assert rows(warehouse.read(alerts), "transaction_id") == [("big",), ("big",), ("wrapped",)]
+    assert rows(warehouse.read(stored.MINUTE_COUNTS), "transaction_count") == [(3,)]
+
+
+def test_later_updates_cannot_change_where_payments_come_from(tables, warehouse, landing):
+    sources = tables.topic(), landing, tables.cardholders()
+    Pipeline(warehouse, counts_traffic=False).update(*sources)
+    with pytest.raises(ValueError, match="was first updated with"):
+        Pipeline(warehouse, drops_copies=True).update(*sources)
+
+
 def test_update_refresh_and_query_from_the_command_line(spark, tables, warehouse, landing, capsys):
     places = ["--root", warehouse.root, "--data", tables.folder]
     cli.main(["update", *places, "--watchlist", landing, "--quarantine", "--drop-copies"])

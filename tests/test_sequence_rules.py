@@ -34,6 +34,14 @@ def test_a_flood_of_copies_makes_one_pair(spark, tables, as_if_large):
     assert rows(pairs, "transaction_id_a", "transaction_id_b") == [("a", "b")]
 
 
+def test_a_long_run_of_equal_charges_is_one_group(spark, tables, as_if_large):
+    run = [payment(at(2 * (n // 10))) for n in range(500)]
+    resent_later = [payment(at(100.01), transaction_id="once") for _ in range(3)]
+    tables.add("card_payments", *run, *resent_later, payment(at(99), amount=11.0))
+    groups = detection.duplicate_charge_groups(spark, tables.folder)
+    assert rows(groups) == [("CARD0001", "M1", 10.0, "EUR", at(0), at(98), 500, 4990.0)]
+
+
 def test_an_unbroken_run_of_alerts_is_notified_once_per_wait(spark, tables, as_if_large):
     tables.add("cardholders", cardholder())
     tables.add("card_payments", *(payment(at(25 * n), amount=500.0) for n in range(60)))

@@ -44,6 +44,7 @@ def _update(options: Namespace) -> None:
         transport=Smtp(**json.loads(options.smtp.read_text())) if options.smtp else None,
         matching=Matching(lateness=None) if options.keep_late_matches else Matching(),
         quarantines=options.quarantine,
+        recovers=options.recover,
         drops_copies=options.drop_copies,
         attempts=options.attempts,
     )
@@ -122,6 +123,7 @@ def _parser() -> ArgumentParser:
     update.add_argument("--smtp", type=Path, help="JSON file of mail server settings")
     update.add_argument("--attempts", type=int, default=1, help="how often to try each email")
     update.add_argument("--quarantine", action="store_true", help="keep rejected messages")
+    update.add_argument("--recover", action="store_true", help="repair rejected messages")
     update.add_argument("--drop-copies", action="store_true", help="ignore re-sent payments")
     update.add_argument(
         "--keep-late-matches", action="store_true", help="match late and back-dated rows too"

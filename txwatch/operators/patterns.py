@@ -26,6 +26,7 @@ DUPLICATE_WINDOW = 2 * MINUTE
 
 _IN_TIME = ("event_time", *POSITION)
 _PURCHASE = ("card_number", "merchant_id", "amount", "currency")
+_SLOT = ("purchase", "slot")
 
 
 def bursts(
@@ -154,27 +155,18 @@ def daily_limit_breaches(charged: DataFrame, cardholders: DataFrame) -> DataFram
 def duplicate_charges(charged: DataFrame, window: timedelta = DUPLICATE_WINDOW) -> DataFrame:
     """The pairs of transactions that charge one card for the same purchase within `window`.
 
-    One sort finds the few charges that have a neighbour close enough. Among those, copies of a
-    transaction are merged, and a charge meets only those of its own and the next time slot. Every
-    pair inside a slot is a result, so the work follows the result's size.
+    A charge meets only those of its own and the next time slot. Every pair inside a slot is a
+    result, so the work follows the result's size. That is the square of a run's length; where
+    runs are long, use `duplicate_charge_groups`.
     """
-    charge = F.struct("transaction_id", "event_time")
-    in_order = scan(charged, _PURCHASE, _IN_TIME, previous=latest(charge, includes_own_row=False))
-    repeated = in_order.where(F.col("event_time") <= shifted("previous.event_time", window)).select(
-        F.struct(*_PURCHASE).alias("purchase"), F.inline(F.array("previous", charge))
-    )
-    slot = slot_number("event_time", window).alias("slot")
-    spans = materialize(
-        repeated.groupBy("purchase", slot, "transaction_id").agg(
-            F.min("event_time").alias("first"), shifted(F.max("event_time"), window).alias("ends")
-        )
-    )
+    spans = _repeated_charges(charged, window)
     earlier = spans.selectExpr(
-        "purchase", "explode(array(slot, slot + 1)) AS slot", "transaction_id AS other_id", "ends"
+        "purchase", "explode(array(slot, slot + 1)) AS slot", "transaction_id AS other_id", "last"
     )
+    pairs = join_dimension(spans.drop("last"), earlier, _SLOT, spread_by=["transaction_id"])
     return (
-        earlier.join(spans.drop("ends"), ["purchase", "slot"])
-        .where("transaction_id != other_id AND first <= ends")
+        pairs.where("transaction_id != other_id")
+        .where(F.col("first") <= shifted("last", window))
         .selectExpr(
             "least(transaction_id, other_id) AS transaction_id_a",
             "greatest(transaction_id, other_id) AS transaction_id_b",
@@ -184,6 +176,31 @@ def duplicate_charges(charged: DataFrame, window: timedelta = DUPLICATE_WINDOW)
     )
 
 
+def duplicate_charge_groups(charged: DataFrame, window: timedelta = DUPLICATE_WINDOW) -> DataFrame:
+    """One row per run of transactions for the same purchase, each within `window` of the last.
+
+    `overcharged_amount` is what all but one of them took. Runs are traced over one row per time
+    slot, so a terminal that repeats a charge millions of times is not sorted by a single task.
+    """
+    spans = _repeated_charges(charged, window)
+    slots = spans.groupBy(*_SLOT).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("purchase").orderBy("slot")
+    continues = F.col("first") <= shifted(F.lag("last").over(in_order), window)
+    starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
+    runs = starts.select(*_SLOT, F.max("start").over(in_order).alias("first_charge_at"))
+    return (
+        join_dimension(spans, runs, _SLOT, spread_by=["transaction_id"])
+        .groupBy("purchase", "first_charge_at")
+        .agg(
+            F.max("last").alias("last_charge_at"),
+            F.count_distinct("transaction_id").alias("transaction_count"),
+        )
+        .where("transaction_count > 1")
+        .select("purchase.*", "first_charge_at", "last_charge_at", "transaction_count")
+        .withColumn("overcharged_amount", F.expr("amount * (transaction_count - 1)"))
+    )
+
+
 def amount_outliers(
     payments: DataFrame, look_back: timedelta = 7 * DAY, factor: int = 5, min_history: int = 5
 ) -> DataFrame:
@@ -205,6 +222,23 @@ def amount_outliers(
     )
 
 
+def _repeated_charges(charged: DataFrame, window: timedelta) -> DataFrame:
+    """The few charges that have an equal one within `window`, found by one sort.
+
+    One row per `purchase`, time `slot` and transaction, with the `first` and `last` of its copies.
+    """
+    charge = F.struct("transaction_id", "event_time")
+    in_order = scan(charged, _PURCHASE, _IN_TIME, previous=latest(charge, includes_own_row=False))
+    repeated = in_order.where(F.col("event_time") <= shifted("previous.event_time", window)).select(
+        F.struct(*_PURCHASE).alias("purchase"), F.inline(F.array("previous", charge))
+    )
+    slot = slot_number("event_time", window).alias("slot")
+    spans = repeated.groupBy("purchase", slot, "transaction_id").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
+    return materialize(spans)
+
+
 def _near_crowds(rows: DataFrame, counted: DataFrame, window: timedelta, size: int) -> DataFrame:
     """The rows that can share a `window` with `size` of their card's `counted` rows.
 

@@ -80,6 +80,25 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def recovered_payments(rejected: DataFrame) -> DataFrame:
+    """The `rejected_records` that a lossless `repair` turns into valid payments, parsed.
+
+    UNWRAPPED payloads came as the only item of an array, and RECASED ones spelt a field's name in
+    another case. No value is ever guessed, so cut-off messages and missing ids stay rejected.
+    """
+    unwrapped = F.regexp_replace("raw_value", r"(?s)^\s*\[(.*)\]\s*\z", "$1")
+    recased = unwrapped
+    for name in PAYMENT.names:
+        recased = F.regexp_replace(recased, rf'(?i)(?<!\\)"{name}"(?=\s*:)', f'"{name}"')
+    repaired = rejected.select(
+        *POSITION,
+        "kafka_timestamp",
+        F.when(unwrapped != F.col("raw_value"), "UNWRAPPED").otherwise("RECASED").alias("repair"),
+        recased.alias("value"),
+    )
+    return accepted_payments(repaired)
+
+
 def without_copies(payments: DataFrame) -> DataFrame:
     """One payment of each distinct payload, however far apart its copies arrive.
 

@@ -146,6 +146,27 @@ WHERE a.transaction_id < b.transaction_id AND a.currency IS NOT DISTINCT FROM b.
     AND abs(epoch_us(a.event_time) - epoch_us(b.event_time)) <= 120000000"""
 
 
+def duplicate_charge_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of repeated charges as one case, with the amount to refund."""
+    return patterns.duplicate_charge_groups(patterns.charges(Inputs(spark, data_dir).payments()))
+
+
+DUPLICATE_CHARGE_GROUPS_SQL = f"""{STORED}, gaps AS (
+    SELECT *, (card_number, merchant_id, amount, currency) AS purchase,
+        event_time - lag(event_time) OVER (PARTITION BY purchase ORDER BY event_time) AS gap
+    FROM timed WHERE status = 'APPROVED' AND isfinite(amount) AND amount > 0
+), numbered AS (
+    SELECT *, count(*) FILTER (gap > INTERVAL 120 SECOND)
+        OVER (PARTITION BY purchase ORDER BY event_time) AS run
+    FROM gaps
+)
+SELECT card_number, merchant_id, amount, currency, min(event_time) AS first_charge_at,
+    max(event_time) AS last_charge_at, count(DISTINCT transaction_id) AS transaction_count,
+    amount * (transaction_count - 1) AS overcharged_amount
+FROM numbered GROUP BY card_number, merchant_id, amount, currency, run
+HAVING transaction_count > 1"""
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments far above what their card spent in the week before, whatever the limit."""
     return patterns.amount_outliers(Inputs(spark, data_dir).payments())

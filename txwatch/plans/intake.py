@@ -106,6 +106,13 @@ SELECT kafka_partition, kafka_offset, kafka_timestamp,
 FROM messages WHERE failed_rules <> ''"""
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Repair the quarantined messages that are only packed or spelt wrongly, and store each once."""
+    warehouse = Warehouse(spark, root)
+    quarantine_transactions(spark, data_dir, warehouse.root)
+    return layers.recover_payments(warehouse, warehouse.stream(tables.QUARANTINE))
+
+
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payment messages pass and fail each quality rule."""
     parsed = payments.parse_transactions(Inputs(spark, data_dir).decoded_messages())

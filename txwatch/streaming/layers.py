@@ -16,6 +16,7 @@ from txwatch.operators.alerts import Matching
 from txwatch.operators.payments import (
     accepted_payments,
     decode_envelope,
+    recovered_payments,
     rejected_records,
     stamp,
     without_copies,
@@ -60,6 +61,12 @@ def quarantine_messages(warehouse: Warehouse, raw_messages: DataFrame) -> DataFr
     return append_to_table(rejected_records(raw_messages), warehouse, tables.QUARANTINE)
 
 
+def recover_payments(warehouse: Warehouse, quarantined: DataFrame) -> DataFrame:
+    """Store the quarantined records that pass the quality rules once they are repaired."""
+    payments = stamp(recovered_payments(quarantined), "silver_ingestion_timestamp")
+    return append_to_table(payments, warehouse, tables.RECOVERED_PAYMENTS)
+
+
 def drop_copies(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     """Store one of each set of payments with the same payload."""
     return append_to_table(without_copies(payments), warehouse, tables.DISTINCT_PAYMENTS)

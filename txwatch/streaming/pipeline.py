@@ -30,7 +30,10 @@ class Pipeline:
         attempts: how often an email is tried in all.
         counts_traffic: whether to maintain the two window counts.
         quarantines: whether to keep the messages that the quality rules drop.
+        recovers: whether to repair quarantined messages and treat them as payments too.
         drops_copies: whether to remove re-sent payments before they are counted or raise alerts.
+
+    The last two decide which tables the later jobs follow, so the first update fixes them.
     """
 
     warehouse: Warehouse
@@ -39,6 +42,7 @@ class Pipeline:
     matching: Matching = Matching()
     counts_traffic: bool = True
     quarantines: bool = False
+    recovers: bool = False
     drops_copies: bool = False
 
     def update(self, topic: DataFrame, watchlist_folder: str, cardholders: DataFrame) -> None:
@@ -47,6 +51,7 @@ class Pipeline:
         Independent jobs run side by side. If one fails, its error is raised once the others of
         its stage have ended; every job keeps its progress, so the next update completes the work.
         """
+        self._refuse_other_feed()
         spark, started = self.warehouse.spark, datetime.now(UTC)
         in_parallel(
             spark,
@@ -62,15 +67,30 @@ class Pipeline:
         if self.counts_traffic:
             jobs.append(lambda: layers.count_minutes(self.warehouse, self._payments()))
             jobs.append(lambda: layers.count_sliding_windows(self.warehouse, self._payments()))
-        if self.quarantines:
-            jobs.append(lambda: layers.quarantine_messages(self.warehouse, self._raw_messages()))
         in_parallel(spark, *jobs)
 
+    def _refuse_other_feed(self) -> None:
+        """A job that is moved to another table would take all its rows as new, and alert again."""
+        feed = {"recovers": self.recovers, "drops_copies": self.drops_copies}
+        first = self.warehouse.pinned("payment_feed", lambda: feed)
+        if feed != first:
+            raise ValueError(f"{self.warehouse.root} was first updated with {first}, not {feed}")
+
     def _take_in_payments(self, topic: DataFrame) -> None:
         layers.ingest_messages(self.warehouse, topic)
-        layers.clean_payments(self.warehouse, self._raw_messages())
+        in_parallel(
+            self.warehouse.spark,
+            lambda: layers.clean_payments(self.warehouse, self._raw_messages()),
+            self._take_in_rejects,
+        )
         if self.drops_copies:
-            layers.drop_copies(self.warehouse, self.warehouse.stream(tables.PAYMENTS))
+            layers.drop_copies(self.warehouse, self._valid_payments())
+
+    def _take_in_rejects(self) -> None:
+        if self.quarantines or self.recovers:
+            layers.quarantine_messages(self.warehouse, self._raw_messages())
+        if self.recovers:
+            layers.recover_payments(self.warehouse, self.warehouse.stream(tables.QUARANTINE))
 
     def _take_in_watchlist(self, folder: str) -> None:
         layers.ingest_watchlist(self.warehouse, folder)
@@ -98,6 +118,14 @@ class Pipeline:
     def _raw_messages(self) -> DataFrame:
         return self.warehouse.stream(tables.RAW_MESSAGES)
 
+    def _valid_payments(self) -> DataFrame:
+        accepted = self.warehouse.stream(tables.PAYMENTS)
+        if not self.recovers:
+            return accepted
+        recovered = self.warehouse.stream(tables.RECOVERED_PAYMENTS)
+        return accepted.unionByName(recovered, allowMissingColumns=True)
+
     def _payments(self) -> DataFrame:
-        table = tables.DISTINCT_PAYMENTS if self.drops_copies else tables.PAYMENTS
-        return self.warehouse.stream(table)
+        if self.drops_copies:
+            return self.warehouse.stream(tables.DISTINCT_PAYMENTS)
+        return self._valid_payments()

@@ -14,6 +14,7 @@ TYPED_WATCHLIST = Table("bronze.typed_watchlist", "Watchlist lines with all disc
 
 PAYMENTS = Table("silver.transactions", "Parsed payments that have all four ids")
 QUARANTINE = Table("silver.quarantine", "Rejected topic records, with the reason and raw text")
+RECOVERED_PAYMENTS = Table("silver.recovered_transactions", "Rejected payments that were repaired")
 DISTINCT_PAYMENTS = Table("silver.distinct_transactions", "Payments without re-sent copies")
 CURRENT_PAYMENTS = Table(
     "silver.current_transactions", "The latest version of each transaction", ("transaction_id",)
