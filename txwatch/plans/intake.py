@@ -107,7 +107,7 @@ FROM messages WHERE failed_rules <> ''"""
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Repair the quarantined messages that are only packed or spelt wrongly, and store each once."""
+    """Repair the quarantined messages that are only wrapped or misspelt, and store each once."""
     warehouse = Warehouse(spark, root)
     quarantine_transactions(spark, data_dir, warehouse.root)
     return layers.recover_payments(warehouse, warehouse.stream(tables.QUARANTINE))
