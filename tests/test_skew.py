@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import cardholder, entry, frame_of, payment, session_settings
+from tests.builders import at, cardholder, entry, frame_of, payment, session_settings, update
 from tests.comparison import assert_same_rows, rows
 from txwatch.operators import ordered
-from txwatch.operators.skew import hot_keys, join_dimension
-from txwatch.plans import alerting
+from txwatch.operators.skew import hot_keys, join_dimension, join_many
+from txwatch.plans import alerting, upkeep
 from txwatch.streaming import progress
 from txwatch.tables import WATCHLIST_MATCHES
 
@@ -60,6 +60,27 @@ def test_a_salted_join_equals_a_plain_one(spark, frame, how):
     assert rows(salted) == rows(frame.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_one(spark, frame, how):
+    labels = [(key, n % 7) for key in ("hot", "k1", None) for n in range(30)] + [("k2", 0)]
+    table = frame_of(spark, labels, "key string, label int")
+    dealt = join_many(frame, table, ["key"], how, spread_by=["id"])
+    assert rows(dealt) == rows(frame.join(table, "key", how))
+
+
+def test_copies_of_one_customer_row_are_spread_over_tasks(spark, tables, uncoalesced):
+    for _ in range(40):
+        tables.add("cardholders", *[cardholder()] * 50)
+    tables.add("cardholder_updates", update(at(0), customer_id="C2"))
+    tables.add("card_payments", payment(amount=500.0))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "40"}):
+        alerts = alerting.high_value_alerts(spark, tables.folder)
+        customers = upkeep.upsert_cardholders(spark, tables.folder)
+        assert (alerts.count(), customers.count()) == (2000, 2001)
+        assert largest_share(alerts, F.input_file_name()) < 0.4
+        assert largest_share(customers, F.spark_partition_id()) < 0.4
+
+
 def test_joins_that_salting_would_falsify_are_refused(frame):
     with pytest.raises(ValueError, match="full join"):
         join_dimension(frame, frame, "key", "full")

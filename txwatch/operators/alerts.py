@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from txwatch.functions.text import full_name
 from txwatch.functions.times import duration, micros, parse_iso_time
 from txwatch.operators.payments import with_event_time
-from txwatch.operators.skew import hot_keys, join_dimension, replicated, salted, salts_per_key
+from txwatch.operators.skew import (
+    hot_keys,
+    join_dimension,
+    join_many,
+    replicated,
+    salted,
+    salts_per_key,
+)
 from txwatch.operators.watchlist import listed_cards
 from txwatch.operators.windows import LATENESS
 from txwatch.schemas import POSITION
@@ -101,7 +108,7 @@ def match_watchlist(
     if entries.isStreaming:
         matches = _join_streams(payments, entries, matching.sized_for(spark, skew_from))
     else:
-        matches = join_dimension(payments, entries, "card_number", skew_from=skew_from)
+        matches = join_many(payments, entries, ["card_number"], skew_from=skew_from)
     if matching.effective_only:
         matches = matches.where("effective_from <= event_time")
     if matching.within is not None:
@@ -147,7 +154,7 @@ def enrich(
         full_name().alias("customer_name"),
         "transaction_limit",
     )
-    return join_dimension(rows, customers, "customer_id", how, skew_from=skew_from)
+    return join_many(rows, customers, ["customer_id"], how, skew_from=skew_from)
 
 
 def over_limit(enriched: DataFrame) -> DataFrame:

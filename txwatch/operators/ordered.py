@@ -23,6 +23,7 @@ from txwatch.operators.skew import (
     join_dimension,
     key_hash,
     may_be_skewed,
+    whole_row,
 )
 from txwatch.schemas import POSITION
 from txwatch.storage.scratch import materialize
@@ -203,7 +204,8 @@ def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
     levels = rows.groupBy(score).count().withColumn("descending", -F.col(score).cast("long"))
     levels = scan(levels, [], ["descending"], at_or_above=total(F.col("count")))
     ranks = levels.select(score, F.expr("at_or_above - count + 1").alias(name))
-    return join_dimension(rows, ranks, score, spread_by=rows.columns).select(*rows.columns, name)
+    ranked = join_dimension(rows, ranks, score, spread_by=whole_row(rows))
+    return ranked.select(*rows.columns, name)
 
 
 def first_of_each(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:

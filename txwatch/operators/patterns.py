@@ -15,7 +15,7 @@ from txwatch.functions.times import DAY, HOUR, MINUTE, duration, shifted, slot_n
 from txwatch.operators.alerts import lowest_limits
 from txwatch.operators.ordered import latest, scan, total, trailing_sums, upcoming
 from txwatch.operators.payments import CARD_PRESENT_CHANNELS, timed
-from txwatch.operators.skew import join_dimension
+from txwatch.operators.skew import join_dimension, join_many
 from txwatch.schemas import POSITION
 from txwatch.storage.scratch import materialize
 
@@ -163,7 +163,7 @@ def duplicate_charges(charged: DataFrame, window: timedelta = DUPLICATE_WINDOW)
     earlier = spans.selectExpr(
         "purchase", "explode(array(slot, slot + 1)) AS slot", "transaction_id AS other_id", "last"
     )
-    pairs = join_dimension(spans.drop("last"), earlier, _SLOT, spread_by=["transaction_id"])
+    pairs = join_many(spans.drop("last"), earlier, _SLOT, spread_by=["transaction_id"])
     return (
         pairs.where("transaction_id != other_id")
         .where(F.col("first") <= shifted("last", window))

@@ -1,9 +1,11 @@
 """From topic records to clean payments. Everything here works on tables and on streams."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txwatch.functions.columns import once
 from txwatch.functions.json_objects import parse_object
@@ -14,14 +16,13 @@ from txwatch.operators.quality import Expectation
 from txwatch.operators.skew import salted
 from txwatch.schemas import PAYMENT, POSITION
 
+_IDS = ("transaction_id", "customer_id", "card_number", "merchant_id")
 # A payment needs its four ids. Refunds and zero amounts are legitimate, so that rule only warns.
 PAYMENT_RULES = (
-    *(
-        Expectation(f"valid_{column}", f"{column} IS NOT NULL", "drop")
-        for column in ("transaction_id", "customer_id", "card_number", "merchant_id")
-    ),
+    *(Expectation(f"valid_{column}", f"{column} IS NOT NULL", "drop") for column in _IDS),
     Expectation("valid_amount", "amount > 0", "warn"),
 )
+RULE_FIELDS = (*_IDS, "amount")
 
 # Channels on which `device_id` is the payer's own device rather than a terminal.
 REMOTE_CHANNELS = ("ONLINE", "MOBILE")
@@ -43,15 +44,14 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     return records.select(*as_text, "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def parse_transactions(raw: DataFrame) -> DataFrame:
-    """Add the payload's fields to decoded records and prefix the broker columns with `kafka_`.
+def parse_transactions(raw: DataFrame, fields: Sequence[str] = tuple(PAYMENT.names)) -> DataFrame:
+    """Add the payload's `fields` to decoded records and prefix the broker columns with `kafka_`.
 
     A missing or mistyped field is null. `is_object` tells whether there was a payload at all.
     """
     broker = {name: f"kafka_{name}" for name in ("topic", "partition", "offset", "timestamp")}
-    parsed = raw.withColumnsRenamed(broker).withColumn(
-        "payload", once(parse_object("value", PAYMENT))
-    )
+    payload = parse_object("value", StructType([PAYMENT[name] for name in fields]))
+    parsed = raw.withColumnsRenamed(broker).withColumn("payload", once(payload))
     is_object = F.isnotnull("payload").alias("is_object")
     return parsed.select("payload.*", "*", is_object).drop("payload", "key", "timestampType")
 
@@ -69,7 +69,7 @@ def rejected_records(raw: DataFrame) -> DataFrame:
         .when(~F.col("is_object"), "NOT_AN_OBJECT")
         .otherwise("MISSING_ID")
     )
-    rejected = parse_transactions(raw).where(~quality.is_accepted(PAYMENT_RULES))
+    rejected = parse_transactions(raw, RULE_FIELDS).where(~quality.is_accepted(PAYMENT_RULES))
     return rejected.select(
         *POSITION,
         "kafka_timestamp",

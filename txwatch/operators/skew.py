@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import partial
 from math import ceil
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from txwatch.schemas import POSITION
 from txwatch.session import shuffle_partitions
 
+Spread = Sequence[Column | str]
+
 # Session setting: a key with fewer rows than this is not worth splitting.
 MIN_HOT_ROWS = "spark.txwatch.skew.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 30_000
@@ -95,7 +98,12 @@ def salts_per_key(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
     return F.coalesce(F.try_element_at(pieces, key_hash(keys)), F.lit(1))
 
 
-def salted(rows: DataFrame, salts: Column | int, spread_by: Sequence[str] = POSITION) -> DataFrame:
+def whole_row(rows: DataFrame) -> Spread:
+    """What tells rows without an id apart: their values and, for copies, their input split."""
+    return [*rows.columns, F.spark_partition_id()]
+
+
+def salted(rows: DataFrame, salts: Column | int, spread_by: Spread = POSITION) -> DataFrame:
     """Give each row one `salt`. It is a hash of the row, so a retried task repeats it."""
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
 
@@ -111,7 +119,7 @@ def join_dimension(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str] = POSITION,
+    spread_by: Spread = POSITION,
     skew_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join facts, which may have hot keys, with a table of any size.
@@ -137,6 +145,41 @@ def join_dimension(
     return spread.join(replicated(dimension, salts), [*keys, "salt"], how).drop("salt")
 
 
+def join_many(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Spread = POSITION,
+    skew_from: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left `join_dimension` with a table that may have hot keys of its own.
+
+    The rows of such a key are dealt into shares, and each of its facts is copied once per share.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A {how} join cannot be dealt into shares")
+    join = partial(join_dimension, spread_by=spread_by, skew_from=skew_from)
+    crowded = {} if is_broadcastable(table) else hot_keys(table, keys)
+    if not crowded:
+        return join(facts, table, keys, how)
+    shares = salts_per_key(crowded, keys)
+    copied, sampled, dealt = (
+        rows.withColumnRenamed("salt", "share")
+        for rows in (
+            replicated(facts, shares),
+            replicated(facts if skew_from is None else skew_from, shares),
+            salted(table, shares, whole_row(table)),
+        )
+    )
+    matched = join(copied, dealt, [*keys, "share"], skew_from=sampled).drop("share")
+    if how == "inner":
+        return matched
+    unmatched = join(facts, table.select(*keys).distinct(), keys, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _task_count(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), _MAX_TASKS)
 

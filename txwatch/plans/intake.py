@@ -115,7 +115,8 @@ def quarantine_replay(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payment messages pass and fail each quality rule."""
-    parsed = payments.parse_transactions(Inputs(spark, data_dir).decoded_messages())
+    messages = Inputs(spark, data_dir).decoded_messages()
+    parsed = payments.parse_transactions(messages, payments.RULE_FIELDS)
     return quality.rule_counts(parsed, payments.PAYMENT_RULES)
 
 

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txwatch import dashboard, tables
+from txwatch.functions.columns import once
 from txwatch.operators import alerts, widgets, windows
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import FINITE_TOTAL, STORED
@@ -31,7 +32,10 @@ def active_fraud_alerts(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """The number of fraud alerts for payments of the last 24 hours."""
-    return widgets.active_fraud_alerts(Inputs(spark, data_dir).counted_fraud_alerts(), as_of)
+    fraud = Inputs(spark, data_dir).counted_fraud_alerts()
+    # Pushed below the joins, the filter would parse the time of every payment, not just of alerts.
+    parsed = fraud.withColumn("transaction_timestamp", once("transaction_timestamp"))
+    return widgets.active_fraud_alerts(parsed, as_of)
 
 
 ACTIVE_FRAUD_ALERTS_SQL = f"""{STORED}

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from txwatch.operators.alerts import Matching
 from txwatch.operators.skew import join_dimension
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import FEEDS, STORED
+from txwatch.session import in_parallel
 from txwatch.sources.kafka import recorded_topic
 from txwatch.sources.replay import instalments, release
 from txwatch.sources.watchlist_files import restore_files
@@ -89,8 +91,11 @@ def incremental_update(
     files = instalments(_with_file_arrival(data.read("watchlist_lines")), "file_landed_at", cuts)
     for run in range(1, len(messages) + 2):
         if run <= len(messages):
-            topic = release(recorded_topic(messages[run - 1]), f"{landing}/topic", run)
-            restore_files(files[run - 1], f"{landing}/watchlist")
+            topic, _ = in_parallel(
+                spark,
+                partial(release, recorded_topic(messages[run - 1]), f"{landing}/topic", run),
+                partial(restore_files, files[run - 1], f"{landing}/watchlist"),
+            )
         pipeline.update(topic, f"{landing}/watchlist", data.cardholders())
         new_alerts = _alerts_beyond(warehouse, appended.read())
         appended.append(new_alerts.withColumn("run_number", F.lit(run)), version=run)

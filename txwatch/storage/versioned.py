@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from txwatch.functions.columns import same_keys
+from txwatch.operators.skew import join_dimension, whole_row
 from txwatch.storage.files import Files
 
 # Readers resolve at most this many upserts; the next one rewrites the table in full.
@@ -117,9 +117,10 @@ class VersionedTable:
         return reader.parquet(*(write.folder for write in writes)).drop("write")
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = stored.alias("stored").join(
-            changes.alias("changes"), same_keys("stored", "changes", self.key), "left_anti"
-        )
+        # Inside a struct, a null key equals itself.
+        key = F.struct(*self.key).alias("_key")
+        keyed, changed = stored.select("*", key), changes.select(key)
+        untouched = join_dimension(keyed, changed, "_key", "left_anti", spread_by=whole_row(stored))
         return untouched.select(*self.schema.names).union(changes.select(*self.schema.names))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txwatch import tables
 from txwatch.operators import changes, sketches
-from txwatch.operators.skew import join_dimension
+from txwatch.operators.skew import join_dimension, whole_row
 from txwatch.schemas import ENTITY_COLUMNS, POSITION
 from txwatch.storage.scratch import materialize
 from txwatch.storage.warehouse import Table, Warehouse
@@ -36,8 +36,8 @@ def merge_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         arrived = materialize(batch)
-        keys = arrived.select(*table.key).distinct()
-        touched = stored.read(before=version).join(keys, keys.columns, "left_semi")
+        before, keys = stored.read(before=version), arrived.select(*table.key).distinct()
+        touched = join_dimension(before, keys, table.key, "left_semi", spread_by=whole_row(before))
         stored.upsert(reduce_to_latest(arrived.unionByName(touched)), version)
 
     for_each_batch(versions, warehouse, table, merge)
