@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, cardholder, message, payment
+from tests.builders import at, cardholder, message, payment, update
 from tests.comparison import rows
 from txwatch import cli, dashboard
 from txwatch import tables as stored
 from txwatch.plans import monitoring, updates
 from txwatch.plans.catalog import JOBS
+from txwatch.streaming import layers, progress
 from txwatch.streaming.pipeline import Pipeline
 
 
@@ -55,6 +56,26 @@ def test_a_recovered_payment_alerts_like_any_other(tables, warehouse, landing):
     assert rows(warehouse.read(stored.MINUTE_COUNTS), "transaction_count") == [(3,)]
 
 
+def test_a_backlog_is_taken_in_steps_without_turning_late(tables, warehouse, landing):
+    for minute in (0.5, 0.7):
+        layers.ingest_messages(warehouse, tables.topic())
+        tables.add("card_messages", message(payment(at(minute), amount=500.0)))
+    Pipeline(warehouse, bytes_per_batch=1).update(tables.topic(), landing, tables.cardholders())
+    with_input = progress.batches(warehouse).where("input_rows > 0")
+    steps = dict(rows(with_input.groupBy("table").count()))
+    assert steps[stored.PAYMENTS.name] == steps[stored.HIGH_VALUE_ALERTS.name] == 3
+    assert warehouse.read(stored.HIGH_VALUE_ALERTS).count() == 4
+    assert warehouse.read(stored.FRAUD_ALERTS).count() == 4
+    assert rows(warehouse.read(stored.MINUTE_COUNTS), "transaction_count") == [(4,)]
+
+
+def test_alerts_can_follow_the_changes_to_customers(tables, warehouse, landing):
+    tables.add("cardholder_updates", update(at(0), limit=5.0))
+    places = ["--root", warehouse.root, "--data", tables.folder, "--watchlist", landing]
+    cli.main(["update", *places, "--customer-changes"])
+    assert rows(warehouse.read(stored.HIGH_VALUE_ALERTS), "transaction_limit") == [(5.0,)] * 3
+
+
 def test_later_updates_cannot_change_where_payments_come_from(tables, warehouse, landing):
     sources = tables.topic(), landing, tables.cardholders()
     Pipeline(warehouse, counts_traffic=False).update(*sources)

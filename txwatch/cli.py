@@ -12,6 +12,7 @@ from txwatch import dashboard
 from txwatch.operators.alerts import Matching
 from txwatch.plans.catalog import JOBS
 from txwatch.plans.inputs import Inputs
+from txwatch.plans.upkeep import upsert_cardholders
 from txwatch.session import build_session
 from txwatch.sources.kafka import KafkaConnection, live_topic
 from txwatch.storage.warehouse import Warehouse
@@ -48,7 +49,11 @@ def _update(options: Namespace) -> None:
         drops_copies=options.drop_copies,
         attempts=options.attempts,
     )
-    pipeline.update(topic, options.watchlist, data.cardholders())
+    if options.customer_changes:
+        cardholders = upsert_cardholders(spark, options.data, options.root)
+    else:
+        cardholders = data.cardholders()
+    pipeline.update(topic, options.watchlist, cardholders)
     if options.database:
         pipeline.warehouse.publish(options.database)
 
@@ -125,6 +130,9 @@ def _parser() -> ArgumentParser:
     update.add_argument("--quarantine", action="store_true", help="keep rejected messages")
     update.add_argument("--recover", action="store_true", help="repair rejected messages")
     update.add_argument("--drop-copies", action="store_true", help="ignore re-sent payments")
+    update.add_argument(
+        "--customer-changes", action="store_true", help="apply new cardholder_updates first"
+    )
     update.add_argument(
         "--keep-late-matches", action="store_true", help="match late and back-dated rows too"
     )

@@ -9,9 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txwatch.functions import money
 from txwatch.functions.times import DAY, HOUR, micros, parse_iso_time, shifted, utc_date
 from txwatch.operators.payments import timed
 from txwatch.operators.skew import join_dimension
+from txwatch.schemas import POSITION
 from txwatch.storage.scratch import materialize
 
 
@@ -158,6 +160,32 @@ def rule_quality(screened: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def missed_fraud(screened: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per merchant category and currency: confirmed fraud, and the part that raised no alert.
+
+    A transaction counts once, with the fields of its last arrival, and is caught if any of its
+    arrivals alerted. Only an approved amount is a loss.
+    """
+    frauds = verdicts(labels).where("is_fraud")
+    loss = F.when((F.col("status") == "APPROVED") & money.is_spend("amount"), F.col("amount"))
+    fields = F.struct("merchant_category", "currency", F.zeroifnull(loss).alias("loss"))
+    transactions = (
+        join_dimension(screened, frauds, "transaction_id", "left_semi")
+        .groupBy("transaction_id")
+        .agg(
+            F.max_by(fields, F.struct("kafka_timestamp", *POSITION)).alias("last"),
+            F.expr("NOT bool_or(raises_fraud OR raises_high_value) AS is_missed"),
+        )
+        .select("last.*", "is_missed")
+    )
+    return transactions.groupBy("merchant_category", "currency").agg(
+        F.count("*").alias("fraud_transactions"),
+        F.count_if("is_missed").alias("missed_transactions"),
+        money.total("loss").alias("fraud_loss"),
+        money.total(F.expr("if(is_missed, loss, 0)")).alias("missed_loss"),
+    )
+
+
 def source_quality(payments: DataFrame, watchlist: DataFrame, labels: DataFrame) -> DataFrame:
     """Per reporter: how late its listings arrive, and how many of its cards prove fraudulent.
 

@@ -10,6 +10,8 @@ from txwatch.sources.kafka import recorded_topic
 
 
 class Inputs(Archive):
+    """An archive with shortcuts to its payments, watchlist and customers, and to their alerts."""
+
     def payments(self) -> DataFrame:
         return self.read("card_payments")
 

@@ -116,6 +116,31 @@ SELECT rule, count(*) FILTER (flagged AND is_fraud) AS true_positives,
 FROM judged GROUP BY rule"""
 
 
+def missed_fraud_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where confirmed fraud escapes both rules and what it costs, to aim the next rule."""
+    data = Inputs(spark, data_dir)
+    return insights.missed_fraud(data.screened_payments(), data.read("fraud_labels"))
+
+
+MISSED_FRAUD_LOSSES_SQL = f"""{STORED}, frauds AS (
+    SELECT transaction_id FROM fraud_labels
+    QUALIFY is_fraud AND row_number() OVER (
+        PARTITION BY transaction_id ORDER BY decided_at DESC, is_fraud DESC) = 1
+), transactions AS (
+    SELECT *, if(status = 'APPROVED' AND isfinite(amount) AND amount > 0, amount, 0) AS loss,
+        transaction_id NOT IN (
+            SELECT transaction_id FROM fraud UNION SELECT transaction_id FROM high_value
+        ) AS is_missed
+    FROM payments SEMI JOIN frauds USING (transaction_id)
+    QUALIFY row_number() OVER (PARTITION BY transaction_id
+        ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC) = 1
+)
+SELECT merchant_category, currency, count(*) AS fraud_transactions,
+    count(*) FILTER (is_missed) AS missed_transactions, sum(loss) AS fraud_loss,
+    sum(if(is_missed, loss, 0)) AS missed_loss
+FROM transactions GROUP BY ALL"""
+
+
 def watchlist_source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reporter of watchlist entries: how late they arrive and how often they prove right."""
     data = Inputs(spark, data_dir)

@@ -41,14 +41,22 @@ class KafkaConnection:
 
 
 def live_topic(
-    spark: SparkSession, connection: KafkaConnection, records_per_task: int = 1_000_000
+    spark: SparkSession,
+    connection: KafkaConnection,
+    records_per_task: int = 1_000_000,
+    records_per_batch: int = 4_000_000_000,
 ) -> DataFrame:
     """Subscribe to the topic. A restarted job continues from the offsets in its checkpoint.
 
     Messages are keyed by customer, so one partition can carry a large share of the traffic;
-    `records_per_task` cuts it into several tasks. Needs Spark's Kafka connector package.
+    `records_per_task` cuts it into several tasks. A longer backlog than `records_per_batch` is
+    committed in several steps. Needs Spark's Kafka connector package.
     """
-    options = {**connection.options(), "maxRecordsPerPartition": str(records_per_task)}
+    options = {
+        **connection.options(),
+        "maxRecordsPerPartition": str(records_per_task),
+        "maxOffsetsPerTrigger": str(records_per_batch),
+    }
     return spark.readStream.format("kafka").options(**options).load()
 
 

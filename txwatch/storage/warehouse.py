@@ -102,12 +102,18 @@ class Warehouse:
             return VersionedTable(self.spark, self.path(table.name), schema, table.key).read()
         return self.spark.read.schema(schema).parquet(self.path(table.name))
 
-    def stream(self, table: Table) -> DataFrame:
-        """The rows of a table that a stream appends to, as a stream."""
+    def stream(self, table: Table, bytes_per_batch: int | None = None) -> DataFrame:
+        """The rows of a table that a stream appends to, as a stream.
+
+        All that is new makes one micro-batch, unless `bytes_per_batch` cuts it into several.
+        """
         schema, versioned = self._definition(table)
         if versioned:
             raise ValueError(f"{table.name} is written in versions and cannot be streamed")
-        return self.spark.readStream.schema(schema).parquet(self.path(table.name))
+        reader = self.spark.readStream.schema(schema)
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        return reader.parquet(self.path(table.name))
 
     def row_counts(self, tables: Mapping[tuple[str, ...], Table], *labels: str) -> DataFrame:
         """One row per table: its key in `tables`, under the names in `labels`, and `row_count`."""

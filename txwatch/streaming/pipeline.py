@@ -32,8 +32,10 @@ class Pipeline:
         quarantines: whether to keep the messages that the quality rules drop.
         recovers: whether to repair quarantined messages and treat them as payments too.
         drops_copies: whether to remove re-sent payments before they are counted or raise alerts.
+        bytes_per_batch: jobs without a watermark commit a backlog in steps of this size, so that
+            a failure costs one step. The others take it whole, lest its own rows turn late.
 
-    The last two decide which tables the later jobs follow, so the first update fixes them.
+    The first update fixes `recovers` and `drops_copies`, which decide what later jobs read.
     """
 
     warehouse: Warehouse
@@ -44,6 +46,7 @@ class Pipeline:
     quarantines: bool = False
     recovers: bool = False
     drops_copies: bool = False
+    bytes_per_batch: int = 2**40
 
     def update(self, topic: DataFrame, watchlist_folder: str, cardholders: DataFrame) -> None:
         """Take what is new through every layer, then stop.
@@ -84,7 +87,7 @@ class Pipeline:
             self._take_in_rejects,
         )
         if self.drops_copies:
-            layers.drop_copies(self.warehouse, self._valid_payments())
+            layers.drop_copies(self.warehouse, self._valid_payments(self.bytes_per_batch))
 
     def _take_in_rejects(self) -> None:
         if self.quarantines or self.recovers:
@@ -104,7 +107,8 @@ class Pipeline:
         self._notify(FRAUD_MAIL)
 
     def _alert_on_high_values(self, cardholders: DataFrame, arrived: DataFrame) -> None:
-        layers.raise_high_value_alerts(self.warehouse, self._payments(), cardholders, arrived)
+        payments = self._payments(self.bytes_per_batch)
+        layers.raise_high_value_alerts(self.warehouse, payments, cardholders, arrived)
         self._notify(HIGH_VALUE_MAIL)
 
     def _notify(self, mailing: Mailing) -> None:
@@ -116,16 +120,16 @@ class Pipeline:
             outbox.retry(self.attempts)
 
     def _raw_messages(self) -> DataFrame:
-        return self.warehouse.stream(tables.RAW_MESSAGES)
+        return self.warehouse.stream(tables.RAW_MESSAGES, self.bytes_per_batch)
 
-    def _valid_payments(self) -> DataFrame:
-        accepted = self.warehouse.stream(tables.PAYMENTS)
+    def _valid_payments(self, bytes_per_batch: int | None) -> DataFrame:
+        accepted = self.warehouse.stream(tables.PAYMENTS, bytes_per_batch)
         if not self.recovers:
             return accepted
-        recovered = self.warehouse.stream(tables.RECOVERED_PAYMENTS)
+        recovered = self.warehouse.stream(tables.RECOVERED_PAYMENTS, bytes_per_batch)
         return accepted.unionByName(recovered, allowMissingColumns=True)
 
-    def _payments(self) -> DataFrame:
+    def _payments(self, bytes_per_batch: int | None = None) -> DataFrame:
         if self.drops_copies:
-            return self.warehouse.stream(tables.DISTINCT_PAYMENTS)
-        return self._valid_payments()
+            return self.warehouse.stream(tables.DISTINCT_PAYMENTS, bytes_per_batch)
+        return self._valid_payments(bytes_per_batch)

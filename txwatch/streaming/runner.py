@@ -41,6 +41,9 @@ STATE_ON_HEAP = {_STATE_STORE: f"{_STREAMING}.state.HDFSBackedStateStoreProvider
 # next batch, instead of going through all of its state once more in a batch without input.
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# Spark remembers only a query's last hundred batches, so a long run reports them as it goes.
+_SECONDS_PER_REPORT = 10
+
 # A query copies the session's settings when it starts, so only one may be starting at a time.
 _STARTING = Lock()
 
@@ -82,7 +85,8 @@ def _catch_up(
     with _STARTING, default_settings(spark, defaults):
         query = writer.start(checkpointLocation=checkpoint)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_SECONDS_PER_REPORT):
+            progress.record(warehouse, table, query)
     finally:
         query.stop()
         progress.record(warehouse, table, query)

@@ -74,6 +74,8 @@ class SequenceRule(ABC):
 
 
 class CountryHops(SequenceRule):
+    """`patterns.country_hops` on a stream. A late payment can come between two and part them."""
+
     ledger = Table("gold.country_hop_alerts", "A card presented in two countries within an hour")
     columns = f"""{_PAYMENT}, card_number string, event_time timestamp_ltz, country string,
         previous_time timestamp_ltz, previous_country string"""
@@ -88,6 +90,8 @@ class CountryHops(SequenceRule):
 
 
 class CardTesting(SequenceRule):
+    """`patterns.card_testing` on a stream. A late decline can raise or amend an earlier alert."""
+
     ledger = Table("gold.card_testing_alerts", "An approval right after a run of declines")
     columns = f"""{_PAYMENT}, card_number string, event_time timestamp_ltz,
         declined_before bigint, first_decline_at timestamp_ltz"""
@@ -102,6 +106,8 @@ class CardTesting(SequenceRule):
 
 
 class DuplicateCharges(SequenceRule):
+    """`patterns.duplicate_charges` on a stream, each pair raised once."""
+
     ledger = Table("gold.duplicate_charges", "One purchase charged under two transaction ids")
     columns = """transaction_id_a string, transaction_id_b string, card_number string,
         merchant_id string, amount double, currency string"""
@@ -123,6 +129,8 @@ class DuplicateCharges(SequenceRule):
 
 @dataclass(frozen=True)
 class DailySpend(SequenceRule):
+    """`patterns.daily_limit_breaches` on a stream, against the limits of each run's customers."""
+
     cardholders: DataFrame
 
     ledger = Table("gold.running_spend_alerts", "A day's payments that together pass the limit")
@@ -148,6 +156,8 @@ class DailySpend(SequenceRule):
 
 @dataclass(frozen=True)
 class Cooldown(SequenceRule):
+    """`cooldown.notifications` on a stream. A count of held-back alerts is amended as it grows."""
+
     cardholders: DataFrame
     skew_from: DataFrame | None = None
 
