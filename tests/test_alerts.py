@@ -57,6 +57,17 @@ def test_stricter_matching(tables, matching, reasons):
     assert rows(matches, "reason_code") == [(reason,) for reason in reasons]
 
 
+def test_a_time_bound_holds_on_both_sides_of_every_slot_boundary(tables, as_if_large):
+    paid, listed = range(0, 400, 10), range(0, 400, 25)
+    tables.add("card_payments", *(payment(at(m)) for m in paid), payment(None))
+    tables.add("watchlist_entries", *(entry(time=at(m)) for m in listed), entry(time=None))
+    matches = alerts.watchlist_matches(
+        tables.payments(), tables.watchlist(), Matching(within=HOUR), skew_from=tables.payments()
+    )
+    expected = [(at(p), at(e)) for p in paid for e in listed if abs(p - e) <= 60]
+    assert sorted(rows(matches, "event_time", "effective_from")) == expected
+
+
 def test_either_side_may_come_first_even_if_the_cluster_grows(tables, warehouse):
     def run(salts: int) -> list[tuple]:
         sides = tables.payment_stream(), tables.watchlist_stream(), tables.cardholders()

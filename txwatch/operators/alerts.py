@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.text import full_name
-from txwatch.functions.times import duration, micros, parse_iso_time
+from txwatch.functions.times import MINUTE, duration, micros, parse_iso_time, shifted, slot_number
 from txwatch.operators.payments import with_event_time
 from txwatch.operators.skew import (
     hot_keys,
@@ -104,16 +104,23 @@ def match_watchlist(
     spark, entries = watchlist.sparkSession, watchlist.where("watchlist_id IS NOT NULL")
     if matching.active_only:
         entries = entries.where("status = 'ACTIVE'")
-    entries = entries.withColumn("card_number", F.col("watchlist_id"))
+    keys, entries = ["card_number"], entries.withColumn("card_number", F.col("watchlist_id"))
+    if matching.within is not None:
+        # Joining by time slot too keeps a payment from meeting every entry that its card ever had.
+        keys.append("slot")
+        of_payment, of_entry = _time_slots(matching.within)
+        payments, entries = payments.select("*", of_payment), entries.select("*", of_entry)
+        if skew_from is not None:
+            skew_from = with_event_time(skew_from).select("*", of_payment)
     if entries.isStreaming:
-        matches = _join_streams(payments, entries, matching.sized_for(spark, skew_from))
+        matches = _join_streams(payments, entries, keys, matching.sized_for(spark, skew_from))
     else:
-        matches = join_many(payments, entries, ["card_number"], skew_from=skew_from)
+        matches = join_many(payments, entries, keys, skew_from=skew_from)
     if matching.effective_only:
         matches = matches.where("effective_from <= event_time")
     if matching.within is not None:
         apart = F.abs(F.unix_micros("event_time") - F.unix_micros("effective_from"))
-        matches = matches.where(apart <= micros(matching.within))
+        matches = matches.where(apart <= micros(matching.within)).drop("slot")
     return matches
 
 
@@ -273,14 +280,24 @@ def with_alert_flags(
     )
 
 
-def _join_streams(payments: DataFrame, entries: DataFrame, matching: Matching) -> DataFrame:
+def _time_slots(within: timedelta) -> tuple[Column, Column]:
+    """The `slot` of a payment, and each `slot` in which an entry's payments can lie."""
+    width = max(2 * within, MINUTE)
+    first, last = (slot_number(shifted("effective_from", by), width) for by in (-within, within))
+    of_entry = F.explode(F.sequence(first, last))
+    return slot_number("event_time", width).alias("slot"), of_entry.alias("slot")
+
+
+def _join_streams(
+    payments: DataFrame, entries: DataFrame, keys: list[str], matching: Matching
+) -> DataFrame:
     payments = payments.withColumn("payment_clock", _clock("event_time"))
     entries = entries.withColumn("entry_clock", _clock("effective_from"))
     if matching.lateness is not None:
         payments = payments.withWatermark("payment_clock", duration(matching.lateness))
         entries = entries.withWatermark("entry_clock", duration(matching.lateness))
     salts = F.greatest(salts_per_key(matching.hot_cards, ["card_number"]), F.lit(matching.salts))
-    matches = salted(payments, salts).join(replicated(entries, salts), ["card_number", "salt"])
+    matches = salted(payments, salts).join(replicated(entries, salts), [*keys, "salt"])
     if matching.within is not None:
         # From a range on the clocks, in this form, Spark works out when it can forget a row.
         seconds = int(matching.within.total_seconds()) + 1

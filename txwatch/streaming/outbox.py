@@ -97,11 +97,11 @@ class Outbox:
             pending = self._last_outcomes().where(
                 (F.col("failure") == "REFUSED") & (F.col("attempt") < max_attempts)
             )
+            if pending.isEmpty():
+                break
             again = pending.select("alert_id", "batch_id", "attempt").join(
                 self._messages.read(), "alert_id"
             )
-            if pending.isEmpty():
-                break
             self._retries.append(_as_outcomes(self._attempt(again)))
         dead_letters = self._warehouse.versioned(self._mailing.dead_letters, _OUTCOME)
         dead_letters.replace(self._last_outcomes().where("status = 'FAILED'"))
