@@ -8,7 +8,7 @@ from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import cardholder, entry, payment
+from tests.builders import at, cardholder, entry, payment
 from tests.comparison import rows
 from txwatch.plans import alerting, notifications
 from txwatch.streaming.outbox import FRAUD_MAIL, HIGH_VALUE_MAIL, Outbox
@@ -130,3 +130,13 @@ def test_wrong_credentials_fail_the_job_instead_of_using_up_attempts(tables, war
     with pytest.raises(PythonException, match="bad credentials"):
         outbox.deliver(tables.high_value_alerts(tables.payments()), batch_id=0)
     assert outbox.first_outcomes().isEmpty()
+
+
+def test_the_tally_agrees_with_the_sink_on_an_id_that_two_customers_share(spark, tables):
+    tables.add("mailbox_faults", {"email": "FULL@mail.test"})
+    next_week = {"kafka_timestamp": at(days=7)}
+    tables.add("card_payments", over_limit("", "FULL"), over_limit("", "C1") | next_week)
+    outcomes = notifications.high_value_notification_sink(spark, tables.folder)
+    assert rows(outcomes, "recipient", "status") == [("C1@mail.test", "SENT")]
+    tally = notifications.delivery_tally(spark, tables.folder)
+    assert rows(tally.where("total > 0")) == [("high_value", 0, 1, 1, 0)]

@@ -16,7 +16,11 @@ from txwatch.streaming.runner import NO_EMPTY_BATCHES, append_to_table
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Raise and store an alert for every payment with a watchlisted card."""
+    """Match the payment and watchlist streams by card, and store an alert for each match.
+
+    Either side may arrive first. An alert carries the customer's address and the entry's reason, so
+    that nobody who acts on it has to look further.
+    """
     data = Inputs(spark, data_dir)
     return layers.raise_fraud_alerts(
         Warehouse(spark, root),
@@ -38,7 +42,11 @@ FROM fraud"""
 
 
 def high_value_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Raise and store an alert for every payment above its customer's limit."""
+    """Compare each new payment with its customer's limit, and store those that exceed it.
+
+    Limits have no currency, and a declined attempt is as telling as an approved one, so neither is
+    looked at.
+    """
     data = Inputs(spark, data_dir)
     return layers.raise_high_value_alerts(
         Warehouse(spark, root), data.payment_stream(), data.cardholders(), skew_from=data.payments()
@@ -54,7 +62,10 @@ FROM high_value"""
 
 
 def retroactive_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """For each newly listed card, the payments that had already gone through with it."""
+    """Per listed card: the payments that arrived before its first entry did.
+
+    A card is reported only after the damage, so these are the payments to dispute.
+    """
     data = Inputs(spark, data_dir)
     return merges.trace_listed_cards(
         Warehouse(spark, root), data.payment_stream(), data.watchlist_stream()
@@ -72,7 +83,10 @@ GROUP BY ALL"""
 
 
 def time_bounded_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Match payments and entries only within a day of each other, so that state stays bounded."""
+    """Pair a payment only with the entries that take effect within a day of it.
+
+    The bound lets Spark forget old rows, which the unbounded match never can.
+    """
     data, warehouse, table = Inputs(spark, data_dir), Warehouse(spark, root), tables.NEAR_MATCHES
     shown = [*POSITION, "transaction_id", "card_number", "event_time"]
     entries = data.watchlist_stream().where("effective_from IS NOT NULL")
@@ -95,7 +109,10 @@ WHERE event_time BETWEEN effective_from - INTERVAL 24 HOUR AND effective_from +
 def watchlist_as_of_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Screen the payment stream, alerting only if the card's listing was active at the time."""
+    """Alert only on payments made while their card's latest listing was active.
+
+    This spares customers the alerts that lifted and future listings raise in `fraud_alerts`.
+    """
     data = Inputs(spark, data_dir)
     return layers.screen_against_listings(
         Warehouse(spark, root), data.payment_stream(), data.watchlist()
@@ -113,7 +130,10 @@ GROUP BY ALL HAVING arg_max(is_active IS TRUE, listings.listed_since)"""
 
 
 def watchlist_entity_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen payments against watched devices, merchants and customers as well as cards."""
+    """The payments that involve any watched card, device, merchant or customer.
+
+    Ids are compared without case and spaces. It shows what the exact match on cards overlooks.
+    """
     data = Inputs(spark, data_dir)
     return screening.entity_matches(data.payments(), data.read("watchlist_entries"))
 
@@ -132,7 +152,10 @@ WHERE replace(id, ' ', '') <> '' GROUP BY ALL"""
 
 
 def high_value_alerts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check past payments again, each against the limit that applied when it was made."""
+    """The payments that exceeded the limit in force when they were made.
+
+    Limits change, so today's customer table gives the wrong answer in an audit or a dispute.
+    """
     data = Inputs(spark, data_dir)
     return screening.over_limit_at_the_time(
         data.payments(), data.cardholders(), data.read("cardholder_updates")
@@ -155,7 +178,10 @@ FROM dated WHERE amount > transaction_limit"""
 
 
 def unknown_customer_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that can raise no alert because their customer is missing."""
+    """Customer ids that pay but are not in the customer table.
+
+    Both alert rules need the customer, so these payments pass unseen, even with a listed card.
+    """
     data = Inputs(spark, data_dir)
     return screening.unknown_customers(data.payments(), data.watchlist(), data.cardholders())
 

@@ -20,7 +20,10 @@ from txwatch.streaming.velocity import raise_velocity_alerts
 
 
 def card_velocity_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Alert when one card makes five or more payments within a five-minute sliding window."""
+    """Store each five-minute window in which one card paid at least five times.
+
+    A stolen card is spent quickly, before it can be blocked.
+    """
     return raise_velocity_alerts(Warehouse(spark, root), Inputs(spark, data_dir).payment_stream())
 
 
@@ -31,7 +34,10 @@ FROM slides GROUP BY ALL HAVING count(*) >= 5"""
 
 
 def card_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Cut each card's payments into bursts between quiet spells, to be looked at as one case."""
+    """Store each card's bursts of payments, where a pause of over half an hour ends a burst.
+
+    An analyst can then treat a burst as one case.
+    """
     sessions = windows.card_sessions(Inputs(spark, data_dir).payment_stream())
     return append_to_table(sessions, Warehouse(spark, root), tables.CARD_SESSIONS)
 
@@ -53,7 +59,10 @@ HAVING last_payment_at + INTERVAL 30 MINUTE <= (FROM watermark)"""
 
 
 def country_hop_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Alert when a card is presented in two countries within an hour."""
+    """Alert when a card is at a till or ATM an hour or less after one in another country.
+
+    Hardly anyone travels that fast, so one of the two is likely to be a copy.
+    """
     payments = Inputs(spark, data_dir).payment_stream()
     return run_rule(Warehouse(spark, root), payments, CountryHops())
 
@@ -68,7 +77,10 @@ QUALIFY upper(country) <> previous_country AND event_time <= previous_time + INT
 
 
 def card_testing_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Alert when a payment is approved right after a run of declined attempts on the same card."""
+    """Alert on an approval that follows three or more declines of its card within ten minutes.
+
+    That is how it looks when someone tries stolen details until they work.
+    """
     payments = Inputs(spark, data_dir).payment_stream()
     return run_rule(Warehouse(spark, root), payments, CardTesting())
 
@@ -83,7 +95,10 @@ GROUP BY ALL HAVING declined_before >= 3"""
 
 
 def running_spend_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Alert when a customer's payments of one day together pass the limit."""
+    """Alert on the payment that takes a customer's total for the day above their limit.
+
+    A purchase that is split into small ones escapes the rule on single payments.
+    """
     data = Inputs(spark, data_dir)
     return run_rule(Warehouse(spark, root), data.payment_stream(), DailySpend(data.cardholders()))
 
@@ -106,7 +121,10 @@ QUALIFY payment_count = min(payment_count) OVER (PARTITION BY customer_id, curre
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Notify each customer of at most one high-value payment per hour, counting those held back."""
+    """Thin out the high-value alerts so that an hour passes between two for one customer.
+
+    A flood of emails gets ignored. Each alert that is kept says how many it held back.
+    """
     data = Inputs(spark, data_dir)
     rule = Cooldown(data.cardholders(), skew_from=data.payments())
     return run_rule(Warehouse(spark, root), data.payment_stream(), rule)
@@ -131,7 +149,10 @@ SELECT * EXCLUDE (place) FROM notified"""
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Find cards charged twice for the same purchase under different transaction ids."""
+    """Pairs of transactions with the same card, merchant and amount, two minutes apart at most.
+
+    Their ids differ, so no deduplication catches them, and the customer has paid twice.
+    """
     payments = Inputs(spark, data_dir).payment_stream()
     return run_rule(Warehouse(spark, root), payments, DuplicateCharges())
 
@@ -168,7 +189,10 @@ HAVING transaction_count > 1"""
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments far above what their card spent in the week before, whatever the limit."""
+    """The payments of over five times their card's mean in the preceding week.
+
+    A generous limit hides spending that is still quite out of character.
+    """
     return patterns.amount_outliers(Inputs(spark, data_dir).payments())
 
 

@@ -18,7 +18,11 @@ from txwatch.streaming import layers
 def ingest_transaction_messages(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store every record of the payment topic as text, with its broker position."""
+    """Copy the topic into bronze, decoded but unparsed.
+
+    The broker forgets old records. This copy keeps every one, with its partition and offset, so
+    that later layers can be rebuilt.
+    """
     return layers.ingest_messages(Warehouse(spark, root), Inputs(spark, data_dir).topic())
 
 
@@ -53,8 +57,9 @@ FROM card_messages GROUP BY ALL"""
 def ingest_watchlist_files(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store the entries of watchlist files as they land, keeping stray fields and broken lines.
+    """Copy each new watchlist file into bronze, one row per line that is not blank.
 
+    Senders change their format without notice, so whatever does not fit goes to `_rescued_data`.
     The table holds each row's full path; the result shows only the file's name.
     """
     warehouse = Warehouse(spark, root)
@@ -65,7 +70,11 @@ def ingest_watchlist_files(
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Parse the stored messages, apply the quality rules and store the accepted payments."""
+    """Turn bronze messages into the typed payments that all later jobs read.
+
+    A message without one of its four ids is dropped, while an odd amount is only counted. Parsing
+    once here spares every reader the JSON.
+    """
     warehouse = Warehouse(spark, root)
     layers.ingest_messages(warehouse, Inputs(spark, data_dir).topic())
     return layers.clean_payments(warehouse, warehouse.stream(tables.RAW_MESSAGES))
@@ -75,7 +84,11 @@ CLEAN_TRANSACTIONS_SQL = f"{FEEDS} SELECT * FROM accepted"
 
 
 def clean_watchlist(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Normalise the case of raw watchlist entries, parse their effective time and store them."""
+    """Bring watchlist entries into the form in which they are matched.
+
+    Reporters write ids and labels in any case and times as text. No entry is dropped; an unreadable
+    time becomes null.
+    """
     raw_entries = Inputs(spark, data_dir).stream("watchlist_entries")
     return layers.clean_watchlist(Warehouse(spark, root), raw_entries)
 
@@ -87,7 +100,10 @@ SELECT * EXCLUDE (rescued_data, ingestion_timestamp) FROM watchlist"""
 def quarantine_transactions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Keep the messages that validation drops, with the reasons and the text, for repair."""
+    """Set rejected messages aside with their text and the rules that they broke.
+
+    Without this a sender's fault would show only as a counter, and the payments would be gone.
+    """
     warehouse = Warehouse(spark, root)
     layers.ingest_messages(warehouse, Inputs(spark, data_dir).topic())
     return layers.quarantine_messages(warehouse, warehouse.stream(tables.RAW_MESSAGES))
@@ -114,7 +130,10 @@ def quarantine_replay(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many payment messages pass and fail each quality rule."""
+    """Passes and failures of each quality rule, judged before any message is dropped.
+
+    A rule whose failures jump points to the field that a sender has broken.
+    """
     messages = Inputs(spark, data_dir).decoded_messages()
     parsed = payments.parse_transactions(messages, payments.RULE_FIELDS)
     return quality.rule_counts(parsed, payments.PAYMENT_RULES)
@@ -134,7 +153,10 @@ FROM results"""
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment's event time, whether it could be read, and how late the payment arrived."""
+    """Each payment's event time, whether it could be read, and its delay on the way to the topic.
+
+    Payments without one are left out of every window, so this explains counts that look too low.
+    """
     return payments.event_time_report(Inputs(spark, data_dir).payments())
 
 
@@ -147,7 +169,10 @@ FROM payments"""
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic partition: skipped offsets, timestamps that run backwards, and load."""
+    """Per topic partition: its load, holes in its offsets and clocks that step back.
+
+    Holes can mean lost records, and one heavy partition means a poor message key.
+    """
     return audits.offset_audit(Inputs(spark, data_dir).read("card_messages"))
 
 
@@ -214,7 +239,10 @@ FROM shares GROUP BY field_name"""
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Discover the fields and types of the watchlist files and store them for later runs."""
+    """Profile every field of the watchlist files, and store the profile.
+
+    It reads all lines rather than a sample, since a new field may appear in a single file.
+    """
     fields = watchlist.field_profile(Inputs(spark, data_dir).read("watchlist_lines"))
     return Warehouse(spark, root).replace(tables.WATCHLIST_FIELDS, fields)
 
@@ -248,7 +276,10 @@ def json_file_source(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def rescue_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything in the watchlist files that the schema cannot hold, so that drift is seen."""
+    """One row per unknown field, nested value or broken line in the watchlist files.
+
+    With file and line at hand, the sender can be told what to fix.
+    """
     return watchlist.rescued_pieces(Inputs(spark, data_dir).read("watchlist_lines"))
 
 
@@ -261,7 +292,10 @@ FROM lines WHERE payload IS NULL AND NOT is_blank"""
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per watchlist file: what arrived in it and how much of that was unusable."""
+    """A receipt per watchlist file: its lines, and how many were blank, broken or incomplete.
+
+    A listing that never alerted can be traced to the delivery that spoilt it.
+    """
     return watchlist.file_report(Inputs(spark, data_dir).read("watchlist_lines"))
 
 

@@ -41,7 +41,10 @@ def fraud_score_model(
 def payment_anomaly_scores(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Score each payment by how unusual its amount, time, place and device are for the customer."""
+    """How far each payment departs from its customer's habits, trait by trait and in sum.
+
+    It needs no verdicts, so it can surface kinds of fraud that nobody has labelled yet.
+    """
     data = Inputs(spark, data_dir)
     described = materialize(anomaly.describe(data.payments()))
     profiles = anomaly.learn_profiles(described, data.cardholders())
@@ -49,7 +52,10 @@ def payment_anomaly_scores(
 
 
 def customer_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of customers learned from how they pay, to set beside the assigned segments."""
+    """Sort the customers into five groups by how often, how and where they pay.
+
+    Segments are assigned by the bank; these groups show who really behaves alike.
+    """
     behavior = behavior_clusters.payment_behavior(Inputs(spark, data_dir).payments())
     return behavior_clusters.cluster_customers(behavior)
 
@@ -57,5 +63,8 @@ def customer_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 3, 14, tzinfo=UTC)
 ) -> DataFrame:
-    """Expected and actual payments per hour and merchant category for three days from `as_of`."""
+    """Expected and actual payments per hour and category, for three days from `as_of`.
+
+    Traffic follows the day and the week, so only the gap between the two shows an incident.
+    """
     return forecast(hourly_counts(Inputs(spark, data_dir).payments()), as_of)

@@ -18,7 +18,10 @@ REPORTING_TIME = datetime(2025, 3, 17, tzinfo=UTC)
 
 
 def transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number, total and mean of the payments per currency."""
+    """How many payments were made in each currency, their sum and their mean.
+
+    Amounts that are not finite are counted but not added, so one bad value cannot blank a counter.
+    """
     return widgets.transaction_volume(Inputs(spark, data_dir).payments())
 
 
@@ -31,7 +34,10 @@ FROM card_payments GROUP BY currency"""
 def active_fraud_alerts(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """The number of fraud alerts for payments of the last 24 hours."""
+    """How many fraud alerts concern payments of the day up to `as_of`.
+
+    Alerts are never closed, so being recent is what makes one active.
+    """
     fraud = Inputs(spark, data_dir).counted_fraud_alerts()
     # Pushed below the joins, the filter would parse the time of every payment, not just of alerts.
     parsed = fraud.withColumn("transaction_timestamp", once("transaction_timestamp"))
@@ -46,7 +52,10 @@ FROM fraud WHERE event_time > '2025-03-16' AND event_time <= '2025-03-17'"""
 def active_high_value_alerts(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """The number of high-value alerts for payments of the last 24 hours."""
+    """How many high-value alerts concern payments of the day up to `as_of`.
+
+    Alerts are never closed, so being recent is what makes one active.
+    """
     high_value = Inputs(spark, data_dir).counted_high_value_alerts()
     return widgets.active_high_value_alerts(high_value, as_of)
 
@@ -57,7 +66,7 @@ FROM high_value WHERE event_time > '2025-03-16' AND event_time <= '2025-03-17'""
 
 
 def alert_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud alerts per risk level."""
+    """Fraud alerts by the risk level of their entry, to show how urgent the queue is."""
     return widgets.alert_severity(Inputs(spark, data_dir).counted_fraud_alerts())
 
 
@@ -67,7 +76,7 @@ ALERT_SEVERITY_SQL = f"{STORED} SELECT risk_level, count(*) AS alert_count FROM
 def transactions_per_minute(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """The payment count of each closed minute of the last week."""
+    """The traffic line: each closed minute of the week up to `as_of`, with its payments."""
     minute_counts = windows.tumbling_count(Inputs(spark, data_dir).payments())
     return widgets.transactions_per_minute(minute_counts, as_of - dashboard.TRAFFIC_RANGE, as_of)
 
@@ -78,7 +87,7 @@ FROM minutes WHERE window_start >= '2025-03-10' AND window_start < '2025-03-17'"
 
 
 def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and share of the alerts of each type."""
+    """How the alerts divide between the two rules, to show which one makes the work."""
     data = Inputs(spark, data_dir)
     return widgets.alert_distribution(data.counted_fraud_alerts(), data.counted_high_value_alerts())
 
@@ -90,7 +99,7 @@ GROUP BY alert_type"""
 
 
 def merchant_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and total of the payments per merchant category and currency."""
+    """Where money is spent: payments and their sum by kind of merchant, currencies apart."""
     return widgets.volume_by(Inputs(spark, data_dir).payments(), "merchant_category")
 
 
@@ -100,7 +109,7 @@ FROM card_payments GROUP BY ALL"""
 
 
 def payment_channel_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and total of the payments per channel and currency."""
+    """How money is spent: payments and their sum by channel, currencies apart."""
     return widgets.volume_by(Inputs(spark, data_dir).payments(), "payment_channel")
 
 
@@ -110,7 +119,7 @@ FROM card_payments GROUP BY ALL"""
 
 
 def international_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """International against domestic payments."""
+    """The shares of payments made abroad, at home, and without saying which."""
     return widgets.international_split(Inputs(spark, data_dir).payments())
 
 
@@ -122,7 +131,10 @@ FROM card_payments GROUP BY payment_scope"""
 
 
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A histogram of payment amounts, with buckets for values below, above and missing."""
+    """Payments by size, in steps of 50 up to 500.
+
+    Refunds, larger amounts and missing ones have a bucket each, so the bars add up to all payments.
+    """
     return widgets.amount_distribution(Inputs(spark, data_dir).payments())
 
 
@@ -140,7 +152,7 @@ GROUP BY ALL"""
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten merchants with the most payments."""
+    """The ten busiest merchants, each under the name that it uses most."""
     return widgets.top_merchants(Inputs(spark, data_dir).payments())
 
 
@@ -154,7 +166,7 @@ FROM card_payments p GROUP BY merchant_id QUALIFY merchant_rank <= 10"""
 
 
 def fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud alerts per place of payment, ranked."""
+    """The cities in which listed cards are used, ranked by their alerts."""
     return widgets.fraud_hotspots(Inputs(spark, data_dir).counted_fraud_alerts())
 
 
@@ -165,7 +177,7 @@ FROM fraud GROUP BY country, city"""
 
 
 def top_watchlist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten watchlist ids that raised the most alerts."""
+    """The ten listed cards that alert most: either still in use or listed by mistake."""
     return widgets.top_watchlist_matches(Inputs(spark, data_dir).counted_fraud_alerts())
 
 
@@ -177,7 +189,7 @@ FROM fraud GROUP BY watchlist_id QUALIFY match_rank <= 10"""
 
 
 def device_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud alerts and distinct listed cards per device."""
+    """Per device: its fraud alerts and its listed cards. Many cards on one device are suspect."""
     return widgets.device_alerts(Inputs(spark, data_dir).counted_fraud_alerts())
 
 
@@ -187,7 +199,7 @@ FROM fraud GROUP BY ALL"""
 
 
 def fraud_alerts_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud alerts per hour of payment time."""
+    """Fraud alerts by the hour in which their payment was made, to show when a wave began."""
     return widgets.fraud_alerts_over_time(Inputs(spark, data_dir).counted_fraud_alerts())
 
 
@@ -197,7 +209,7 @@ FROM fraud GROUP BY ALL"""
 
 
 def risk_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per band of risk score."""
+    """How the customers spread over the risk scores, in bands of ten."""
     return widgets.risk_score_distribution(Inputs(spark, data_dir).cardholders())
 
 
@@ -207,7 +219,7 @@ FROM cardholders GROUP BY ALL"""
 
 
 def high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers with a risk score of 70 or more, ranked."""
+    """The customers to watch: all with a risk score from 70 up, ranked by it."""
     return widgets.high_risk_customers(Inputs(spark, data_dir).cardholders())
 
 
@@ -219,7 +231,7 @@ FROM cardholders WHERE risk_score >= 70"""
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, mean risk score and mean limit per segment."""
+    """Each segment's size, mean risk score and mean limit, to see whether limits follow risk."""
     return widgets.customer_segments(Inputs(spark, data_dir).cardholders())
 
 
@@ -232,7 +244,10 @@ FROM cardholders GROUP BY ALL"""
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """Store all eighteen widgets from one state of the inputs, and count the rows of each."""
+    """Replace the table of every widget, and count the rows of each.
+
+    All eighteen are computed from one snapshot, so the figures on a page agree with each other.
+    """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
     payments, watchlist, cardholders = data.payments(), data.watchlist(), data.cardholders()
     fraud, high_value, minute_counts = in_parallel(
@@ -274,7 +289,10 @@ DASHBOARD_REFRESH_SQL = "\nUNION ALL\n".join(
 
 
 def daily_volume_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store daily totals by category and channel, with subtotals. A rerun replaces its days."""
+    """Keep each day's totals by category and channel, by either alone, and overall.
+
+    Dashboard filters read these few rows instead of the payments. A rerun replaces its days.
+    """
     totals = widgets.daily_volume(Inputs(spark, data_dir).payments())
     return Warehouse(spark, root).upsert(tables.DAILY_VOLUME, totals)
 

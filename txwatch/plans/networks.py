@@ -18,7 +18,10 @@ WITH RECURSIVE links AS (
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of cards tied together by shared devices, with the watchlisted cards in each."""
+    """Put cards into rings by the phones and computers that they share.
+
+    One listed card casts doubt on its whole ring, so each ring comes with its number of them.
+    """
     return graph.rings(_links(spark, data_dir))
 
 
@@ -39,7 +42,10 @@ SELECT * FROM members JOIN rings USING (ring_id)"""
 
 
 def watchlist_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's distance to the nearest watchlisted card, to propose new entries."""
+    """How many shared devices lie between each card and the closest listed one.
+
+    Cards one hop away are the first candidates for the watchlist.
+    """
     return graph.distances(_links(spark, data_dir))
 
 
@@ -54,7 +60,10 @@ SELECT * FROM reached"""
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suspicion spread from watchlisted cards over shared devices, to rank cards and devices."""
+    """A risk score for each card and device, flowing out from the listed cards.
+
+    Unlike a distance, it grows with the number of ties and fades over devices that everyone shares.
+    """
     return graph.propagate_risk(_links(spark, data_dir))
 
 

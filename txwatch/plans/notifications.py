@@ -6,17 +6,19 @@ Unless a job is given a transport it sends nothing, and `mailbox_faults` decides
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txwatch.operators import emails
+from txwatch.operators.skew import join_dimension, whole_row
 from txwatch.plans import alerting
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import STORED
 from txwatch.plans.traffic import RESTARTS
 from txwatch.session import in_parallel
 from txwatch.sources.replay import instalments
+from txwatch.storage.scratch import materialize
 from txwatch.storage.warehouse import Warehouse
 from txwatch.streaming.outbox import FRAUD_MAIL, HIGH_VALUE_MAIL, Mailing, Outbox
 from txwatch.streaming.runner import append_to_table
@@ -42,13 +44,19 @@ _MESSAGES = f"""{STORED}, alerts AS (
 
 
 def render_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subject and HTML body of each fraud alert's email, with the card masked."""
+    """The email for each fraud alert, without sending it.
+
+    Card numbers are cut to their last four characters, and no text from a feed can become markup.
+    """
     data = Inputs(spark, data_dir)
     return emails.fraud_messages(data.fraud_alerts(data.payments()))
 
 
 def render_high_value_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subject and HTML body of each high-value alert's email, with amount and limit."""
+    """The email for each high-value alert, without sending it.
+
+    It sets the amount beside the limit, so that the customer can judge it at a glance.
+    """
     data = Inputs(spark, data_dir)
     return emails.high_value_messages(data.high_value_alerts(data.payments()))
 
@@ -56,7 +64,10 @@ def render_high_value_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_notification_sink(
     spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
-    """Turn each new fraud alert into an email, hand it over and record the outcome."""
+    """Email customers about their new fraud alerts, and return what became of each email.
+
+    An alert id gets one email however often it repeats, and a refusal holds up no other email.
+    """
     return _delivered(Inputs(spark, data_dir), root, FRAUD_MAIL, transport).first_outcomes()
 
 
@@ -70,7 +81,10 @@ FROM messages WHERE sink = 'fraud'"""
 def high_value_notification_sink(
     spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
-    """Turn each new high-value alert into an email, hand it over and record the outcome."""
+    """Email customers about their new high-value alerts, and return what became of each email.
+
+    An alert id gets one email however often it repeats, and a refusal holds up no other email.
+    """
     return _delivered(Inputs(spark, data_dir), root, HIGH_VALUE_MAIL, transport).first_outcomes()
 
 
@@ -86,13 +100,16 @@ def delivery_tally(
     root: str | None = None,
     cuts: Sequence[datetime] = RESTARTS,
 ) -> DataFrame:
-    """Deliver both kinds of alert batch by batch, and count what each batch sent and failed."""
+    """Replay both mailings in three batches, and count each batch's sent and failed emails.
+
+    A batch with many failures points to the mail server rather than to single mailboxes.
+    """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
 
     def deliver_in_batches(mailing: Mailing) -> DataFrame:
         outbox = Outbox(warehouse, replace(mailing, layer="replay"), _dry_run(data))
-        for batch_id, payments in enumerate(instalments(data.payments(), "kafka_timestamp", cuts)):
-            outbox.deliver(_alerts(data, mailing, payments), batch_id)
+        for batch_id, batch in enumerate(_alert_batches(data, mailing, cuts)):
+            outbox.deliver(batch, batch_id)
         return outbox.tally()
 
     return _for_both_mailings(spark, deliver_in_batches)
@@ -111,7 +128,10 @@ GROUP BY ALL"""
 def notification_retries(
     spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
-    """Attempt each alert email up to three times, and set aside those that cannot be delivered."""
+    """Give each refused email two more attempts, and move the hopeless ones to dead letters.
+
+    Many refusals are temporary. Customers among the dead letters must be reached in another way.
+    """
 
     def deliver_and_retry(mailing: Mailing) -> DataFrame:
         outbox = _delivered(Inputs(spark, data_dir), root, mailing, transport)
@@ -151,6 +171,22 @@ def _alerts(data: Inputs, mailing: Mailing, payments: DataFrame) -> DataFrame:
     return raise_alerts(payments)
 
 
+def _alert_batches(data: Inputs, mailing: Mailing, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The alerts of each instalment of the payments.
+
+    An alert id brings its rows from other instalments along, so the cuts never change a recipient.
+    """
+    arrivals = instalments(data.payments(), "kafka_timestamp", cuts)
+    parts = in_parallel(
+        data.spark, *(partial(materialize, _alerts(data, mailing, paid)) for paid in arrivals)
+    )
+    raised = reduce(DataFrame.union, parts)
+    return [
+        join_dimension(raised, ids, "alert_id", "left_semi", spread_by=whole_row(raised))
+        for ids in (part.select("alert_id").distinct() for part in parts)
+    ]
+
+
 def _dry_run(data: Inputs) -> Transport:
     return DryRun(data.read("mailbox_faults"))
 

@@ -11,7 +11,10 @@ from txwatch.streaming import merges
 
 
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per customer: the risk score beside payment activity and both kinds of alert."""
+    """Each customer's assigned risk score beside what they really paid and the alerts they raised.
+
+    It shows scores that have fallen behind a customer's behaviour.
+    """
     data = Inputs(spark, data_dir)
     return insights.customer_profiles(data.screened_payments(), data.cardholders())
 
@@ -31,7 +34,10 @@ FROM facts SEMI JOIN cardholders USING (customer_id) GROUP BY ALL"""
 
 
 def customer_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both kinds of alert folded into one daily summary per customer."""
+    """One summary per customer and day of all their alerts, naming the five latest transactions.
+
+    For customers who raise too many alerts to be told of each.
+    """
     return insights.alert_digests(Inputs(spark, data_dir).screened_payments())
 
 
@@ -50,7 +56,10 @@ FROM transactions GROUP BY ALL"""
 
 
 def merchant_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants compared by the share of their payments that raise alerts, not by their size."""
+    """The share of each merchant's payments that alert, and its multiple of the overall share.
+
+    Plain counts would only ever point to the largest merchants.
+    """
     return insights.merchant_alert_rates(Inputs(spark, data_dir).screened_payments())
 
 
@@ -70,7 +79,10 @@ FROM flagged GROUP BY merchant_id"""
 
 
 def common_point_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants where unusually many cards paid shortly before being listed: a sign of a breach."""
+    """The merchants at which several cards paid in the week before they were listed.
+
+    A high `lift` suggests that this is where their details were stolen.
+    """
     data = Inputs(spark, data_dir)
     return insights.common_points_of_purchase(data.payments(), data.watchlist())
 
@@ -91,7 +103,10 @@ FROM merchants WHERE exposed_cards >= 2"""
 
 
 def alert_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watchlist and limit rules measured against the verdicts on investigated payments."""
+    """Precision and recall of each alert rule, and of both together, on investigated payments.
+
+    It tells whether a rule is worth the false alarms that it causes.
+    """
     data = Inputs(spark, data_dir)
     return insights.rule_quality(data.screened_payments(), data.read("fraud_labels"))
 
@@ -168,7 +183,10 @@ SELECT *, fraud_cards / nullif(investigated_cards, 0) AS confirmed_share FROM re
 
 
 def limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The high-value alerts that each segment would get if all limits were lowered or raised."""
+    """Alerts and alerted customers per segment if limits were scaled by a quarter to four.
+
+    It shows the workload that a change of limits would bring before anyone makes it.
+    """
     data = Inputs(spark, data_dir)
     return insights.limit_backtest(data.payments(), data.cardholders())
 
@@ -183,22 +201,34 @@ GROUP BY ALL"""
 
 
 def approx_distinct_cards(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Distinct cards and devices per category, daily and overall, from stored daily sketches."""
+    """About how many different cards and devices each category sees, daily and overall.
+
+    Distinct counts cannot be added up, so each day is stored as a sketch that can be merged.
+    """
     daily = sketches.daily_sketches(Inputs(spark, data_dir).payments())
     return sketches.distinct_estimates(Warehouse(spark, root).upsert(tables.DAILY_SKETCHES, daily))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usual and extreme amounts per merchant category and currency, as a guide for limits."""
+    """The median, 90th and 99th percentile amount of each category and currency.
+
+    A sensible limit lies above nearly all honest payments, and these show where that is.
+    """
     return sketches.amount_quantiles(Inputs(spark, data_dir).payments())
 
 
 def layer_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: how long payments take from the till to the topic and through each layer."""
+    """Each day's usual, high and worst delay on the way to the topic, to bronze and to silver.
+
+    When alerts come late, this names the step that held them up.
+    """
     return sketches.latency_quantiles(Inputs(spark, data_dir).payments())
 
 
 def heavy_hitters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The cards, customers, devices and merchants that dominate the stream, in bounded state."""
+    """The cards, customers, devices and merchants behind at least one payment in 200.
+
+    They are the keys that unbalance other jobs. The state is a sketch of fixed size.
+    """
     payments = Inputs(spark, data_dir).payment_stream()
     return sketches.heavy_hitters(merges.summarize_frequencies(Warehouse(spark, root), payments))

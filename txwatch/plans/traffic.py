@@ -25,7 +25,10 @@ RESTARTS = (datetime(2025, 3, 10, tzinfo=UTC), datetime(2025, 3, 11, tzinfo=UTC)
 
 
 def tumbling_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Count payments per minute of event time and store each minute when it closes."""
+    """Store the number of payments in each minute, five minutes after it has ended.
+
+    Minutes follow the till's clock, so a stalled load does not look like a lull in trade.
+    """
     return layers.count_minutes(Warehouse(spark, root), Inputs(spark, data_dir).payment_stream())
 
 
@@ -33,7 +36,10 @@ TUMBLING_COUNT_SQL = f"{STORED} SELECT * FROM minutes"
 
 
 def sliding_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Count payments in five-minute windows that slide by a minute; store each when it closes."""
+    """Store, for every minute, the number of payments in the five minutes from it.
+
+    The overlap smooths the minute counts into a trend. Each window is stored once, when it closes.
+    """
     payments = Inputs(spark, data_dir).payment_stream()
     return layers.count_sliding_windows(Warehouse(spark, root), payments)
 
@@ -43,7 +49,10 @@ SELECT window_start, window_end, count(*) AS transaction_count FROM slides GROUP
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes whose payment count is far above that of the hour before."""
+    """The minutes with at least five payments and over three times the last hour's mean.
+
+    A sudden rush can be an attack or a sender that is repeating itself.
+    """
     return windows.traffic_spikes(windows.tumbling_count(Inputs(spark, data_dir).payments()))
 
 
@@ -62,7 +71,10 @@ def late_rows_in_windows(
     root: str | None = None,
     restarts: Sequence[datetime] = RESTARTS,
 ) -> DataFrame:
-    """Replay the minute counts across restarts; a payment for a closed minute is dropped."""
+    """Replay the minute counts as three scheduled runs, noting the run that closed each minute.
+
+    A payment for a minute that an earlier run has closed is dropped, as it is in production.
+    """
     warehouse = Warehouse(spark, root)
     landing = warehouse.path("landing.replayed_counts")
     runs = instalments(Inputs(spark, data_dir).payments(), "kafka_timestamp", restarts)
@@ -105,7 +117,7 @@ def watermarked_windows(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def repair_window_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Correct the stored minute counts with the payments that were dropped as late.
+    """Add to the stored minute counts the payments that came too late for them.
 
     A table that a stream appends to cannot be changed, so its windows are first carried into one
     that can. Returns the windows that had to change; a second repair returns none.
@@ -205,7 +217,10 @@ def join_state(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 
 def dual_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour: how far each feed has advanced, and when a quiet watchlist holds the match."""
+    """Both feeds' watermarks after each hour of arrivals, and the feed that is further behind.
+
+    The match follows the slower one, so a watchlist that falls quiet stalls its watermark.
+    """
     data = Inputs(spark, data_dir)
     return lateness.watermark_progress(data.payments(), data.watchlist())
 
@@ -228,7 +243,10 @@ FROM marks"""
 
 
 def watermark_delay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many payments the minute counts would lose under different lateness allowances."""
+    """The payments that the minute counts would have dropped at each of six allowed delays.
+
+    Waiting longer loses fewer payments but reports later; this puts figures on that choice.
+    """
     return lateness.lateness_backtest(Inputs(spark, data_dir).payments())
 
 

@@ -39,7 +39,11 @@ DATASETS = {
 def full_update(
     spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
-    """Take both raw feeds through every layer in one run, and count the rows of each table."""
+    """Run the whole pipeline once over the recorded feeds, and count each table's rows.
+
+    This is the job to schedule. The counts are read back from storage, so they show what a user of
+    each layer would find.
+    """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
     landing = warehouse.path("landing.watchlist")
     restore_files(data.read("watchlist_lines"), landing)

@@ -26,7 +26,11 @@ _TRANSACTION_SUMMARY = (
 def deduplicate_transactions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store each payment once, so that a re-sent copy cannot raise a second alert."""
+    """Store one of each set of payments with an identical payload.
+
+    Senders retry, and each copy would alert again. A new status or amount is a correction and
+    stays.
+    """
     payments = Inputs(spark, data_dir).accepted_message_stream()
     return layers.drop_copies(Warehouse(spark, root), payments).select(*PAYMENT.names)
 
@@ -35,7 +39,10 @@ DEDUPLICATE_TRANSACTIONS_SQL = f"{FEEDS} SELECT DISTINCT {', '.join(PAYMENT.name
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge new and corrected payments into a table of each transaction's current version."""
+    """Keep the last known version of each transaction, starting from the stored payments.
+
+    A reversal comes as a new message under the old id. `change_type` tells what the messages did.
+    """
     data = Inputs(spark, data_dir)
     current = merges.merge_transactions(
         Warehouse(spark, root), data.payments(), data.accepted_message_stream()
@@ -59,7 +66,10 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id
 
 
 def upsert_cardholders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep the customer table up to date from its stream of changes."""
+    """Apply the stream of customer changes to the customer table.
+
+    The newest change wins in whatever order changes arrive, so alerts can use current limits.
+    """
     data = Inputs(spark, data_dir)
     return merges.merge_cardholders(
         Warehouse(spark, root), data.cardholders(), data.stream("cardholder_updates")
@@ -79,7 +89,10 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, up
 def cardholder_limit_history(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store the periods during which each customer's transaction limit applied."""
+    """Store from when to when each customer had each limit.
+
+    The customer table knows only the present one, which cannot explain an old alert.
+    """
     periods = changes.limit_periods(Inputs(spark, data_dir).read("cardholder_updates"))
     return Warehouse(spark, root).replace(tables.LIMIT_HISTORY, periods)
 
@@ -101,7 +114,11 @@ FROM starts QUALIFY state <> 'absent'"""
 
 
 def current_watchlist(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep one current row per watched id as new, repeated and back-dated entries arrive."""
+    """Keep, for each watched id, the entry that takes effect last.
+
+    Entries repeat and come back-dated, so the one that arrived last is often not the one that
+    holds.
+    """
     watchlist = Inputs(spark, data_dir).watchlist_stream()
     return merges.merge_watchlist(Warehouse(spark, root), watchlist)
 
