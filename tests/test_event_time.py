@@ -65,6 +65,14 @@ def test_a_session_continues_across_restarts(feed):
     ]
 
 
+def test_sessions_from_a_clock_that_was_reset_are_kept(spark, tables):
+    ancient, eve, epoch = datetime(1900, 1, 1), datetime(1969, 12, 31, 23, 30), datetime(1970, 1, 1)
+    tables.add("card_payments", *map(payment, (ancient, eve, epoch, at(0))))
+    sessions = detection.card_sessions(spark, tables.folder)
+    spans = rows(sessions, "first_payment_at", "last_payment_at")
+    assert spans == [(ancient, ancient), (eve, epoch)]
+
+
 def test_the_window_report_accounts_for_every_payment_and_closed_minute(spark, tables):
     arrivals = [(0, 1), (10, 1), (0.5, 2), (20, 2), (30, 3)]
     tables.add("card_payments", *(payment(at(m), kafka_timestamp=in_run(n)) for m, n in arrivals))

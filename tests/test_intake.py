@@ -186,3 +186,9 @@ def test_drift_shows_a_sender_that_switches_to_cents(spark, tables):
     drift = dict(rows(intake.feed_drift(spark, tables.folder), "field_name", "stability_index"))
     assert drift.pop("amount") > 0.25
     assert max(drift.values()) < 0.1
+
+
+def test_a_field_that_cannot_be_a_column_does_not_stop_the_typed_table(spark, tables):
+    tables.add("watchlist_lines", line('{"": 1, "source_file": 2, "STATUS": 3, "a.b c": 4}'))
+    typed = intake.json_file_source(spark, tables.folder).drop(*WATCHLIST_ENTRY.names)
+    assert (typed.columns, rows(typed)) == (["a.b c", "source_file"], [(4, "list.json")])

@@ -108,7 +108,10 @@ def field_profile(lines: DataFrame) -> DataFrame:
 
 
 def profiled_schema(profile: DataFrame) -> StructType:
-    """The schema that a `field_profile` describes. Entry fields and nested values stay text."""
+    """The schema that a `field_profile` describes. Entry fields and nested values stay text.
+
+    A field whose name is empty or taken gets no column; the raw table still rescues it.
+    """
     types = {"long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
     schema = StructType(list(WATCHLIST_ENTRY))
     unknown = profile.where("NOT is_known").orderBy("field_name").take(_MAX_COLUMNS + 1)
@@ -116,7 +119,7 @@ def profiled_schema(profile: DataFrame) -> StructType:
         raise ValueError(f"The files have over {_MAX_COLUMNS} fields, too many to make columns of")
     for field in unknown:
         # Spark cannot tell columns apart by case alone.
-        if field.field_name.lower() not in map(str.lower, schema.names):
+        if field.field_name.lower() not in ("", "source_file", *map(str.lower, schema.names)):
             schema.add(field.field_name, types.get(field.inferred_type, StringType()))
     return schema
 

@@ -15,12 +15,14 @@ from txwatch.storage.scratch import materialize
 
 LATENESS = 5 * MINUTE
 
+_TWO_THOUSAND_YEARS = 730_485 * DAY
+
 
 def window_counts(
     payments: DataFrame, size: timedelta, slide: timedelta, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """`transaction_count` per closed, non-empty window."""
-    rows = _watermarked(payments, lateness)
+    rows = timed(payments).withWatermark("event_time", duration(lateness))
     rows = rows.withColumn("window", F.window("event_time", duration(size), duration(slide)))
     bounds = [F.expr("window.start AS window_start"), F.expr("window.end AS window_end")]
     count = F.count("*").alias("transaction_count")
@@ -59,11 +61,15 @@ def card_sessions(
     """The closed bursts of each card on a stream; a pause of more than `gap` ends one.
 
     The streaming runner has Spark merge sessions before the shuffle, so a hot card reaches its
-    task as a few sessions rather than as all its payments. Sessions that ended before 1970 lie
-    behind Spark's first watermark and count as late.
+    task as a few sessions rather than as all its payments. Spark's first watermark would drop
+    sessions from before 1970, so this job's clock, and the watermark that it reports, run two
+    thousand years ahead. The result shows the true times.
     """
-    sessions = _watermarked(payments, lateness).groupBy(
-        "card_number", F.session_window("event_time", duration(gap))
+    sessions = (
+        timed(payments)
+        .withColumn("clock", shifted("event_time", _TWO_THOUSAND_YEARS))
+        .withWatermark("clock", duration(lateness))
+        .groupBy("card_number", F.session_window("clock", duration(gap)))
     )
     return sessions.agg(
         F.min("event_time").alias("first_payment_at"),
@@ -101,7 +107,3 @@ def traffic_spikes(
 def watermark_of(rows: DataFrame, time: str, lateness: timedelta = LATENESS) -> Column:
     """The table's latest time minus `lateness`, as a scalar subquery; null if it has no rows."""
     return rows.agg(shifted(F.max(time), -lateness)).scalar()
-
-
-def _watermarked(payments: DataFrame, lateness: timedelta) -> DataFrame:
-    return timed(payments).withWatermark("event_time", duration(lateness))

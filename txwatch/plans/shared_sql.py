@@ -25,7 +25,7 @@ _ENTRY_FIELDS = ", ".join(
 LISTING_TIME = r"""CASE WHEN regexp_full_match(effective_from, '\d\d-\w{3}-\d{4} \d\d:\d\d:\d\d')
     THEN try_strptime(effective_from, '%d-%b-%Y %H:%M:%S') END"""
 
-FINITE_TOTAL = "round(sum(amount) FILTER (isfinite(amount)), 2)"
+FINITE_TOTAL = "round(sum(amount) FILTER (isfinite(amount)), 5)"
 
 # Stored payments and entries, and the alerts and counts that follow from them.
 STORED = rf"""
