@@ -8,7 +8,6 @@ to one bucket. A set of records is a matrix of 64-bit integers with one row per
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ _DEFAULT_RECORDS_PER_BUCKET = 500_000
 # further shuffles, so that parcels stay large however large the corpus is.
 FAN_OUT = "spark.txwatch.llm.fanOut"
 _DEFAULT_FAN_OUT = 2048
+_BUCKETS_PER_TASK = 32
 
 _PARCEL = "is_finding boolean, address long, fields int, records binary"
 
@@ -162,9 +162,11 @@ class _Post:
 
 
 def _post_for(spark: SparkSession, expected_records: int) -> _Post:
+    """Buckets follow the data alone, since more than it needs would only make parcels smaller."""
     per_bucket = int(spark.conf.get(RECORDS_PER_BUCKET, str(_DEFAULT_RECORDS_PER_BUCKET)))
-    fan_out, tasks = int(spark.conf.get(FAN_OUT, str(_DEFAULT_FAN_OUT))), shuffle_partitions(spark)
-    buckets, spans = max(ceil(expected_records / per_bucket), 2 * tasks), (1,)
+    fan_out = int(spark.conf.get(FAN_OUT, str(_DEFAULT_FAN_OUT)))
+    buckets, spans = expected_records // per_bucket + 1, (1,)
     while spans[0] * fan_out < buckets:
         spans = (spans[0] * fan_out, *spans)
+    tasks = max(min(shuffle_partitions(spark), 2 * buckets), buckets // _BUCKETS_PER_TASK)
     return _Post(buckets, spans, 2 * per_bucket, tasks)
