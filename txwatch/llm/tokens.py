@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from txwatch.llm.arrays import offsets
@@ -37,13 +38,22 @@ class WordMemory:
             # The words that came first are mostly the common ones.
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._encode_words(numbered.dictionary[known:].to_pylist())
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        by_word = self._ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        by_word = self._ids_of(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # The many known words are looked up among these few, so that the hash table stays small.
+        among = pc.index_in(self._words, distinct)
+        place = np.full(len(distinct), -1)
+        place[among.drop_null().to_numpy()] = pc.indices_nonzero(among.is_valid()).to_numpy()
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self._words) + np.arange(len(new))
+        new_ids = self._encode_words(distinct.take(new).to_pylist())
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(place)
+
 
 class LibraryEncoder:
     """Gives the library's ids for whole texts, without added special tokens.
