@@ -51,7 +51,8 @@ class ChatTemplate:
     def _defused(self, text: Column) -> Column:
         for marker in (self.turn_start, self.turn_end):
             if re.match(r"\S\S", marker):
-                text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
+                opening = f"{re.escape(marker[0])}(?={re.escape(marker[1:])})"
+                text = F.regexp_replace(text, opening, "$0 ")
         return text
 
 
