@@ -56,6 +56,21 @@ def decode(
     return rows.withColumn(text_column, texts)
 
 
+def round_trip(
+    docs: DataFrame, tokenizer_path: str, text_column: str = "text", ids_column: str = "ids"
+) -> DataFrame:
+    """`encode`, then `decode` in place of the text, with one Python worker per task, not two."""
+    vocabulary = per_worker(docs.sparkSession, Vocabulary, _checked(tokenizer_path))
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = vocabulary().encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary().decode(ids)], ["ids", "text"])
+
+    both = by_block(both_ways, "struct<ids: array<int>, text: string>", text_of(text_column))
+    parts = {text_column: F.col(ids_column)["text"], ids_column: F.col(ids_column)["ids"]}
+    return docs.withColumn(ids_column, both).withColumns(parts)
+
+
 def _checked(tokenizer_path: str) -> str:
     definition = read_tokenizer(tokenizer_path)
     tokenizer = json.loads(definition)

@@ -222,8 +222,7 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they spell."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode(bpe.encode(docs, BYTE_TOKENIZER), BYTE_TOKENIZER)
-    return decoded.selectExpr(
+    return bpe.round_trip(docs, BYTE_TOKENIZER).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
