@@ -1,6 +1,7 @@
 """Building small archives by hand. All names, cards and addresses are made up for the tests."""
 
 import json
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -96,10 +97,15 @@ def payment(time: datetime | None = START, **fields) -> dict:
     } | fields
 
 
+def as_json(value: dict | list) -> str:
+    """Valid JSON, in which NaN and the infinities have to be quoted."""
+    return re.sub(r"(?<=: )(NaN|-?Infinity)", r'"\1"', json.dumps(value))
+
+
 def message(value: dict | str | bytes | None, **fields) -> dict:
     """A topic record that holds a payment's payload, or any other text or bytes."""
     if isinstance(value, dict):
-        value = json.dumps({name: value[name] for name in PAYMENT.names if name in value})
+        value = as_json({name: value[name] for name in PAYMENT.names if name in value})
     return {
         "kafka_topic": "payments",
         "kafka_partition": 0,

@@ -8,14 +8,7 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from txwatch.schemas import ARCHIVED_TABLES
-
-PROCESSING_TIMES = {
-    "alert_timestamp",
-    "ingestion_timestamp",
-    "bronze_ingestion_timestamp",
-    "silver_ingestion_timestamp",
-}
+from txwatch.schemas import ARCHIVED_TABLES, PROCESSING_TIMES
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -53,7 +46,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, database: duckdb.DuckDBPyConn
     """The frame has the query's columns and rows. Processing times only have to be present."""
     expected = database.sql(sql)
     clocks = sorted(set(frame.columns) - set(expected.columns))
-    assert PROCESSING_TIMES.issuperset(clocks)
+    assert set(clocks) <= set(PROCESSING_TIMES)
     actual = rows(frame, *expected.columns, *clocks)
     width = len(expected.columns)
     assert all(None not in row[width:] for row in actual)

@@ -1,13 +1,16 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
 from tests.builders import AS_IF_LARGE, Tables, session_settings
+from tests.comparison import assert_same_rows, rows
+from txwatch.plans.catalog import JOBS
 from txwatch.session import build_session
 from txwatch.storage.warehouse import Warehouse
+from txwatch.streaming.runner import QUICK_LOCAL_CHECKPOINTS
 
 # Thousands of tiny queries end sooner without the optimising compiler.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
@@ -22,6 +25,7 @@ def spark() -> SparkSession:
             "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            **QUICK_LOCAL_CHECKPOINTS,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -62,3 +66,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_if_large(spark) -> Iterator[None]:
     with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def expect(spark, tables) -> Callable[..., None]:
+    """Asserts that a job gives exactly these rows on `tables`, in all or the named `columns`."""
+
+    def check(job: str, *expected: tuple, columns: str = "", **options) -> None:
+        result = JOBS[job](spark, tables.folder, **options)
+        assert_same_rows(rows(result, *columns.split()), expected)
+
+    return check

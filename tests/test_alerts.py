@@ -2,14 +2,15 @@
 
 import pytest
 
-from tests.builders import at, cardholder, entry, payment
+from tests.builders import at, cardholder, entry, payment, session_settings
 from tests.comparison import rows
 from txwatch import tables as stored
 from txwatch.functions.times import HOUR
-from txwatch.operators import alerts
+from txwatch.operators import alerts, skew
 from txwatch.operators.alerts import Matching
 from txwatch.plans import alerting
-from txwatch.streaming import layers, progress
+from txwatch.streaming import progress
+from txwatch.streaming.watchlist_match import memories
 
 
 def test_only_an_amount_strictly_above_a_known_limit_alerts(spark, tables):
@@ -68,21 +69,21 @@ def test_a_time_bound_holds_on_both_sides_of_every_slot_boundary(tables, as_if_l
     assert sorted(rows(matches, "event_time", "effective_from")) == expected
 
 
-def test_either_side_may_come_first_even_if_the_cluster_grows(tables, warehouse):
-    def run(salts: int) -> list[tuple]:
-        sides = tables.payment_stream(), tables.watchlist_stream(), tables.cardholders()
-        return rows(layers.raise_fraud_alerts(warehouse, *sides, Matching(salts=salts)), "alert_id")
+def test_either_side_may_come_first_even_if_the_cluster_grows(spark, tables, warehouse):
+    def run(tasks: int) -> list[tuple]:
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            return rows(alerting.fraud_alerts(spark, tables.folder, warehouse.root), "alert_id")
 
     tables.add("cardholders", cardholder())
     tables.add("card_payments", payment(transaction_id="early", card_number="A"))
     tables.add("watchlist_entries", entry("b"))
-    assert run(salts=2) == []
+    assert run(tasks=2) == []
     resent = (payment(transaction_id="late", card_number="B") for _ in range(5))
     tables.add("card_payments", *resent)
     tables.add("watchlist_entries", entry("a"))
     expected = [("FRAUD-early-A",)] + [("FRAUD-late-B",)] * 5
-    assert run(salts=50) == expected
-    assert run(salts=50) == expected
+    assert run(tasks=50) == expected
+    assert run(tasks=50) == expected
 
 
 def test_a_time_bound_lets_the_match_forget_old_rows(spark, tables, warehouse):
@@ -95,3 +96,32 @@ def test_a_time_bound_lets_the_match_forget_old_rows(spark, tables, warehouse):
     assert sorted(rows(matches, "event_time", "effective_from")) == expected
     batches = progress.batches(warehouse).where(f"table = '{stored.NEAR_MATCHES.name}'")
     assert batches.where("state_rows_removed > 0").count() == 1
+
+
+def test_the_match_counts_late_rows_and_remembers_no_details(spark, tables, warehouse):
+    tables.add("cardholders", cardholder())
+    for minute in (60, 61, 55):
+        tables.add("card_payments", payment(at(minute)))
+        tables.add("watchlist_entries", entry(time=at(minute)))
+        raised = alerting.fraud_alerts(spark, tables.folder, warehouse.root)
+    assert raised.count() == 4
+    counters = dict(rows(progress.counters(warehouse), "counter", "value"))
+    assert counters["late_payments"] == counters["late_entries"] == 1
+    assert counters["kept_payments"] == counters["kept_entries"] == 2
+    remembered = warehouse.read(memories(stored.FRAUD_ALERTS)[0]).columns
+    assert [name for name in remembered if "kafka" not in name] == ["card_number", "event_time"]
+
+
+def test_a_card_that_turns_hot_later_is_spread(spark, tables, warehouse, as_if_large, monkeypatch):
+    def noting_salts(hot, keys, salts_per_key=skew.salts_per_key):
+        salts[tuple(keys)] = max(hot.values())
+        return salts_per_key(hot, keys)
+
+    salts = {}
+    tables.add("cardholders", cardholder())
+    tables.add("watchlist_entries", entry())
+    alerting.fraud_alerts(spark, tables.folder, warehouse.root)
+    tables.add("card_payments", *(payment(at(seconds=second)) for second in range(500)))
+    monkeypatch.setattr(skew, "salts_per_key", noting_salts)
+    assert alerting.fraud_alerts(spark, tables.folder, warehouse.root).count() == 500
+    assert salts["card_number",] >= 32 and salts["customer_id",] >= 32

@@ -4,10 +4,11 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.builders import at, entry, payment
+from tests.builders import at, entry, payment, session_settings
 from tests.comparison import records, rows
 from txwatch import tables as stored
 from txwatch.plans import detection, traffic
+from txwatch.streaming.runner import QUICK_LOCAL_CHECKPOINTS
 
 
 @pytest.fixture
@@ -83,18 +84,16 @@ def test_the_window_report_accounts_for_every_payment_and_closed_minute(spark, t
     assert closing == [(at(5), 1), (at(15), 1), (at(25), 1)]
 
 
-def test_the_match_reports_the_rows_that_it_drops(spark, tables, warehouse):
+@pytest.mark.parametrize("tasks", ["4", "16"])
+def test_the_match_reports_the_rows_that_it_drops_and_holds(spark, tables, warehouse, tasks):
     paid = [(at(60), 1), (at(0), 2), (at(55), 3), (at(0), 3), (at(56), 3), (None, 3)]
     listed = [(at(70), 1), (at(10), 3)]
     tables.add("card_payments", *(payment(t, kafka_timestamp=in_run(n)) for t, n in paid))
     entries = (entry(time=t, ingestion_timestamp=in_run(n)) for t, n in listed)
     tables.add("watchlist_entries", *entries)
-    report = traffic.join_state(spark, tables.folder, warehouse.root)
-    assert rows(report, "run_number", "input_rows", "late_payments", "late_entries") == [
-        (1, 2, 0, 0),
-        (2, 1, 0, 0),
-        (3, 5, 2, 1),
-    ]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        report = traffic.join_state(spark, tables.folder, warehouse.root)
+    assert rows(report) == [(1, 2, 0, 0, 1, 1), (2, 1, 0, 0, 2, 1), (3, 5, 2, 1, 4, 1)]
     assert rows(warehouse.read(stored.REPLAYED_MATCHES), "run_number") == [(1,), (2,), (3,), (3,)]
 
 
@@ -106,3 +105,23 @@ def test_a_second_repair_changes_nothing(spark, tables, warehouse):
     assert traffic.repair_window_counts(spark, tables.folder, warehouse.root).isEmpty()
     repaired = warehouse.read(stored.REPAIRED_COUNTS).drop("window_end")
     assert rows(repaired) == [(at(0), 2), (at(1), 1), (at(2), 1)]
+
+
+def test_a_replay_on_a_used_root_takes_the_new_rows_in_another_run(tables, warehouse, expect):
+    tables.add("watchlist_entries", entry(time=at(0)))
+    tables.add("card_payments", payment(at(0), transaction_id="a"), payment(at(9), card_number="X"))
+    counted, matched = [(at(0), at(1), 1, 1)], [(1, "a", "CARD0001", 1)]
+    expect("late_rows_in_windows", *counted, root=warehouse.root)
+    expect("late_rows_in_join", *matched, root=warehouse.root)
+    tables.add("watchlist_entries", entry(time=at(0)))
+    tables.add("card_payments", payment(at(20), card_number="X"))
+    expect("late_rows_in_windows", *counted, (at(9), at(10), 1, 4), root=warehouse.root)
+    expect("late_rows_in_join", *matched, (4, "a", "CARD0001", 1), root=warehouse.root)
+
+
+def test_counts_resume_under_the_checkpoint_settings_that_spark_comes_with(spark, feed):
+    with session_settings(spark, QUICK_LOCAL_CHECKPOINTS):
+        for setting in QUICK_LOCAL_CHECKPOINTS:
+            spark.conf.unset(setting)
+        feed(traffic.tumbling_count, 0)
+        assert rows(feed(traffic.tumbling_count, 0.5, 6), "transaction_count") == [(2,)]

@@ -38,3 +38,12 @@ def test_distance_and_risk_along_a_chain_of_shared_devices(spark, tables):
     risks = rows(networks.risk_propagation(spark, tables.folder), "risk")
     assert len(risks) == 13
     assert sum(risk for (risk,) in risks) == pytest.approx(2)
+
+
+def test_a_long_chain_costs_one_write_per_hop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph, "scratch_folder", lambda _: str(tmp_path))
+    chain = [(f"{card:02}", f"D{n}", card == 0) for n in range(40) for card in (n, n + 1)]
+    links = frame_of(spark, chain, "card_number string, device_id string, is_listed boolean")
+    assert rows(graph.distances(links.coalesce(1))) == [(f"{n:02}", n, "00") for n in range(41)]
+    assert len(list(tmp_path.iterdir())) == 42
+    assert spark.read.parquet(f"{tmp_path}/hops=40").count() == 1

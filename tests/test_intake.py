@@ -1,12 +1,13 @@
 """Taking in messages and watchlist files. All corrupted input here is made up for the tests."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.builders import frame_of, line, message, payment
+from tests.builders import as_json, at, entry, frame_of, line, message, payment
 from tests.comparison import assert_same_rows, rows
 from txwatch import tables as stored
 from txwatch.operators import audits
@@ -14,6 +15,7 @@ from txwatch.operators.quality import Expectation, expect_or_drop, rule_counts
 from txwatch.plans import intake, stages
 from txwatch.schemas import PAYMENT, WATCHLIST_ENTRY
 from txwatch.streaming import layers, progress
+from txwatch.streaming.typed_watchlist import ingest_typed_watchlist
 
 IDS = '"transaction_id": "T", "customer_id": "C", "merchant_id": "M"'
 
@@ -83,7 +85,7 @@ def test_a_recovered_payment_equals_the_one_that_was_spoilt(spark, tables):
     payloads = [{name: one[name] for name in PAYMENT.names} for one in sent]
     spoilt = [[payload] for payload in payloads[:50]]
     spoilt += [{name.title(): value for name, value in one.items()} for one in payloads[50:]]
-    tables.add("card_messages", *(message(json.dumps(value)) for value in spoilt))
+    tables.add("card_messages", *(message(as_json(value)) for value in spoilt))
     recovered = intake.quarantine_replay(spark, tables.folder)
     assert_same_rows(rows(recovered, *PAYMENT.names), (one.values() for one in payloads))
 
@@ -140,23 +142,142 @@ def test_only_new_files_are_taken_in_and_each_row_keeps_its_path(warehouse, tmp_
         assert path.endswith(f"{landing}/{name}.json")
 
 
-def test_the_discovered_schema_is_pinned_for_later_runs(spark, tables, warehouse):
-    first = ['{"watchlist_id": 7, "score": 1}', '{"score": 2.5, "urgent": true}', "{", ""]
+def test_types_are_pinned_while_columns_are_added_and_nothing_is_lost(spark, tables, warehouse):
+    first = ['{"watchlist_id": 1.50, "score": 1}', '{"score": 2.5, "urgent": true}', "{", ""]
     tables.add("watchlist_lines", *map(line, first))
     intake.json_file_source(spark, tables.folder, warehouse.root)
     tables.add("watchlist_lines", line('{"watchlist_id": "8", "score": "x", "n": 1}', "new.json"))
     entries = intake.json_file_source(spark, tables.folder, warehouse.root)
-    assert entries.columns == [*WATCHLIST_ENTRY.names, "score", "urgent", "source_file"]
+    assert entries.columns[2:] == [*WATCHLIST_ENTRY.names, "score", "urgent", "n"]
     assert_same_rows(
-        rows(entries, "watchlist_id", "score", "urgent", "source_file"),
+        rows(entries, "watchlist_id", "score", "urgent", "n", "source_file", "_rescued_data"),
         [
-            ("7", 1.0, None, "list.json"),
-            (None, 2.5, True, "list.json"),
-            ("8", None, None, "new.json"),
+            ("1.50", 1.0, None, None, "list.json", None),
+            (None, 2.5, True, None, "list.json", None),
+            (None, None, None, None, "list.json", '{"_corrupt_record":"{"}'),
+            ("8", None, None, 1, "new.json", '{"score":"x"}'),
         ],
     )
 
 
+def test_each_run_counts_what_its_columns_take_and_what_is_rescued(tables, expect):
+    first = ['{"n": 1, "x": 1.5, "Key": 1, "key": "a", "o": {}, "u": null}', "[]", " "]
+    second = ['{"n": 1, "n": 1.0, "x": 2, "key": true, "o": [], "u": {}, "U": 1, "new": false}'] * 2
+    tables.add("watchlist_lines", *map(line, first))
+    tables.add("watchlist_lines", *(line(text, "b.json", datetime(2025, 3, 19)) for text in second))
+    expect(
+        "evolve_watchlist_schema",
+        *[(1, "n", "long", 1, 0), (1, "x", "double", 1, 0), (1, "o", "struct", 1, 0)],
+        *[(1, "key", "string", 1, 0), (1, "Key", None, 0, 1), (1, None, None, 0, 1)],
+        *[(2, "n", "long", 0, 2), (2, "x", "double", 2, 0), (2, "o", "struct", 0, 2)],
+        *[(2, "key", "string", 2, 0), (2, "u", "string", 0, 2), (2, "U", None, 0, 2)],
+        (2, "new", "boolean", 2, 0),
+    )
+
+
+def test_a_line_with_more_fields_than_columns_is_typed_as_far_as_they_go(warehouse, tmp_path):
+    Path(tmp_path, "landing").mkdir()
+    fields = {f"f{number:04}": number for number in range(1003)}
+    Path(tmp_path, "landing", "wide.json").write_text(json.dumps(fields))
+    [row] = ingest_typed_watchlist(warehouse, f"{tmp_path}/landing", max_columns=1001).collect()
+    assert list(row[2:]) == list(range(1001))
+    assert json.loads(row["_rescued_data"]) == {"f1001": 1001, "f1002": 1002}
+
+
+def test_text_fields_keep_numbers_as_they_were_written(tables, expect):
+    written = ["1.50", "12e3", "-0", "12345678901234567.10", '{"a":[1.0]}', "true"]
+    tables.add("card_messages", *(message(f'{{"card_number" : {n}, {IDS}}}') for n in written))
+    expect("clean_transactions", *zip(written), columns="card_number")
+
+
+def test_every_message_is_either_clean_or_quarantined_with_its_cause(tables, expect):
+    sound = f'{{"card_number": "C", "amount": "NaN", {IDS}}}'
+    not_objects = [
+        f"{sound},null] junk",
+        f"{sound} {sound}",
+        f"[{sound}]",
+        sound[:-1],
+        sound.replace('"NaN"', "NaN"),
+        sound.replace('"NaN"', "[1, -Infinity]"),
+        "null",
+    ]
+    no_ids = '{"transaction_id": "T", "Card_Number": "C", "customer_id": "", "merchant_id": null}'
+    tables.add("card_messages", *map(message, [sound, no_ids, None, " \n", *not_objects]))
+    all_four = "valid_transaction_id,valid_customer_id,valid_card_number,valid_merchant_id"
+    expect(
+        "quarantine_transactions",
+        ("MISSING_ID", "valid_card_number,valid_merchant_id", "T", no_ids),
+        *(("NO_VALUE", all_four, None, value) for value in (None, " \n")),
+        *(("NOT_AN_OBJECT", all_four, None, value) for value in not_objects),
+        columns="cause failed_rules transaction_id raw_value",
+    )
+    expect(
+        "expectation_metrics",
+        *[("valid_transaction_id", "drop", 2, 9), ("valid_customer_id", "drop", 2, 9)],
+        *[("valid_card_number", "drop", 1, 10), ("valid_merchant_id", "drop", 1, 10)],
+        ("valid_amount", "warn", 1, 10),
+    )
+    expect("parse_transactions", ("T",), ("T",), *[(None,)] * 9, columns="transaction_id")
+    expect("expect_or_drop", ("C", float("nan")), columns="card_number amount")
+    expect("expect_warn", ("C", ""), columns="card_number warnings")
+
+
+def test_records_are_stored_as_text_whatever_their_bytes(tables, expect):
+    tables.add("card_messages", message(b"a\xffb", message_key=b"", kafka_offset=2**40))
+    stored_record = ("", "a\ufffdb", "payments", 0, 2**40)
+    for job in ("decode_envelope", "ingest_transaction_messages"):
+        expect(job, stored_record, columns="key value topic partition offset")
+
+
+def test_the_three_readings_of_a_file_agree_on_odd_lines_and_an_empty_name(tables, expect):
+    broken = '{"city": "x"},null] junk'
+    texts = [
+        '\ufeff{"watchlist_id": "a", "effective_from": "05-Mar-2025 10:00:00"}',
+        '\ufeff{"watchlist_id": "b", "City": null, "x": 1, "x": 1.50, "status": [ 1e2 ]}',
+        broken,
+        "{}",
+        " ",
+    ]
+    tables.add("watchlist_lines", *(line(text, file_name="") for text in texts))
+    entries = [("a", ""), ("b", ""), (None, ""), (None, "")]
+    expect("ingest_watchlist_files", *entries, columns="watchlist_id source_file")
+    expect("file_lineage", ("", 5, 1, 3, 1, 1, 1, 2, at(0), at(0)))
+    expect(
+        "rescue_fields",
+        *[("City", "UNKNOWN", None), ("x", "UNKNOWN", "1.50"), ("status", "MISTYPED", "[1e2]")],
+        ("", "BROKEN", broken),
+        columns="field_name kind value_text",
+    )
+    cleaned = [("A", at(0)), ("B", None), (None, None), (None, None)]
+    expect("normalize_watchlist", *cleaned, columns="watchlist_id effective_from")
+
+
+def test_cleaning_an_entry_changes_only_the_case_of_its_labels_and_its_time(tables, expect):
+    unreadable = entry(" é1", effective_from="5-Mar-2025 10:00:00", status=None)
+    tables.add("watchlist_entries", unreadable, unreadable, entry(None))
+    expect(
+        "clean_watchlist",
+        *[(" É1", "card", None, "HIGH", None)] * 2,
+        (None, "card", "ACTIVE", "HIGH", at(0)),
+        columns="watchlist_id watch_type status risk_level effective_from",
+    )
+
+
+def test_only_the_last_correction_of_a_rejected_message_counts(tables, expect):
+    def correction(number: int, offset: int, minute: int, card: str | None) -> dict:
+        value = message(payment(card_number=card))["message_value"]
+        place = {"kafka_partition": 0, "kafka_offset": offset}
+        return place | {"correction_id": number, "sent_at": at(minute), "corrected_value": value}
+
+    values = ["{", "{", payment()]
+    tables.add("card_messages", *(message(value, kafka_offset=n) for n, value in enumerate(values)))
+    sent = [(3, 0, 0, "old"), (1, 0, 1, "tied"), (2, 0, 1, "last"), (2, 0, 1, "last")]
+    ignored = [(4, 1, 0, "overtaken"), (5, 1, 1, None), (6, 2, 0, "sound"), (7, 9, 0, "unknown")]
+    tables.add("message_corrections", *(correction(*fields) for fields in sent + ignored))
+    columns = "kafka_offset correction_id card_number"
+    expect("apply_message_corrections", (0, 2, "last"), columns=columns)
+
+
 def test_inferred_types_are_the_narrowest_that_fit(spark, tables):
     first = {"whole": 1, "huge": 2**63, "mixed": 1, "quoted": "1", "unset": None, "city": None}
     second = {"whole": None, "huge": 1, "mixed": True, "nested": {}, "city": "x"}
@@ -191,4 +312,5 @@ def test_drift_shows_a_sender_that_switches_to_cents(spark, tables):
 def test_a_field_that_cannot_be_a_column_does_not_stop_the_typed_table(spark, tables):
     tables.add("watchlist_lines", line('{"": 1, "source_file": 2, "STATUS": 3, "a.b c": 4}'))
     typed = intake.json_file_source(spark, tables.folder).drop(*WATCHLIST_ENTRY.names)
-    assert (typed.columns, rows(typed)) == (["a.b c", "source_file"], [(4, "list.json")])
+    assert typed.columns == ["source_file", "_rescued_data", "_", "a.b c", "_source_file"]
+    assert rows(typed) == [("list.json", '{"STATUS":3}', 1, 4, 2)]

@@ -4,7 +4,10 @@ import json
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import message
+from txwatch.plans import intake
 from txwatch.sources.kafka import KafkaConnection, live_topic
 
 SETTINGS = {
@@ -33,3 +36,13 @@ def test_credentials_stay_out_of_logs():
 def test_missing_settings_are_named():
     with pytest.raises(ValueError, match="lacks topic, api_secret"):
         KafkaConnection.from_json(json.dumps(SETTINGS | {"topic": None, "api_secret": ""}))
+
+
+def test_the_job_takes_in_the_live_topic_when_it_has_a_connection(tables, expect, monkeypatch):
+    def stand_in(spark, given: KafkaConnection):
+        return tables.topic().withColumn("topic", F.lit(given.bootstrap_servers))
+
+    monkeypatch.setattr(intake, "live_topic", stand_in)
+    tables.add("card_messages", message(None, kafka_offset=4), message(None, kafka_offset=9))
+    connection = KafkaConnection(**SETTINGS)
+    expect("kafka_source", ("broker.test:9092", 0, 2, 4, 10), connection=connection)

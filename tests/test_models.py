@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.builders import Tables, cardholder, payment
+from tests.builders import Tables, cardholder, frame_of, payment
 from tests.comparison import records, rows
 from txwatch.models import fraud_score
 from txwatch.plans import learning
@@ -181,3 +181,35 @@ def test_later_payments_do_not_change_the_forecast(spark, tables, made_up, traff
 def test_awkward_rows_get_a_finite_answer(spark, awkward, job, column):
     answers = rows(job(spark, awkward.folder), column)
     assert answers and all(0 <= answer < math.inf for (answer,) in answers)
+
+
+def test_a_known_device_surprises_less_than_a_new_one_among_hundreds(spark, tables):
+    def online(device: str, day: int) -> dict:
+        time = FIRST_DAY + timedelta(days=day)
+        return payment(time, transaction_id=device, device_id=device, payment_channel="ONLINE")
+
+    regular = (online(f"D{number}", day) for number in range(500) for day in range(5))
+    tables.add("card_payments", *regular, online("new", 4))
+    scored = learning.payment_anomaly_scores(spark, tables.folder)
+    surprises = dict(rows(scored, "transaction_id", "device_surprise"))
+    assert surprises.pop("new") > max(surprises.values()) + 2
+
+
+def test_history_of_any_age_shapes_the_forecast(spark, tables):
+    long_ago = (FIRST_DAY - timedelta(days=400 + day, hours=-9) for day in range(10))
+    tables.add("card_payments", *(payment(time) for time in long_ago for _ in range(6)))
+    expected = learning.traffic_forecast(spark, tables.folder).where("forecast_count > 0")
+    by_hour = [(hour.hour, count) for _, hour, _, count in rows(expected)]
+    assert by_hour == [(9, pytest.approx(6))] * 3
+
+
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark, as_if_large):
+    scores = [(str(n), 0.5 + n // 2 * 1e-12) for n in range(40)]
+    labels = [(str(n), n >= 19, FIRST_DAY) for n in range(40)]
+    measured = fraud_score.quality(
+        frame_of(spark, scores, "transaction_id string, fraud_score double").selectExpr(
+            "*", "0 AS kafka_partition", "bigint(transaction_id) AS kafka_offset"
+        ),
+        frame_of(spark, labels, "transaction_id string, is_fraud boolean, decided_at timestamp"),
+    )
+    assert measured.first().area_under_roc == pytest.approx(1 - 0.5 / (19 * 21))

@@ -2,6 +2,7 @@
 
 import smtplib
 from dataclasses import dataclass, field
+from functools import partial
 
 import pytest
 from pyspark.errors import PythonException, StreamingQueryException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, cardholder, entry, payment
 from tests.comparison import rows
 from txwatch.plans import alerting, notifications
+from txwatch.streaming import progress
 from txwatch.streaming.outbox import FRAUD_MAIL, HIGH_VALUE_MAIL, Outbox
 from txwatch.streaming.transports import Smtp
 
@@ -21,11 +23,14 @@ class Recorder:
 
     handed: list[tuple] = field(default_factory=list)
     is_down: bool = False
+    fails_after: int | None = None
 
     def send(self, messages: DataFrame) -> DataFrame:
         if self.is_down:
             raise ConnectionError("the relay is down")
         self.handed += rows(messages, "alert_id", "attempt")
+        if self.fails_after and len(self.handed) >= self.fails_after:
+            raise ConnectionError("the relay went down")
         is_full = F.col("recipient").startswith("FULL")
         return messages.withColumns({"accepted": ~is_full, "reply": F.when(is_full, "552 full")})
 
@@ -87,11 +92,13 @@ def test_only_refused_emails_are_retried_and_then_set_aside(tables, warehouse):
     ]
 
 
-def smtp(password: str) -> Smtp:
+def smtp(password: str, host: str = "mail.test") -> Smtp:
     """The SMTP transport with a stand-in for the client. The credentials are made up."""
 
     class Client:
         def __init__(self, host, port, timeout):
+            if host == "down.test":
+                raise ConnectionRefusedError("nobody is listening")
             self.is_encrypted = False
 
         def starttls(self, context):
@@ -111,7 +118,7 @@ def smtp(password: str) -> Smtp:
         def quit(self):
             pass
 
-    return Smtp("mail.test", "alerts@bank.test", "user", password, connections=1, client=Client)
+    return Smtp(host, "alerts@bank.test", "user", password, connections=1, client=Client)
 
 
 def test_one_smtp_failure_does_not_stop_the_other_emails(tables, warehouse):
@@ -140,3 +147,27 @@ def test_the_tally_agrees_with_the_sink_on_an_id_that_two_customers_share(spark,
     assert rows(outcomes, "recipient", "status") == [("C1@mail.test", "SENT")]
     tally = notifications.delivery_tally(spark, tables.folder)
     assert rows(tally.where("total > 0")) == [("high_value", 0, 1, 1, 0)]
+
+
+def test_an_outage_fails_the_run_and_uses_up_no_attempt(spark, tables, warehouse):
+    tables.add("card_payments", over_limit("a"), over_limit("b"))
+    run = partial(notifications.high_value_notification_sink, spark, tables.folder, warehouse.root)
+    with pytest.raises(StreamingQueryException, match="nobody is listening"):
+        run(smtp("made-up", "down.test"))
+    run(smtp("made-up"))
+    outcomes = rows(warehouse.read(HIGH_VALUE_MAIL.deliveries), "alert_id", "status", "attempt")
+    assert outcomes == [("ALERT-a", "SENT", 1), ("ALERT-b", "SENT", 1)]
+    counters = dict(rows(progress.counters(warehouse), "counter", "value"))
+    assert counters == {"total": 2, "sent": 2, "failed": 0}
+
+
+def test_a_late_failure_resends_one_step_at_most(tables, warehouse):
+    tables.add("card_payments", *(over_limit(str(number)) for number in range(30)))
+    alerts = tables.high_value_alerts(tables.payments())
+    with pytest.raises(ConnectionError):
+        Outbox(warehouse, HIGH_VALUE_MAIL, Recorder(fails_after=30), 10).deliver(alerts, 0)
+    recorded = warehouse.read(HIGH_VALUE_MAIL.deliveries).count()
+    outbox = Outbox(warehouse, HIGH_VALUE_MAIL, second := Recorder(), emails_per_step=7)
+    outbox.deliver(alerts, 0)
+    assert recorded >= 15 and len(second.handed) == 30 - recorded
+    assert rows(outbox.first_outcomes(), "alert_id") == rows(alerts, "alert_id")

@@ -2,17 +2,43 @@
 
 import inspect
 import re
+from collections.abc import Iterator
 from datetime import UTC
+from itertools import takewhile
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.builders import at
+from tests.builders import at, session_settings
 from txwatch.operators import widgets
 from txwatch.plans import alerting
 from txwatch.plans.catalog import JOBS
 
 REPORTS = [name for name, job in JOBS.items() if "root" not in inspect.signature(job).parameters]
+STORING_JOBS = [
+    "fraud_notification_sink",
+    "upsert_transactions",
+    "retroactive_matches",
+    "stale_pending_alerts",
+    "card_testing_alerts",
+    "duplicate_charges",
+    "fraud_rings",
+]
+SLOW_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas"
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> Iterator[list[str]]:
+    """The plans of all that is written as Parquet during the test, scratch data included."""
+
+    def write(writer: DataFrameWriter, path: str, parquet=DataFrameWriter.parquet) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        parquet(writer, path)
+
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
 
 
 @pytest.fixture
@@ -27,7 +53,7 @@ def plan_of(capsys):
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_has_no_nested_loop_and_no_python_step(spark, tables, plan_of, name):
     plan = plan_of(JOBS[name](spark, tables.folder))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    assert not re.search(SLOW_STEPS, plan)
 
 
 @pytest.mark.parametrize(
@@ -42,8 +68,31 @@ def test_only_the_columns_that_are_used_are_read(spark, tables, plan_of, name, c
     assert f"ReadSchema: struct<{columns}>" in plan_of(JOBS[name](spark, tables.folder))
 
 
-def test_the_quality_rules_share_one_parse_of_a_message(spark, tables, plan_of):
-    assert plan_of(JOBS["expect_warn"](spark, tables.folder)).count("from_json") == 1
+def test_the_quality_rules_share_one_parse_of_an_ordinary_message(spark, tables, plan_of):
+    plan = plan_of(JOBS["expect_warn"](spark, tables.folder))
+    assert plan.count("from_json(ArrayType(StructType") == 1
+    assert re.findall(r"CASE WHEN RLIKE.*?from_json\(ArrayType\((\w+)", plan) == ["MapType"]
+    assert plan.count("from_json") == 2
+
+
+@pytest.mark.parametrize("name", ["active_fraud_alerts", "active_high_value_alerts"])
+def test_active_alerts_pick_their_day_before_any_shuffle(spark, tables, plan_of, as_if_large, name):
+    # Steps are numbered from the scan of the payments upwards.
+    steps = re.split(r"\n\(\d+\) ", plan_of(JOBS[name](spark, tables.folder)))[1:]
+    before_shuffle = list(takewhile(lambda step: not step.startswith("Exchange"), steps))
+    assert "transaction_timestamp" in before_shuffle[0]
+    assert any(re.match(r"(?s)Filter.*event_time#\d+ >", step) for step in before_shuffle)
+
+
+def test_a_refresh_scans_the_payments_five_times(spark, tables, written_plans):
+    JOBS["dashboard_refresh"](spark, tables.folder)
+    assert sum(len(re.findall("Location.*card_payments", plan)) for plan in written_plans) == 5
+
+
+@pytest.mark.parametrize("name", STORING_JOBS)
+def test_what_a_job_writes_has_no_nested_loop_either(spark, small_data, written_plans, name):
+    JOBS[name](spark, small_data)
+    assert written_plans and not re.search(SLOW_STEPS, "".join(written_plans))
 
 
 def test_the_last_day_of_stored_alerts_is_picked_by_the_scan(spark, tables, plan_of):

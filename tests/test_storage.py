@@ -57,7 +57,7 @@ def test_compaction_keeps_the_rows_and_names_what_may_expire(warehouse, frame, m
         warehouse.upsert(KEYED, frame((key, value)))
     current = warehouse.read(KEYED)
     assert rows(current) == [("a", 4), ("b", 1), ("c", 3)]
-    superseded = {Path(folder).name for folder in warehouse.superseded_folders()}
+    superseded = {Path(folder).name for folder in warehouse.superseded_paths()}
     assert len(superseded) == 3
     assert superseded.isdisjoint(Path(file).parent.name for file in current.inputFiles())
 

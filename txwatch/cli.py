@@ -5,19 +5,23 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from threading import Event
 
-from txwatch import dashboard
+from pyspark.sql import DataFrame
+
+from txwatch import cycle, dashboard, erasure, stored
 from txwatch.operators.alerts import Matching
+from txwatch.operators.quality import Expectation
 from txwatch.plans.catalog import JOBS
 from txwatch.plans.inputs import Inputs
-from txwatch.plans.upkeep import upsert_cardholders
 from txwatch.session import build_session
 from txwatch.sources.kafka import KafkaConnection, live_topic
 from txwatch.storage.warehouse import Warehouse
-from txwatch.streaming import progress
+from txwatch.streaming import merges, progress
 from txwatch.streaming.pipeline import Pipeline
+from txwatch.streaming.runner import LiveWarehouse
 from txwatch.streaming.transports import Smtp
 
 _DATA_HELP = "folder of Parquet tables, such as cardholders.parquet"
@@ -33,15 +37,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _update(options: Namespace) -> None:
-    """Take what is new in both feeds through every layer."""
+    """Take what is new in both feeds through every layer, once or until interrupted."""
     spark = build_session()
-    data = Inputs(spark, options.data)
+    if not options.every:
+        _start_jobs(Warehouse(spark, options.root), options)
+        return
+    with LiveWarehouse(spark, options.root, timedelta(seconds=options.every)) as live:
+        _start_jobs(live, options)
+        live.run_until(Event())
+
+
+def _start_jobs(warehouse: Warehouse, options: Namespace) -> None:
+    data = Inputs(warehouse.spark, options.data)
+    data.lend_to(warehouse)
     if options.kafka:
-        topic = live_topic(spark, KafkaConnection.from_json(options.kafka.read_text()))
+        topic = live_topic(data.spark, KafkaConnection.from_json(options.kafka.read_text()))
     else:
         topic = data.topic()
     pipeline = Pipeline(
-        Warehouse(spark, options.root),
+        warehouse,
         transport=Smtp(**json.loads(options.smtp.read_text())) if options.smtp else None,
         matching=Matching(lateness=None) if options.keep_late_matches else Matching(),
         quarantines=options.quarantine,
@@ -50,27 +64,49 @@ def _update(options: Namespace) -> None:
         attempts=options.attempts,
     )
     if options.customer_changes:
-        cardholders = upsert_cardholders(spark, options.data, options.root)
-    else:
-        cardholders = data.cardholders()
-    pipeline.update(topic, options.watchlist, cardholders)
-    if options.database:
-        pipeline.warehouse.publish(options.database)
+        merges.merge_cardholders(warehouse, data.cardholders(), data.stream("cardholder_updates"))
+    pipeline.update(topic, options.watchlist, lambda: _cardholders(warehouse, options))
+    if options.erase:
+        erasure.erase(warehouse, data.spark.read.text(options.erase).toDF("customer_id"))
+    _publish(warehouse, options)
+
+
+def _rebuild(options: Namespace) -> None:
+    """Derive silver and gold anew from bronze, under other quality rules."""
+    warehouse = Warehouse(build_session(), options.root)
+    rules = [Expectation(**rule) for rule in json.loads(options.rules.read_text())]
+    pipeline = Pipeline(warehouse, **stored.payment_feed(warehouse))
+    pipeline.rebuild(rules, _cardholders(warehouse, options))
+    _publish(warehouse, options)
 
 
 def _dashboard(options: Namespace) -> None:
     """Refresh the dashboard's tables from those of the pipeline."""
-    spark = build_session()
-    warehouse, as_of = Warehouse(spark, options.root), options.as_of or datetime.now(UTC)
-    cardholders = Inputs(spark, options.data).cardholders()
-    snapshot = dashboard.Snapshot.of_pipeline(warehouse, cardholders, as_of)
+    warehouse, as_of = Warehouse(build_session(), options.root), options.as_of or datetime.now(UTC)
+    snapshot = dashboard.Snapshot.of_pipeline(warehouse, _cardholders(warehouse, options), as_of)
     dashboard.refresh(warehouse, snapshot).show(truncate=False)
+    _publish(warehouse, options)
+
+
+def _close_day(options: Namespace) -> None:
+    """Add late payments to the minute counts, then refresh the dashboard and the fraud rings."""
+    warehouse, as_of = Warehouse(build_session(), options.root), options.as_of or datetime.now(UTC)
+    reports = cycle.close_day(Pipeline(warehouse), _cardholders(warehouse, options), as_of)
+    reports.show(truncate=False)
+    _publish(warehouse, options)
+
+
+def _cardholders(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return stored.cardholders(warehouse) or Inputs(warehouse.spark, options.data).cardholders()
+
+
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
     if options.database:
         warehouse.publish(options.database)
 
 
 def _run(options: Namespace) -> None:
-    """Run one job over a folder of archived tables."""
+    """Run one job over a folder of archived tables, or over a root of the pipeline."""
     job = JOBS[options.job]
     given = {name: value for name in ("root", "as_of") if (value := getattr(options, name))}
     for name in given.keys() - inspect.signature(job).parameters.keys():
@@ -89,10 +125,10 @@ def _jobs(options: Namespace) -> None:
 
 
 def _tables(options: Namespace) -> None:
-    """List the stored tables, or the folders that they no longer need."""
+    """List the stored tables, or the files and folders that they no longer need."""
     warehouse = Warehouse(build_session(), options.root)
     tables = [f"{table.sql_name:40}{table.comment}" for table in warehouse.tables()]
-    for line in warehouse.superseded_folders() if options.superseded else tables:
+    for line in warehouse.superseded_paths() if options.superseded else tables:
         print(line)
 
 
@@ -119,11 +155,15 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=handler)
         return subparser
 
-    update = command("update", _update)
-    update.add_argument("--root", required=True, help=_ROOT_HELP)
-    update.add_argument("--data", required=True, help=_DATA_HELP)
+    def pipeline_command(name: str, handler: Callable[[Namespace], None]) -> ArgumentParser:
+        subparser = command(name, handler)
+        subparser.add_argument("--root", required=True, help=_ROOT_HELP)
+        subparser.add_argument("--data", required=True, help=_DATA_HELP)
+        subparser.add_argument("--database", help=_DATABASE_HELP)
+        return subparser
+
+    update = pipeline_command("update", _update)
     update.add_argument("--watchlist", required=True, help="folder in which watchlist files land")
-    update.add_argument("--database", help=_DATABASE_HELP)
     update.add_argument("--kafka", type=Path, help="JSON file of connection settings")
     update.add_argument("--smtp", type=Path, help="JSON file of mail server settings")
     update.add_argument("--attempts", type=int, default=1, help="how often to try each email")
@@ -136,16 +176,22 @@ def _parser() -> ArgumentParser:
     update.add_argument(
         "--keep-late-matches", action="store_true", help="match late and back-dated rows too"
     )
+    ending = update.add_mutually_exclusive_group()
+    ending.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this pace")
+    ending.add_argument("--erase", help="text file of customer ids to erase after the update")
+
+    rebuild = pipeline_command("rebuild", _rebuild)
+    rebuild.add_argument(
+        "--rules", type=Path, required=True, help="JSON list of rules: name, condition and action"
+    )
 
-    refresh = command("dashboard", _dashboard)
-    refresh.add_argument("--root", required=True, help=_ROOT_HELP)
-    refresh.add_argument("--data", required=True, help=_DATA_HELP)
-    refresh.add_argument("--database", help=_DATABASE_HELP)
-    refresh.add_argument("--as-of", type=_instant, help="reporting time; now by default")
+    for name, report in (("dashboard", _dashboard), ("close-day", _close_day)):
+        refresh = pipeline_command(name, report)
+        refresh.add_argument("--as-of", type=_instant, help="reporting time; now by default")
 
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--data", required=True, help=_DATA_HELP)
+    run.add_argument("--data", required=True, help=f"{_DATA_HELP}, or a root of the pipeline")
     run.add_argument("--root", help=f"{_ROOT_HELP}; a temporary folder by default")
     run.add_argument("--as-of", type=_instant, help="reporting time, for jobs that have one")
     run.add_argument("--output", help="new folder to write the whole result to, as Parquet")
@@ -153,9 +199,9 @@ def _parser() -> ArgumentParser:
 
     command("jobs", _jobs)
 
-    stored = command("tables", _tables)
-    stored.add_argument("--root", required=True, help=_ROOT_HELP)
-    stored.add_argument("--superseded", action="store_true", help="list folders that may expire")
+    listing = command("tables", _tables)
+    listing.add_argument("--root", required=True, help=_ROOT_HELP)
+    listing.add_argument("--superseded", action="store_true", help="list paths that may expire")
 
     sql = command("sql", _sql)
     sql.add_argument("query")

@@ -8,10 +8,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from txwatch import tables
+from txwatch import stored, tables
 from txwatch.functions.times import DAY
 from txwatch.operators import widgets
 from txwatch.session import in_parallel
+from txwatch.storage.scratch import materialize
 from txwatch.storage.warehouse import Table, Warehouse
 
 TRAFFIC_RANGE = 7 * DAY
@@ -23,6 +24,7 @@ class Snapshot:
 
     as_of: datetime
     payments: DataFrame
+    volumes: DataFrame
     fraud: DataFrame
     high_value: DataFrame
     minute_counts: DataFrame
@@ -30,20 +32,25 @@ class Snapshot:
 
     @classmethod
     def of_pipeline(cls, warehouse: Warehouse, cardholders: DataFrame, as_of: datetime) -> Self:
-        """The tables that the pipeline has stored, as they are now."""
+        """The tables that the pipeline has stored, as they are now.
+
+        `cardholders` count only if no job has merged the customers' changes into this warehouse.
+        """
+        payments = stored.payments(warehouse)
         return cls(
             as_of,
-            warehouse.read(tables.PAYMENTS),
+            payments,
+            materialize(widgets.volume_cells(payments)),
             warehouse.read(tables.FRAUD_ALERTS),
             warehouse.read(tables.HIGH_VALUE_ALERTS),
             warehouse.read(tables.MINUTE_COUNTS),
-            cardholders,
+            stored.cardholders(warehouse) or cardholders,
         )
 
 
 PAGES: dict[str, dict[str, Callable[[Snapshot], DataFrame]]] = {
     "monitoring": {
-        "transaction_volume": lambda s: widgets.transaction_volume(s.payments),
+        "transaction_volume": lambda s: widgets.transaction_volume(s.volumes),
         "active_fraud_alerts": lambda s: widgets.active_fraud_alerts(s.fraud, s.as_of),
         "active_high_value_alerts": lambda s: widgets.active_high_value_alerts(
             s.high_value, s.as_of
@@ -55,10 +62,10 @@ PAGES: dict[str, dict[str, Callable[[Snapshot], DataFrame]]] = {
         "alert_distribution": lambda s: widgets.alert_distribution(s.fraud, s.high_value),
     },
     "transactions": {
-        "merchant_category_volume": lambda s: widgets.volume_by(s.payments, "merchant_category"),
-        "payment_channel_breakdown": lambda s: widgets.volume_by(s.payments, "payment_channel"),
-        "international_split": lambda s: widgets.international_split(s.payments),
-        "amount_distribution": lambda s: widgets.amount_distribution(s.payments),
+        "merchant_category_volume": lambda s: widgets.volume_by(s.volumes, "merchant_category"),
+        "payment_channel_breakdown": lambda s: widgets.volume_by(s.volumes, "payment_channel"),
+        "international_split": lambda s: widgets.international_split(s.volumes),
+        "amount_distribution": lambda s: widgets.amount_distribution(s.volumes),
         "top_merchants": lambda s: widgets.top_merchants(s.payments),
     },
     "fraud": {
@@ -89,6 +96,6 @@ def refresh(warehouse: Warehouse, snapshot: Snapshot) -> DataFrame:
     def store(widget: str, page: str) -> None:
         warehouse.replace(widget_table(widget), PAGES[page][widget](snapshot))
 
-    stored = {(widget, page): widget_table(widget) for page in PAGES for widget in PAGES[page]}
-    in_parallel(warehouse.spark, *(partial(store, widget, page) for widget, page in stored))
-    return warehouse.row_counts(stored, "widget", "page")
+    placed = {(widget, page): widget_table(widget) for page in PAGES for widget in PAGES[page]}
+    in_parallel(warehouse.spark, *(partial(store, widget, page) for widget, page in placed))
+    return warehouse.row_counts(placed, "widget", "page")

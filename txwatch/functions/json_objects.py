@@ -6,15 +6,16 @@ without leaving the JVM.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _SPACE = r"[ \t\r\n]*+"
+_COLON = f"{_SPACE}:{_SPACE}"
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Each match starts where the last one ended, so neither can begin inside a string.
 _NEXT_STRING = rf'\G([^"]*+)"({_STRING_BODY})"'
@@ -22,20 +23,25 @@ _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({_NUMBER})(?!\s*:)'
 _TAGGED_TOKEN = rf'(")s({_STRING_BODY}")|"n([^"]*+)"'
 
 
-def parse_object(text: Column | str, schema: DataType, allow_nan: bool = True) -> Column:
-    """The text read by a struct or map schema; null unless it is exactly one JSON object.
+def parse_object(text: Column | str, schema: StructType) -> Column:
+    """The text read by a schema with a string field; null unless it is exactly one JSON object.
 
-    The text is parsed as the first of two array items. Text after the object then either breaks
-    the array or changes its length.
+    A string field takes a number, boolean or nested value as it is written. Only texts that may
+    hold such a value, or a bare NaN or Infinity, which JSON does not have, are parsed twice.
     """
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), options)
+    text_fields = [field.name for field in schema if field.dataType == StringType()]
+    others = (re.escape(name) for name in schema.names if name not in text_fields)
+    after_text_name = "".join(f'(?<!"{name}")' for name in others)
+    irregular_value = rf'"(?:{_COLON}(?:[\[{{NI+]|-I)|{after_text_name}{_COLON}[-\d])'
+    is_irregular = F.rlike(text, F.lit(irregular_value))
 
-    def sole_object(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.isnull(F.get(parsed, 1)), F.get(parsed, 0))
+    def as_written(member: Column) -> Column:
+        is_text = member["name"].isin(text_fields) & (member["kind"] != "null")
+        return member.withField("kind", F.when(is_text, "string").otherwise(member["kind"]))
 
-    # Passing the items through a lambda names them, so that they are parsed only once.
-    return F.get(F.transform(F.array(items), sole_object), 0)
+    regular = members_to_json(F.transform(object_members(text), as_written))
+    text = F.col(text) if isinstance(text, str) else text
+    return _sole_object(F.when(is_irregular, regular).otherwise(text), schema, text_fields[0])
 
 
 def has_only_strings(text: Column | str, names: Iterable[str]) -> Column:
@@ -64,8 +70,8 @@ def object_members(text: Column | str) -> Column:
     # both the kind and the exact spelling of each value through the parser.
     tagged = F.regexp_replace(text, _NEXT_STRING, '$1"s$2"')
     tagged = F.regexp_replace(tagged, _NEXT_NUMBER, '$1"n$2"')
-    pairs = F.map_entries(parse_object(tagged, MapType(StringType(), StringType()), False))
-    return F.transform(F.get(F.transform(F.array(pairs), _last_of_each_name), 0), _member)
+    pairs = F.map_entries(_sole_object(tagged, MapType(StringType(), StringType()), "seal"))
+    return F.transform(_using(pairs, _last_of_each_name), _member)
 
 
 def members_to_json(members: Column) -> Column:
@@ -79,6 +85,33 @@ def members_to_json(members: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(F.transform(members, pair), ","), F.lit("}"))
 
 
+def _sole_object(text: Column, schema: DataType, string_field: str) -> Column:
+    """Parse the text as the first of two array items, of which the second holds the text's hash.
+
+    Whatever follows the object then breaks the array, makes it longer, or lacks the hash.
+    """
+    # Spark takes "NaN" in quotes for a number only if it also takes it without them.
+    takes_nan = str(isinstance(schema, StructType)).lower()
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": takes_nan}
+
+    def parse(text: Column) -> Column:
+        seal = F.xxhash64(text).cast("string")
+        sealed = F.concat(F.lit("["), text, F.lit(f',{{"{string_field}":"'), seal, F.lit('"}]'))
+
+        def first(items: Column) -> Column:
+            is_sealed = (F.size(items) == 2) & (F.get(items, 1)[string_field] == seal)
+            return F.when(is_sealed, F.get(items, 0))
+
+        return _using(F.from_json(sealed, ArrayType(schema), options), first)
+
+    return _using(text, parse)
+
+
+def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """Passing a value through a lambda names it, so that it is computed only once."""
+    return F.get(F.transform(F.array(value), compute), 0)
+
+
 def _last_of_each_name(pairs: Column) -> Column:
     def is_last(pair: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(pairs["key"], index + 2, F.size(pairs)), pair["key"])

@@ -1,5 +1,7 @@
 """Arithmetic on amounts, which arrive as doubles and may be null, NaN or infinite."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,8 +9,10 @@ DEFAULT_CURRENCY = "USD"
 
 # Doubles count whole cents exactly up to about this amount.
 _EXACT_IN_DOUBLES = 1e13
-# Leaves ten digits of a decimal free, so that sums of `in_cents` cannot overflow.
+# Leaves ten digits of a decimal free, so that sums of `Cents` cannot overflow.
 _LARGEST_DECIMAL = 1e25
+# Larger amounts are counted in this unit, so that their sums cannot overflow either.
+_HUGE_UNIT = 2.0**64
 
 
 def finite(amount: Column | str) -> Column:
@@ -24,14 +28,20 @@ def is_spend(amount: Column | str) -> Column:
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the sum of the finite amounts, null if there is none.
+    """Aggregate: the sum of the finite amounts, null if there is none."""
+    cents, rest = subtotals(amount)
+    return cents / 100 + rest
+
+
+def subtotals(amount: Column | str) -> tuple[Column, Column]:
+    """Aggregates: the sum of the finite amounts' whole cents, and of whatever is left over.
 
-    Whole cents are summed apart from whatever is left over, so ordinary amounts add up to the
-    same figure in any order of rows, at the speed of double arithmetic.
+    Summed apart, ordinary amounts add up to the same figure in any order of rows, at the speed of
+    double arithmetic.
     """
     value = finite(amount)
     cents = F.when(F.abs(value) < _EXACT_IN_DOUBLES, F.rint(value * 100)).otherwise(0.0)
-    return F.sum(cents) / 100 + F.sum(value - cents / 100)
+    return F.sum(cents), F.sum(value - cents / 100)
 
 
 def mean(amount: Column | str) -> Column:
@@ -39,10 +49,32 @@ def mean(amount: Column | str) -> Column:
     return F.try_divide(total(amount), F.count(finite(amount)))
 
 
-def in_cents(amount: Column | str) -> Column:
-    """A finite amount as an exact decimal, rounded half up to cents and saturating at 1e25."""
-    bounded = F.greatest(F.least(amount, F.lit(_LARGEST_DECIMAL)), F.lit(-_LARGEST_DECIMAL))
-    return F.when(F.isnotnull(amount), bounded.cast("decimal(28,2)"))
+class Cents(NamedTuple):
+    """A finite amount, or a sum of such, rounded half up to cents. Sum each part on its own.
+
+    Attributes:
+        exact: a decimal.
+        huge: a double, for the amounts that no decimal can hold.
+    """
+
+    exact: Column
+    huge: Column
+
+    @classmethod
+    def of(cls, amount: str) -> Self:
+        fits = F.abs(amount) < _LARGEST_DECIMAL
+        exact = F.when(fits, F.col(amount)).otherwise(0.0).cast("decimal(28,2)")
+        return cls(exact, F.when(fits, 0.0).otherwise(F.col(amount) / _HUGE_UNIT))
+
+    def times(self, factor: Column | int) -> "Cents":
+        return Cents(self.exact * factor, self.huge * factor)
+
+    def exceeds(self, other: "Cents") -> Column:
+        return Cents(self.exact - other.exact, self.huge - other.huge).per(1) > 0
+
+    def per(self, count: Column | int) -> Column:
+        """The amount divided by `count`, as a double."""
+        return self.exact.cast("double") / count + self.huge / count * _HUGE_UNIT
 
 
 def amount_text(amount: Column | str, currency: Column | str) -> Column:

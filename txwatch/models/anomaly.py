@@ -17,11 +17,10 @@ from txwatch.schemas import POSITION
 from txwatch.storage.scratch import materialize
 from txwatch.storage.warehouse import Table
 
-PROFILES = Table("models.customer_profiles", "Each customer's usual amount and habits")
+PROFILES = Table("models.customer_profiles", "Each customer's usual amount and variety of habits")
+HABITS = Table("models.customer_habits", "On how many days each customer used each value")
 
 _HABITS = ("time", "place", "device")
-# A value is a habit from one use in this many, which also bounds the size of a profile.
-_MAX_HABITS = 200
 # A customer's own amounts weigh as much as their segment's once they have made this many payments.
 _SEGMENT_PRIOR = 3.0
 # Keeps the spread above zero for a customer who always pays the same amount.
@@ -51,8 +50,18 @@ def describe(payments: DataFrame) -> DataFrame:
     return leveled.withColumn("size", F.expr("size - level")).drop("currency", "level")
 
 
-def learn_profiles(described: DataFrame, cardholders: DataFrame) -> DataFrame:
-    """One row of bounded size per customer, however many payments they have made."""
+def learn_habits(described: DataFrame) -> DataFrame:
+    """One row per customer, `trait` and `value`, with the `days` on which they used it."""
+    return (
+        described.unpivot(["customer_id", "day"], list(_HABITS), "trait", "value")
+        .where("value IS NOT NULL")
+        .groupBy("customer_id", "trait", "value")
+        .agg(F.count_distinct("day").alias("days"))
+    )
+
+
+def learn_profiles(described: DataFrame, habits: DataFrame, cardholders: DataFrame) -> DataFrame:
+    """One row of fixed size per customer, however many payments they have made."""
     segments = cardholders.groupBy("customer_id").agg(F.min("customer_segment").alias("segment"))
     customers = materialize(
         described.groupBy("customer_id")
@@ -69,16 +78,22 @@ def learn_profiles(described: DataFrame, cardholders: DataFrame) -> DataFrame:
         F.expr("zeroifnull(try_divide(sum(square_sum), sum(sizes))) AS peer_square"),
     )
     with_peers = join_dimension(customers, peers, "segment", spread_by=["customer_id"])
-    return with_peers.join(_habits(described), "customer_id").drop("segment")
+    return with_peers.join(_variety(habits), "customer_id").drop("segment")
 
 
-def score(described: DataFrame, profiles: DataFrame) -> DataFrame:
+def score(described: DataFrame, profiles: DataFrame, habits: DataFrame) -> DataFrame:
     """Score the payments that the profiles were learned from, leaving each out of its own."""
     surprises = {
         "amount_surprise": _amount_surprise(),
         **{f"{habit}_surprise": _habit_surprise(habit) for habit in _HABITS},
     }
-    scored = join_dimension(described, profiles, "customer_id").select(
+    rows = join_dimension(described, profiles, "customer_id")
+    for habit in _HABITS:
+        uses = habits.where(F.col("trait") == habit).selectExpr(
+            "customer_id", f"value AS {habit}", f"days AS days_with_{habit}"
+        )
+        rows = join_dimension(rows, uses, ["customer_id", habit], "left", skew_from=described)
+    scored = rows.select(
         *POSITION,
         "transaction_id",
         "customer_id",
@@ -87,27 +102,16 @@ def score(described: DataFrame, profiles: DataFrame) -> DataFrame:
     return scored.withColumn("anomaly_score", F.expr(" + ".join(surprises)))
 
 
-def _habits(described: DataFrame) -> DataFrame:
-    """Per customer and trait: the days of each habit and of all values, and the one-day values."""
-    uses = materialize(
-        described.unpivot(["customer_id", "day"], list(_HABITS), "trait", "value")
-        .where("value IS NOT NULL")
-        .groupBy("customer_id", "trait", "value")
-        .agg(F.count_distinct("day").alias("days"))
-    )
-    totals = uses.groupBy("customer_id", "trait").agg(F.sum("days").alias("all_days"))
-    uses = join_dimension(uses, totals, ["customer_id", "trait"], spread_by=["value"])
-    is_habit = F.col("days") * _MAX_HABITS >= F.col("all_days")
+def _variety(habits: DataFrame) -> DataFrame:
+    """Per customer and trait: the days of all values together, and the values of just one day."""
     summaries = []
     for habit in _HABITS:
         of_trait = F.col("trait") == habit
-        frequent = F.collect_list(F.when(of_trait & is_habit, F.struct("value", "days")))
         summaries += [
-            F.map_from_entries(frequent).alias(f"{habit}_habits"),
             F.sum(F.when(of_trait, F.col("days"))).alias(f"{habit}_days"),
             F.count_if(of_trait & (F.col("days") == 1)).alias(f"{habit}_one_offs"),
         ]
-    return uses.groupBy("customer_id").agg(*summaries)
+    return habits.groupBy("customer_id").agg(*summaries)
 
 
 def _amount_surprise() -> Column:
@@ -122,7 +126,7 @@ def _amount_surprise() -> Column:
 
 def _habit_surprise(habit: str) -> Column:
     """A customer with many one-off values is expected to try new ones, and surprises less."""
-    days_with_value = F.zeroifnull(F.try_element_at(f"{habit}_habits", habit) - 1)
+    days_with_value = F.zeroifnull(F.col(f"days_with_{habit}") - 1)
     other_days, novelty = F.col(f"{habit}_days") - 1, F.col(f"{habit}_one_offs") + 1
     likelihood = (days_with_value + novelty / _NEW_VALUES) / (other_days + novelty)
     return F.when(F.isnotnull(habit), -F.ln(likelihood))

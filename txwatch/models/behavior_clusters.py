@@ -1,11 +1,14 @@
 """Groups of customers who pay alike, found by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.operators.payments import REMOTE_CHANNELS
+from txwatch.session import in_parallel
 from txwatch.storage.scratch import materialize
 
 
@@ -23,18 +26,14 @@ def payment_behavior(payments: DataFrame) -> DataFrame:
     )
 
 
-def cluster_customers(
-    behavior: DataFrame, clusters: int = 5, good_enough: float = 0.52, max_starts: int = 10
-) -> DataFrame:
+def cluster_customers(behavior: DataFrame, clusters: int = 5, starts: int = 4) -> DataFrame:
     """Add `cluster_id` to `payment_behavior`.
 
-    K-means can settle in a poor optimum, so it starts afresh until the clusters leave at most
-    `good_enough` of the variance unexplained; failing that, the best start wins.
+    K-means can settle in a poor optimum, so the best of several `starts` wins.
     """
     behavior = materialize(behavior)
     axes = [F.ln("payment_count"), *(F.col(c) for c in behavior.columns if c.endswith("_share"))]
-    customers, *moments = behavior.agg(
-        F.count("*"),
+    moments = behavior.agg(
         *(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes),
     ).first()
     varying = [
@@ -46,11 +45,10 @@ def cluster_customers(
         return behavior.withColumn("cluster_id", F.lit(0))
 
     points = behavior.withColumn("features", array_to_vector(F.array(*varying)))
-    models = []
-    for seed in range(max_starts):
-        learner = KMeans(k=clusters, seed=seed, tol=0.02, predictionCol="cluster_id")
-        models.append(learner.fit(points))
-        if models[-1].summary.trainingCost <= good_enough * customers * len(varying):
-            break
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, tol=0.02, predictionCol="cluster_id").fit(points)
+
+    models = in_parallel(points.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -10,13 +10,13 @@ from uuid import uuid4
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.functions import money
 from txwatch.functions.times import utc_hour
 from txwatch.operators.insights import verdicts
-from txwatch.operators.ordered import latest, scan
+from txwatch.operators.ordered import latest, scan, total
 from txwatch.operators.skew import join_dimension
 from txwatch.schemas import POSITION
 from txwatch.storage.scratch import materialize
@@ -49,8 +49,6 @@ _INTERACTIONS = (
     ("status", "previous_status"),
 )
 _FEATURE_SLOTS = 4096
-# Scores are compared at this resolution when measuring quality, which bounds the rows to sort.
-_SCORE_LEVELS = 100_000
 
 
 def features(payments: DataFrame, cardholders: DataFrame) -> DataFrame:
@@ -124,13 +122,13 @@ def score(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
 
 def quality(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """One row: the scored payments of each verdict, and the area under the ROC curve."""
-    levels = (
+    levels = materialize(
         join_dimension(scores, verdicts(labels), "transaction_id")
-        .groupBy(F.floor(F.col("fraud_score") * _SCORE_LEVELS).alias("level"))
+        .groupBy("fraud_score")
         .agg(F.expr("count_if(is_fraud) AS frauds"), F.expr("count_if(NOT is_fraud) AS genuine"))
     )
-    outranked = F.sum("genuine").over(Window.orderBy("level")) - F.col("genuine") / 2
-    return levels.withColumn("outranked", outranked).selectExpr(
+    ranked = scan(levels, [], ["fraud_score"], genuine_so_far=total(F.col("genuine")))
+    return ranked.withColumn("outranked", F.expr("genuine_so_far - genuine / 2")).selectExpr(
         "current_timestamp() AS measured_at",
         "zeroifnull(sum(frauds)) AS fraud_payments",
         "zeroifnull(sum(genuine)) AS genuine_payments",

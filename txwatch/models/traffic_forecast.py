@@ -2,7 +2,7 @@
 
 A forecast is the volume of its weekday, times the category's share of all payments, times the
 hour's share of the category's day. Short rushes are capped before anything is learned, and a
-small category borrows its daily rhythm from all the others.
+small category borrows its daily rhythm from all the others. All history counts, recent days most.
 """
 
 from collections import defaultdict
@@ -30,19 +30,23 @@ def hourly_counts(payments: DataFrame) -> DataFrame:
 
 
 def forecast(
-    counts: DataFrame, start: datetime, hours: int = 72, history: timedelta = 28 * DAY
+    counts: DataFrame, start: datetime, hours: int = 72, half_life: timedelta = 28 * DAY
 ) -> DataFrame:
-    """For each category seen before `start`: the next `hours`, forecast and as they turned out."""
+    """For each category seen before `start`: the next `hours`, forecast and as they turned out.
+
+    A day weighs half as much as one that is a `half_life` nearer to the last recorded day.
+    """
     counts = materialize(counts)
     past = counts.where(F.col("hour") < start)
-    usual = _without_rushes(past.where(F.col("hour") >= start - history))
+    day = slot_number("hour", DAY)
+    age = past.agg(F.max(day)).scalar() - day
+    usual = _without_rushes(past).withColumn("weight", F.pow(0.5, age / (half_life / DAY)))
     weekday_volume, common_rhythm, overall = _common_pattern(usual)
 
-    of_hour = (F.sum(F.when(utc_hour("hour") == h, F.col("volume"))) for h in range(24))
-    categories = (
-        usual.unionByName(past.select("merchant_category"), allowMissingColumns=True)
-        .groupBy("merchant_category")
-        .agg(F.zeroifnull(F.sum("volume")).alias("volume"), F.array(*of_hour).alias("rhythm"))
+    weighted = F.col("volume") * F.col("weight")
+    of_hour = (F.sum(F.when(utc_hour("hour") == h, weighted)) for h in range(24))
+    categories = usual.groupBy("merchant_category").agg(
+        F.sum(weighted).alias("volume"), F.array(*of_hour).alias("rhythm")
     )
     hour_of_day, volume = utc_hour("hour").cast("int"), F.col("volume")
     hour_share = (
@@ -74,24 +78,28 @@ def _without_rushes(counts: DataFrame) -> DataFrame:
 
 
 def _common_pattern(usual: DataFrame) -> tuple[list[float], list[float], float]:
-    """The volume of each weekday, each hour's share of a day, and the volume of all days."""
+    """The volume of each weekday, each hour's share of a day, and the weighted sum of all days."""
     day = slot_number("hour", DAY).alias("day")
     # One row per hour of the history, however many payments and categories there are.
-    hours = usual.groupBy(day, utc_hour("hour").alias("hour")).sum("volume").collect()
+    hours = usual.groupBy(day, utc_hour("hour").alias("hour"), "weight").sum("volume").collect()
     if not hours:
         return [0.0] * 7, [0.0] * 24, 1.0
-    per_day, per_hour = defaultdict(float), [0.0] * 24
-    for number, hour, volume in sorted(hours):
+    per_day, per_hour, weights = defaultdict(float), [0.0] * 24, {}
+    for number, hour, weight, volume in sorted(hours):
         per_day[number] += volume
-        per_hour[hour] += volume
-    # A day far below the median was an outage or only partly recorded.
-    floor = median(per_day.values()) / 2
-    whole_days = {number: volume for number, volume in per_day.items() if volume >= floor}
-    prior = _WEEKDAY_PRIOR * fmean(whole_days.values())
+        per_hour[hour] += volume * weight
+        weights[number] = weight
+    # A day far below the median of its weeks was an outage or only partly recorded.
+    whole_days = [
+        number
+        for number, volume in per_day.items()
+        if 2 * volume >= median(per_day[n] for n in range(number - 14, number + 15) if n in per_day)
+    ]
+    mean_day = fmean([per_day[n] for n in whole_days], [weights[n] for n in whole_days])
     weekday_volume = []
     for weekday in range(7):
-        seen = [volume for number, volume in whole_days.items() if number % 7 == weekday]
-        weekday_volume.append((sum(seen) + prior) / (len(seen) + _WEEKDAY_PRIOR))
+        seen = [(per_day[n], weights[n]) for n in whole_days if n % 7 == weekday]
+        weekday_volume.append(fmean(*zip((mean_day, _WEEKDAY_PRIOR), *seen, strict=True)))
     overall = sum(per_hour)
     return weekday_volume, [volume / overall for volume in per_hour], overall
 

@@ -9,7 +9,7 @@ hot customers and cards, which a stream does not reveal in advance.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from math import isqrt
 from typing import Self
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txwatch.functions.text import full_name
 from txwatch.functions.times import MINUTE, duration, micros, parse_iso_time, shifted, slot_number
-from txwatch.operators.payments import with_event_time
+from txwatch.operators.payments import stamp, with_event_time
 from txwatch.operators.skew import (
     hot_keys,
     join_dimension,
@@ -29,7 +29,7 @@ from txwatch.operators.skew import (
 )
 from txwatch.operators.watchlist import listed_cards
 from txwatch.operators.windows import LATENESS
-from txwatch.schemas import POSITION
+from txwatch.schemas import FRAUD_ALERT, HIGH_VALUE_ALERT, POSITION
 from txwatch.session import shuffle_partitions
 
 FRAUD = "FRAUD_WATCHLIST_MATCH"
@@ -50,6 +50,13 @@ _PAYMENT_DETAILS = (
     "payment_channel",
     "device_id",
 )
+_SHOWN_OF_PAYMENT = (
+    "transaction_id",
+    "customer_id",
+    *_PAYMENT_DETAILS,
+    "city AS transaction_city",
+    "country AS transaction_country",
+)
 _ENTRY_DETAILS = (
     "watchlist_id",
     "watch_type",
@@ -69,8 +76,8 @@ class Matching:
         effective_only: ignore entries that take effect after the payment.
         within: match only this close in time. Without it, two streams are remembered for ever.
         lateness: two streams drop rows that are further behind than this. None drops nothing.
-        salts: over how many tasks two streams spread any card, in case it turns hot later. Each
-            entry is stored that many times. None chooses by the cluster's size.
+        salts: over how many tasks Spark's own stream join spreads any card, in case it turns hot
+            later. Each entry is stored that many times. None chooses by the cluster's size.
         hot_cards: the larger number of salts of the cards that are known to be hot, by hash.
     """
 
@@ -131,16 +138,19 @@ def watchlist_matches(
     skew_from: DataFrame | None = None,
 ) -> DataFrame:
     """Match clean payments and entries, keeping only what a fraud alert shows."""
-    payment_side = with_event_time(payments).selectExpr(
-        *POSITION,
-        "transaction_id",
-        "customer_id",
-        *_PAYMENT_DETAILS,
-        "city AS transaction_city",
-        "country AS transaction_country",
-        "event_time",
-    )
-    entry_side = watchlist.selectExpr(
+    details = with_event_time(payments).selectExpr(*POSITION, *_SHOWN_OF_PAYMENT, "event_time")
+    return match_watchlist(details, entry_details(watchlist), matching, skew_from)
+
+
+def match_keys(payments: DataFrame) -> DataFrame:
+    """Of each payment only what a match needs, and what finds it again for `with_details`."""
+    keys = ("kafka_timestamp", "card_number", "event_time")
+    return with_event_time(payments).select(*POSITION, *keys)
+
+
+def entry_details(watchlist: DataFrame) -> DataFrame:
+    """Of each entry what a match needs and a fraud alert shows."""
+    return watchlist.selectExpr(
         *_ENTRY_DETAILS,
         "status",
         "effective_from",
@@ -148,7 +158,12 @@ def watchlist_matches(
         "city AS watchlist_city",
         "country AS watchlist_country",
     )
-    return match_watchlist(payment_side, entry_side, matching, skew_from).drop("status")
+
+
+def with_details(matches: DataFrame, payments: DataFrame) -> DataFrame:
+    """Turn matches of `match_keys` into `watchlist_matches`, looking their payments up."""
+    details = payments.selectExpr(*POSITION, *_SHOWN_OF_PAYMENT).drop("card_number")
+    return matches.join(details, list(POSITION))
 
 
 def enrich(
@@ -174,53 +189,33 @@ def fraud_alerts(
     cardholders: DataFrame,
     how: str = "inner",
     skew_from: DataFrame | None = None,
+    clock: datetime | None = None,
 ) -> DataFrame:
     """Turn `watchlist_matches` into alerts. With `how="left"`, unknown customers alert too."""
-    return enrich(matches, cardholders, how, skew_from).selectExpr(
+    raised = enrich(matches, cardholders, how, skew_from).selectExpr(
+        "*",
         "concat_ws('-', 'FRAUD', transaction_id, watchlist_id) AS alert_id",
         f"'{FRAUD}' AS alert_type",
-        "current_timestamp() AS alert_timestamp",
-        "transaction_id",
-        "customer_id",
-        "customer_email",
-        "customer_name",
-        *_PAYMENT_DETAILS,
-        "transaction_city",
-        "transaction_country",
         "event_time AS transaction_timestamp",
-        *_ENTRY_DETAILS,
         "effective_from AS watchlist_effective_from",
-        "reported_by",
-        "watchlist_city",
-        "watchlist_country",
     )
+    return stamp(raised, "alert_timestamp", clock).selectExpr(*FRAUD_ALERT.names)
 
 
 def high_value_alerts(
-    payments: DataFrame, cardholders: DataFrame, skew_from: DataFrame | None = None
+    payments: DataFrame,
+    cardholders: DataFrame,
+    skew_from: DataFrame | None = None,
+    clock: datetime | None = None,
 ) -> DataFrame:
     """One alert per payment and cardholder row whose limit the payment exceeds."""
-    return over_limit(enrich(payments, cardholders, skew_from=skew_from)).selectExpr(
+    raised = over_limit(enrich(payments, cardholders, skew_from=skew_from)).selectExpr(
+        "*",
         "concat_ws('-', 'ALERT', transaction_id) AS alert_id",
         f"'{HIGH_VALUE}' AS alert_type",
-        "current_timestamp() AS alert_timestamp",
-        "transaction_id",
-        "customer_id",
-        "customer_email",
-        "customer_name",
         "amount AS transaction_amount",
-        "transaction_limit",
-        "currency",
-        "merchant_name",
-        "merchant_category",
-        "transaction_type",
-        "payment_channel",
-        "city",
-        "country",
-        "is_international",
-        "transaction_timestamp",
-        "status",
     )
+    return stamp(raised, "alert_timestamp", clock).selectExpr(*HIGH_VALUE_ALERT.names)
 
 
 def counted_fraud_alerts(

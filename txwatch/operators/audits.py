@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.operators.ordered import latest, scan
-from txwatch.schemas import POSITION
+from txwatch.schemas import POSITION, PROCESSING_TIMES
 
 # The fields whose mix of values should be steady. Amounts are compared by order of magnitude.
 STEADY_FIELDS = {
@@ -97,3 +97,21 @@ def field_drift(
         ),
         F.when(F.expr("sum(earlier) > 0 AND sum(recent) > 0"), index).alias("stability_index"),
     )
+
+
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: the rows of a table before and after a change, and those removed and added.
+
+    Rows are compared without their processing times, and every copy counts.
+    """
+    compared = [name for name in before.columns if name not in PROCESSING_TIMES]
+    sides = before.selectExpr(*compared, "1 AS old", "0 AS new").union(
+        after.selectExpr(*compared, "0", "1")
+    )
+    copies = sides.groupBy(*compared).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    return copies.selectExpr(
+        "zeroifnull(sum(old)) AS rows_before",
+        "zeroifnull(sum(new)) AS rows_after",
+        "zeroifnull(sum(greatest(old - new, 0))) AS removed_rows",
+        "zeroifnull(sum(greatest(new - old, 0))) AS added_rows",
+    )

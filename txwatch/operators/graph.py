@@ -5,7 +5,7 @@ that is shared by millions costs no more than its links. Iterations write each p
 storage, so a lost executor costs one pass at most.
 """
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txwatch.operators.payments import REMOTE_CHANNELS
 from txwatch.operators.skew import hot_keys, join_dimension, replicated, salted, salts_per_key
 from txwatch.operators.watchlist import listed_cards
-from txwatch.storage.scratch import materialize
+from txwatch.storage.scratch import materialize, scratch_folder
 
 _LINK = ("card_number", "device_id")
 _NODE = ["node_type", "node_id"]
@@ -88,27 +88,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def distances(links: DataFrame) -> DataFrame:
     """Each card's fewest hops over shared devices to a listed card, and the smallest such card.
 
-    A breadth-first search from all listed cards at once. The neighbours of one level can only lie
-    in that level, the one before or the next, so two levels are all that it needs to remember.
+    A breadth-first search from all listed cards at once. Each hop writes the links that are left,
+    which are fewer every time, with the cards that it has just reached marked among them.
     """
-
-    def step(reached: DataFrame, via: str, to: str) -> DataFrame:
-        onward = join_dimension(links, reached, via, spread_by=_LINK)
-        return materialize(onward.groupBy(to).agg(F.min("nearest_listed").alias("nearest_listed")))
-
-    listed = links.where("is_listed").selectExpr("card_number", "card_number AS nearest_listed")
-    levels = [materialize(listed.distinct())]
-    while not levels[-1].isEmpty():
-        devices = step(levels[-1], "card_number", "device_id")
-        onward = join_dimension(links, devices, "device_id", spread_by=_LINK)
-        cards = onward.groupBy("card_number").agg(F.min("nearest_listed").alias("nearest_listed"))
-        known = reduce(DataFrame.union, levels[-2:])
-        levels.append(materialize(cards.join(known, "card_number", "left_anti")))
-    numbered = (
-        level.select("card_number", F.lit(hops).alias("hops"), "nearest_listed")
-        for hops, level in enumerate(levels)
+    spark, folder = links.sparkSession, scratch_folder(links.sparkSession)
+    salts = {key: salts_per_key(hot_keys(links, [key]), [key]) for key in _LINK}
+
+    def with_smallest(rows: DataFrame, sources: DataFrame, key: str, value: str, name: str):
+        smallest = sources.where(F.isnotnull(value)).groupBy(key).agg(F.min(value).alias(name))
+        spread, copied = salted(rows, salts[key], _LINK), replicated(smallest, salts[key])
+        return spread.join(copied, [key, "salt"], "left").drop("salt")
+
+    # A device with one card leads nowhere.
+    shared = links.groupBy("device_id").count().where("count > 1")
+    left = (
+        join_dimension(links, shared, "device_id", "left", spread_by=_LINK)
+        .where("is_listed OR count > 1")
+        .selectExpr(*_LINK, "if(is_listed, card_number, NULL) AS nearest_listed")
     )
-    return reduce(DataFrame.union, numbered)
+    reader = spark.read.schema(left.schema)
+    for hops in count():
+        left.write.parquet(f"{folder}/hops={hops}")
+        stored = reader.parquet(f"{folder}/hops={hops}")
+        if stored.where("nearest_listed IS NOT NULL").isEmpty():
+            break
+        unreached = stored.where("nearest_listed IS NULL").select(*_LINK)
+        offers = with_smallest(unreached, stored, "device_id", "nearest_listed", "offer")
+        # A device is used up once it has made its offers, so those links stay only as marks.
+        left = with_smallest(offers, offers, "card_number", "offer", "nearest_listed").selectExpr(
+            "card_number", "if(offer IS NULL, device_id, NULL) AS device_id", "nearest_listed"
+        )
+    reached = spark.read.parquet(folder).where("nearest_listed IS NOT NULL")
+    return reached.select("card_number", "hops", "nearest_listed").distinct()
 
 
 def propagate_risk(links: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txwatch.functions.columns import same_keys
-from txwatch.functions.times import shifted
+from txwatch.functions.times import shifted, slot_number
 from txwatch.operators.skew import (
     DRAWS_PER_PIECE,
     draw_rows,
@@ -70,9 +70,9 @@ class Running:
         return F.coalesce(own, passed_on)
 
 
-def total(value: Column) -> Running:
-    """The sum of the values up to and including a row."""
-    return Running(value, "sum")
+def total(value: Column, *, includes_own_row: bool = True) -> Running:
+    """The sum of the values up to a row."""
+    return Running(value, "sum", includes_own_row=includes_own_row)
 
 
 def highest(value: Column, *, includes_own_row: bool = True) -> Running:
@@ -173,27 +173,32 @@ def trailing_sums(
 ) -> DataFrame:
     """Add the sum of each value over the group's rows strictly before a row, by at most `span`.
 
-    A sliding range frame re-adds its whole content for every row. Here a value enters a running
-    total just after its own instant and leaves it `span` later, which costs a single sort.
+    A sliding range frame re-adds its whole content for every row, and taking values out of a
+    running total again would leave rounding errors behind. Here time is cut into slots of `span`.
+    A row's sum is that of its own slot so far, plus what has not expired of the slot before.
     """
+    slot = slot_number(time, span)
 
-    def step(at: Column, sign: int, row: Column) -> Column:
-        return F.struct(at.alias("step_time"), F.lit(sign).alias("sign"), row.alias("row"))
+    def step(kind: str, in_slot: Column, at: Column, row: Column) -> Column:
+        named = {"step": F.lit(kind), "step_slot": in_slot, "step_time": at, "row": row}
+        return F.struct(*(value.alias(name) for name, value in named.items()))
 
     shared = [*keys, *spread_by]
     steps = F.array(
-        step(F.col(time), 0, F.struct(*rows.drop(*shared).columns)),
-        step(F.col(time), 1, F.lit(None)),
-        step(shifted(time, span), -1, F.lit(None)),
+        step("asks", slot, F.col(time), F.struct(*rows.drop(*shared).columns)),
+        step("enters", slot, F.col(time), F.lit(None)),
+        step("expires", slot + 1, shifted(time, span), F.lit(None)),
     )
-    timeline = (
-        rows.withColumns(values)
-        .select(*shared, *values, F.inline(steps))
-        .withColumn("is_move", F.col("sign") != 0)
-    )
-    sums = {name: total(F.col(name) * F.col("sign").cast("tinyint")) for name in values}
-    summed = scan(timeline, keys, ["step_time", "is_move", *spread_by], **sums)
-    return summed.where("NOT is_move").select("*", "row.*").select(*rows.columns, *values)
+    timeline = rows.withColumns(values).select(*shared, *values, F.inline(steps))
+    sums = {
+        f"{name}_{kind}": Running(F.when(F.col("step") == kind, F.col(name)), "sum", looks_ahead)
+        for name in values
+        for kind, looks_ahead in (("enters", False), ("expires", True))
+    }
+    # At one instant the steps come in the order of their names.
+    summed = scan(timeline, [*keys, "step_slot"], ["step_time", "step", *spread_by], **sums)
+    added = (f"zeroifnull({name}_enters) + zeroifnull({name}_expires) AS {name}" for name in values)
+    return summed.where("step = 'asks'").select("*", "row.*").selectExpr(*rows.columns, *added)
 
 
 def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions import money
+from txwatch.functions.money import Cents
 from txwatch.functions.times import DAY, HOUR, MINUTE, duration, shifted, slot_number, utc_date
 from txwatch.operators.alerts import lowest_limits
 from txwatch.operators.ordered import latest, scan, total, trailing_sums, upcoming
@@ -138,16 +139,23 @@ def daily_limit_breaches(charged: DataFrame, cardholders: DataFrame) -> DataFram
         utc_date("event_time").alias("event_date"),
         *_IN_TIME,
         "transaction_id",
-        money.in_cents("amount").alias("amount"),
+        "amount",
         "transaction_limit",
     )
+    amount, limit = Cents.of("amount"), Cents.of("transaction_limit")
     summed = scan(
-        spending, day, _IN_TIME, payment_count=total(F.lit(1)), spent=total(F.col("amount"))
+        spending,
+        day,
+        _IN_TIME,
+        payment_count=total(F.lit(1)),
+        exact=total(amount.exact),
+        huge_before=total(amount.huge, includes_own_row=False),
     )
-    spent, limit = F.col("spent"), money.in_cents("transaction_limit")
-    was_within = (F.col("payment_count") == 1) | (spent - F.col("amount") <= limit)
-    running_total = spent.cast("double").alias("running_total")
-    return summed.where((spent > limit) & was_within).select(
+    before = Cents(F.col("exact") - amount.exact, F.zeroifnull("huge_before"))
+    spent = Cents(F.col("exact"), before.huge + amount.huge)
+    was_within = (F.col("payment_count") == 1) | ~before.exceeds(limit)
+    running_total = spent.per(1).alias("running_total")
+    return summed.where(spent.exceeds(limit) & was_within).select(
         *day, "transaction_id", "payment_count", running_total, "transaction_limit"
     )
 
@@ -207,19 +215,19 @@ def amount_outliers(
     """The payments above `factor` times the card's mean in that currency over the `look_back`."""
     kept = [*POSITION, "transaction_id", "card_number", "currency", "amount"]
     spending = timed(payments.where(money.is_spend("amount"))).select(*kept, "event_time")
+    amount = Cents.of("amount")
     with_history = trailing_sums(
         spending,
         ["card_number", "currency"],
         "event_time",
         look_back,
         history_count=F.lit(1),
-        history_total=money.in_cents("amount"),
-    )
-    count, spent = F.col("history_count"), F.col("history_total")
-    is_outlier = (count >= min_history) & (money.in_cents("amount") * count > spent * factor)
-    return with_history.where(is_outlier).select(
-        *kept, count, (spent.cast("double") / count).alias("history_mean")
+        **amount._asdict(),
     )
+    count, spent = F.col("history_count"), Cents(F.col("exact"), F.col("huge"))
+    is_outlier = (count >= min_history) & amount.times(count).exceeds(spent.times(factor))
+    history_mean = spent.per(count).alias("history_mean")
+    return with_history.where(is_outlier).select(*kept, count, history_mean)
 
 
 def _repeated_charges(charged: DataFrame, window: timedelta) -> DataFrame:

@@ -12,8 +12,8 @@ from txwatch.functions.json_objects import parse_object
 from txwatch.functions.text import decode_utf8, has_content
 from txwatch.functions.times import parse_iso_time
 from txwatch.operators import quality
+from txwatch.operators.ordered import first_of_each
 from txwatch.operators.quality import Expectation
-from txwatch.operators.skew import salted
 from txwatch.schemas import PAYMENT, POSITION
 
 _IDS = ("transaction_id", "customer_id", "card_number", "merchant_id")
@@ -29,9 +29,6 @@ REMOTE_CHANNELS = ("ONLINE", "MOBILE")
 # Channels on which the card itself has to be at the place of payment.
 CARD_PRESENT_CHANNELS = ("POS", "ATM")
 
-# At most this many copies of one payment ever reach the same task.
-_COPY_SALTS = 16_384
-
 
 def stamp(rows: DataFrame, name: str, clock: datetime | None = None) -> DataFrame:
     """Add the processing time as an audit column. A fixed `clock` makes a run repeatable."""
@@ -56,31 +53,33 @@ def parse_transactions(raw: DataFrame, fields: Sequence[str] = tuple(PAYMENT.nam
     return parsed.select("payload.*", "*", is_object).drop("payload", "key", "timestampType")
 
 
-def accepted_payments(raw: DataFrame) -> DataFrame:
+def accepted_payments(raw: DataFrame, rules: Sequence[Expectation] = PAYMENT_RULES) -> DataFrame:
     """The decoded records that hold a valid payment, parsed, with the rules' counts observed."""
     parsed = parse_transactions(raw).drop("value", "is_object")
-    return quality.expect_or_drop(quality.observe_rules(parsed, PAYMENT_RULES), PAYMENT_RULES)
+    return quality.expect_or_drop(quality.observe_rules(parsed, rules), rules)
 
 
-def rejected_records(raw: DataFrame) -> DataFrame:
+def rejected_records(raw: DataFrame, rules: Sequence[Expectation] = PAYMENT_RULES) -> DataFrame:
     """The decoded records that `accepted_payments` drops, with the reason and the original text."""
     cause = (
         F.when(~has_content("value"), "NO_VALUE")
         .when(~F.col("is_object"), "NOT_AN_OBJECT")
         .otherwise("MISSING_ID")
     )
-    rejected = parse_transactions(raw, RULE_FIELDS).where(~quality.is_accepted(PAYMENT_RULES))
+    rejected = parse_transactions(raw).where(~quality.is_accepted(rules))
     return rejected.select(
         *POSITION,
         "kafka_timestamp",
         cause.alias("cause"),
-        quality.failed_rules(PAYMENT_RULES, "drop").alias("failed_rules"),
+        quality.failed_rules(rules, "drop").alias("failed_rules"),
         "transaction_id",
         F.col("value").alias("raw_value"),
     )
 
 
-def recovered_payments(rejected: DataFrame) -> DataFrame:
+def recovered_payments(
+    rejected: DataFrame, rules: Sequence[Expectation] = PAYMENT_RULES
+) -> DataFrame:
     """The `rejected_records` that a lossless `repair` turns into valid payments, parsed.
 
     UNWRAPPED payloads came as the only item of an array, and RECASED ones spelt a field's name in
@@ -96,20 +95,27 @@ def recovered_payments(rejected: DataFrame) -> DataFrame:
         F.when(unwrapped != F.col("raw_value"), "UNWRAPPED").otherwise("RECASED").alias("repair"),
         recased.alias("value"),
     )
-    return accepted_payments(repaired)
+    return accepted_payments(repaired, rules)
 
 
-def without_copies(payments: DataFrame) -> DataFrame:
-    """One payment of each distinct payload, however far apart its copies arrive.
+def corrected_payments(rejected: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The `rejected_records` whose latest correction is a valid payment, parsed, with its id.
 
-    A stream remembers a 32-byte digest per payload. Streaming deduplication has no map-side
-    step, so a salted first stage thins out a retry storm before it can reach a single task.
+    A sender's last word stands, so a spoilt correction is not replaced by an earlier, sound one.
     """
+    latest = first_of_each(corrections, POSITION, F.desc("sent_at"), F.desc("correction_id"))
+    value = decode_utf8(F.col("corrected_value")).alias("value")
+    corrected = rejected.select(*POSITION, "kafka_timestamp").join(
+        latest.select(*POSITION, "correction_id", value), list(POSITION)
+    )
+    return accepted_payments(corrected)
+
+
+def with_digest(payments: DataFrame) -> DataFrame:
+    """Add a 32-byte `digest` that two payments share exactly if their payloads are equal."""
     # Adding zero turns -0.0 into 0.0, which it equals.
     payload = F.struct(*PAYMENT.names).withField("amount", F.col("amount") + 0.0)
-    digested = payments.withColumn("digest", F.unhex(F.sha2(F.to_json(payload), 256)))
-    thinned = salted(digested, _COPY_SALTS).dropDuplicates(["digest", "salt"])
-    return thinned.dropDuplicates(["digest"]).select(*payments.columns)
+    return payments.withColumn("digest", F.unhex(F.sha2(F.to_json(payload), 256)))
 
 
 def with_event_time(payments: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """From the lines of watchlist files to clean entries, and reports on what does not fit."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
@@ -16,7 +19,11 @@ from txwatch.functions.times import parse_listing_time
 from txwatch.schemas import WATCHLIST_ENTRY
 
 _TEXT = "line_text"
-_MAX_COLUMNS = 1000
+_BYTE_ORDER_MARK = "\ufeff"
+# Objects and arrays are stored as JSON text, like strings.
+_COLUMN_TYPES = {"long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
+# Names that a typed table, or its storage, needs for itself.
+_RESERVED_COLUMNS = ("", "source_file", "_rescued_data", "version", "write")
 # The entry fields that cleaning puts in upper case.
 _CASELESS_FIELDS = ("watchlist_id", "status", "risk_level", "action")
 
@@ -31,20 +38,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     pairs = F.transform(F.filter(members, _fits), lambda m: F.struct(m["name"], m["text"]))
     sorted_out = (
         lines.withColumn("plain", once(F.when(_is_plain(), F.from_json(_TEXT, WATCHLIST_ENTRY))))
-        .withColumn("members", once(F.when(F.isnull(plain), object_members(_TEXT))))
+        .withColumn("members", once(F.when(F.isnull(plain), object_members(_content()))))
         .withColumn("fields", F.map_from_entries(pairs))
         .withColumn("strays", F.filter(members, lambda member: ~_fits(member)))
     )
     is_object = F.isnotnull(plain) | F.isnotnull(members)
-    rescued = F.when(~is_object, F.to_json(F.struct(F.col(_TEXT).alias("_corrupt_record")))).when(
-        F.size("strays") > 0, members_to_json(F.col("strays"))
-    )
     return sorted_out.select(
         *(
             F.coalesce(plain[name], F.try_element_at("fields", F.lit(name))).alias(name)
             for name in WATCHLIST_ENTRY.names
         ),
-        rescued.alias("_rescued_data"),
+        _rescued_data(is_object),
         is_object.alias("is_object"),
         *lines.columns,
     )
@@ -52,7 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def project_watchlist(lines: DataFrame) -> DataFrame:
     """One raw entry per line that is not blank, with its rescued data and `source_file`."""
-    entries = parse_lines(lines.where(has_content(_TEXT)))
+    entries = parse_lines(lines.where(has_content(_content())))
     return entries.select(*WATCHLIST_ENTRY.names, "_rescued_data", "source_file")
 
 
@@ -76,7 +80,7 @@ def rescued_pieces(lines: DataFrame) -> DataFrame:
         F.transform(F.filter("members", lambda member: ~_fits(member)), stray),
         F.array(piece(F.lit(""), F.lit("BROKEN"), F.col(_TEXT))),
     )
-    irregular = _with_members(lines.where(has_content(_TEXT) & ~_is_plain()))
+    irregular = _with_members(lines.where(has_content(_content()) & ~_is_plain()))
     return irregular.select("file_name", "line_number", F.inline(pieces))
 
 
@@ -85,9 +89,7 @@ def field_profile(lines: DataFrame) -> DataFrame:
     shape = F.when(_is_plain(), with_strings_emptied(_TEXT)).otherwise(F.col(_TEXT))
     shapes = lines.groupBy(shape.alias(_TEXT)).count()
     members = _with_members(shapes).select("count", F.inline("members"))
-    is_long = F.col("text").rlike(r"^-?\d+$") & F.isnotnull(F.col("text").try_cast("long"))
-    kind, number_type = F.col("kind"), F.when(is_long, "long").otherwise("double")
-    value_type = F.when(kind == "number", number_type).when(kind != "null", kind)
+    value_type = _value_type(F.col("kind"), F.col("text"))
     profile = members.groupBy(F.col("name").alias("field_name")).agg(
         F.sort_array(F.collect_set(value_type)).alias("types"),
         F.expr("sum(count) AS line_count"),
@@ -107,26 +109,62 @@ def field_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def profiled_schema(profile: DataFrame) -> StructType:
-    """The schema that a `field_profile` describes. Entry fields and nested values stay text.
+def typed_entries(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
+    """Per line that is not blank: its `source_file`, `_rescued_data` and a column for each field.
 
-    A field whose name is empty or taken gets no column; the raw table still rescues it.
+    `column_types` are those of `field_profile`. A reserved name gets underscores before it.
     """
-    types = {"long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
-    schema = StructType(list(WATCHLIST_ENTRY))
-    unknown = profile.where("NOT is_known").orderBy("field_name").take(_MAX_COLUMNS + 1)
-    if len(unknown) > _MAX_COLUMNS:
-        raise ValueError(f"The files have over {_MAX_COLUMNS} fields, too many to make columns of")
-    for field in unknown:
-        # Spark cannot tell columns apart by case alone.
-        if field.field_name.lower() not in ("", "source_file", *map(str.lower, schema.names)):
-            schema.add(field.field_name, types.get(field.inferred_type, StringType()))
-    return schema
+    members, types = F.col("members"), _as_map(column_types)
+
+    def for_column(member: Column) -> Column:
+        is_text = ~F.try_element_at(types, member["name"]).isin(*_COLUMN_TYPES)
+        return member.withField("kind", F.when(is_text, "string").otherwise(member["kind"]))
+
+    def is_stray(member: Column) -> Column:
+        is_unset = (member["kind"] == "null") & F.map_contains_key(types, member["name"])
+        return ~is_unset & ~_is_typed(member, types)
+
+    entries = _with_members(lines.where(has_content(_content()))).withColumn(
+        "strays", F.filter(members, is_stray)
+    )
+    fixed = ["source_file", _rescued_data(F.isnotnull(members))]
+    if not column_types:
+        return entries.select(*fixed)
+    schema, names = StructType(), ["source_file", "_rescued_data"]
+    for name, column_type in column_types.items():
+        schema.add(name, _COLUMN_TYPES.get(column_type, StringType()))
+    taken = set(_RESERVED_COLUMNS)
+    for name in column_types:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        names.append(name)
+    fitting = F.transform(F.filter(members, lambda member: _is_typed(member, types)), for_column)
+    typed = F.inline_outer(F.array(F.from_json(members_to_json(fitting), schema)))
+    return entries.select(*fixed, typed).toDF(*names)
+
+
+def typing_counts(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
+    """Per field: the values that `typed_entries` types and rescues. Broken lines have no name."""
+    types, member = _as_map(column_types), F.col("member")
+    broken = F.expr("array(struct(string(NULL) AS name, 'line' AS kind, string(NULL) AS text))")
+    values = _with_members(lines.where(has_content(_content()))).select(
+        F.explode(F.coalesce("members", broken)).alias("member")
+    )
+    return (
+        values.where("member.kind != 'null'")
+        .groupBy(member["name"].alias("field_name"))
+        .agg(
+            F.count_if(_is_typed(member, types)).alias("typed_count"),
+            F.count_if(~_is_typed(member, types)).alias("rescued_count"),
+        )
+        .withColumn("column_type", F.try_element_at(types, "field_name"))
+    )
 
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: how many of its lines were blank, broken, incomplete or carried stray fields."""
-    is_entry, is_blank = F.col("is_object"), ~has_content(_TEXT)
+    is_entry, is_blank = F.col("is_object"), ~has_content(_content())
     return (
         normalize_watchlist(parse_lines(lines))
         .groupBy("file_name")
@@ -150,13 +188,44 @@ def listed_cards(watchlist: DataFrame) -> DataFrame:
     return ids.distinct().withColumn("is_listed", F.lit(True))
 
 
+def _content() -> Column:
+    """A line without the byte-order mark with which a file, or one appended to it, may start."""
+    return F.ltrim(F.col(_TEXT), F.lit(_BYTE_ORDER_MARK))
+
+
+def _rescued_data(is_object: Column) -> Column:
+    broken = F.to_json(F.struct(F.col(_TEXT).alias("_corrupt_record")))
+    strays = F.when(F.size("strays") > 0, members_to_json(F.col("strays")))
+    return F.when(is_object, strays).otherwise(broken).alias("_rescued_data")
+
+
+def _value_type(kind: Column, text: Column) -> Column:
+    is_long = text.rlike(r"^-?\d+$") & F.isnotnull(text.try_cast("long"))
+    number_type = F.when(is_long, "long").otherwise("double")
+    return F.when(kind == "number", number_type).when(kind != "null", kind)
+
+
+def _is_typed(member: Column, column_types: Column) -> Column:
+    column_type, kind = F.try_element_at(column_types, member["name"]), member["kind"]
+    fits = (
+        F.when(column_type == "string", kind.isin("string", "number", "boolean"))
+        .when(column_type == "double", kind == "number")
+        .otherwise(column_type == _value_type(kind, member["text"]))
+    )
+    return F.coalesce(fits, F.lit(False))
+
+
+def _as_map(texts: Mapping[str, str]) -> Column:
+    return F.from_json(F.lit(json.dumps(texts)), "map<string, string>")
+
+
 def _is_plain() -> Column:
     """Whether a line has nothing to rescue or convert, as nearly all do."""
     return has_only_strings(_TEXT, WATCHLIST_ENTRY.names)
 
 
 def _with_members(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("members", once(object_members(_TEXT)))
+    return lines.withColumn("members", once(object_members(_content())))
 
 
 def _is_known(name: Column) -> Column:

@@ -1,11 +1,13 @@
 """The datasets of the monitoring dashboard.
 
 Text is grouped exactly as it is stored, null is a group of its own, and currencies are never
-mixed. Alert widgets take a stored alert table, or counted alerts with a `copies` column.
+mixed. Alert widgets take a stored alert table, or counted alerts with a `copies` column. The
+widgets on volumes take payments, or their `volume_cells`.
 """
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +19,48 @@ from txwatch.operators.ordered import with_rank
 from txwatch.operators.payments import timed, with_event_time
 from txwatch.storage.scratch import materialize
 
+_TOTAL = "cents / 100 + rest"
+_VOLUME = ("transaction_count", f"{_TOTAL} AS total_amount")
+
+
+class Histogram(NamedTuple):
+    """Equal buckets of amounts. Bucket 0 is below `low`, the last from `high` on, -1 has none."""
+
+    low: float = 0.0
+    high: float = 500.0
+    buckets: int = 10
+
+    @property
+    def bucket_number(self) -> Column:
+        amount, width = F.col("amount"), (self.high - self.low) / self.buckets
+        bucket = (
+            F.when(F.isnull(amount) | F.isnan(amount), -1)
+            .when(amount < self.low, 0)
+            .when(amount >= self.high, self.buckets + 1)
+            .otherwise(F.floor((amount - self.low) / width) + 1)
+        )
+        return bucket.cast("int").alias("bucket_number")
+
+    def edge(self, number: Column) -> Column:
+        """The amount at which a bucket ends."""
+        return self.low + number * ((self.high - self.low) / self.buckets)
+
+
+def volume_cells(payments: DataFrame, histogram: Histogram = Histogram()) -> DataFrame:
+    """The payments summed up just finely enough for all five widgets on volumes, in one scan."""
+    dimensions = ("currency", "merchant_category", "payment_channel", "is_international")
+    return _cells(payments, *dimensions, histogram.bucket_number)
+
 
 def transaction_volume(payments: DataFrame) -> DataFrame:
     """Number, total and mean of the payments per currency."""
-    return payments.groupBy("currency").agg(*_volume(), money.mean("amount").alias("mean_amount"))
+    mean = f"try_divide({_TOTAL}, amounts) AS mean_amount"
+    return _cells(payments, "currency").selectExpr("currency", *_VOLUME, mean)
 
 
 def volume_by(payments: DataFrame, dimension: str) -> DataFrame:
     """Number and total of the payments per value of `dimension` and currency."""
-    return payments.groupBy(dimension, "currency").agg(*_volume())
+    return _cells(payments, dimension, "currency").selectExpr(dimension, "currency", *_VOLUME)
 
 
 def international_split(payments: DataFrame) -> DataFrame:
@@ -34,28 +69,19 @@ def international_split(payments: DataFrame) -> DataFrame:
         """CASE is_international WHEN true THEN 'INTERNATIONAL' WHEN false THEN 'DOMESTIC'
            ELSE 'UNKNOWN' END AS payment_scope"""
     )
-    scopes = payments.groupBy(scope).agg(F.count("*").alias("transaction_count"))
+    scopes = _cells(payments, scope).select("payment_scope", "transaction_count")
     return scopes.withColumn("transaction_share", _share_among_few("transaction_count"))
 
 
-def amount_distribution(
-    payments: DataFrame, low: float = 0.0, high: float = 500.0, buckets: int = 10
-) -> DataFrame:
-    """A histogram. Bucket 0 is below `low`, the last from `high` on, and -1 has no amount."""
-    width = (high - low) / buckets
-    amount, number = F.col("amount"), F.col("bucket_number")
-    bucket = (
-        F.when(F.isnull(amount) | F.isnan(amount), -1)
-        .when(amount < low, 0)
-        .when(amount >= high, buckets + 1)
-        .otherwise(F.floor((amount - low) / width) + 1)
-    )
-    counts = payments.groupBy(bucket.cast("int").alias("bucket_number")).count()
+def amount_distribution(payments: DataFrame, histogram: Histogram = Histogram()) -> DataFrame:
+    """Payments per bucket. Cells must have been made with the same histogram."""
+    number = F.col("bucket_number")
+    counts = _cells(payments, number if _are_cells(payments) else histogram.bucket_number)
     return counts.select(
         number,
-        F.when(number > 0, low + (number - 1) * width).alias("lower_bound"),
-        F.when(number.between(0, buckets), low + number * width).alias("upper_bound"),
-        F.col("count").alias("transaction_count"),
+        F.when(number > 0, histogram.edge(number - 1)).alias("lower_bound"),
+        F.when(number.between(0, histogram.buckets), histogram.edge(number)).alias("upper_bound"),
+        "transaction_count",
     )
 
 
@@ -101,6 +127,11 @@ def daily_volume(payments: DataFrame) -> DataFrame:
     )
 
 
+def recent_payments(payments: DataFrame, as_of: datetime, look_back: timedelta = DAY) -> DataFrame:
+    """The payments whose alerts are active."""
+    return with_event_time(payments).where(_is_recent(F.col("event_time"), as_of, look_back))
+
+
 def active_fraud_alerts(
     alerts: DataFrame, as_of: datetime, look_back: timedelta = DAY
 ) -> DataFrame:
@@ -187,6 +218,19 @@ def customer_segments(cardholders: DataFrame) -> DataFrame:
     )
 
 
+def _are_cells(rows: DataFrame) -> bool:
+    return "transaction_count" in rows.columns
+
+
+def _cells(rows: DataFrame, *dimensions: Column | str) -> DataFrame:
+    cents, rest = money.subtotals("amount")
+    counts = {"transaction_count": F.count("*"), "amounts": F.count(money.finite("amount"))}
+    measures = counts | {"cents": cents, "rest": rest}
+    if _are_cells(rows):
+        measures = {name: F.sum(name) for name in measures}
+    return rows.groupBy(*dimensions).agg(*(value.alias(name) for name, value in measures.items()))
+
+
 def _volume() -> list[Column]:
     return [F.count("*").alias("transaction_count"), money.total("amount").alias("total_amount")]
 
@@ -196,8 +240,12 @@ def _alert_count(alerts: DataFrame, name: str = "alert_count") -> Column:
     return count.alias(name)
 
 
+def _is_recent(time: Column, as_of: datetime, look_back: timedelta) -> Column:
+    return (time > as_of - look_back) & (time <= as_of)
+
+
 def _recent(alerts: DataFrame, time: Column, as_of: datetime, look_back: timedelta) -> DataFrame:
-    recent = alerts.where((time > as_of - look_back) & (time <= as_of))
+    recent = alerts.where(_is_recent(time, as_of, look_back))
     return recent.agg(F.lit(as_of).alias("as_of"), _alert_count(alerts, "active_alerts"))
 
 

@@ -4,19 +4,17 @@ A window closes when it ends at or before the latest event time minus the allowe
 stream that is when Spark emits it; on a table the same functions return the closed windows only.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwatch.functions.times import DAY, HOUR, MINUTE, duration, shifted, slot_number
+from txwatch.functions.times import DAY, HOUR, MINUTE, duration, shifted, slot_number, slot_start
 from txwatch.operators.payments import timed
 from txwatch.storage.scratch import materialize
 
 LATENESS = 5 * MINUTE
 
-_TWO_THOUSAND_YEARS = 730_485 * DAY
-
 
 def window_counts(
     payments: DataFrame, size: timedelta, slide: timedelta, lateness: timedelta = LATENESS
@@ -55,29 +53,55 @@ def sliding_count(
     return window_counts(payments, size, slide, lateness)
 
 
-def card_sessions(
-    payments: DataFrame, gap: timedelta = 30 * MINUTE, lateness: timedelta = LATENESS
+def closed_minutes(
+    payments: DataFrame, start: datetime, end: datetime, lateness: timedelta = LATENESS
 ) -> DataFrame:
-    """The closed bursts of each card on a stream; a pause of more than `gap` ends one.
+    """A table's `tumbling_count` for the minutes from `start` up to `end`.
 
-    The streaming runner has Spark merge sessions before the shuffle, so a hot card reaches its
-    task as a few sessions rather than as all its payments. Spark's first watermark would drop
-    sessions from before 1970, so this job's clock, and the watermark that it reports, run two
-    thousand years ahead. The result shows the true times.
+    All other payments make a single group, since only the latest time among them matters.
     """
-    sessions = (
+    minute = slot_start("event_time", MINUTE)
+    in_range = F.when((minute >= start) & (minute < end), minute).alias("window_start")
+    counts = materialize(
         timed(payments)
-        .withColumn("clock", shifted("event_time", _TWO_THOUSAND_YEARS))
-        .withWatermark("clock", duration(lateness))
-        .groupBy("card_number", F.session_window("clock", duration(gap)))
+        .groupBy(in_range)
+        .agg(F.count("*").alias("transaction_count"), F.max("event_time").alias("latest"))
     )
-    return sessions.agg(
+    is_closed = shifted("window_start", MINUTE) <= watermark_of(counts, "latest", lateness)
+    return counts.where(is_closed).drop("latest")
+
+
+def session_parts(payments: DataFrame, gap: timedelta) -> DataFrame:
+    """Timed payments summed up by card and slot of `gap`, within which no session can end."""
+    parts = payments.groupBy("card_number", slot_number("event_time", gap).alias("slot")).agg(
         F.min("event_time").alias("first_payment_at"),
         F.max("event_time").alias("last_payment_at"),
         F.count("*").alias("transaction_count"),
         F.expr("count_if(status = 'DECLINED') AS declined_count"),
         F.count_if("is_international").alias("international_count"),
-    ).drop("session_window")
+    )
+    return parts.drop("slot")
+
+
+def merge_sessions(parts: DataFrame, gap: timedelta) -> DataFrame:
+    """Join `session_parts`, or sessions, that are at most `gap` apart.
+
+    However much a card pays, its window sees only one row per slot.
+    """
+    in_order = Window.partitionBy("card_number").orderBy("first_payment_at", "last_payment_at")
+    reached = F.max("last_payment_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    counts = (F.sum(name).alias(name) for name in parts.columns if name.endswith("_count"))
+    return (
+        parts.withColumn("starts_anew", F.col("first_payment_at") > shifted(reached, gap))
+        .withColumn("session", F.count_if("starts_anew").over(in_order))
+        .groupBy("card_number", "session")
+        .agg(
+            F.min("first_payment_at").alias("first_payment_at"),
+            F.max("last_payment_at").alias("last_payment_at"),
+            *counts,
+        )
+        .drop("session")
+    )
 
 
 def traffic_spikes(

@@ -12,6 +12,7 @@ from txwatch.plans.shared_sql import STORED
 from txwatch.schemas import POSITION
 from txwatch.storage.warehouse import Warehouse
 from txwatch.streaming import layers, merges
+from txwatch.streaming.pending import raise_stale_pending_alerts
 from txwatch.streaming.runner import NO_EMPTY_BATCHES, append_to_table
 
 
@@ -27,7 +28,7 @@ def fraud_alerts(spark: SparkSession, data_dir: str, root: str | None = None) ->
         data.payment_stream(),
         data.watchlist_stream(),
         data.cardholders(),
-        skew_from=data.payments(),
+        data.payments,
     )
 
 
@@ -47,10 +48,8 @@ def high_value_alerts(spark: SparkSession, data_dir: str, root: str | None = Non
     Limits have no currency, and a declined attempt is as telling as an approved one, so neither is
     looked at.
     """
-    data = Inputs(spark, data_dir)
-    return layers.raise_high_value_alerts(
-        Warehouse(spark, root), data.payment_stream(), data.cardholders(), skew_from=data.payments()
-    )
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    return layers.raise_high_value_alerts(warehouse, data.payment_stream(), data.cardholders())
 
 
 HIGH_VALUE_ALERTS_SQL = f"""{STORED}
@@ -61,6 +60,28 @@ SELECT alert_id, alert_type, transaction_id, customer_id, customer_email, custom
 FROM high_value"""
 
 
+def stale_pending_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store each pending payment that was not approved, declined or reversed within 24 hours.
+
+    Such a payment blocks its customer's money, and many from one merchant mean a broken link.
+    """
+    payments = Inputs(spark, data_dir).payment_stream()
+    return raise_stale_pending_alerts(Warehouse(spark, root), payments)
+
+
+STALE_PENDING_ALERTS_SQL = f"""{STORED}, openings AS (
+    SELECT transaction_id, customer_id, card_number, merchant_id, amount, currency,
+        kafka_timestamp AS pending_since, kafka_timestamp + INTERVAL 24 HOUR AS due_at
+    FROM payments WHERE status = 'PENDING'
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id ORDER BY kafka_timestamp, kafka_partition, kafka_offset) = 1
+)
+SELECT * FROM openings o
+ANTI JOIN payments p ON p.transaction_id = o.transaction_id AND kafka_timestamp <= due_at
+    AND status IN ('APPROVED', 'DECLINED', 'REVERSED')
+WHERE due_at < (SELECT max(kafka_timestamp) FROM payments) - INTERVAL 5 MINUTE"""
+
+
 def retroactive_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per listed card: the payments that arrived before its first entry did.
 

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txwatch import tables
-from txwatch.operators import patterns, windows
+from txwatch.operators import patterns
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import STORED
 from txwatch.storage.warehouse import Warehouse
-from txwatch.streaming.runner import append_to_table
 from txwatch.streaming.sequence_rules import (
     CardTesting,
     Cooldown,
@@ -16,6 +14,7 @@ from txwatch.streaming.sequence_rules import (
     DuplicateCharges,
     run_rule,
 )
+from txwatch.streaming.sessions import close_sessions
 from txwatch.streaming.velocity import raise_velocity_alerts
 
 
@@ -38,8 +37,7 @@ def card_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -
 
     An analyst can then treat a burst as one case.
     """
-    sessions = windows.card_sessions(Inputs(spark, data_dir).payment_stream())
-    return append_to_table(sessions, Warehouse(spark, root), tables.CARD_SESSIONS)
+    return close_sessions(Warehouse(spark, root), Inputs(spark, data_dir).payment_stream())
 
 
 CARD_SESSIONS_SQL = f"""{STORED}, gaps AS (

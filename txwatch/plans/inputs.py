@@ -1,16 +1,48 @@
-"""The archived tables in the forms in which several jobs need them."""
+"""The tables that jobs read, in the forms in which several of them need them."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from txwatch import stored, tables
 from txwatch.operators import alerts
 from txwatch.operators.payments import accepted_payments, decode_envelope
 from txwatch.operators.watchlist import normalize_watchlist
+from txwatch.schemas import ARCHIVED_TABLES
 from txwatch.sources.archive import Archive
 from txwatch.sources.kafka import recorded_topic
+from txwatch.storage.warehouse import Warehouse
 
 
 class Inputs(Archive):
-    """An archive with shortcuts to its payments, watchlist and customers, and to their alerts."""
+    """An archive with shortcuts to its payments, watchlist and customers, and to their alerts.
+
+    The folder may also be a root of the pipeline. Payments, watchlist entries and merged customers
+    then are those stored there, and any other table is that of the archive that was lent to it.
+    """
+
+    def read(self, name: str) -> DataFrame:
+        if not self._root:
+            return super().read(name)
+        if name == "card_payments":
+            return stored.payments(self._root).select(*ARCHIVED_TABLES[name].names)
+        if name == "watchlist_entries":
+            return _as_archived(self._root.read(tables.RAW_WATCHLIST))
+        merged = name == "cardholders" and stored.cardholders(self._root)
+        return merged or self._archive_of_root().read(name)
+
+    def stream(self, name: str) -> DataFrame:
+        if not self._root:
+            return super().stream(name)
+        if name == "card_payments":
+            return stored.payment_stream(self._root).select(*ARCHIVED_TABLES[name].names)
+        if name == "watchlist_entries":
+            return _as_archived(self._root.stream(tables.RAW_WATCHLIST))
+        return self._archive_of_root().stream(name)
+
+    def lend_to(self, warehouse: Warehouse) -> None:
+        """Let jobs that are pointed at a root find here the tables that it does not hold."""
+        warehouse.pinned("archive", lambda: self.folder)
 
     def payments(self) -> DataFrame:
         return self.read("card_payments")
@@ -56,3 +88,18 @@ class Inputs(Archive):
     def screened_payments(self) -> DataFrame:
         """Every payment, with whether it raises each kind of alert."""
         return alerts.with_alert_flags(self.payments(), self.watchlist(), self.cardholders())
+
+    @cached_property
+    def _root(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.folder)
+        return warehouse if tables.PAYMENTS in warehouse else None
+
+    def _archive_of_root(self) -> Archive:
+        def none_was_lent() -> str:
+            raise LookupError(f"{self.folder} holds only payments and watchlist entries")
+
+        return Archive(self.spark, self._root.pinned("archive", none_was_lent))
+
+
+def _as_archived(raw_entries: DataFrame) -> DataFrame:
+    return raw_entries.withColumnRenamed("_rescued_data", "rescued_data")

@@ -1,5 +1,8 @@
 """Taking the two raw feeds in, cleaning them, and reporting on what did not fit."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +11,15 @@ from txwatch.operators import audits, payments, quality, watchlist
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import FEEDS, LISTING_TIME, STORED
 from txwatch.plans.stages import DECODE_ENVELOPE_SQL, expect_or_drop
+from txwatch.plans.updates import MIDWAY
+from txwatch.schemas import WATCHLIST_ENTRY
 from txwatch.session import in_parallel
 from txwatch.sources.kafka import KafkaConnection, live_topic
-from txwatch.sources.watchlist_files import file_name, restore_files
+from txwatch.sources.replay import Feed, Replay
+from txwatch.sources.watchlist_files import file_name, restore_files, with_file_arrival
 from txwatch.storage.warehouse import Warehouse
 from txwatch.streaming import layers
+from txwatch.streaming.typed_watchlist import ingest_typed_watchlist
 
 
 def ingest_transaction_messages(
@@ -129,6 +136,35 @@ def quarantine_replay(spark: SparkSession, data_dir: str, root: str | None = Non
     return layers.recover_payments(warehouse, warehouse.stream(tables.QUARANTINE))
 
 
+def apply_message_corrections(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Store the quarantined messages that their senders have since sent in a valid version.
+
+    Unlike a repair, this brings back payments that were cut off or had lost their ids.
+    """
+    warehouse = Warehouse(spark, root)
+    rejected = quarantine_transactions(spark, data_dir, warehouse.root)
+    corrections = Inputs(spark, data_dir).read("message_corrections")
+    corrected = payments.corrected_payments(rejected, corrections)
+    return warehouse.replace(tables.CORRECTED_PAYMENTS, corrected)
+
+
+APPLY_MESSAGE_CORRECTIONS_SQL = f"""
+WITH latest AS (
+    SELECT kafka_partition, kafka_offset, correction_id, corrected_value AS message_value
+    FROM message_corrections
+    SEMI JOIN ({QUARANTINE_TRANSACTIONS_SQL}) USING (kafka_partition, kafka_offset)
+    QUALIFY row_number() OVER (
+        PARTITION BY kafka_partition, kafka_offset ORDER BY sent_at DESC, correction_id DESC) = 1
+), card_messages AS (
+    SELECT latest.*, kafka_topic, kafka_timestamp
+    FROM latest JOIN main.card_messages USING (kafka_partition, kafka_offset)
+)
+SELECT parsed.* EXCLUDE (kafka_topic), correction_id
+FROM ({FEEDS} FROM accepted) parsed JOIN latest USING (kafka_partition, kafka_offset)"""
+
+
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes and failures of each quality rule, judged before any message is dropped.
 
@@ -263,18 +299,59 @@ FROM fields"""
 
 
 def json_file_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Take in watchlist files with a typed column for every field that the first run discovers."""
-    warehouse, lines = Warehouse(spark, root), Inputs(spark, data_dir).read("watchlist_lines")
+    """Take in new watchlist files with a typed column for every field, and rescue all misfits.
+
+    The entry fields stay text, whatever they look like, so that no id loses a digit.
+    """
+    warehouse = Warehouse(spark, root)
     landing = warehouse.path("landing.watchlist")
-    restore_files(lines, landing)
-    if tables.TYPED_WATCHLIST in warehouse:
-        schema = warehouse.read(tables.TYPED_WATCHLIST).drop("source_file").schema
-    else:
-        schema = watchlist.profiled_schema(infer_json_schema(spark, data_dir, warehouse.root))
-    stored = layers.ingest_typed_watchlist(warehouse, landing, schema)
+    restore_files(Inputs(spark, data_dir).read("watchlist_lines"), landing)
+    stored = ingest_typed_watchlist(warehouse, landing, text_fields=WATCHLIST_ENTRY.names)
     return stored.withColumn("source_file", file_name("source_file"))
 
 
+def evolve_watchlist_schema(
+    spark: SparkSession, data_dir: str, root: str | None = None, cuts: Sequence[datetime] = MIDWAY
+) -> DataFrame:
+    """Replay the watchlist files in runs, and show how each run typed or rescued each field.
+
+    A field that is mostly rescued has changed its type since the run that gave it a column.
+    """
+    warehouse = Warehouse(spark, root and f"{root}/replay/schema")
+    lines = with_file_arrival(Inputs(spark, data_dir).read("watchlist_lines"))
+    replay = Replay(warehouse.path("landing"), cuts, lines=Feed(lines, "file_landed_at"))
+    landing = warehouse.path("landing.watchlist")
+    for run in replay.runs():
+        restore_files(replay.instalment("lines", run), landing)
+        ingest_typed_watchlist(warehouse, landing, run)
+    return warehouse.read(tables.TYPED_COUNTS)
+
+
+EVOLVE_WATCHLIST_SCHEMA_SQL = f"""{FEEDS}, files AS (
+    SELECT file_name, if(timezone('UTC', min(landed_at)) < '2025-03-19', 1, 2) AS run_number
+    FROM lines GROUP BY file_name
+), typed AS (
+    SELECT run_number, field_name, CASE WHEN json_type LIKE '%BIGINT' THEN 'long'
+        WHEN json_type = 'OBJECT' THEN 'struct' WHEN json_type = 'VARCHAR' THEN 'string'
+        WHEN json_type <> 'NULL' THEN lower(json_type) END AS value_type
+    FROM members JOIN files USING (file_name)
+), columns AS (
+    SELECT field_name, CASE WHEN count(DISTINCT value_type) = 1 THEN min(value_type)
+        WHEN bool_and(value_type IN ('long', 'double')) THEN 'double' ELSE 'string' END column_type
+    FROM typed GROUP BY run_number, field_name
+    QUALIFY row_number() OVER (
+        PARTITION BY lower(field_name) ORDER BY run_number, field_name DESC) = 1
+)
+SELECT run_number, field_name, column_type,
+    count(*) FILTER (value_type = column_type OR (column_type, value_type) = ('double', 'long')
+        OR column_type = 'string' AND value_type NOT IN ('struct', 'array')) AS typed_count,
+    count(*) - typed_count AS rescued_count
+FROM typed LEFT JOIN columns USING (field_name) WHERE value_type IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT run_number, NULL, NULL, 0, count(*)
+FROM lines JOIN files USING (file_name) WHERE payload IS NULL AND NOT is_blank GROUP BY 1"""
+
+
 def rescue_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per unknown field, nested value or broken line in the watchlist files.
 

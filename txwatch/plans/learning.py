@@ -45,10 +45,11 @@ def payment_anomaly_scores(
 
     It needs no verdicts, so it can surface kinds of fraud that nobody has labelled yet.
     """
-    data = Inputs(spark, data_dir)
-    described = materialize(anomaly.describe(data.payments()))
-    profiles = anomaly.learn_profiles(described, data.cardholders())
-    return anomaly.score(described, Warehouse(spark, root).replace(anomaly.PROFILES, profiles))
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    described = anomaly.describe(data.payments())
+    habits = warehouse.replace(anomaly.HABITS, anomaly.learn_habits(described))
+    profiles = anomaly.learn_profiles(described, habits, data.cardholders())
+    return anomaly.score(described, warehouse.replace(anomaly.PROFILES, profiles), habits)
 
 
 def customer_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

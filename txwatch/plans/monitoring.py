@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txwatch import dashboard, tables
-from txwatch.functions.columns import once
 from txwatch.operators import alerts, widgets, windows
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import FINITE_TOTAL, STORED
@@ -38,10 +37,10 @@ def active_fraud_alerts(
 
     Alerts are never closed, so being recent is what makes one active.
     """
-    fraud = Inputs(spark, data_dir).counted_fraud_alerts()
-    # Pushed below the joins, the filter would parse the time of every payment, not just of alerts.
-    parsed = fraud.withColumn("transaction_timestamp", once("transaction_timestamp"))
-    return widgets.active_fraud_alerts(parsed, as_of)
+    data = Inputs(spark, data_dir)
+    recent = widgets.recent_payments(data.payments(), as_of)
+    fraud = alerts.counted_fraud_alerts(recent, data.watchlist(), data.cardholders())
+    return widgets.active_fraud_alerts(fraud, as_of)
 
 
 ACTIVE_FRAUD_ALERTS_SQL = f"""{STORED}
@@ -56,7 +55,9 @@ def active_high_value_alerts(
 
     Alerts are never closed, so being recent is what makes one active.
     """
-    high_value = Inputs(spark, data_dir).counted_high_value_alerts()
+    data = Inputs(spark, data_dir)
+    recent = widgets.recent_payments(data.payments(), as_of)
+    high_value = alerts.counted_high_value_alerts(recent, data.cardholders())
     return widgets.active_high_value_alerts(high_value, as_of)
 
 
@@ -77,8 +78,8 @@ def transactions_per_minute(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """The traffic line: each closed minute of the week up to `as_of`, with its payments."""
-    minute_counts = windows.tumbling_count(Inputs(spark, data_dir).payments())
-    return widgets.transactions_per_minute(minute_counts, as_of - dashboard.TRAFFIC_RANGE, as_of)
+    payments = Inputs(spark, data_dir).payments()
+    return windows.closed_minutes(payments, as_of - dashboard.TRAFFIC_RANGE, as_of)
 
 
 TRANSACTIONS_PER_MINUTE_SQL = f"""{STORED}
@@ -250,13 +251,14 @@ def dashboard_refresh(
     """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
     payments, watchlist, cardholders = data.payments(), data.watchlist(), data.cardholders()
-    fraud, high_value, minute_counts = in_parallel(
+    summaries = in_parallel(
         spark,
+        lambda: materialize(widgets.volume_cells(payments)),
         lambda: materialize(alerts.counted_fraud_alerts(payments, watchlist, cardholders)),
         lambda: materialize(alerts.counted_high_value_alerts(payments, cardholders)),
-        lambda: windows.tumbling_count(payments),
+        lambda: windows.closed_minutes(payments, as_of - dashboard.TRAFFIC_RANGE, as_of),
     )
-    snapshot = dashboard.Snapshot(as_of, payments, fraud, high_value, minute_counts, cardholders)
+    snapshot = dashboard.Snapshot(as_of, payments, *summaries, cardholders)
     return dashboard.refresh(warehouse, snapshot)
 
 

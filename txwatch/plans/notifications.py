@@ -21,7 +21,6 @@ from txwatch.sources.replay import instalments
 from txwatch.storage.scratch import materialize
 from txwatch.storage.warehouse import Warehouse
 from txwatch.streaming.outbox import FRAUD_MAIL, HIGH_VALUE_MAIL, Mailing, Outbox
-from txwatch.streaming.runner import append_to_table
 from txwatch.streaming.transports import DryRun, Transport
 
 _MESSAGES = f"""{STORED}, alerts AS (
@@ -156,11 +155,8 @@ def _delivered(
     data: Inputs, root: str | None, mailing: Mailing, transport: Transport | None
 ) -> Outbox:
     warehouse = Warehouse(data.spark, root)
-    # Only a run that can be resumed has to remember payments for entries that are yet to come.
-    if mailing is FRAUD_MAIL and root:
-        alerting.fraud_alerts(data.spark, data.folder, root)
-    else:
-        append_to_table(_alerts(data, mailing, data.payment_stream()), warehouse, mailing.alerts)
+    raise_alerts = alerting.fraud_alerts if mailing is FRAUD_MAIL else alerting.high_value_alerts
+    raise_alerts(data.spark, data.folder, warehouse.root)
     outbox = Outbox(warehouse, mailing, transport or _dry_run(data))
     outbox.deliver_new_alerts()
     return outbox

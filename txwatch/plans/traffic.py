@@ -2,23 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch import tables
-from txwatch.operators import alerts, lateness, windows
+from txwatch.operators import lateness, windows
+from txwatch.operators.alerts import Matching
 from txwatch.operators.payments import with_event_time
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import STORED
 from txwatch.schemas import POSITION
-from txwatch.session import in_parallel
-from txwatch.sources.replay import instalments, release
+from txwatch.sources.replay import Feed, Replay
 from txwatch.storage.scratch import materialize
 from txwatch.storage.warehouse import Warehouse
 from txwatch.streaming import layers, progress
 from txwatch.streaming.runner import STATE_ON_HEAP, append_to_table
+from txwatch.streaming.watchlist_match import match_streams
 
 # Replays stop and restart at these arrival times: after a week, and after one more day.
 RESTARTS = (datetime(2025, 3, 10, tzinfo=UTC), datetime(2025, 3, 11, tzinfo=UTC))
@@ -76,11 +76,12 @@ def late_rows_in_windows(
     A payment for a minute that an earlier run has closed is dropped, as it is in production.
     """
     warehouse = Warehouse(spark, root)
+    times = Inputs(spark, data_dir).payments().select("transaction_timestamp", "kafka_timestamp")
     landing = warehouse.path("landing.replayed_counts")
-    runs = instalments(Inputs(spark, data_dir).payments(), "kafka_timestamp", restarts)
-    for run, arrived in enumerate(runs, start=1):
-        payments = release(arrived.select("transaction_timestamp"), landing, run)
-        closed = windows.tumbling_count(payments).withColumn("run_number", F.lit(run))
+    replay = Replay(landing, restarts, payments=Feed(times, "kafka_timestamp"))
+    for run in replay.runs():
+        closed = windows.tumbling_count(replay.stream("payments"))
+        closed = closed.withColumn("run_number", F.lit(run))
         append_to_table(closed, warehouse, tables.REPLAYED_COUNTS, STATE_ON_HEAP)
     return warehouse.read(tables.REPLAYED_COUNTS)
 
@@ -148,35 +149,31 @@ def late_rows_in_join(
 ) -> DataFrame:
     """Replay the watchlist match across restarts, dropping late payments and back-dated entries.
 
-    Spark drops by the watermark of the batch before, so nothing is lost until the third run. The
+    A batch drops by the watermark of the batch before, so nothing is lost until the third run. The
     job's progress reports the losses as the counters `late_payments` and `late_entries`.
     """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
-    landing, table = warehouse.path("landing.replayed_matches"), tables.REPLAYED_MATCHES
-    matching = layers.pinned_matching(warehouse, table, alerts.Matching(), data.payments())
-    watchlist = data.watchlist().where("watchlist_id IS NOT NULL")
-    runs = zip(
-        instalments(with_event_time(data.payments()), "kafka_timestamp", restarts),
-        instalments(watchlist, "ingestion_timestamp", restarts),
-        strict=True,
+    paid = with_event_time(data.payments()).select(
+        *POSITION, "transaction_id", "card_number", "event_time", "kafka_timestamp"
     )
-    for run, (paid, listed) in enumerate(runs, start=1):
-        paid = paid.select(*POSITION, "transaction_id", "card_number", "event_time")
-        listed = listed.select("watchlist_id", "effective_from")
-        payments, entries = in_parallel(
-            spark,
-            partial(release, paid, f"{landing}/payments", run),
-            partial(release, listed, f"{landing}/entries", run),
-        )
-        cutoff = progress.last_watermark(warehouse, table)
-        matches = alerts.match_watchlist(
-            layers.count_late(payments, "event_time", cutoff, "late_payments"),
-            layers.count_late(entries, "effective_from", cutoff, "late_entries"),
-            matching,
-        )
-        append_to_table(matches.withColumn("run_number", F.lit(run)), warehouse, table)
-    matched = warehouse.read(table).groupBy("run_number", "transaction_id", "watchlist_id")
-    return matched.agg(F.count("*").alias("match_count"))
+    listed = data.watchlist().select("watchlist_id", "effective_from", "ingestion_timestamp")
+    replay = Replay(
+        warehouse.path("landing.replayed_matches"),
+        restarts,
+        payments=Feed(paid, "kafka_timestamp"),
+        entries=Feed(listed, "ingestion_timestamp"),
+    )
+    table = tables.REPLAYED_MATCHES
+    pair = ("run_number", "transaction_id", "watchlist_id")
+    found = warehouse.versioned(table, "run_number int, transaction_id string, watchlist_id string")
+
+    def store(matches: DataFrame, batch_id: int) -> None:
+        found.append(matches.withColumn("run_number", F.lit(batch_id + 1)), batch_id)
+
+    for _ in replay.runs():
+        sides = replay.stream("payments"), replay.stream("entries")
+        match_streams(warehouse, table, *sides, Matching(), store)
+    return found.read().groupBy(*pair).agg(F.count("*").alias("match_count"))
 
 
 LATE_ROWS_IN_JOIN_SQL = f"""{STORED}, paid AS (
@@ -202,17 +199,17 @@ GROUP BY ALL"""
 
 
 def join_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Per run of the replayed watchlist match: the rows that it lost and those it must remember."""
+    """Per run of the replayed watchlist match: the rows that it lost, and all it then holds."""
     warehouse = Warehouse(spark, root)
     late_rows_in_join(spark, data_dir, warehouse.root)
     runs = progress.batches(warehouse).where(F.col("table") == tables.REPLAYED_MATCHES.name)
     return runs.selectExpr(
         "int(batch_id + 1) AS run_number",
-        "input_rows",
+        "aggregate(map_values(counters), 0L, (so_far, rows) -> so_far + rows) AS input_rows",
         "counters.late_payments",
         "counters.late_entries",
-        "state_rows_written",
-        "state_rows_removed",
+        "sum(counters.kept_payments) OVER (ORDER BY batch_id) AS payments_held",
+        "sum(counters.kept_entries) OVER (ORDER BY batch_id) AS entries_held",
     )
 
 

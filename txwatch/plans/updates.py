@@ -1,26 +1,40 @@
-"""The whole pipeline over the recorded feeds: in one go, and as a series of scheduled runs."""
+"""The whole pipeline over the recorded feeds: in one go, in runs, left running, and its upkeep."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch import tables
+from txwatch import cycle, erasure, stored, tables
+from txwatch.operators import audits, changes
 from txwatch.operators.alerts import Matching
-from txwatch.operators.skew import join_dimension
+from txwatch.operators.payments import PAYMENT_RULES
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.shared_sql import FEEDS, STORED
-from txwatch.session import in_parallel
+from txwatch.plans.upkeep import UPSERT_CARDHOLDERS_SQL, upsert_cardholders
 from txwatch.sources.kafka import recorded_topic
-from txwatch.sources.replay import instalments, release
-from txwatch.sources.watchlist_files import restore_files
+from txwatch.sources.replay import Feed, Replay
+from txwatch.sources.watchlist_files import restore_files, with_file_arrival
+from txwatch.storage.scratch import materialize
 from txwatch.storage.warehouse import Warehouse
+from txwatch.streaming import merges
+from txwatch.streaming.layers import Rules
 from txwatch.streaming.outbox import FRAUD_MAIL, HIGH_VALUE_MAIL
 from txwatch.streaming.pipeline import Pipeline
+from txwatch.streaming.runner import LiveWarehouse
 from txwatch.streaming.transports import DryRun, Transport
 
+# Replays cut the recorded feeds after two of their four days, and report at the end of the last.
+MIDWAY = (datetime(2025, 3, 19, tzinfo=UTC),)
+END_OF_FEEDS = datetime(2025, 3, 21, tzinfo=UTC)
+
+STRICT_RULES = tuple(replace(rule, action="drop") for rule in PAYMENT_RULES)
+
+_NOTHING_IS_LATE = Matching(lateness=None)
+
 # The table that each job of the pipeline fills.
 DATASETS = {
     "ingest_transaction_messages": tables.RAW_MESSAGES,
@@ -34,6 +48,16 @@ DATASETS = {
     "fraud_notification_sink": FRAUD_MAIL.deliveries,
     "high_value_notification_sink": HIGH_VALUE_MAIL.deliveries,
 }
+_DATASETS_OF_CUSTOMERS = {
+    "cardholders": tables.CARDHOLDERS,
+    "ingest_transaction_messages": tables.RAW_MESSAGES,
+    "quarantine_transactions": tables.QUARANTINE,
+    "clean_transactions": tables.PAYMENTS,
+    "fraud_alerts": tables.FRAUD_ALERTS,
+    "high_value_alerts": tables.HIGH_VALUE_ALERTS,
+    "fraud_notification_sink": FRAUD_MAIL.deliveries,
+    "high_value_notification_sink": HIGH_VALUE_MAIL.deliveries,
+}
 
 
 def full_update(
@@ -45,10 +69,7 @@ def full_update(
     each layer would find.
     """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
-    landing = warehouse.path("landing.watchlist")
-    restore_files(data.read("watchlist_lines"), landing)
-    pipeline = Pipeline(warehouse, transport or DryRun(data.read("mailbox_faults")))
-    pipeline.update(data.topic(), landing, data.cardholders())
+    _update(Pipeline(warehouse, transport or _dry_run(data)), data)
     labelled = {(dataset, table.layer): table for dataset, table in DATASETS.items()}
     return warehouse.row_counts(labelled, "dataset", "layer")
 
@@ -75,35 +96,29 @@ SELECT * FROM ({STORED}
 
 
 def incremental_update(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    cuts: Sequence[datetime] = (datetime(2025, 3, 19, tzinfo=UTC),),
+    spark: SparkSession, data_dir: str, root: str | None = None, cuts: Sequence[datetime] = MIDWAY
 ) -> DataFrame:
     """Replay the feeds as scheduled runs, and show the alerts that each run appended.
 
     One run happens at each of the `cuts`, one when everything has arrived, and a last one finds
-    nothing new. No row counts as late. The replay keeps its layers in `<root>/replay/updates`,
-    apart from those of real updates.
+    nothing new. Each later call on the same root is one more run, for what the feeds have gained.
+    No row counts as late. The replay keeps its layers in `<root>/replay/updates`, apart from those
+    of real updates.
     """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root and f"{root}/replay/updates")
-    landing = warehouse.path("landing")
-    pipeline = Pipeline(warehouse, matching=Matching(lateness=None), counts_traffic=False)
-    columns = "run_number int, alert_id string, alert_type string, alert_count bigint"
-    appended = warehouse.versioned(tables.REPLAYED_ALERTS, columns)
-    messages = instalments(data.read("card_messages"), "kafka_timestamp", cuts)
-    files = instalments(_with_file_arrival(data.read("watchlist_lines")), "file_landed_at", cuts)
-    for run in range(1, len(messages) + 2):
-        if run <= len(messages):
-            topic, _ = in_parallel(
-                spark,
-                partial(release, recorded_topic(messages[run - 1]), f"{landing}/topic", run),
-                partial(restore_files, files[run - 1], f"{landing}/watchlist"),
-            )
-        pipeline.update(topic, f"{landing}/watchlist", data.cardholders())
-        new_alerts = _alerts_beyond(warehouse, appended.read())
-        appended.append(new_alerts.withColumn("run_number", F.lit(run)), version=run)
-    return appended.read()
+    pipeline = Pipeline(warehouse, matching=_NOTHING_IS_LATE, counts_traffic=False)
+    feeds, idle_run = _ReplayedFeeds(data, warehouse, cuts), len(cuts) + 2
+
+    def update(run: int) -> None:
+        pipeline.update(feeds.topic, feeds.watchlist_folder, data.cardholders())
+        _note_new_alerts(warehouse, run)
+
+    for instalment in feeds.land():
+        update(instalment + (instalment >= idle_run))
+        if instalment + 1 == idle_run:
+            update(idle_run)
+    by_id = warehouse.read(tables.REPLAYED_ALERTS).groupBy("run_number", "alert_id", "alert_type")
+    return by_id.agg(F.sum("alert_count").alias("alert_count"))
 
 
 INCREMENTAL_UPDATE_SQL = f"""{FEEDS}, files AS (
@@ -123,15 +138,164 @@ SELECT if(complete_at < '2025-03-19', 1, 2) AS run_number, alert_id, alert_type,
 FROM alerts GROUP BY ALL"""
 
 
-def _with_file_arrival(lines: DataFrame) -> DataFrame:
-    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("file_landed_at"))
-    return join_dimension(lines, files, "file_name", spread_by=["line_number"])
+def continuous_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    interval: timedelta = timedelta(milliseconds=500),
+    cuts: Sequence[datetime] = MIDWAY,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Leave every layer running while the feeds arrive in waves, and show each wave's alerts.
+
+    After the first wave the customers' changes are merged in, and the running jobs pick them up.
+    """
+    data = Inputs(spark, data_dir)
+    with LiveWarehouse(spark, root and f"{root}/replay/waves", interval) as live:
+        feeds = _ReplayedFeeds(data, live, cuts)
+        Pipeline(live, transport or _dry_run(data), matching=_NOTHING_IS_LATE).update(
+            feeds.topic,
+            feeds.watchlist_folder,
+            lambda: stored.cardholders(live) or data.cardholders(),
+        )
+        for wave in feeds.land():
+            live.drain()
+            _note_new_alerts(live, wave)
+            upsert_cardholders(spark, data_dir, live.root)
+    return live.read(tables.REPLAYED_ALERTS).withColumnRenamed("run_number", "wave")
+
+
+CONTINUOUS_ALERTS_SQL = f"""{FEEDS}, files AS (
+    SELECT file_name, timezone('UTC', min(landed_at)) AS file_landed_at FROM lines GROUP BY ALL
+), customers AS (
+    SELECT 1 AS wave, * FROM cardholders
+    UNION ALL BY NAME SELECT 2 AS wave, * FROM ({UPSERT_CARDHOLDERS_SQL})
+), alerts AS (
+    SELECT wave, 'ALERT-' || transaction_id AS alert_id, email AS customer_email,
+        'HIGH_VALUE_TRANSACTION' AS alert_type, kafka_timestamp AS complete_at
+    FROM accepted JOIN customers USING (customer_id) WHERE amount > transaction_limit
+    UNION ALL
+    SELECT wave, 'FRAUD-' || transaction_id || '-' || card_number, email, 'FRAUD_WATCHLIST_MATCH',
+        greatest(kafka_timestamp, file_landed_at)
+    FROM accepted JOIN customers USING (customer_id)
+    JOIN lines ON card_number = upper(watchlist_id) JOIN files USING (file_name)
+)
+SELECT * EXCLUDE (complete_at), count(*) AS alert_count
+FROM alerts WHERE wave = if(complete_at < '2025-03-19', 1, 2) GROUP BY ALL"""
+
+
+def monitoring_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    as_of: datetime = END_OF_FEEDS,
+    cuts: Sequence[datetime] = MIDWAY,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """A whole day on one root: customer changes, the day's updates, and then its reports.
+
+    Shows for each widget and for the fraud rings their rows and the sum of their main figure.
+    """
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    data.lend_to(warehouse)
+    cardholders = materialize(upsert_cardholders(spark, data_dir, warehouse.root))
+    pipeline = Pipeline(warehouse, transport or _dry_run(data), matching=_NOTHING_IS_LATE)
+    feeds = _ReplayedFeeds(data, warehouse, cuts)
+    for _ in feeds.land():
+        pipeline.update(feeds.topic, feeds.watchlist_folder, cardholders)
+    return cycle.close_day(pipeline, cardholders, as_of)
+
+
+def reprocess_history(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    rules: Rules = STRICT_RULES,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Update, then rebuild silver and gold under other quality rules, and count what changed.
+
+    By default the rule on amounts now drops what it used to warn about. Nobody is emailed twice.
+    """
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    pipeline = Pipeline(warehouse, transport or _dry_run(data))
+    _update(pipeline, data)
+    before = {dataset: warehouse.read(table) for dataset, table in DATASETS.items()}
+    pipeline.rebuild(rules, data.cardholders())
+    differences = (
+        audits.difference(before[name], warehouse.read(table)).selectExpr(f"'{name}' dataset", "*")
+        for name, table in DATASETS.items()
+    )
+    return reduce(DataFrame.union, differences)
+
+
+def erase_customers(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    customers: DataFrame | None = None,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Update, then erase some `customers` from every layer, and count what went and what stays.
+
+    By default they are those whose last change deleted them. Their former files are then listed
+    by `tables --superseded`, for the retention job to remove.
+    """
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
+    if customers is None:
+        versions = changes.cardholder_versions(data.read("cardholder_updates"))
+        customers = changes.latest_cardholders(versions).where("is_deleted")
+    merges.load_cardholders(warehouse, data.cardholders())
+    _update(Pipeline(warehouse, transport or _dry_run(data), quarantines=True), data)
+    shown = {(dataset,): table for dataset, table in _DATASETS_OF_CUSTOMERS.items()}
+    before = materialize(warehouse.row_counts(shown, "dataset").toDF("dataset", "rows_before"))
+    erasure.erase(warehouse, customers)
+    return before.join(warehouse.row_counts(shown, "dataset"), "dataset").selectExpr(
+        "dataset", "rows_before - row_count AS erased_rows", "row_count AS remaining_rows"
+    )
+
+
+class _ReplayedFeeds:
+    """Both recorded feeds as a `topic` and a `watchlist_folder` that fill in instalments."""
+
+    def __init__(self, data: Inputs, warehouse: Warehouse, cuts: Sequence[datetime]) -> None:
+        lines = data.read("watchlist_lines")
+        self._replay = Replay(
+            warehouse.path("landing"),
+            cuts,
+            topic=Feed(recorded_topic(data.read("card_messages")), "timestamp"),
+            lines=Feed(with_file_arrival(lines), "file_landed_at"),
+        )
+        self.topic = self._replay.stream("topic")
+        self.watchlist_folder = warehouse.path("landing.watchlist")
+        warehouse.files.make_folder(self.watchlist_folder)
+
+    def land(self) -> Iterator[int]:
+        """Land each instalment, then give its number."""
+        for run in self._replay.runs():
+            restore_files(self._replay.instalment("lines", run), self.watchlist_folder)
+            yield run
+
+
+def _dry_run(data: Inputs) -> Transport:
+    return DryRun(data.read("mailbox_faults"))
+
+
+def _update(pipeline: Pipeline, data: Inputs) -> None:
+    warehouse = pipeline.warehouse
+    landing = warehouse.path("landing.watchlist")
+    data.lend_to(warehouse)
+    restore_files(data.read("watchlist_lines"), landing)
+    pipeline.update(data.topic(), landing, stored.cardholders(warehouse) or data.cardholders())
 
 
-def _alerts_beyond(warehouse: Warehouse, accounted_for: DataFrame) -> DataFrame:
-    """Per alert id: how many more rows the alert tables hold than `accounted_for` adds up to."""
-    alert = ["alert_id", "alert_type"]
-    balance = accounted_for.select(*alert, -F.col("alert_count")).toDF(*alert, "rows")
+def _note_new_alerts(warehouse: Warehouse, run: int) -> None:
+    """Put down to a run the alerts that the tables hold beyond those of earlier runs."""
+    alert = ["alert_id", "customer_email", "alert_type"]
+    columns = f"run_number int, {', '.join(f'{name} string' for name in alert)}, alert_count bigint"
+    noted = warehouse.versioned(tables.REPLAYED_ALERTS, columns)
+    balance = noted.read().select(*alert, -F.col("alert_count")).toDF(*alert, "rows")
     for table in (tables.FRAUD_ALERTS, tables.HIGH_VALUE_ALERTS):
         balance = balance.union(warehouse.read(table).select(*alert, F.lit(1)))
-    return balance.groupBy(*alert).agg(F.sum("rows").alias("alert_count")).where("alert_count > 0")
+    counts = balance.groupBy(*alert).agg(F.sum("rows").alias("alert_count"))
+    noted.append(counts.where("alert_count > 0").withColumn("run_number", F.lit(run)))

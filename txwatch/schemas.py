@@ -21,6 +21,14 @@ def _schema(*leading: StructField, **columns: DataType) -> StructType:
 # A record's place in the topic. Transaction ids repeat; this pair does not.
 POSITION = ("kafka_partition", "kafka_offset")
 
+# The columns that say when a job handled a row, and so differ from run to run.
+PROCESSING_TIMES = (
+    "ingestion_timestamp",
+    "bronze_ingestion_timestamp",
+    "silver_ingestion_timestamp",
+    "alert_timestamp",
+)
+
 # The kinds of thing that take part in a payment, and the column that names each.
 ENTITY_COLUMNS = {
     "CARD": "card_number",
@@ -122,4 +130,43 @@ ARCHIVED_TABLES = {
         failing_attempts=IntegerType(),
         reply_text=StringType(),
     ),
+    "message_corrections": _schema(
+        correction_id=LongType(),
+        kafka_partition=IntegerType(),
+        kafka_offset=LongType(),
+        sent_at=TimestampType(),
+        corrected_value=BinaryType(),
+    ),
 }
+
+
+def _texts(*names: str) -> list[StructField]:
+    return [StructField(name, StringType()) for name in names]
+
+
+_ALERT = _schema(
+    *_texts("alert_id", "alert_type"),
+    StructField("alert_timestamp", TimestampType()),
+    *_texts("transaction_id", "customer_id", "customer_email", "customer_name"),
+)
+FRAUD_ALERT = _schema(
+    *_ALERT,
+    PAYMENT["card_number"],
+    PAYMENT["amount"],
+    *_texts("currency", "merchant_id", "merchant_name", "merchant_category", "transaction_type"),
+    *_texts("payment_channel", "device_id", "transaction_city", "transaction_country"),
+    StructField("transaction_timestamp", TimestampType()),
+    *_texts("watchlist_id", "watch_type", "risk_level", "action"),
+    *_texts("reason_code", "reason_description"),
+    StructField("watchlist_effective_from", TimestampType()),
+    *_texts("reported_by", "watchlist_city", "watchlist_country"),
+)
+HIGH_VALUE_ALERT = _schema(
+    *_ALERT,
+    StructField("transaction_amount", DoubleType()),
+    CARDHOLDER["transaction_limit"],
+    *_texts("currency", "merchant_name", "merchant_category", "transaction_type"),
+    *_texts("payment_channel", "city", "country"),
+    PAYMENT["is_international"],
+    *_texts("transaction_timestamp", "status"),
+)

@@ -1,14 +1,25 @@
-"""Replaying an archived feed in instalments, to see what scheduled runs would have done."""
+"""Replaying archived feeds in instalments, to see what scheduled runs would have done."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial, reduce
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txwatch.session import in_parallel
 from txwatch.storage.files import Files
 
 
+class Feed(NamedTuple):
+    """A feed's rows, and the column that says when each arrived."""
+
+    rows: DataFrame
+    arrival: str
+
+
 def instalments(rows: DataFrame, arrival: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """The rows that arrive before the first cut, between each two cuts, and from the last on."""
     parts = []
@@ -18,13 +29,58 @@ def instalments(rows: DataFrame, arrival: str, cuts: Sequence[datetime]) -> list
     return [*parts, rows]
 
 
-def release(rows: DataFrame, folder: str, number: int) -> DataFrame:
-    """Land an instalment in a folder, unless it is there already, and stream the folder.
+class Replay:
+    """Lands feeds in a folder, one instalment of each per run.
 
-    An empty instalment still lands as a file, so each one makes exactly one micro-batch.
+    An empty instalment still lands as a file, so each run makes exactly one micro-batch.
     """
-    instalment = f"{folder}/instalment-{number}"
-    if not Files(rows.sparkSession, folder).glob(f"{instalment}/part-*"):
-        rows.write.mode("append").parquet(instalment)
-    reader = rows.sparkSession.readStream.schema(rows.schema)
-    return reader.parquet(folder, recursiveFileLookup=True)
+
+    def __init__(self, folder: str, cuts: Sequence[datetime], **feeds: Feed) -> None:
+        self._spark = next(iter(feeds.values())).rows.sparkSession
+        self._files = Files(self._spark, folder)
+        self._folder, self._cuts, self._feeds = folder, cuts, feeds
+
+    def runs(self) -> Iterator[int]:
+        """Land each run's rows, then give its number: one run per cut, and one for the rest.
+
+        A folder that was used before gives its last run again, in case that was interrupted, and
+        goes on from there. Rows that the feeds have gained since then make one more run.
+        """
+        last = max(len(self._landed(name)) for name in self._feeds)
+        scheduled = len(self._cuts) + 1
+        for run in range(max(last, 1), max(last, scheduled) + 1):
+            self._land(run, is_resumed=bool(last))
+            yield run
+        if last and not all(self._unlanded(name, run + 1).isEmpty() for name in self._feeds):
+            self._land(run + 1, is_resumed=True)
+            yield run + 1
+
+    def stream(self, name: str) -> DataFrame:
+        """A feed's rows as they land."""
+        reader = self._spark.readStream.schema(self._feeds[name].rows.schema)
+        return reader.parquet(f"{self._folder}/{name}/instalment-*")
+
+    def instalment(self, name: str, run: int) -> DataFrame:
+        """The rows of a feed that one run landed."""
+        reader = self._spark.read.schema(self._feeds[name].rows.schema)
+        return reader.parquet(f"{self._folder}/{name}/instalment-{run}")
+
+    def _land(self, run: int, is_resumed: bool) -> None:
+        def land(name: str) -> None:
+            if is_resumed:
+                rows = self._unlanded(name, run)
+            else:
+                rows = instalments(*self._feeds[name], self._cuts)[run - 1]
+            draft = f"{self._folder}/{name}/_draft-{uuid4().hex}"
+            rows.write.parquet(draft)
+            self._files.commit(draft, f"{self._folder}/{name}/instalment-{run}")
+
+        if behind := [name for name in self._feeds if len(self._landed(name)) < run]:
+            in_parallel(self._spark, *(partial(land, name) for name in behind))
+
+    def _landed(self, name: str) -> list[str]:
+        return self._files.glob(f"{self._folder}/{name}/instalment-*")
+
+    def _unlanded(self, name: str, run: int) -> DataFrame:
+        due = reduce(DataFrame.union, instalments(*self._feeds[name], self._cuts)[:run])
+        return due.exceptAll(self._spark.read.schema(due.schema).parquet(*self._landed(name)))

@@ -4,10 +4,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from txwatch.functions.columns import once
-from txwatch.functions.json_objects import parse_object
 from txwatch.operators.skew import join_dimension
 from txwatch.session import default_settings, shuffle_partitions
 from txwatch.storage.files import Files
@@ -36,20 +33,11 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_typed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The entries under a growing folder with the columns of `schema`, and their `source_file`.
-
-    For looking at fields that the pipeline only rescues. What does not fit the schema is null.
-    """
-    lines = stream_lines(spark, folder).withColumn("entry", once(parse_object("line_text", schema)))
-    return lines.where("entry IS NOT NULL").select("entry.*", "source_file")
-
-
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write rows of `watchlist_lines` out as their files, except those that are there already.
 
     Spark names the files that it writes, so the original name goes on the folder around them:
-    `<folder>/file_name=<name>/part-*`.
+    `<folder>/file_name=_<name>/part-*`. The underscore keeps an empty name from reading as null.
     """
     spark = lines.sparkSession
     if Files(spark, folder).exists(folder):
@@ -59,7 +47,8 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         lines = join_dimension(lines, landed, "file_name", "left_anti", spread_by=["line_number"])
     part = F.floor(F.col("line_number") / _LINES_PER_PART)
     (
-        lines.repartition(shuffle_partitions(spark), "file_name", part)
+        lines.withColumn("file_name", F.concat(F.lit("_"), "file_name"))
+        .repartition(shuffle_partitions(spark), "file_name", part)
         .sortWithinPartitions("file_name", "line_number")
         .select("file_name", "line_text")
         .write.partitionBy("file_name")
@@ -68,11 +57,17 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     )
 
 
+def with_file_arrival(lines: DataFrame) -> DataFrame:
+    """Add to rows of `watchlist_lines` the earliest time of their file, `file_landed_at`."""
+    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("file_landed_at"))
+    return join_dimension(lines, files, "file_name", spread_by=["line_number"])
+
+
 def file_name(source_file: Column | str) -> Column:
     """The name that the sender gave a file, whether it landed directly or was restored."""
     path = _percent_decoded(source_file)
-    restored = F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1)
-    return F.when(restored != "", _percent_decoded(restored)).otherwise(
+    restored = F.regexp_extract(path, "/file_name=(_[^/]*)/[^/]+$", 1)
+    return F.when(restored != "", _percent_decoded(F.substr(restored, F.lit(2)))).otherwise(
         F.substring_index(path, "/", -1)
     )
 

@@ -22,15 +22,25 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match, sorted."""
+    def glob(self, pattern: str, written_until: int | None = None) -> list[str]:
+        """The paths that match, sorted; optionally only those up to a time in milliseconds."""
         matches = self._system.globStatus(self._path(pattern)) or []
+        if written_until is not None:
+            matches = (match for match in matches if match.getModificationTime() <= written_until)
         return sorted(match.getPath().toString() for match in matches)
 
+    def newest_change(self, pattern: str) -> int:
+        """When the newest path that matches was written, in milliseconds; 0 if none does."""
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return max((match.getModificationTime() for match in matches), default=0)
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def make_temporary_folder(self, parent: str) -> str:
         """Create a new, uniquely named folder that goes away when this application ends."""
         folder = f"{parent.rstrip('/')}/txwatch-{uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return self.qualified(folder)
 
@@ -43,11 +53,15 @@ class Files:
 
     def create_json(self, path: str, content: Any) -> None:
         """Write a new file, which appears whole or not at all."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+        self.commit(draft, path)
+
+    def commit(self, draft: str, path: str) -> None:
+        """Give a file or folder that was just written its final name, which must be free."""
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(path)

@@ -1,19 +1,21 @@
 """Parquet tables that change in numbered, all-or-nothing steps.
 
-Plain Parquet has no atomic overwrite and no merge. Here every write goes to a folder of its own,
-`version=<number>/write=<id>`, and counts only once Spark has marked that folder successful. A job
-that dies half way therefore harms nothing, a replayed micro-batch finds its version and writes
-nothing, and no stored file is ever changed or removed.
+Plain Parquet has no atomic overwrite and no merge. Here every write goes to a hidden folder that is
+renamed to `version=<number>/write=<id>` when it is complete. A job that dies half way therefore
+harms nothing, a replayed micro-batch finds its version and writes nothing, and no stored file is
+ever changed or removed. Like Spark's checkpoints, this needs a file system that renames atomically.
 """
 
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from txwatch.operators.skew import join_dimension, whole_row
 from txwatch.storage.files import Files
@@ -21,15 +23,27 @@ from txwatch.storage.files import Files
 # Readers resolve at most this many upserts; the next one rewrites the table in full.
 UPSERTS_PER_COMPACTION = 24
 
-_MARKER = re.compile(r"(.*/version=(\d+)/write=(full|part)-\w+)/_SUCCESS")
+_WRITE = re.compile(r".*/version=(\d+)/write=(\d+)-(full|part)")
+
+
+class Buckets(NamedTuple):
+    """Partitions by a hash of one column, so that looking up a few values reads few files."""
+
+    column: str
+    count: int
+
+    def of(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.count)).cast("int").alias("bucket")
 
 
 class _Write(NamedTuple):
     version: int
+    serial: int
     is_full: bool
     folder: str
 
 
+@dataclass(frozen=True)
 class VersionedTable:
     """A table with one writer. With a `key`, a later write replaces the rows of its keys.
 
@@ -37,19 +51,31 @@ class VersionedTable:
     exists. Without one they write the next version.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.key = list(key)
-        self._files = Files(spark, path)
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: Sequence[str] = ()
+    buckets: Buckets | None = None
+    only_buckets: Sequence[int] | None = None
 
     def versions(self) -> list[int]:
         """The versions that are completely written, in order."""
         return [write.version for write in self._writes()]
 
+    def near(self, rows: DataFrame, column: str | None = None) -> Self:
+        """This table, for reading only the buckets into which some rows fall. Scans them now."""
+        touched = rows.select(self.buckets.of(column or self.buckets.column)).distinct().collect()
+        return replace(self, only_buckets=[row.bucket for row in touched])
+
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """Those of some rows whose value of the bucket column no earlier version holds."""
+        if not any(version < before for version in self.versions()):
+            return rows
+        column = self.buckets.column
+        # The stored side is by far the larger, so it is cut down before it is joined against.
+        seen = self.near(rows).read(before).select(column).join(rows, column, "left_semi")
+        return rows.join(seen, column, "left_anti")
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
         writes = _in_effect([w for w in self._writes() if before is None or w.version < before])
@@ -82,6 +108,11 @@ class VersionedTable:
         else:
             self.append(rows, version)
 
+    def amend(self, rows: DataFrame) -> None:
+        """Replace the rows without using up a version, which the table's job may need next."""
+        if writes := self._writes():
+            self._commit(rows, writes[-1].version, "full", writes)
+
     def replacement_folder(self) -> str | None:
         """The plain Parquet folder that holds all rows, if the table was last replaced whole."""
         writes = self._writes()
@@ -92,29 +123,41 @@ class VersionedTable:
         writes = self._writes()
         return [write.folder for write in writes[: len(writes) - len(_in_effect(writes))]]
 
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.path)
+
     def _write(self, rows: DataFrame, version: int | None, extent: str) -> None:
-        written = self.versions()
+        writes = self._writes()
         if version is None:
-            version = max(written, default=-1) + 1
-        if version in written:
-            return
-        (
-            rows.select(*self.schema.names)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/version={version}/write={extent}-{uuid4().hex}")
-        )
+            version = writes[-1].version + 1 if writes else 0
+        if all(write.version != version for write in writes):
+            self._commit(rows, version, extent, writes)
+
+    def _commit(self, rows: DataFrame, version: int, extent: str, earlier: list[_Write]) -> None:
+        rows = rows.select(*map(_quoted, self.schema.names))
+        serial = max((write.serial for write in earlier), default=-1) + 1
+        folder = f"{self.path}/version={version}"
+        writer, draft = rows.write, f"{folder}/_draft-{uuid4().hex}"
+        if self.buckets:
+            dealt = rows.select("*", self.buckets.of(self.buckets.column))
+            writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.parquet(draft)
+        self._files.commit(draft, f"{folder}/write={serial}-{extent}")
 
     def _writes(self) -> list[_Write]:
-        markers = self._files.glob(f"{self.path}/version=*/write=*/_SUCCESS")
-        parts = (_MARKER.fullmatch(marker).groups() for marker in markers)
-        return sorted(_Write(int(n), extent == "full", folder) for folder, n, extent in parts)
+        found = map(_WRITE.fullmatch, self._files.glob(f"{self.path}/version=*/write=*"))
+        return sorted(_Write(int(at[1]), int(at[2]), at[3] == "full", at[0]) for at in found)
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("version", LongType())])
-        reader = self.spark.read.schema(schema)
+        schema = StructType(list(self.schema)).add("version", "long")
+        reader = self.spark.read.schema(schema.add("bucket", "integer") if self.buckets else schema)
         if writes:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*(write.folder for write in writes)).drop("write")
+        rows = reader.parquet(*(write.folder for write in writes))
+        if self.only_buckets is not None:
+            rows = rows.where(F.col("bucket").isin(self.only_buckets))
+        return rows.select(*map(_quoted, self.schema.names), "version")
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         # Inside a struct, a null key equals itself.
@@ -127,3 +170,7 @@ class VersionedTable:
 def _in_effect(writes: list[_Write]) -> list[_Write]:
     last_full = max((index for index, write in enumerate(writes) if write.is_full), default=0)
     return writes[last_full:]
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

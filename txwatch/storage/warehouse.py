@@ -1,26 +1,45 @@
 """One storage root that holds named tables and the progress of the jobs that fill them."""
 
-from collections.abc import Callable, Mapping
+import json
+import logging
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
-from typing import Any
+from hashlib import sha256
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from txwatch.session import shuffle_partitions
 from txwatch.storage.files import Files
 from txwatch.storage.scratch import scratch_folder
-from txwatch.storage.versioned import VersionedTable
+from txwatch.storage.versioned import Buckets, VersionedTable
+
+_LOG = logging.getLogger(__name__)
+
+_MAX_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, as `layer.table`, what it holds, and the key by which it is upserted."""
+    """A table's name, as `layer.table`, and what it holds.
+
+    Attributes:
+        key: the columns by which it is upserted.
+        bucket_by: the column by whose hash it is partitioned, for lookups.
+        is_derived: whether a rebuild of the pipeline makes it anew.
+        grows: whether later writes may add columns.
+    """
 
     name: str
     comment: str
     key: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    is_derived: bool = False
+    grows: bool = False
 
     @property
     def layer(self) -> str:
@@ -34,54 +53,75 @@ class Table:
 class Warehouse:
     """Tables live in `<root>/<layer>/<table>`. Without a root they last until the session ends.
 
-    A table and its job's checkpoint belong together: move or expire the root as a whole.
+    A table and its job's checkpoint belong together: move or expire the root as a whole. After a
+    rebuild, the derived tables and their checkpoints live under `<root>/rebuilds/<name>`.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, rebuild: dict | None = None
+    ) -> None:
         root = root or scratch_folder(spark)
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
+        self._unfinished_rebuild = rebuild
 
     def __contains__(self, table: Table) -> bool:
-        return self.files.exists(self._pin_path(f"tables.{table.name}"))
+        return bool(self._definitions(table))
 
     def tables(self) -> list[Table]:
         """Every table that a job has created here."""
-        definitions = map(self.files.read_json, self.files.glob(self._pin_path("tables.*.*")))
-        return [Table(d["name"], d["comment"], tuple(d["key"])) for d in definitions]
+        paths = self.files.glob(f"{self.root}/meta/tables/*/*.json")
+        described = (self.files.read_json(path)["table"] for path in paths)
+        known = dict.fromkeys(Table(**table | {"key": tuple(table["key"])}) for table in described)
+        return [table for table in known if table in self]
 
     def path(self, name: str) -> str:
         """The folder of a dotted name."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def pinned(self, name: str, choose: Callable[[], Any]) -> Any:
-        """The value stored under this name. The first call chooses it."""
-        path = self._pin_path(name)
+    def folder(self, table: Table, meta: str | None = None) -> str:
+        """The folder of a table's rows, or of one kind of facts about it, such as checkpoints."""
+        rebuild = table.is_derived and self.last_rebuild()
+        home = f"{self.root}/rebuilds/{rebuild['name']}" if rebuild else self.root
+        below = f"meta/{meta}/{table.name}" if meta else table.name.replace(".", "/")
+        return f"{home}/{below}"
+
+    def pinned(self, name: str, choose: Callable[[], Any], of: Table | None = None) -> Any:
+        """The value stored under this name, for the root or `of` a table; chosen just once."""
+        path = f"{self.folder(of, 'pins') if of else self.path('meta')}/{name}.json"
         if self.files.exists(path):
             return self.files.read_json(path)
         value = choose()
         self.files.create_json(path, value)
         return value
 
-    def declare(self, table: Table, schema: StructType, versioned: bool = False) -> StructType:
-        """Record a table's columns on first use, and refuse other columns ever after."""
+    def declare(self, table: Table, schema: StructType, versioned: bool = False) -> dict:
+        """Record a table's columns on first use, and refuse others unless it `grows` by them."""
         plain = StructType([StructField(f.name, f.dataType) for f in schema]).toNullable()
-        definition = {**asdict(table), "versioned": versioned, "schema": plain.jsonValue()}
-        first = self.pinned(f"tables.{table.name}", lambda: definition)
-        stored = StructType.fromJson(first["schema"])
-        if stored != plain:
-            raise ValueError(
-                f"{table.name} is stored as {stored.simpleString()}, not {plain.simpleString()}"
-            )
-        return plain
+        if table in self:
+            definition = self._definition(table)
+            stored = StructType.fromJson(definition["schema"])
+            if stored == plain:
+                return definition
+            if not table.grows or plain[: len(stored)] != stored:
+                raise ValueError(
+                    f"{table.name} is stored as {stored.simpleString()}, not {plain.simpleString()}"
+                )
+        definition = {
+            "table": asdict(table),
+            "versioned": versioned,
+            "buckets": min(shuffle_partitions(self.spark), _MAX_BUCKETS),
+            "schema": plain.jsonValue(),
+        }
+        self.files.create_json(f"{self.folder(table, 'tables')}/{len(plain):06d}.json", definition)
+        return definition
 
     def versioned(self, table: Table, schema: StructType | str) -> VersionedTable:
         """Open, or create, a table that batch code appends to, replaces or upserts."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        schema = self.declare(table, schema, versioned=True)
-        return VersionedTable(self.spark, self.path(table.name), schema, table.key)
+        return self._versions_of(table, self.declare(table, schema, versioned=True))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return the table."""
@@ -97,23 +137,69 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        schema, versioned = self._definition(table)
-        if versioned:
-            return VersionedTable(self.spark, self.path(table.name), schema, table.key).read()
-        return self.spark.read.schema(schema).parquet(self.path(table.name))
+        definition = self._definition(table)
+        stored = self._versions_of(table, definition)
+        if definition["versioned"]:
+            return stored.read()
+        appended = self.spark.read.schema(stored.schema).parquet(self.folder(table))
+        if rewrites := stored.versions():
+            return stored.read().union(appended.where(_written_after(rewrites[-1])))
+        return appended
 
     def stream(self, table: Table, bytes_per_batch: int | None = None) -> DataFrame:
-        """The rows of a table that a stream appends to, as a stream.
+        """The rows that are appended to a table, as a stream. Those that `rewrite` kept are not.
 
         All that is new makes one micro-batch, unless `bytes_per_batch` cuts it into several.
         """
-        schema, versioned = self._definition(table)
-        if versioned:
-            raise ValueError(f"{table.name} is written in versions and cannot be streamed")
-        reader = self.spark.readStream.schema(schema)
+        definition, folder = self._definition(table), self.folder(table)
+        stored = self._versions_of(table, definition)
+        reader = self.spark.readStream.schema(stored.schema)
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(self.path(table.name))
+        if definition["versioned"]:
+            rows = reader.parquet(f"{folder}/version=*/write=*-part", recursiveFileLookup=True)
+            rewritten_at = self.files.newest_change(f"{folder}/version=*/write=*-full/*")
+        else:
+            rows, rewritten_at = reader.parquet(folder), max(stored.versions(), default=0)
+        return rows.where(_written_after(rewritten_at)) if rewritten_at else rows
+
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Make these a table's only rows, while its job is at rest. The job can then go on.
+
+        Jobs that stream the table must have caught up, since they never see these rows.
+        """
+        definition = self._definition(table)
+        stored = self._versions_of(table, definition)
+        # The version of a streamed table's rewrite says up to when it stands for the files.
+        up_to = self.files.newest_change(f"{self.folder(table)}/part-*")
+        if definition["versioned"] or up_to <= max(stored.versions(), default=-1):
+            stored.amend(rows)
+        else:
+            stored.replace(rows, up_to)
+
+    def rewritten_folder(self, table: Table) -> str | None:
+        """The Parquet folder of the rows that the last `rewrite` of a streamed table kept."""
+        return self._versions_of(table, self._definition(table)).replacement_folder()
+
+    def last_rebuild(self) -> dict | None:
+        """The `name` and `settings` of the rebuild that the derived tables come from."""
+        if self._unfinished_rebuild:
+            return self._unfinished_rebuild
+        finished = self.files.glob(f"{self.root}/meta/rebuilds/*.json")
+        return self.files.read_json(finished[-1]) if finished else None
+
+    @contextmanager
+    def rebuilding(self, settings: dict) -> Iterator[Self]:
+        """This warehouse without its derived tables. Those made in the block then replace them.
+
+        Readers see the old tables until then. A block that failed is resumed by the next one with
+        the same settings.
+        """
+        number = f"{len(self.files.glob(f'{self.root}/meta/rebuilds/*.json')):06d}"
+        digest = sha256(json.dumps(settings).encode()).hexdigest()[:12]
+        rebuild = {"name": f"{number}-{digest}", "settings": settings}
+        yield Warehouse(self.spark, self.root, rebuild)
+        self.files.create_json(f"{self.root}/meta/rebuilds/{number}.json", rebuild)
 
     def row_counts(self, tables: Mapping[tuple[str, ...], Table], *labels: str) -> DataFrame:
         """One row per table: its key in `tables`, under the names in `labels`, and `row_count`."""
@@ -128,42 +214,64 @@ class Warehouse:
     def publish(self, database: str) -> None:
         """Enter tables in Spark's catalog for other tools, `gold.x` as `<database>.gold_x`.
 
-        That is possible for those that are one Parquet folder: the tables that a stream appends
-        to, and those that are replaced whole, which must be published again after each change.
+        That is possible for those whose rows are all the files of one folder: the tables that are
+        only appended to, and those that are replaced whole. Publish again after each replacement.
         """
         sql = self.spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.root)}")
         for table in self.tables():
-            schema, versioned = self._definition(table)
-            folder = self.path(table.name)
-            if versioned:
-                folder = None if table.key else self.versioned(table, schema).replacement_folder()
-            if folder:
-                name, location = f"{database}.{table.sql_name}", f"LOCATION {_literal(folder)}"
+            definition, name = self._definition(table), f"{database}.{table.sql_name}"
+            stored = self._versions_of(table, definition)
+            if not definition["versioned"]:
+                folder = None if stored.versions() else self.folder(table)
+            elif table.key or table.grows or table.bucket_by:
+                folder = None
+            else:
+                only_appended = None if stored.superseded_folders() else self.folder(table)
+                folder = stored.replacement_folder() or only_appended
+            if folder and self.files.exists(folder):
+                location = f"LOCATION {_literal(folder)}"
                 sql(
-                    f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+                    f"CREATE TABLE IF NOT EXISTS {name} ({stored.schema.toDDL()}) USING parquet "
+                    f"OPTIONS (recursiveFileLookup {definition['versioned']}) "
                     f"COMMENT {_literal(table.comment)} {location}"
                 )
                 sql(f"ALTER TABLE {name} SET {location}")
+            elif self.spark.catalog.tableExists(name):
+                _LOG.warning("%s is out of date; read %s through the warehouse", name, table.name)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no table needs any more. Nothing here ever removes them."""
-        definitions = {table: self._definition(table) for table in self.tables()}
-        return [
-            folder
-            for table, (schema, versioned) in definitions.items()
-            if versioned
-            for folder in self.versioned(table, schema).superseded_folders()
-        ]
-
-    def _definition(self, table: Table) -> tuple[StructType, bool]:
-        if table not in self:
+    def superseded_paths(self) -> list[str]:
+        """The files and folders that no table needs any more. Nothing here ever removes them."""
+        paths = []
+        for table in self.tables():
+            definition, folder = self._definition(table), self.folder(table)
+            stored = self._versions_of(table, definition)
+            paths += stored.superseded_folders()
+            if not definition["versioned"] and (rewrites := stored.versions()):
+                paths += self.files.glob(f"{folder}/part-*", written_until=rewrites[-1])
+            below = table.name.replace(".", "/")
+            for pattern in (f"{self.root}/{below}", f"{self.root}/rebuilds/*/{below}"):
+                paths += [earlier for earlier in self.files.glob(pattern) if earlier != folder]
+        return paths
+
+    def _definitions(self, table: Table) -> list[str]:
+        return self.files.glob(f"{self.folder(table, 'tables')}/*.json")
+
+    def _definition(self, table: Table) -> dict:
+        if not (definitions := self._definitions(table)):
             raise LookupError(f"No job has created {table.name} under {self.root}")
-        definition = self.files.read_json(self._pin_path(f"tables.{table.name}"))
-        return StructType.fromJson(definition["schema"]), definition["versioned"]
+        return self.files.read_json(definitions[-1])
+
+    def _versions_of(self, table: Table, definition: dict) -> VersionedTable:
+        """A table that is written in versions, or the rewrites of one that a stream appends to."""
+        folder = self.folder(table) + ("" if definition["versioned"] else "_rewritten")
+        buckets = Buckets(table.bucket_by, definition["buckets"]) if table.bucket_by else None
+        schema = StructType.fromJson(definition["schema"])
+        return VersionedTable(self.spark, folder, schema, table.key, buckets)
+
 
-    def _pin_path(self, name: str) -> str:
-        return f"{self.root}/meta/{name}.json"
+def _written_after(milliseconds: int) -> Column:
+    return F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(milliseconds))
 
 
 def _literal(text: str) -> str:

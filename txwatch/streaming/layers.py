@@ -1,81 +1,114 @@
 """The jobs that fill the bronze, silver and gold tables.
 
-Each takes what is new in its input, appends to its table, stops, and returns the whole table.
+Each takes what is new in its input, appends to its table, stops, and returns the whole table. A
+`clock` replaces the processing time in what a job stores, which makes a run repeatable.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from txwatch import tables
 from txwatch.operators import alerts, screening, windows
 from txwatch.operators.alerts import Matching
+from txwatch.operators.ordered import first_of_each
 from txwatch.operators.payments import (
+    PAYMENT_RULES,
     accepted_payments,
     decode_envelope,
     recovered_payments,
     rejected_records,
     stamp,
-    without_copies,
+    with_digest,
 )
+from txwatch.operators.quality import Expectation
 from txwatch.operators.watchlist import normalize_watchlist, project_watchlist
-from txwatch.schemas import POSITION, WATCHLIST_ENTRY
-from txwatch.sources.watchlist_files import listing_in_bulk, stream_lines, stream_typed
+from txwatch.schemas import FRAUD_ALERT, HIGH_VALUE_ALERT, POSITION, WATCHLIST_ENTRY
+from txwatch.sources.watchlist_files import listing_in_bulk, stream_lines
+from txwatch.storage.scratch import cached
 from txwatch.storage.warehouse import Table, Warehouse
 from txwatch.streaming.runner import STATE_ON_HEAP, append_to_table, for_each_batch
+from txwatch.streaming.watchlist_match import match_streams
 
+# A table, or a function that reads it as it is now. Jobs call that once for each batch.
+Lookup = DataFrame | Callable[[], DataFrame]
+Rules = Sequence[Expectation]
 
-def ingest_messages(warehouse: Warehouse, topic: DataFrame) -> DataFrame:
+# Beyond this many arrival times, naming them to the Parquet reader no longer saves anything.
+_MAX_NAMED_ARRIVALS = 200
+
+
+def ingest_messages(
+    warehouse: Warehouse, topic: DataFrame, clock: datetime | None = None
+) -> DataFrame:
     """Store every record of the topic as text."""
-    records = stamp(decode_envelope(topic), "ingestion_timestamp")
+    records = stamp(decode_envelope(topic), "ingestion_timestamp", clock)
     return append_to_table(records, warehouse, tables.RAW_MESSAGES)
 
 
-def ingest_watchlist(warehouse: Warehouse, folder: str) -> DataFrame:
+def ingest_watchlist(warehouse: Warehouse, folder: str, clock: datetime | None = None) -> DataFrame:
     """Store the lines of the watchlist files that have landed in a folder."""
     with listing_in_bulk(warehouse.spark):
         lines = stream_lines(warehouse.spark, folder)
-        entries = stamp(project_watchlist(lines), "ingestion_timestamp")
+        entries = stamp(project_watchlist(lines), "ingestion_timestamp", clock)
         return append_to_table(entries, warehouse, tables.RAW_WATCHLIST)
 
 
-def ingest_typed_watchlist(warehouse: Warehouse, folder: str, schema: StructType) -> DataFrame:
-    """Store the entries of the watchlist files with the columns of a discovered schema."""
-    with listing_in_bulk(warehouse.spark):
-        entries = stream_typed(warehouse.spark, folder, schema)
-        return append_to_table(entries, warehouse, tables.TYPED_WATCHLIST)
-
-
-def clean_payments(warehouse: Warehouse, raw_messages: DataFrame) -> DataFrame:
+def clean_payments(
+    warehouse: Warehouse,
+    raw_messages: DataFrame,
+    rules: Rules = PAYMENT_RULES,
+    clock: datetime | None = None,
+) -> DataFrame:
     """Store the valid payments. The quality rules' counts go to the job's progress."""
     raw = raw_messages.withColumnRenamed("ingestion_timestamp", "bronze_ingestion_timestamp")
-    payments = stamp(accepted_payments(raw), "silver_ingestion_timestamp")
+    payments = stamp(accepted_payments(raw, rules), "silver_ingestion_timestamp", clock)
     return append_to_table(payments, warehouse, tables.PAYMENTS)
 
 
-def quarantine_messages(warehouse: Warehouse, raw_messages: DataFrame) -> DataFrame:
+def quarantine_messages(
+    warehouse: Warehouse, raw_messages: DataFrame, rules: Rules = PAYMENT_RULES
+) -> DataFrame:
     """Store the records that `clean_payments` drops, for repair and replay."""
-    return append_to_table(rejected_records(raw_messages), warehouse, tables.QUARANTINE)
+    return append_to_table(rejected_records(raw_messages, rules), warehouse, tables.QUARANTINE)
 
 
-def recover_payments(warehouse: Warehouse, quarantined: DataFrame) -> DataFrame:
+def recover_payments(
+    warehouse: Warehouse,
+    quarantined: DataFrame,
+    rules: Rules = PAYMENT_RULES,
+    clock: datetime | None = None,
+) -> DataFrame:
     """Store the quarantined records that pass the quality rules once they are repaired."""
-    payments = stamp(recovered_payments(quarantined), "silver_ingestion_timestamp")
+    payments = stamp(recovered_payments(quarantined, rules), "silver_ingestion_timestamp", clock)
     return append_to_table(payments, warehouse, tables.RECOVERED_PAYMENTS)
 
 
 def drop_copies(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
-    """Store one of each set of payments with the same payload."""
-    return append_to_table(without_copies(payments), warehouse, tables.DISTINCT_PAYMENTS)
+    """Store the first of each set of payments with the same payload, however far apart they come.
 
+    The table is its own memory: a batch looks its digests up in the partitions that they fall in.
+    """
+    digested = with_digest(payments)
+    stored = warehouse.versioned(tables.DISTINCT_PAYMENTS, digested.schema)
+
+    def add_unseen(batch: DataFrame, batch_id: int) -> None:
+        with cached(first_of_each(batch, ["digest"], "kafka_timestamp", *POSITION)) as firsts:
+            stored.append(stored.unseen(firsts, before=batch_id), batch_id)
 
-def clean_watchlist(warehouse: Warehouse, raw_entries: DataFrame) -> DataFrame:
+    for_each_batch(digested, warehouse, tables.DISTINCT_PAYMENTS, add_unseen)
+    return stored.read()
+
+
+def clean_watchlist(
+    warehouse: Warehouse, raw_entries: DataFrame, clock: datetime | None = None
+) -> DataFrame:
     """Store the normalised watchlist entries."""
     entries = normalize_watchlist(raw_entries).select(*WATCHLIST_ENTRY.names, "source_file")
-    entries = stamp(entries, "silver_ingestion_timestamp")
+    entries = stamp(entries, "silver_ingestion_timestamp", clock)
     return append_to_table(entries, warehouse, tables.WATCHLIST)
 
 
@@ -83,32 +116,43 @@ def raise_fraud_alerts(
     warehouse: Warehouse,
     payments: DataFrame,
     watchlist: DataFrame,
-    cardholders: DataFrame,
+    cardholders: Lookup,
+    stored_payments: Callable[[], DataFrame],
     matching: Matching = Matching(),
-    skew_from: DataFrame | None = None,
+    clock: datetime | None = None,
 ) -> DataFrame:
     """Store an alert for every payment with a watchlisted card.
 
-    The match and the customer lookup are two queries. Spark cannot adapt the plan of a query that
-    has state to the size and skew of a batch, but does so for one that has none.
+    The match remembers only a payment's card, times and position. The details of the few that
+    match come from `stored_payments`, which reads the table that `payments` streams.
     """
-    matching = pinned_matching(warehouse, tables.WATCHLIST_MATCHES, matching, skew_from)
-    matches = alerts.watchlist_matches(payments, watchlist, matching)
-    append_to_table(matches, warehouse, tables.WATCHLIST_MATCHES)
-    new_matches = warehouse.stream(tables.WATCHLIST_MATCHES)
-    raised = alerts.fraud_alerts(new_matches, cardholders, skew_from=skew_from)
-    return append_to_table(raised, warehouse, tables.FRAUD_ALERTS)
+    stored = warehouse.versioned(tables.FRAUD_ALERTS, FRAUD_ALERT)
+
+    def store(matches: DataFrame, batch_id: int) -> None:
+        with cached(matches) as matches:
+            details = _arrived_with(matches, stored_payments())
+            detailed = alerts.with_details(matches, details)
+            raised = alerts.fraud_alerts(detailed, _now(cardholders), "inner", details, clock)
+            stored.append(raised, batch_id)
+
+    sides = alerts.match_keys(payments), alerts.entry_details(watchlist)
+    match_streams(warehouse, tables.FRAUD_ALERTS, *sides, matching, store)
+    return stored.read()
 
 
 def raise_high_value_alerts(
-    warehouse: Warehouse,
-    payments: DataFrame,
-    cardholders: DataFrame,
-    skew_from: DataFrame | None = None,
+    warehouse: Warehouse, payments: DataFrame, cardholders: Lookup, clock: datetime | None = None
 ) -> DataFrame:
     """Store an alert for every payment above its customer's limit."""
-    raised = alerts.high_value_alerts(payments, cardholders, skew_from)
-    return append_to_table(raised, warehouse, tables.HIGH_VALUE_ALERTS)
+    stored = warehouse.versioned(tables.HIGH_VALUE_ALERTS, HIGH_VALUE_ALERT)
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        stored.append(alerts.high_value_alerts(batch, _now(cardholders), clock=clock), batch_id)
+
+    shown = (name for name in payments.columns if name in HIGH_VALUE_ALERT.names)
+    needed = payments.select(*POSITION, "amount", *shown)
+    for_each_batch(needed, warehouse, tables.HIGH_VALUE_ALERTS, check)
+    return stored.read()
 
 
 def screen_against_listings(
@@ -145,16 +189,25 @@ def count_sliding_windows(warehouse: Warehouse, payments: DataFrame) -> DataFram
 def pinned_matching(
     warehouse: Warehouse, table: Table, matching: Matching, skew_from: DataFrame | None
 ) -> Matching:
-    """Keep the salts of a job's first run; with others, new rows would miss remembered ones."""
+    """Keep the salts of a stream join's first run; with others, new rows would miss old ones."""
 
     def choose() -> dict:
         sized = matching.sized_for(warehouse.spark, skew_from)
         return {"salts": sized.salts, "hot_cards": list(sized.hot_cards.items())}
 
-    chosen = warehouse.pinned(f"salts.{table.name}", choose)
+    chosen = warehouse.pinned("salts", choose, of=table)
     return replace(matching, salts=chosen["salts"], hot_cards=dict(chosen["hot_cards"]))
 
 
-def count_late(rows: DataFrame, time: str, cutoff: datetime | None, counter: str) -> DataFrame:
-    """Report with the job's progress how many rows have a time at or before the cutoff."""
-    return rows.observe(counter, F.count_if(F.col(time) <= F.lit(cutoff)).alias(counter))
+def _now(table: Lookup) -> DataFrame:
+    return table if isinstance(table, DataFrame) else table()
+
+
+def _arrived_with(matches: DataFrame, payments: DataFrame) -> DataFrame:
+    """At least the matched payments. Files are written in order of arrival, so most are skipped."""
+    arrival = F.col("kafka_timestamp")
+    times = matches.select(arrival).distinct().limit(_MAX_NAMED_ARRIVALS + 1).toArrow()[0]
+    if len(times) <= _MAX_NAMED_ARRIVALS:
+        return payments.where(arrival.isin(times.to_pylist()))
+    [span] = matches.agg(F.min(arrival), F.max(arrival)).toArrow().to_pylist()
+    return payments.where(arrival.between(*span.values()))

@@ -1,7 +1,7 @@
 """Jobs that keep a table current by merging each micro-batch into it.
 
-A batch reads the table as it was before that batch and writes only the keys that it touches, so
-replaying it changes nothing and its cost does not include rewriting the table.
+A batch reads the partitions that it touches as they were before that batch, and writes only its
+own keys. So replaying it changes nothing, and its cost does not follow the table's size.
 """
 
 from collections.abc import Callable
@@ -36,7 +36,8 @@ def merge_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         arrived = materialize(batch)
-        before, keys = stored.read(before=version), arrived.select(*table.key).distinct()
+        before = stored.near(arrived).read(before=version)
+        keys = arrived.select(*table.key).distinct()
         touched = join_dimension(before, keys, table.key, "left_semi", spread_by=whole_row(before))
         stored.upsert(reduce_to_latest(arrived.unionByName(touched)), version)
 
@@ -55,16 +56,18 @@ def merge_transactions(warehouse: Warehouse, history: DataFrame, payments: DataF
     )
 
 
+def load_cardholders(warehouse: Warehouse, snapshot: DataFrame) -> None:
+    """Start the stored customer table from a snapshot, unless it has been started."""
+    versions = changes.cardholder_snapshot(snapshot)
+    warehouse.versioned(tables.CARDHOLDERS, versions.schema).replace(versions, version=0)
+
+
 def merge_cardholders(warehouse: Warehouse, snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply inserts, updates and deletes, in whatever order they arrive, to a customer snapshot."""
-    versions = merge_stream(
-        changes.cardholder_versions(updates),
-        warehouse,
-        tables.CARDHOLDERS,
-        changes.latest_cardholders,
-        changes.cardholder_snapshot(snapshot),
-    )
-    return changes.existing_cardholders(versions)
+    load_cardholders(warehouse, snapshot)
+    versions = changes.cardholder_versions(updates)
+    merged = merge_stream(versions, warehouse, tables.CARDHOLDERS, changes.latest_cardholders)
+    return changes.existing_cardholders(merged)
 
 
 def merge_watchlist(warehouse: Warehouse, watchlist: DataFrame) -> DataFrame:
@@ -92,20 +95,19 @@ def trace_listed_cards(warehouse: Warehouse, payments: DataFrame, entries: DataF
 
     def trace(batch: DataFrame, batch_id: int) -> None:
         history.append(batch, batch_id)
-        news = (
-            history.read_version(batch_id)
-            .groupBy("card_number")
-            .agg(F.min("entry_at").alias("entry_at"), F.min("kafka_timestamp").alias("paid_at"))
+        arrived = history.read_version(batch_id)
+        news = arrived.groupBy("card_number").agg(
+            F.min("entry_at").alias("entry_at"), F.min("kafka_timestamp").alias("paid_at")
         )
         changed = materialize(
-            news.join(cards.read(before=batch_id), "card_number", "left")
+            news.join(cards.near(arrived).read(before=batch_id), "card_number", "left")
             .where("coalesce(least(entry_at, paid_at) < listed_at, entry_at IS NOT NULL)")
             .selectExpr("card_number", "least(entry_at, listed_at) AS listed_at")
         )
         # The history holds the entries too, so a card without any payment still gets its row.
         earlier = F.when(F.expr("kafka_timestamp < listed_at"), F.col("kafka_timestamp"))
         traced = (
-            join_dimension(history.read(), changed, "card_number")
+            join_dimension(history.near(changed).read(), changed, "card_number")
             .groupBy("card_number", "listed_at")
             .agg(
                 F.count(earlier).alias("earlier_payments"),

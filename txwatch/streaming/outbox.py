@@ -1,8 +1,9 @@
 """Turning alerts into emails: one per alert id, with every attempt to send it on record."""
 
-import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from txwatch import tables
 from txwatch.operators import alerts, emails
 from txwatch.storage.warehouse import Table, Warehouse
-from txwatch.streaming.runner import for_each_batch
+from txwatch.streaming.runner import Counters, for_each_batch
 from txwatch.streaming.transports import Transport
 
-_LOG = logging.getLogger(__name__)
+# Each batch has this many version numbers of the deliveries for its steps.
+_STEPS_PER_BATCH = 1_000_000
 
 _MESSAGE = "alert_id string, recipient string, subject string, body string"
 _OUTCOME = """alert_id string, recipient string, subject string, batch_id bigint, attempt int,
@@ -32,7 +34,7 @@ class Mailing:
 
     @property
     def messages(self) -> Table:
-        return self._table("messages", "One email per alert id")
+        return replace(self._table("messages", "One email per alert id"), bucket_by="alert_id")
 
     @property
     def deliveries(self) -> Table:
@@ -57,39 +59,60 @@ HIGH_VALUE_MAIL = Mailing(
 
 
 class Outbox:
-    """Writes each email down before it is sent, and sends none whose outcome is recorded."""
-
-    def __init__(self, warehouse: Warehouse, mailing: Mailing, transport: Transport) -> None:
+    """Writes each email down before it is sent, and sends none whose outcome is recorded.
+
+    Outcomes are recorded after about every `emails_per_step`, so no failure resends more.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        mailing: Mailing,
+        transport: Transport,
+        emails_per_step: int = 50_000,
+    ) -> None:
         self._warehouse = warehouse
         self._mailing = mailing
         self._transport = transport
+        self._emails_per_step = emails_per_step
         self._messages = warehouse.versioned(mailing.messages, _MESSAGE)
         self._deliveries = warehouse.versioned(mailing.deliveries, _OUTCOME)
         self._retries = warehouse.versioned(mailing.retries, _OUTCOME)
 
-    def deliver_new_alerts(self) -> None:
+    def deliver_new_alerts(self, max_attempts: int = 1) -> None:
         """Deliver the alerts that were stored since the last call."""
-        new_alerts = self._warehouse.stream(self._mailing.alerts)
-        for_each_batch(new_alerts, self._warehouse, self._mailing.messages, self.deliver)
-
-    def deliver(self, batch: DataFrame, batch_id: int) -> None:
-        """Attempt one email for each alert id that no earlier batch held."""
-        if batch_id in self._deliveries.versions():
-            return
-        unseen = emails.one_per_alert(batch).join(
-            self._messages.read(before=batch_id), "alert_id", "left_anti"
-        )
-        self._messages.append(self._mailing.render(unseen), batch_id)
-
+        # A rebuild gives the alerts a new stream, whose batches go on from those delivered so far.
+        job = replace(self._mailing.messages, is_derived=True)
+        first = self._warehouse.pinned("first_batch", self._next_batch, of=job)
+
+        def deliver(batch: DataFrame, batch_id: int) -> Counters:
+            tally = self.deliver(batch, first + batch_id)
+            if max_attempts > 1:
+                self.retry(max_attempts)
+            return tally
+
+        if max_attempts > 1 and self._next_batch():
+            self.retry(max_attempts)
+        for_each_batch(self._warehouse.stream(self._mailing.alerts), self._warehouse, job, deliver)
+
+    def deliver(self, batch: DataFrame, batch_id: int) -> Counters:
+        """Attempt one email for each alert id that no earlier batch held; count this call's."""
+        if batch_id not in self._messages.versions():
+            unseen = self._messages.unseen(batch, before=batch_id)
+            self._messages.append(self._mailing.render(emails.one_per_alert(unseen)), batch_id)
         messages = self._messages.read_version(batch_id).withColumns(
             {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(0)}
         )
-        unaddressed = messages.where("recipient IS NULL")
-        handed_over = self._attempt(messages.where("recipient IS NOT NULL"))
-        outcomes = _as_outcomes(handed_over.unionByName(unaddressed, allowMissingColumns=True))
-        tally = Observation()
-        self._deliveries.append(outcomes.observe(tally, *_tally()), batch_id)
-        _LOG.info("%s batch %d: %s", self._mailing.name, batch_id, tally.get)
+        steps = self._warehouse.pinned(
+            f"steps-{batch_id}", lambda: self._steps_for(messages), of=self._mailing.deliveries
+        )
+        tally = Counter()
+        for step, some in enumerate(_split(messages, steps), batch_id * _STEPS_PER_BATCH):
+            if step not in self._deliveries.versions():
+                counted = Observation()
+                self._deliveries.append(self._attempt(some).observe(counted, *_tally()), step)
+                tally.update(counted.get)
+        return tally
 
     def retry(self, max_attempts: int = 3) -> None:
         """Attempt refused emails again, up to `max_attempts` in all, then set the rest aside."""
@@ -97,12 +120,10 @@ class Outbox:
             pending = self._last_outcomes().where(
                 (F.col("failure") == "REFUSED") & (F.col("attempt") < max_attempts)
             )
-            if pending.isEmpty():
-                break
-            again = pending.select("alert_id", "batch_id", "attempt").join(
-                self._messages.read(), "alert_id"
-            )
-            self._retries.append(_as_outcomes(self._attempt(again)))
+            pending = pending.select("alert_id", "batch_id", "attempt")
+            for some in _split(pending, self._steps_for(pending)):
+                again = some.join(self._messages.near(some).read(), "alert_id")
+                self._retries.append(self._attempt(again))
         dead_letters = self._warehouse.versioned(self._mailing.dead_letters, _OUTCOME)
         dead_letters.replace(self._last_outcomes().where("status = 'FAILED'"))
 
@@ -124,13 +145,22 @@ class Outbox:
 
     def tally(self) -> DataFrame:
         """Emails attempted, sent and failed in each batch; zeros for a batch without any."""
-        last_batch = max(self._deliveries.versions(), default=-1)
-        batches = self._warehouse.spark.range(last_batch + 1, numPartitions=1).toDF("batch_id")
+        batches = self._warehouse.spark.range(self._next_batch(), numPartitions=1).toDF("batch_id")
         outcomes = self._deliveries.read().unionByName(batches, allowMissingColumns=True)
         return outcomes.groupBy(F.lit(self._mailing.name).alias("sink"), "batch_id").agg(*_tally())
 
+    def _next_batch(self) -> int:
+        return max(self._messages.versions(), default=-1) + 1
+
+    def _steps_for(self, messages: DataFrame) -> int:
+        return ceil(messages.count() / self._emails_per_step)
+
     def _attempt(self, messages: DataFrame) -> DataFrame:
-        return self._transport.send(messages.withColumn("attempt", F.col("attempt") + 1))
+        """The outcome of one more attempt at each message that has a recipient."""
+        addressed = messages.where("recipient IS NOT NULL")
+        handed_over = self._transport.send(addressed.withColumn("attempt", F.col("attempt") + 1))
+        unaddressed = messages.where("recipient IS NULL")
+        return _as_outcomes(handed_over.unionByName(unaddressed, allowMissingColumns=True))
 
     def _last_outcomes(self) -> DataFrame:
         retries = self._retries.read()
@@ -139,6 +169,11 @@ class Outbox:
         return self._deliveries.read().join(retried, "alert_id", "left_anti").unionByName(retried)
 
 
+def _split(messages: DataFrame, steps: int) -> Iterator[DataFrame]:
+    for step in range(steps):
+        yield messages.where(F.pmod(F.hash("alert_id"), F.lit(steps)) == step)
+
+
 def _as_outcomes(attempts: DataFrame) -> DataFrame:
     return attempts.selectExpr(
         "*",

@@ -1,4 +1,4 @@
-"""One update of the whole pipeline: both feeds through every layer to the customers' mailboxes.
+"""The whole pipeline: both feeds through every layer to the customers' mailboxes.
 
     topic ─► bronze ─► silver payments ─┬─► minute counts
                                         ├─► sliding counts
@@ -7,16 +7,20 @@
     files ─► bronze ─► silver watchlist ─► fraud alerts ───────► outbox
 """
 
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from txwatch import tables
+from txwatch import stored, tables
+from txwatch.operators import lateness, windows
 from txwatch.operators.alerts import Matching
 from txwatch.session import in_parallel
+from txwatch.storage.scratch import materialize
 from txwatch.storage.warehouse import Warehouse
 from txwatch.streaming import layers
+from txwatch.streaming.layers import Lookup, Rules
 from txwatch.streaming.outbox import FRAUD_MAIL, HIGH_VALUE_MAIL, Mailing, Outbox
 from txwatch.streaming.transports import Transport
 
@@ -26,6 +30,7 @@ class Pipeline:
     """Where the pipeline stores its tables, and which of its optional parts run.
 
     Attributes:
+        warehouse: in a `LiveWarehouse`, the jobs that an update starts keep running.
         transport: takes the customers' emails. Without one, none are written.
         attempts: how often an email is tried in all.
         counts_traffic: whether to maintain the two window counts.
@@ -34,6 +39,7 @@ class Pipeline:
         drops_copies: whether to remove re-sent payments before they are counted or raise alerts.
         bytes_per_batch: jobs without a watermark commit a backlog in steps of this size, so that
             a failure costs one step. The others take it whole, lest its own rows turn late.
+        clock: a fixed processing time.
 
     The first update fixes `recovers` and `drops_copies`, which decide what later jobs read.
     """
@@ -47,89 +53,116 @@ class Pipeline:
     recovers: bool = False
     drops_copies: bool = False
     bytes_per_batch: int = 2**40
+    clock: datetime | None = None
 
-    def update(self, topic: DataFrame, watchlist_folder: str, cardholders: DataFrame) -> None:
-        """Take what is new through every layer, then stop.
+    def update(self, topic: DataFrame, watchlist_folder: str, cardholders: Lookup) -> None:
+        """Take what is new through every layer.
 
         Independent jobs run side by side. If one fails, its error is raised once the others of
         its stage have ended; every job keeps its progress, so the next update completes the work.
         """
+
+        def take_in_payments() -> None:
+            layers.ingest_messages(self.warehouse, topic, self.clock)
+            self._clean_payments()
+
+        def take_in_watchlist() -> None:
+            layers.ingest_watchlist(self.warehouse, watchlist_folder, self.clock)
+            self._clean_watchlist()
+
         self._refuse_other_feed()
-        spark, started = self.warehouse.spark, datetime.now(UTC)
-        in_parallel(
-            spark,
-            lambda: self._take_in_payments(topic),
-            lambda: self._take_in_watchlist(watchlist_folder),
-        )
-        stored = self.warehouse.read(tables.PAYMENTS)
-        arrived = stored.where(stored.silver_ingestion_timestamp >= started)
-        jobs = [
-            lambda: self._alert_on_fraud(cardholders, arrived),
-            lambda: self._alert_on_high_values(cardholders, arrived),
-        ]
-        if self.counts_traffic:
-            jobs.append(lambda: layers.count_minutes(self.warehouse, self._payments()))
-            jobs.append(lambda: layers.count_sliding_windows(self.warehouse, self._payments()))
-        in_parallel(spark, *jobs)
+        in_parallel(self.warehouse.spark, take_in_payments, take_in_watchlist)
+        self._alert_and_count(cardholders)
+
+    def catch_up(self, cardholders: Lookup) -> None:
+        """Take what bronze already holds through the other layers."""
+        self._refuse_other_feed()
+        in_parallel(self.warehouse.spark, self._clean_payments, self._clean_watchlist)
+        self._alert_and_count(cardholders)
+
+    def rebuild(self, rules: Rules, cardholders: Lookup) -> None:
+        """Derive silver and gold anew from bronze under other rules, which later updates keep.
+
+        The old tables stay in force until the new ones are complete. No email is sent; the next
+        update sends those for the alert ids that have none yet.
+        """
+        settings = {
+            "rules": list(map(asdict, rules)),
+            "kept_messages": self.warehouse.rewritten_folder(tables.RAW_MESSAGES),
+        }
+        quarantines = self.quarantines or tables.QUARANTINE in self.warehouse
+        with self.warehouse.rebuilding(settings) as fresh:
+            rebuilt = replace(self, warehouse=fresh, transport=None, quarantines=quarantines)
+            rebuilt.catch_up(cardholders)
+
+    def repair_counts(self) -> DataFrame:
+        """Add the payments that came too late to the minute counts; return the changed windows."""
+        counts = self.warehouse.read(tables.MINUTE_COUNTS)
+        true_counts = windows.tumbling_count(stored.payments(self.warehouse))
+        corrections = materialize(lateness.count_corrections(counts, true_counts))
+        if not corrections.isEmpty():
+            right = counts.join(corrections, "window_start", "left_anti")
+            repaired = right.union(corrections.select(*counts.columns))
+            self.warehouse.rewrite(tables.MINUTE_COUNTS, repaired)
+        return corrections
 
     def _refuse_other_feed(self) -> None:
         """A job that is moved to another table would take all its rows as new, and alert again."""
         feed = {"recovers": self.recovers, "drops_copies": self.drops_copies}
-        first = self.warehouse.pinned("payment_feed", lambda: feed)
+        first = stored.payment_feed(self.warehouse, **feed)
         if feed != first:
             raise ValueError(f"{self.warehouse.root} was first updated with {first}, not {feed}")
 
-    def _take_in_payments(self, topic: DataFrame) -> None:
-        layers.ingest_messages(self.warehouse, topic)
+    def _clean_payments(self) -> None:
+        warehouse, rules = self.warehouse, stored.rules(self.warehouse)
+        raw = stored.raw_message_stream(warehouse, self.bytes_per_batch)
+
+        def keep_rejects() -> None:
+            if self.quarantines or self.recovers:
+                layers.quarantine_messages(warehouse, raw, rules)
+            if self.recovers:
+                rejects = warehouse.stream(tables.QUARANTINE)
+                layers.recover_payments(warehouse, rejects, rules, self.clock)
+
         in_parallel(
-            self.warehouse.spark,
-            lambda: layers.clean_payments(self.warehouse, self._raw_messages()),
-            self._take_in_rejects,
+            warehouse.spark,
+            lambda: layers.clean_payments(warehouse, raw, rules, self.clock),
+            keep_rejects,
         )
         if self.drops_copies:
-            layers.drop_copies(self.warehouse, self._valid_payments(self.bytes_per_batch))
-
-    def _take_in_rejects(self) -> None:
-        if self.quarantines or self.recovers:
-            layers.quarantine_messages(self.warehouse, self._raw_messages())
-        if self.recovers:
-            layers.recover_payments(self.warehouse, self.warehouse.stream(tables.QUARANTINE))
-
-    def _take_in_watchlist(self, folder: str) -> None:
-        layers.ingest_watchlist(self.warehouse, folder)
-        layers.clean_watchlist(self.warehouse, self.warehouse.stream(tables.RAW_WATCHLIST))
-
-    def _alert_on_fraud(self, cardholders: DataFrame, arrived: DataFrame) -> None:
-        watchlist = self.warehouse.stream(tables.WATCHLIST)
-        layers.raise_fraud_alerts(
-            self.warehouse, self._payments(), watchlist, cardholders, self.matching, arrived
-        )
-        self._notify(FRAUD_MAIL)
-
-    def _alert_on_high_values(self, cardholders: DataFrame, arrived: DataFrame) -> None:
-        payments = self._payments(self.bytes_per_batch)
-        layers.raise_high_value_alerts(self.warehouse, payments, cardholders, arrived)
-        self._notify(HIGH_VALUE_MAIL)
+            valid = stored.payment_stream(warehouse, self.bytes_per_batch, with_copies=True)
+            layers.drop_copies(warehouse, valid)
+
+    def _clean_watchlist(self) -> None:
+        raw = self.warehouse.stream(tables.RAW_WATCHLIST)
+        layers.clean_watchlist(self.warehouse, raw, self.clock)
+
+    def _alert_and_count(self, cardholders: Lookup) -> None:
+        warehouse = self.warehouse
+
+        def alert_on_fraud() -> None:
+            layers.raise_fraud_alerts(
+                warehouse,
+                stored.payment_stream(warehouse),
+                warehouse.stream(tables.WATCHLIST),
+                cardholders,
+                lambda: stored.payments(warehouse),
+                self.matching,
+                self.clock,
+            )
+            self._notify(FRAUD_MAIL)
+
+        def alert_on_high_values() -> None:
+            payments = stored.payment_stream(warehouse, self.bytes_per_batch)
+            layers.raise_high_value_alerts(warehouse, payments, cardholders, self.clock)
+            self._notify(HIGH_VALUE_MAIL)
+
+        jobs = [alert_on_fraud, alert_on_high_values]
+        if self.counts_traffic:
+            for count in (layers.count_minutes, layers.count_sliding_windows):
+                jobs.append(partial(count, warehouse, stored.payment_stream(warehouse)))
+        in_parallel(warehouse.spark, *jobs)
 
     def _notify(self, mailing: Mailing) -> None:
-        if self.transport is None:
-            return
-        outbox = Outbox(self.warehouse, mailing, self.transport)
-        outbox.deliver_new_alerts()
-        if self.attempts > 1:
-            outbox.retry(self.attempts)
-
-    def _raw_messages(self) -> DataFrame:
-        return self.warehouse.stream(tables.RAW_MESSAGES, self.bytes_per_batch)
-
-    def _valid_payments(self, bytes_per_batch: int | None) -> DataFrame:
-        accepted = self.warehouse.stream(tables.PAYMENTS, bytes_per_batch)
-        if not self.recovers:
-            return accepted
-        recovered = self.warehouse.stream(tables.RECOVERED_PAYMENTS, bytes_per_batch)
-        return accepted.unionByName(recovered, allowMissingColumns=True)
-
-    def _payments(self, bytes_per_batch: int | None = None) -> DataFrame:
-        if self.drops_copies:
-            return self.warehouse.stream(tables.DISTINCT_PAYMENTS, bytes_per_batch)
-        return self._valid_payments(bytes_per_batch)
+        if self.transport is not None:
+            Outbox(self.warehouse, mailing, self.transport).deliver_new_alerts(self.attempts)

@@ -2,7 +2,9 @@
 
 import json
 import logging
-from datetime import datetime
+from collections.abc import Mapping
+from dataclasses import replace
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,12 +20,16 @@ _SCHEMA = """table string, batch_id bigint, started_at timestamp_ltz, input_rows
     late_state_rows bigint, counters map<string, bigint>"""
 
 
-def record(warehouse: Warehouse, table: Table, query: StreamingQuery) -> None:
-    """Log and store the micro-batches that a query has completed."""
+def record(
+    warehouse: Warehouse, table: Table, query: StreamingQuery, counters: dict[int, Mapping]
+) -> None:
+    """Log and store the micro-batches that a query has completed, using up their `counters`."""
+    folder = warehouse.folder(table, "progress")
     for report in query.recentProgress:
-        path = f"{_folder(warehouse)}/{table.name}/{report.batchId:012d}.json"
+        path = f"{folder}/{report.batchId:012d}.json"
         if "addBatch" in report.durationMs and not warehouse.files.exists(path):
             summary = {"table": table.name, **_summary(json.loads(report.json))}
+            summary["counters"] |= counters.pop(report.batchId, {})
             _LOG.info("%s", summary)
             warehouse.files.create_json(path, summary)
 
@@ -34,8 +40,13 @@ def batches(warehouse: Warehouse) -> DataFrame:
     `late_state_rows` is what stateful steps refused as late, after partial aggregation or salting.
     """
     reader = warehouse.spark.read.schema(_SCHEMA)
-    folders = [folder for folder in [_folder(warehouse)] if warehouse.files.exists(folder)]
-    return reader.json(folders, recursiveFileLookup=True, pathGlobFilter="*.json")
+    folders = []
+    for table in warehouse.tables():
+        # A job that a rebuild started afresh reports beside the rebuilt tables.
+        jobs = replace(table, is_derived=True), table
+        places = (warehouse.folder(job, "progress") for job in jobs)
+        folders += islice(filter(warehouse.files.exists, places), 1)
+    return reader.json(folders, pathGlobFilter="*.json")
 
 
 def counters(warehouse: Warehouse) -> DataFrame:
@@ -44,17 +55,6 @@ def counters(warehouse: Warehouse) -> DataFrame:
     return values.groupBy("table", "counter").agg(F.sum("value").alias("value"))
 
 
-def last_watermark(warehouse: Warehouse, table: Table) -> datetime | None:
-    """The watermark of the job's last batch. The next batch drops rows at or before it."""
-    paths = warehouse.files.glob(f"{_folder(warehouse)}/{table.name}/*.json")
-    watermark = warehouse.files.read_json(paths[-1])["watermark"] if paths else None
-    return datetime.fromisoformat(watermark) if watermark else None
-
-
-def _folder(warehouse: Warehouse) -> str:
-    return warehouse.path("meta.progress")
-
-
 def _summary(report: dict[str, Any]) -> dict[str, Any]:
     steps = report["stateOperators"]
     observed = report.get("observedMetrics", {}).values()

@@ -1,10 +1,16 @@
-"""Running a stream until it has caught up, so that the next run resumes where this one stopped."""
+"""Running a stream until it has caught up, or in a `LiveWarehouse` until it is told to stop.
+
+Either way the next run resumes where this one stopped.
+"""
 
 from collections.abc import Callable, Mapping
-from threading import Lock
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from datetime import timedelta
+from threading import Event, Lock
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txwatch.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from txwatch.storage.warehouse import Table, Warehouse
@@ -15,7 +21,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _DEFAULTS = {
     # Unlike the legacy encoding, this one lets readers skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The watchlist match remembers every payment, which is far more than a heap can hold.
+    # The time-bounded match remembers days of payments, far more than a heap can hold.
     _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     # A job that stops after each run would have to replay its changelogs at every start.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
@@ -23,12 +29,12 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    # Without this, all payments of a hot card travel to one task before they form sessions.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a mounted file system, Hadoop starts a process for each file that it creates, and the default
-# manager several more to rename it. Hadoop also keeps checksums there, so Spark need not.
-_MOUNTED_DEFAULTS = {
+
+# Session settings that nothing applies by itself. Without its native library, Hadoop starts a
+# process for each local file that it creates, and Spark's default manager several more to rename
+# it. These save that time, and leave the checksums of checkpoints to Hadoop.
+QUICK_LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -47,6 +53,51 @@ _SECONDS_PER_REPORT = 10
 # A query copies the session's settings when it starts, so only one may be starting at a time.
 _STARTING = Lock()
 
+Counters = Mapping[str, int]
+
+
+@dataclass(frozen=True)
+class _Job:
+    """A started query, and the counters that its handler has returned for each batch."""
+
+    warehouse: Warehouse
+    table: Table
+    query: StreamingQuery
+    counters: dict[int, Counters]
+
+    def report(self) -> None:
+        progress.record(self.warehouse, self.table, self.query, self.counters)
+
+    def stop(self) -> None:
+        self.query.stop()
+        self.report()
+
+
+class LiveWarehouse(Warehouse, AbstractContextManager):
+    """A warehouse whose jobs keep running, with a batch every `interval`, until its block ends."""
+
+    def __init__(self, spark: SparkSession, root: str | None, interval: timedelta) -> None:
+        super().__init__(spark, root)
+        self.interval = interval
+        self.jobs: list[_Job] = []
+
+    def __exit__(self, *_) -> None:
+        for job in self.jobs:
+            job.stop()
+
+    def drain(self) -> None:
+        """Wait until all that has arrived has passed every job. Raises if one has failed."""
+        for job in self.jobs:
+            job.query.processAllAvailable()
+
+    def run_until(self, stop: Event) -> None:
+        """Record the jobs' progress until `stop` is set. Raises as soon as one has failed."""
+        while not stop.wait(min(self.interval.total_seconds(), _SECONDS_PER_REPORT)):
+            for job in self.jobs:
+                job.report()
+                if failure := job.query.exception():
+                    raise failure
+
 
 def append_to_table(
     rows: DataFrame, warehouse: Warehouse, table: Table, tuning: Mapping[str, str] | None = None
@@ -56,37 +107,52 @@ def append_to_table(
     `tuning` holds settings for this query. Like the defaults above, they yield to the session's.
     """
     warehouse.declare(table, rows.schema)
-    writer = rows.writeStream.format("parquet").option("path", warehouse.path(table.name))
-    _catch_up(writer, warehouse, table, tuning or {})
+    writer = rows.writeStream.format("parquet").option("path", warehouse.folder(table))
+    _run(writer, warehouse, table, tuning or {}, {})
     return warehouse.read(table)
 
 
 def for_each_batch(
-    rows: DataFrame, warehouse: Warehouse, table: Table, handle: Callable[[DataFrame, int], None]
+    rows: DataFrame,
+    warehouse: Warehouse,
+    table: Table,
+    handle: Callable[[DataFrame, int], Counters | None],
 ) -> None:
     """Pass each new micro-batch and its id to `handle`, which maintains `table`.
 
     After a failure the same batch comes again with the same id, so `handle` must be idempotent.
+    Any counters that it returns go to the job's progress.
     """
-    _catch_up(rows.writeStream.foreachBatch(handle), warehouse, table, {})
+    counters = {}
+
+    def handle_and_count(batch: DataFrame, batch_id: int) -> None:
+        counters[batch_id] = handle(batch, batch_id) or {}
+
+    _run(rows.writeStream.foreachBatch(handle_and_count), warehouse, table, {}, counters)
 
 
-def _catch_up(
-    writer: DataStreamWriter, warehouse: Warehouse, table: Table, tuning: Mapping[str, str]
+def _run(
+    writer: DataStreamWriter,
+    warehouse: Warehouse,
+    table: Table,
+    tuning: Mapping[str, str],
+    counters: dict[int, Counters],
 ) -> None:
-    spark, checkpoint = warehouse.spark, warehouse.path(f"meta.checkpoints.{table.name}")
-    writer = writer.queryName(f"{table.name} in {warehouse.root}").trigger(availableNow=True)
-    defaults = {
-        SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)),
-        **_DEFAULTS,
-        **(_MOUNTED_DEFAULTS if checkpoint.startswith("file:") else {}),
-        **tuning,
-    }
+    spark, is_live = warehouse.spark, isinstance(warehouse, LiveWarehouse)
+    if is_live:
+        writer = writer.trigger(processingTime=f"{warehouse.interval.total_seconds():f} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    writer = writer.queryName(f"{table.name} in {warehouse.root}")
+    defaults = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)), **_DEFAULTS, **tuning}
     with _STARTING, default_settings(spark, defaults):
-        query = writer.start(checkpointLocation=checkpoint)
+        query = writer.start(checkpointLocation=warehouse.folder(table, "checkpoints"))
+    job = _Job(warehouse, table, query, counters)
+    if is_live:
+        warehouse.jobs.append(job)
+        return
     try:
         while not query.awaitTermination(_SECONDS_PER_REPORT):
-            progress.record(warehouse, table, query)
+            job.report()
     finally:
-        query.stop()
-        progress.record(warehouse, table, query)
+        job.stop()

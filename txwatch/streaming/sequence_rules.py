@@ -8,7 +8,7 @@ overtaken. The standing alerts are the same however the stream is cut into batch
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import ClassVar
 
@@ -211,7 +211,8 @@ def run_rule(warehouse: Warehouse, payments: DataFrame, rule: SequenceRule) -> D
     dated = rows.withColumn("day", utc_date("event_time"))
     memory = Table(rule.ledger.name.replace("gold.", "state."), "The payments that the rule needs")
     history = warehouse.versioned(memory, dated.schema)
-    ledger = warehouse.versioned(rule.ledger, f"{rule.columns}, change int")
+    by_key = replace(rule.ledger, bucket_by=rule.key)
+    ledger = warehouse.versioned(by_key, f"{rule.columns}, change int")
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         if batch_id in ledger.versions():
@@ -222,7 +223,10 @@ def run_rule(warehouse: Warehouse, payments: DataFrame, rule: SequenceRule) -> D
         if batch_id == 0:
             changes = rule.detect(arrived).withColumn("change", F.lit(1))
         else:
-            standing = standing_alerts(ledger)
+            keys = arrived.select(rule.key).distinct()
+            entries = ledger.near(keys).read()
+            theirs = join_dimension(entries, keys, rule.key, "left_semi", spread_by=entries.columns)
+            standing = _net(theirs).drop("change")
             scope = materialize(rule.scope(arrived, standing))
             context = rule.context(_on_days_of(scope, rule.slot, history.read()), scope)
             detected = rule.detect(materialize(context.select(*rows.columns)))

@@ -18,8 +18,7 @@ from pyspark.sql.types import StructType
 
 from txwatch.operators.skew import join_dimension
 
-# This is the only code that runs in Python on the executors. Sending it along with each task
-# spares them an installation of the package.
+# Sending this module along with each task spares the executors an installation of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -88,11 +87,13 @@ class _Connection:
         self._client: smtplib.SMTP | None = None
 
     def send(self, message: dict[str, Any]) -> str | None:
-        """Why the message was not taken, or None if it was. Wrong credentials fail the job."""
+        """Why the message was not taken, or None if it was.
+
+        If no session can be opened, that is no fault of the message, so the job fails instead.
+        """
+        client = self._connected()
         try:
-            self._connected().send_message(self._email(message))
-        except smtplib.SMTPAuthenticationError:
-            raise
+            client.send_message(self._email(message))
         except (smtplib.SMTPRecipientsRefused, ValueError) as refusal:
             return repr(refusal)
         except OSError as error:

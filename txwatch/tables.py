@@ -5,53 +5,78 @@ what jobs must remember between runs, and replay what backtests produce. The out
 models layers and the rules' ledgers are declared beside the code that fills them.
 """
 
+from functools import partial
+
 from txwatch.storage.warehouse import Table
 
+# What the pipeline derives from bronze, and so can rebuild.
+_derived = partial(Table, is_derived=True)
+
+
+def _merged(name: str, comment: str, key: str) -> Table:
+    return Table(name, comment, (key,), bucket_by=key)
+
+
 RAW_MESSAGES = Table("bronze.transactions", "Topic records as text, with their broker position")
 RAW_WATCHLIST = Table("bronze.watchlist", "Watchlist lines with their stray fields and file")
 WATCHLIST_FIELDS = Table("bronze.watchlist_fields", "Fields and types seen in watchlist files")
-TYPED_WATCHLIST = Table("bronze.typed_watchlist", "Watchlist lines with all discovered fields")
+TYPED_WATCHLIST = Table(
+    "bronze.typed_watchlist", "Watchlist lines with all discovered fields", grows=True
+)
+TYPED_COLUMNS = Table("bronze.typed_columns", "The columns that each run added to typed_watchlist")
+TYPED_COUNTS = Table("bronze.typed_counts", "How many values of each field were typed or rescued")
 
-PAYMENTS = Table("silver.transactions", "Parsed payments that have all four ids")
-QUARANTINE = Table("silver.quarantine", "Rejected topic records, with the reason and raw text")
-RECOVERED_PAYMENTS = Table("silver.recovered_transactions", "Rejected payments that were repaired")
-DISTINCT_PAYMENTS = Table("silver.distinct_transactions", "Payments without re-sent copies")
-CURRENT_PAYMENTS = Table(
-    "silver.current_transactions", "The latest version of each transaction", ("transaction_id",)
+PAYMENTS = _derived("silver.transactions", "Parsed payments that pass the quality rules")
+QUARANTINE = _derived("silver.quarantine", "Rejected topic records, with the reason and raw text")
+RECOVERED_PAYMENTS = _derived("silver.recovered_transactions", "Rejected payments, repaired")
+DISTINCT_PAYMENTS = _derived(
+    "silver.distinct_transactions", "Payments without re-sent copies", bucket_by="digest"
+)
+WATCHLIST = _derived("silver.watchlist", "Watchlist entries in upper case, with parsed times")
+CORRECTED_PAYMENTS = Table("silver.corrected_transactions", "Rejected payments, sent anew")
+CURRENT_PAYMENTS = _merged(
+    "silver.current_transactions", "The latest version of each transaction", "transaction_id"
 )
-WATCHLIST = Table("silver.watchlist", "Watchlist entries in upper case, with parsed times")
-CURRENT_WATCHLIST = Table(
-    "silver.current_watchlist", "The latest entry of each watched id", ("watchlist_id",)
+CURRENT_WATCHLIST = _merged(
+    "silver.current_watchlist", "The latest entry of each watched id", "watchlist_id"
 )
-CARDHOLDERS = Table(
-    "silver.cardholders", "Customers with all changes applied, deletions marked", ("customer_id",)
+CARDHOLDERS = _merged(
+    "silver.cardholders", "Customers with all changes applied, deletions marked", "customer_id"
 )
 LIMIT_HISTORY = Table("silver.limit_history", "The periods in which each limit applied")
 
-FRAUD_ALERTS = Table("gold.fraud_alerts", "Payments made with a watchlisted card")
-HIGH_VALUE_ALERTS = Table("gold.high_value_alerts", "Payments above their customer's limit")
+FRAUD_ALERTS = _derived("gold.fraud_alerts", "Payments made with a watchlisted card")
+HIGH_VALUE_ALERTS = _derived("gold.high_value_alerts", "Payments above their customer's limit")
+MINUTE_COUNTS = _derived("gold.minute_counts", "Payments per closed minute")
+SLIDING_COUNTS = _derived("gold.sliding_counts", "Payments per closed sliding window")
 ACTIVE_LISTING_ALERTS = Table("gold.active_listing_alerts", "Payments made while listed as active")
 NEAR_MATCHES = Table("gold.near_matches", "Payments and entries of one card, close in time")
-LISTED_CARDS = Table(
-    "gold.listed_cards", "When each card was listed and what it had paid by then", ("card_number",)
-)
-MINUTE_COUNTS = Table("gold.minute_counts", "Payments per closed minute")
-SLIDING_COUNTS = Table("gold.sliding_counts", "Payments per closed sliding window")
-REPAIRED_COUNTS = Table(
-    "gold.repaired_minute_counts", "Minute counts with late payments added", ("window_start",)
+LISTED_CARDS = _merged(
+    "gold.listed_cards", "When each card was listed and what it had paid by then", "card_number"
 )
 VELOCITY_ALERTS = Table("gold.velocity_alerts", "Windows in which one card paid very often")
 CARD_SESSIONS = Table("gold.card_sessions", "Closed bursts of activity of each card")
+STALE_PENDING_ALERTS = Table("gold.stale_pending_alerts", "Payments that stayed pending too long")
+FRAUD_RINGS = Table("gold.fraud_rings", "Cards that shared devices tie together")
 DAILY_VOLUME = Table("gold.daily_volume", "Daily totals with subtotals", ("event_date",))
 DAILY_SKETCHES = Table(
     "gold.daily_sketches", "Mergeable summaries of each day's cards and devices", ("event_date",)
 )
 
-WATCHLIST_MATCHES = Table("state.watchlist_matches", "Pairs of a payment and an entry for its card")
-CARD_ARRIVALS = Table("state.card_arrivals", "The card, arrival and status of every payment")
+CARD_ARRIVALS = Table(
+    "state.card_arrivals", "The card, arrival and status of every payment", bucket_by="card_number"
+)
 OPEN_WINDOW_PAYMENTS = Table("state.open_windows", "Payments whose velocity windows are still open")
+OPEN_SESSIONS = Table("state.open_sessions", "Bursts of activity that can still go on")
+DECIDED_TRANSACTIONS = Table(
+    "state.decided_transactions", "When each was settled or overdue", bucket_by="transaction_id"
+)
+WAITING_TRANSACTIONS = Table("state.waiting_transactions", "Pending payments that are not yet due")
 FREQUENT_ENTITIES = Table("state.frequent_entities", "Fixed-size summaries of the busiest ids")
 
 REPLAYED_COUNTS = Table("replay.minute_counts", "Minute counts, with the run that closed each")
+REPAIRED_COUNTS = Table(
+    "replay.repaired_minute_counts", "Minute counts with late payments added", ("window_start",)
+)
 REPLAYED_MATCHES = Table("replay.matches", "Watchlist matches, with the run that found each")
 REPLAYED_ALERTS = Table("replay.appended_alerts", "The alerts that each replayed update appended")
