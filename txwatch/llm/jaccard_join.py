@@ -12,7 +12,7 @@ from collections import defaultdict
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.llm.frames import by_block, settle, texts_by_id
@@ -24,6 +24,7 @@ from txwatch.session import shuffle_partitions
 # About how many shingles each side of a tile holds.
 _TILE_SHINGLES = 100_000
 
+_TEAM = ("anchor_id", "is_tied")
 _LINK = pa.schema([("left_id", pa.int64()), ("right_id", pa.int64()), ("jaccard", pa.float64())])
 
 
@@ -41,7 +42,7 @@ class JaccardJoin:
         self._texts = texts_by_id(docs, id_column, text_column)
         self._counts = shingle_counts(self._texts, self._shingling)
         self._sets = self._distinct_texts_in_reach()
-        self._entries = self._entries_of_probed_lists()
+        self._candidates = self._candidates_with_anchors()
 
     def components(self) -> DataFrame:
         """Per `doc_id`: its `n_shingles`, and the smallest id that links reach, `component_id`."""
@@ -65,7 +66,7 @@ class JaccardJoin:
 
         There are as many as the square of a group of near copies; `components` needs far fewer.
         """
-        anchored = self._anchors().withColumn("is_tied", F.lit(False))
+        anchored = self._candidates.withColumn("is_tied", F.lit(False))
         return self._compare_in_tiles(anchored, every_link=True).distinct()
 
     def membership(self) -> DataFrame:
@@ -89,98 +90,97 @@ class JaccardJoin:
         digests = settle(self._texts.select("doc_id", _digest()))
         return join_dimension(digests, by_text, "digest", "left", spread_by=["doc_id"])
 
-    def _entries_of_probed_lists(self) -> DataFrame:
-        """The entries of the lists that make candidates, each with its list's most typical set."""
+    def _candidates_with_anchors(self) -> DataFrame:
+        """Each set that shares a list, with its `roles` and the set that heads most of its lists.
+
+        A role is a list's id and then a bit, which is set for a probe. Two sets are candidates if
+        a role of one differs from a role of the other in just that bit.
+        """
         entries = candidate_lists(self._sets, self._shingling)
-        # The original of many copies has nothing of its own, and so has the longest reach.
-        typical = self._sets.selectExpr(
-            "doc_id", "struct(-reach / n_shingles AS oddity, doc_id) AS rank"
+        lists = entries.groupBy("list_id").agg(
+            F.count_if("is_listed").alias("length"),
+            F.expr("bool_or(probes) AND bool_or(is_listed) AND count(*) > 1 AS is_shared"),
         )
-        lists = (
-            entries.join(typical, "doc_id")
+        shared = lists.where("is_shared")
+        entries = settle(join_dimension(entries, shared, "list_id", spread_by=["doc_id"]))
+        # Every edit takes a copy out of some long lists, so an original is in the most.
+        listed = entries.where("is_listed")
+        heads = (
+            listed.withColumn("votes", F.sum("length").over(Window.partitionBy("doc_id")))
             .groupBy("list_id")
-            .agg(
-                F.min("rank")["doc_id"].alias("pivot_id"),
-                F.expr("bool_or(probes) AND bool_or(is_listed) AND count(*) > 1 AS is_used"),
-            )
-            .where("is_used")
-            .drop("is_used")
+            .agg(F.max_by("doc_id", F.struct("votes", "doc_id")).alias("head_id"))
         )
-        return settle(join_dimension(entries, lists, "list_id", spread_by=["doc_id"]))
-
-    def _anchors(self) -> DataFrame:
-        """Each candidate with its text, its lists, and the set that heads most of them."""
-        candidates = self._entries.groupBy("doc_id").agg(
-            F.mode("pivot_id", deterministic=True).alias("anchor_id"),
-            F.expr("collect_list(list_id) FILTER (WHERE probes) AS probed"),
-            F.expr("collect_list(list_id) FILTER (WHERE is_listed) AS listed"),
+        roles = """concat(collect_list(shiftleft(list_id, 1)) FILTER (WHERE is_listed),
+                          collect_list(shiftleft(list_id, 1) | 1) FILTER (WHERE probes)) AS roles"""
+        candidates = (
+            join_dimension(entries, heads, "list_id", spread_by=["doc_id"])
+            .groupBy("doc_id")
+            .agg(F.mode("head_id", deterministic=True).alias("anchor_id"), F.expr(roles))
         )
         return settle(candidates.join(self._sets.drop("digest"), "doc_id"))
 
     def _verified_against_anchors(self) -> DataFrame:
-        """The `_anchors`, with whether a set `is_tied`: linked to its anchor, or that anchor."""
+        """The candidates, with whether a set `is_tied`: linked to its anchor, or that anchor."""
         anchors = self._sets.selectExpr("doc_id AS anchor_id", "text AS anchor_text")
-        pairs = join_dimension(self._anchors(), anchors, "anchor_id", spread_by=["doc_id"])
+        pairs = join_dimension(self._candidates, anchors, "anchor_id", spread_by=["doc_id"])
         verify = partial(_are_linked, shingling=self._shingling)
         is_tied = by_block(verify, "boolean", F.col("text"), F.col("anchor_text"))
         return settle(pairs.withColumn("is_tied", is_tied).drop("anchor_text"))
 
-    def _compare_in_tiles(self, anchored: DataFrame, every_link: bool) -> DataFrame:
-        """Verify the candidates, but for pairs that are tied to the same anchor.
-
-        A team is the sets of one anchor that are tied to it, or those that are not. Teams that
-        share a list meet, each cut into as many parts as its size calls for.
-        """
-        sets = anchored.withColumn("team", F.struct("anchor_id", "is_tied"))
-        parts = F.ceil(F.sum("n_shingles") / _TILE_SHINGLES).cast("int").alias("parts")
-        teams = sets.groupBy("team").agg(parts)
-
-        def lists_of_teams(lists: str) -> DataFrame:
-            return sets.select(F.col("team").alias(lists), F.explode(lists).alias("list_id"))
-
-        probing = lists_of_teams("probed")
-        meetings = settle(
-            join_many(
-                probing.distinct(),
-                settle(lists_of_teams("listed").distinct()),
-                ["list_id"],
-                spread_by=["probed"],
-                skew_from=probing,
-            )
-            .where("probed != listed OR NOT probed.is_tied")
-            .selectExpr("probed AS left_team", "listed AS right_team")
-            .distinct()
-            .join(teams.toDF("left_team", "left_parts"), "left_team")
-            .join(teams.toDF("right_team", "right_parts"), "right_team")
+    def _compare_in_tiles(self, sets: DataFrame, every_link: bool) -> DataFrame:
+        """Verify each of the `_visits`. A host and its guests are both cut into bounded parts."""
+        visits = _visits(sets)
+        hosts = visits.groupBy("host").agg(
+            F.expr(f"int(ceil(host.weight / {_TILE_SHINGLES})) AS host_parts"),
+            F.expr(f"int(ceil(sum(n_shingles) / {_TILE_SHINGLES})) AS guest_parts"),
         )
-        tile = ["left_team", "right_team", "left_part", "right_part"]
-
-        def side(own: str, other: str, lists: str) -> DataFrame:
-            attending = join_dimension(
-                sets.where(F.size(lists) > 0),
-                meetings.withColumn("team", F.col(f"{own}_team")),
-                "team",
-                spread_by=["doc_id"],
-            )
-            return attending.selectExpr(
-                *tile[:2],
+
+        def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+            return rows.selectExpr(
+                "host",
                 f"int(pmod(xxhash64(doc_id), {own}_parts)) AS {own}_part",
                 f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
-                f"{own == 'left'} AS probes",
-                f"{lists} AS lists",
+                f"'{own}' AS side",
                 "if(is_tied, anchor_id, doc_id) AS known_with",
-                *("doc_id", "n_shingles", "reach", "text"),
+                *("doc_id", "n_shingles", "reach", "roles", "text"),
             )
 
         def verify(members: pa.Table) -> pa.Table:
             return _links_in_tile(members.drop_columns(tile), shingling, every_link)
 
-        shingling, tasks = self._shingling, shuffle_partitions(sets.sparkSession)
-        members = side("left", "right", "probed").unionByName(side("right", "left", "listed"))
-        tiles = members.repartition(tasks, *tile).groupBy(*tile)
+        by_team = hosts.select("*", *(f"host.{name}" for name in _TEAM))
+        at_home = join_dimension(sets, by_team, _TEAM, spread_by=["doc_id"])
+        guests = join_dimension(visits.drop("n_shingles"), hosts, "host", spread_by=["doc_id"])
+        members = in_tiles(at_home, "host", "guest").unionByName(
+            in_tiles(guests.join(sets, "doc_id"), "guest", "host")
+        )
+        tile, shingling = ["host", "host_part", "guest_part"], self._shingling
+        tiles = members.repartition(shuffle_partitions(sets.sparkSession), *tile).groupBy(*tile)
         return tiles.applyInArrow(verify, "left_id long, right_id long, jaccard double")
 
 
+def _visits(sets: DataFrame) -> DataFrame:
+    """Each `doc_id` with every `host`: a team, no smaller than its own, that it has candidates in.
+
+    A team is the sets of one anchor that are tied to it, or those that are not. So a flood stays
+    where it is, and its members are never paired with each other.
+    """
+    weights = sets.groupBy(*_TEAM).agg(F.sum("n_shingles").alias("weight"))
+    roles = join_dimension(sets, weights, _TEAM, spread_by=["doc_id"]).select(
+        "doc_id",
+        "n_shingles",
+        F.struct("weight", *_TEAM).alias("team"),
+        F.explode("roles").alias("role"),
+    )
+    of_teams = settle(roles.select("team", "role").distinct())
+    of_hosts = of_teams.selectExpr("team AS host", "role ^ 1 AS role")
+    invitations = join_many(of_teams, of_hosts, ["role"], spread_by=["team"]).where(
+        "team < host OR team = host AND NOT team.is_tied"
+    )
+    invited = join_dimension(roles, invitations, ["team", "role"], spread_by=["doc_id"])
+    return settle(invited.select("doc_id", "n_shingles", "host").distinct())
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("digest")
 
@@ -196,7 +196,7 @@ def _are_linked(texts: pa.Array, others: pa.Array, shingling: Shingling) -> pa.A
 
 
 def _links_in_tile(tile: pa.Table, shingling: Shingling, every_link: bool) -> pa.Table:
-    """Verify each probing set against the smaller ones in its lists.
+    """Verify each guest against its candidates among the host's sets.
 
     Unless `every_link` is wanted, sets that are known to be connected are not compared.
     """
@@ -218,15 +218,15 @@ def _links_in_tile(tile: pa.Table, shingling: Shingling, every_link: bool) -> pa
 
     index = defaultdict(list)
     for number, member in enumerate(members):
-        for list_id in [] if member["probes"] else member["lists"]:
-            index[list_id].append(number)
+        for role in member["roles"] if member["side"] == "host" else ():
+            index[role ^ 1].append(number)
 
     links = []
-    for left in (member for member in members if member["probes"]):
-        largest = min(left["n_shingles"], left["reach"])
-        for number in set().union(*(index.get(list_id, ()) for list_id in left["lists"])):
+    for left in (member for member in members if member["side"] == "guest"):
+        for number in set().union(*(index.get(role, ()) for role in left["roles"])):
             right = members[number]
-            if right["n_shingles"] > largest or leader(left) == leader(right):
+            in_reach = right["n_shingles"] <= left["reach"] and left["n_shingles"] <= right["reach"]
+            if not in_reach or leader(left) == leader(right):
                 continue
             ours, theirs = shingles(left), shingles(right)
             overlap = len(ours & theirs)
