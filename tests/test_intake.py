@@ -217,6 +217,7 @@ def test_every_message_is_either_clean_or_quarantined_with_its_cause(tables, exp
         *[("valid_card_number", "drop", 1, 10), ("valid_merchant_id", "drop", 1, 10)],
         ("valid_amount", "warn", 1, 10),
     )
+    expect("layer_reconciliation", (0, 11, 1, 10, 0, 0))
     expect("parse_transactions", ("T",), ("T",), *[(None,)] * 9, columns="transaction_id")
     expect("expect_or_drop", ("C", float("nan")), columns="card_number amount")
     expect("expect_warn", ("C", ""), columns="card_number warnings")
@@ -314,3 +315,14 @@ def test_a_field_that_cannot_be_a_column_does_not_stop_the_typed_table(spark, ta
     typed = intake.json_file_source(spark, tables.folder).drop(*WATCHLIST_ENTRY.names)
     assert typed.columns == ["source_file", "_rescued_data", "_", "a.b c", "_source_file"]
     assert rows(typed) == [("list.json", '{"STATUS":3}', 1, 4, 2)]
+
+
+def test_event_times_are_judged_and_may_lie_after_the_arrival(tables, expect):
+    texts = [" 2025-03-05 11:00:00.25+01:00 ", "2025-03-05", "2025-02-30", "", None]
+    tables.add("card_payments", *(payment(transaction_timestamp=text) for text in texts))
+    expect(
+        "parse_event_time",
+        *[(at(seconds=0.25), "OK", -250_000), (at(hours=-10), "OK", 36 * 10**9)],
+        *[(None, "UNREADABLE", None), (None, "UNREADABLE", None), (None, "MISSING", None)],
+        columns="event_time verdict delay_micros",
+    )

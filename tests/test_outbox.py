@@ -171,3 +171,19 @@ def test_a_late_failure_resends_one_step_at_most(tables, warehouse):
     outbox.deliver(alerts, 0)
     assert recorded >= 15 and len(second.handed) == 30 - recorded
     assert rows(outbox.first_outcomes(), "alert_id") == rows(alerts, "alert_id")
+
+
+def test_attempts_are_numbered_per_email_and_end_at_three(tables, expect):
+    failing = {"ZERO": 0, "TWO": 2, "THREE": 3, "ALWAYS": None}
+    for customer, attempts in failing.items():
+        fault = {"email": f"{customer}@mail.test", "failing_attempts": attempts, "reply_text": "no"}
+        tables.add("mailbox_faults", fault)
+        tables.add("cardholders", cardholder(customer))
+    paying = [*failing, "TWO", "BLANK"]
+    tables.add("card_payments", *(over_limit(str(n), name) for n, name in enumerate(paying)))
+    expect(
+        "notification_retries",
+        *[(1, "SENT", None), (3, "SENT", None), (3, "SENT", None), (0, "NO_RECIPIENT", None)],
+        *[(3, "GAVE_UP", "no")] * 2,
+        columns="attempts status last_reply",
+    )

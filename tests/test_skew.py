@@ -14,8 +14,8 @@ from tests.comparison import assert_same_rows, rows
 from txwatch.operators import ordered
 from txwatch.operators.skew import hot_keys, join_dimension, join_many
 from txwatch.plans import alerting, upkeep
-from txwatch.streaming import progress
-from txwatch.tables import WATCHLIST_MATCHES
+from txwatch.streaming.watchlist_match import memories
+from txwatch.tables import FRAUD_ALERTS
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -95,13 +95,13 @@ def test_a_hot_customer_of_a_stream_is_spread_over_tasks(spark, tables, uncoales
 
 
 def test_the_match_spreads_a_hot_card_without_copying_all_entries(spark, tables, warehouse):
+    tables.add("cardholders", cardholder())
     tables.add("watchlist_entries", entry(), *(entry(f"other{n}") for n in range(500)))
     tables.add("card_payments", *(payment(kafka_offset=n) for n in range(2000)))
-    alerting.fraud_alerts(spark, tables.folder, warehouse.root)
-    matches = warehouse.read(WATCHLIST_MATCHES)
-    assert matches.count() == 2000
-    assert largest_share(matches, F.input_file_name()) < 0.3
-    assert progress.batches(warehouse).where("state_rows_written > 2000 + 3 * 500").isEmpty()
+    alerts = alerting.fraud_alerts(spark, tables.folder, warehouse.root)
+    assert alerts.count() == 2000
+    assert largest_share(alerts, F.input_file_name()) < 0.3
+    assert [warehouse.read(memory).count() for memory in memories(FRAUD_ALERTS)] == [2000, 501]
 
 
 def test_a_hot_group_is_scanned_by_several_tasks(frame, uncoalesced):

@@ -49,6 +49,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, frame):
     assert rows(table.read()) == [("a", 1)]
     table.replace(frame(("c", 3)))
     assert rows(table.read()) == [("c", 3)]
+    assert [Path(path).name[:7] for path in warehouse.superseded_paths()] == ["write=0", "_draft-"]
 
 
 def test_compaction_keeps_the_rows_and_names_what_may_expire(warehouse, frame, monkeypatch):

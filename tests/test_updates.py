@@ -1,6 +1,7 @@
 """The pipeline over time: scheduled runs, running on, closing a day, rebuilding and erasing."""
 
 import json
+import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from threading import Event
@@ -37,6 +38,15 @@ def ids(warehouse, table) -> list[str]:
     return [name for (name,) in rows(warehouse.read(table), column)]
 
 
+def expire_superseded(warehouse: Warehouse) -> None:
+    """Stands in for the retention job, on a root that the test has made."""
+    for path in (Path(name.removeprefix("file:")) for name in warehouse.superseded_paths()):
+        if path.is_dir():
+            shutil.rmtree(path)
+        else:
+            path.unlink()
+
+
 def test_an_alert_falls_in_the_run_that_completes_it_and_runs_go_on(tables, warehouse, expect):
     tables.add("cardholders", cardholder(), cardholder())
     tables.add("card_messages", sent("a", card_number="A", amount=500.0))
@@ -134,7 +144,7 @@ def test_a_rebuild_applies_the_new_rule_to_past_and_future(spark, tables, wareho
     assert ids(warehouse, FRAUD_MAIL.deliveries) == emailed
 
 
-def test_an_erased_customer_is_in_no_live_file_and_never_comes_back(
+def test_an_erased_customer_is_in_no_file_that_stays_and_never_comes_back(
     spark, tables, warehouse, expect, monkeypatch
 ):
     gone = {"customer_id": "GONE", "amount": 500.0}
@@ -168,15 +178,15 @@ def test_an_erased_customer_is_in_no_live_file_and_never_comes_back(
     finished = ((name, 2 * (name == "fraud_alerts"), left) for name, (_, left) in counts.items())
     expect("erase_customers", *finished, root=warehouse.root)
 
-    superseded = tuple(path.removeprefix("file:") for path in warehouse.superseded_paths())
+    expire_superseded(warehouse)
     for file in Path(warehouse.root.removeprefix("file:")).rglob("*.parquet"):
-        if not str(file).startswith(superseded):
-            assert "GONE" not in str(pq.read_table(file).to_pylist())
+        assert "GONE" not in str(pq.read_table(file).to_pylist())
 
     tables.add("watchlist_lines", listing("LATER"))
     tables.add("card_messages", sent("new", card_number="OTHER", amount=500.0))
-    for job in (updates.full_update, updates.reprocess_history):
+    for job in (updates.full_update, updates.reprocess_history, updates.full_update):
         job(spark, tables.folder, warehouse.root)
+        expire_superseded(warehouse)
         assert ids(warehouse, stored.PAYMENTS) == ["new", "stays"]
         assert ids(warehouse, stored.FRAUD_ALERTS) == ["FRAUD-stays-LATER"]
         assert ids(warehouse, HIGH_VALUE_MAIL.deliveries) == ["ALERT-new", "ALERT-stays"]
@@ -195,3 +205,19 @@ def test_a_fixed_clock_stamps_every_layer(tables, warehouse, tmp_path):
         for column in set(PROCESSING_TIMES) & set(table.columns)
     ]
     assert stamps == [[(CUT,)]] * 7
+
+
+def test_rebuilding_erasing_and_closing_the_day_from_the_command_line(tables, warehouse, tmp_path):
+    tables.add("cardholders", cardholder(), cardholder("GONE"))
+    tables.add("card_messages", sent("a"), sent("b", currency=None), sent("c", customer_id="GONE"))
+    rule = {"name": "has_currency", "condition": "currency IS NOT NULL", "action": "drop"}
+    (tmp_path / "rules.json").write_text(json.dumps([rule]))
+    (tmp_path / "ids.txt").write_text("GONE\n")
+    (tmp_path / "landing").mkdir()
+    places = ["--root", warehouse.root, "--data", tables.folder]
+    feeds = ["--watchlist", f"{tmp_path}/landing"]
+    cli.main(["update", *places, *feeds, "--erase", f"{tmp_path}/ids.txt"])
+    cli.main(["rebuild", *places, "--rules", f"{tmp_path}/rules.json"])
+    cli.main(["close-day", *places])
+    volume = warehouse.read(dashboard.widget_table("transaction_volume"))
+    assert rows(volume) == [("EUR", 1, 10.0, 10.0)]

@@ -64,6 +64,8 @@ class VersionedTable:
 
     def near(self, rows: DataFrame, column: str | None = None) -> Self:
         """This table, for reading only the buckets into which some rows fall. Scans them now."""
+        if not self.buckets:
+            return self
         touched = rows.select(self.buckets.of(column or self.buckets.column)).distinct().collect()
         return replace(self, only_buckets=[row.bucket for row in touched])
 
@@ -123,6 +125,12 @@ class VersionedTable:
         writes = self._writes()
         return [write.folder for write in writes[: len(writes) - len(_in_effect(writes))]]
 
+    def abandoned_folders(self) -> list[str]:
+        """What failed writes have left of versions that were then written anew."""
+        written = {write.folder.rpartition("/")[0] for write in self._writes()}
+        drafts = self._files.glob(f"{self.path}/version=*/_draft-*")
+        return [draft for draft in drafts if draft.rpartition("/")[0] in written]
+
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.path)

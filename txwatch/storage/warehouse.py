@@ -242,16 +242,17 @@ class Warehouse:
 
     def superseded_paths(self) -> list[str]:
         """The files and folders that no table needs any more. Nothing here ever removes them."""
-        paths = []
+        rebuild = self.last_rebuild()
+        in_use = rebuild and f"{self.root}/rebuilds/{rebuild['name']}"
+        paths = [other for other in self.files.glob(f"{self.root}/rebuilds/*") if other != in_use]
         for table in self.tables():
-            definition, folder = self._definition(table), self.folder(table)
+            definition = self._definition(table)
             stored = self._versions_of(table, definition)
-            paths += stored.superseded_folders()
+            paths += stored.superseded_folders() + stored.abandoned_folders()
             if not definition["versioned"] and (rewrites := stored.versions()):
-                paths += self.files.glob(f"{folder}/part-*", written_until=rewrites[-1])
-            below = table.name.replace(".", "/")
-            for pattern in (f"{self.root}/{below}", f"{self.root}/rebuilds/*/{below}"):
-                paths += [earlier for earlier in self.files.glob(pattern) if earlier != folder]
+                paths += self.files.glob(f"{self.folder(table)}/part-*", written_until=rewrites[-1])
+            if rebuild and table.is_derived:
+                paths += self.files.glob(f"{self.path(table.name)}{{,_rewritten}}")
         return paths
 
     def _definitions(self, table: Table) -> list[str]:

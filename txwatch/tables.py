@@ -40,8 +40,9 @@ CURRENT_PAYMENTS = _merged(
 CURRENT_WATCHLIST = _merged(
     "silver.current_watchlist", "The latest entry of each watched id", "watchlist_id"
 )
-CARDHOLDERS = _merged(
-    "silver.cardholders", "Customers with all changes applied, deletions marked", "customer_id"
+# Not partitioned by its key: every batch of alerts reads all of it, and one id can flood it.
+CARDHOLDERS = Table(
+    "silver.cardholders", "Customers with all changes applied, deletions marked", ("customer_id",)
 )
 LIMIT_HISTORY = Table("silver.limit_history", "The periods in which each limit applied")
 
