@@ -57,6 +57,7 @@ def match_across_documents(
     """Group records by hash and what is found by document. Runs at once.
 
     Args:
+        docs: rows with distinct values of `doc_id`.
         emit: makes a block's records, with a hash as their key.
         combine: splits records, sorted by key, into those that must still meet others and
             findings, whose key is a document. It runs on every block before the shuffle and on
@@ -84,8 +85,9 @@ def match_across_documents(
     def by_document(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summarise(_by_key(*(instalment for _, instalment in post.unpack(parcels))))
 
-    findings = post.deliver(docs.mapInArrow(from_documents, _PARCEL), by_hash, _PARCEL)
-    return settle(post.deliver(findings, by_document, schema))
+    # A task that is run again must form the same blocks, as some buckets keep its first parcels.
+    parcels = docs.sortWithinPartitions("doc_id").mapInArrow(from_documents, _PARCEL)
+    return settle(post.deliver(post.deliver(parcels, by_hash, _PARCEL), by_document, schema))
 
 
 def _by_key(*parts: Records) -> Records:
@@ -145,7 +147,7 @@ class _Post:
     def deliver(self, parcels: DataFrame, receive: Callable, schema: str) -> DataFrame:
         """Call `receive` with the parcels of each bucket."""
         for span, narrower in zip(self.spans, self.spans[1:], strict=False):
-            shared_out = parcels.withColumn("share", F.pmod(F.xxhash64("records"), F.lit(span)))
+            shared_out = parcels.withColumn("share", F.spark_partition_id() % span)
             parcels = self._each(shared_out, ["address", "share"], self._relay(narrower), _PARCEL)
         return self._each(parcels, ["address"], receive, schema)
 
