@@ -64,6 +64,7 @@ def test_odd_and_repeated_rows_survive_the_round_trip(spark):
     result = bpe.decode(bpe.encode(docs.union(docs), BYTE_TOKENIZER), BYTE_TOKENIZER)
     expected = [(i, text or "", library_ids(text)) for i, text in enumerate(ODD_TEXTS)]
     assert rows(result) == in_order(expected * 2)
+    assert rows(bpe.round_trip(docs, BYTE_TOKENIZER)) == in_order(expected)
     assert rows(bpe.encode(docs.limit(0), BYTE_TOKENIZER)) == []
 
 

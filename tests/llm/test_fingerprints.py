@@ -48,3 +48,4 @@ def test_all_rows_stay_and_a_column_of_the_same_name_is_replaced(spark):
     first, second = rows(with_fingerprints(table, samples=2))
     assert first == second and len(first[2]) == 8
     assert rows(with_fingerprints(table.limit(0))) == []
+    assert rows(with_fingerprints(documents(spark, [None]), samples=1)) == [(0, None, "0000")]

@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,8 @@ from tokenizers import Tokenizer
 
 from tests.builders import frame_of
 from tests.comparison import in_order, records, rows
-from tests.llm.corpora import ODD_TEXTS, column_of, documents
-from txwatch.llm import queries
+from tests.llm.corpora import ODD_TEXTS, column_of, documents, prose
+from txwatch.llm import queries, tokens
 from txwatch.llm.packing import pack, sequences, tokenized_pieces
 from txwatch.llm.packing_plan import plan_sequences
 from txwatch.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -54,6 +55,14 @@ def test_encoding_by_words_changes_no_id(name, parts):
     assert ours.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_full_memory_of_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 2000)
+    ours, library = encoders(WORD_TOKENIZER)
+    for seed in range(30):
+        text = prose(Random(seed), 100, vocabulary=300)
+        assert ours.encode(pa.array([text]))[0].as_py() == library.encode(text).ids
+
+
 @settings(deadline=None)
 @given(
     st.dictionaries(st.integers(1, 60), st.integers(1, 20) | st.integers(1, 10**11)),

@@ -5,6 +5,7 @@ from tests.comparison import records, rows
 from tests.llm.corpora import ODD_TEXTS, column_of, documents, words_of
 from txwatch.llm import queries
 from txwatch.llm.quality import classify, with_site_priors
+from txwatch.llm.url_filter import host_of, section_of
 
 SCORED = "doc_id long, host string, path string, has_words boolean, log_odds double"
 LABELS = "doc_id long, quality int"
@@ -63,6 +64,14 @@ def test_without_bad_examples_only_texts_without_words_go(spark, labels):
     assert rows(judged, "doc_id", "keep") == list(enumerate(bool(words_of(t)) for t in ODD_TEXTS))
 
 
+def test_sites_can_come_from_urls(spark):
+    pages = [(1, "a", "https://A.test/blog/2025/x?y"), (2, "b", "https://a.test/x"), (3, "c", None)]
+    docs = frame_of(spark, pages, "doc_id long, text string, url string")
+    no_labels = frame_of(spark, [], LABELS)
+    judged = classify(docs, no_labels, host=host_of("url"), path=section_of("url"))
+    assert rows(judged, "host", "path") == [("", ""), ("a.test", ""), ("a.test", "/blog/")]
+
+
 def test_an_empty_table_stays_empty(spark):
     docs, labels = documents(spark, []), frame_of(spark, [(1, 1)], LABELS)
     assert rows(classify(docs, labels, host="text", path="text")) == []

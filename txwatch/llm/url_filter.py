@@ -72,6 +72,11 @@ def path_of(url: Column | str) -> Column:
     return F.regexp_extract(text_of(url), _HOST_AND_PATH, 2)
 
 
+def section_of(url: Column | str) -> Column:
+    """The first folder of the path, such as `/blog/`; empty if there is none."""
+    return F.regexp_extract(path_of(url), "^/[^/]*/", 0)
+
+
 def judge(
     pages: DataFrame,
     rules: Sequence[Rule],
