@@ -1,11 +1,12 @@
 """What the corpus operators share on the DataFrame side."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txwatch.operators.skew import MIN_HOT_ROWS, join_dimension
 from txwatch.session import default_settings
 from txwatch.storage.scratch import materialize
 
@@ -13,6 +14,8 @@ from txwatch.storage.scratch import materialize
 BLOCK_BYTES = 4 << 20
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A row here can hold a whole document, so a key is hot with far fewer rows than among payments.
+_SPREAD_EARLY = {MIN_HOT_ROWS: "200"}
 
 
 def text_of(column: Column | str) -> Column:
@@ -62,6 +65,14 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str
+) -> DataFrame:
+    """Join rows with a table of any size, spreading those of a common key `by` another column."""
+    with default_settings(rows.sparkSession, _SPREAD_EARLY):
+        return join_dimension(rows, table, on, how, spread_by=[by])
+
+
 def one_row_per_id(rows: DataFrame, id_column: str, content_column: str) -> DataFrame:
     """The rows that have an id. Of those that share one, the greatest content stands.
 

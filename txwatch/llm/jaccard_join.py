@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwatch.llm.frames import by_block, settle, texts_by_id
+from txwatch.llm.frames import by_block, look_up, settle, texts_by_id
 from txwatch.llm.pigeonhole import Shingling, candidate_lists, shingle_counts
 from txwatch.operators.graph import connected_components
-from txwatch.operators.skew import join_dimension, join_many
+from txwatch.operators.skew import join_many
 from txwatch.session import shuffle_partitions
 
 # About how many shingles each side of a tile holds.
@@ -88,7 +88,7 @@ class JaccardJoin:
 
     def _for_each_document(self, by_text: DataFrame) -> DataFrame:
         digests = settle(self._texts.select("doc_id", _digest()))
-        return join_dimension(digests, by_text, "digest", "left", spread_by=["doc_id"])
+        return look_up(digests, by_text, "digest", "left", by="doc_id")
 
     def _candidates_with_anchors(self) -> DataFrame:
         """Each set that shares a list, with its `roles` and the set that heads most of its lists.
@@ -102,7 +102,7 @@ class JaccardJoin:
             F.expr("bool_or(probes) AND bool_or(is_listed) AND count(*) > 1 AS is_shared"),
         )
         shared = lists.where("is_shared")
-        entries = settle(join_dimension(entries, shared, "list_id", spread_by=["doc_id"]))
+        entries = settle(look_up(entries, shared, "list_id", by="doc_id"))
         # Every edit takes a copy out of some long lists, so an original is in the most.
         listed = entries.where("is_listed")
         heads = (
@@ -113,7 +113,7 @@ class JaccardJoin:
         roles = """concat(collect_list(shiftleft(list_id, 1)) FILTER (WHERE is_listed),
                           collect_list(shiftleft(list_id, 1) | 1) FILTER (WHERE probes)) AS roles"""
         candidates = (
-            join_dimension(entries, heads, "list_id", spread_by=["doc_id"])
+            look_up(entries, heads, "list_id", by="doc_id")
             .groupBy("doc_id")
             .agg(F.mode("head_id", deterministic=True).alias("anchor_id"), F.expr(roles))
         )
@@ -122,7 +122,7 @@ class JaccardJoin:
     def _verified_against_anchors(self) -> DataFrame:
         """The candidates, with whether a set `is_tied`: linked to its anchor, or that anchor."""
         anchors = self._sets.selectExpr("doc_id AS anchor_id", "text AS anchor_text")
-        pairs = join_dimension(self._candidates, anchors, "anchor_id", spread_by=["doc_id"])
+        pairs = look_up(self._candidates, anchors, "anchor_id", by="doc_id")
         verify = partial(_are_linked, shingling=self._shingling)
         is_tied = by_block(verify, "boolean", F.col("text"), F.col("anchor_text"))
         return settle(pairs.withColumn("is_tied", is_tied).drop("anchor_text"))
@@ -149,8 +149,8 @@ class JaccardJoin:
             return _links_in_tile(members.drop_columns(tile), shingling, every_link)
 
         by_team = hosts.select("*", *(f"host.{name}" for name in _TEAM))
-        at_home = join_dimension(sets, by_team, _TEAM, spread_by=["doc_id"])
-        guests = join_dimension(visits.drop("n_shingles"), hosts, "host", spread_by=["doc_id"])
+        at_home = look_up(sets, by_team, _TEAM, by="doc_id")
+        guests = look_up(visits.drop("n_shingles"), hosts, "host", by="doc_id")
         members = in_tiles(at_home, "host", "guest").unionByName(
             in_tiles(guests.join(sets, "doc_id"), "guest", "host")
         )
@@ -165,19 +165,16 @@ def _visits(sets: DataFrame) -> DataFrame:
     A team is the sets of one anchor that are tied to it, or those that are not. So a flood stays
     where it is, and its members are never paired with each other.
     """
-    weights = sets.groupBy(*_TEAM).agg(F.sum("n_shingles").alias("weight"))
-    roles = join_dimension(sets, weights, _TEAM, spread_by=["doc_id"]).select(
-        "doc_id",
-        "n_shingles",
-        F.struct("weight", *_TEAM).alias("team"),
-        F.explode("roles").alias("role"),
-    )
-    of_teams = settle(roles.select("team", "role").distinct())
-    of_hosts = of_teams.selectExpr("team AS host", "role ^ 1 AS role")
+    sets = sets.withColumn("team", F.struct(*_TEAM))
+    weights = sets.groupBy("team").agg(F.sum("n_shingles").alias("weight"))
+    roles = sets.select("doc_id", "n_shingles", "team", F.explode("roles").alias("role"))
+    of_teams = look_up(roles.select("team", "role").distinct(), weights, "team", by="role")
+    of_teams = settle(of_teams.select("team", "role", F.struct("weight", "team.*").alias("guest")))
+    of_hosts = of_teams.selectExpr("guest AS host", "role ^ 1 AS role")
     invitations = join_many(of_teams, of_hosts, ["role"], spread_by=["team"]).where(
-        "team < host OR team = host AND NOT team.is_tied"
+        "guest < host OR guest = host AND NOT team.is_tied"
     )
-    invited = join_dimension(roles, invitations, ["team", "role"], spread_by=["doc_id"])
+    invited = look_up(roles, invitations, ["team", "role"], by="doc_id")
     return settle(invited.select("doc_id", "n_shingles", "host").distinct())
 
 

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.llm.frames import by_block, one_row_per_id, settle, text_of
+from txwatch.llm.frames import by_block, look_up, one_row_per_id, settle, text_of
 from txwatch.llm.words import Words, count_per_text
-from txwatch.operators.skew import join_dimension
 
 # The kinds of byte whose shares of a text are measured. Continuation bytes are not counted.
 _BYTE_KINDS = [
@@ -92,7 +91,8 @@ def classify(
     Args:
         labels: ids with 1 for good and 0 for bad; any other label is none. Without labels the
             texts give no evidence, and every one with words is kept at the usual threshold.
-        host, path: a document's site, and the section of that site.
+        host, path: a document's site and the section of it, such as `url_filter.host_of` and
+            `url_filter.section_of` its URL.
         max_training_rows: the classifier is fitted on at most so many labelled documents, picked
             by a hash of their ids. Scores and site statistics cover all documents.
     """
@@ -154,10 +154,10 @@ def with_site_priors(scored: DataFrame, base_rate: float) -> DataFrame:
         return (strength * prior + good_others) / (strength + F.col(f"{site}.n") - own)
 
     on_path, on_host = totals(paths, "on_path", "host", "path"), totals(hosts, "on_host", "host")
-    sites = settle(join_dimension(on_path, on_host, "host", spread_by=["path"]))
+    sites = settle(look_up(on_path, on_host, "host", by="path"))
     evidence = F.col("log_odds") - _log_odds(F.lit(base_rate))
     return (
-        join_dimension(scored, sites, ["host", "path"], spread_by=["doc_id"])
+        look_up(scored, sites, ["host", "path"], by="doc_id")
         .withColumn("host_rate", posterior("on_host", F.lit(corpus_rate), host_strength))
         .withColumn("path_rate", posterior("on_path", F.col("host_rate"), path_strength))
         .select(*scored.columns, "host_rate", "path_rate")

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from txwatch.functions.columns import once
 from txwatch.llm.arrays import offsets, runs
-from txwatch.llm.frames import by_block, one_row_per_id, settle, text_of
+from txwatch.llm.frames import by_block, look_up, one_row_per_id, settle, text_of
 from txwatch.llm.matching import Records, match_across_documents, records
 from txwatch.llm.words import WORD, Words, estimated_words
-from txwatch.operators.skew import join_dimension
 
 # Longer passages become overlapping ones of this many windows, which keeps the automata shallow.
 _PASSAGE_WINDOWS = 256
@@ -92,7 +91,7 @@ def recurring_passages(texts: DataFrame, window: int) -> DataFrame:
                array_join(slice(words, span.first_word + 1, span.n_words), ' ') AS passage)))""",
     )
     place = ["source_id", "first_word", "n_words"]
-    passages = join_dimension(places, settle(quoted), place, spread_by=["doc_id"])
+    passages = look_up(places, settle(quoted), place, by="doc_id")
     return passages.select("doc_id", "source_id", "passage")
 
 

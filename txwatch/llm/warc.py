@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from txwatch.llm.frames import BLOCK_BYTES, blocks, one_row_per_id, settle
-from txwatch.operators.skew import join_dimension
+from txwatch.llm.frames import BLOCK_BYTES, blocks, look_up, one_row_per_id, settle
 
 _BLANK_LINE = b"\r\n\r\n"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -118,12 +117,12 @@ def resolve_revisits(archived: DataFrame, *columns: str) -> DataFrame:
         F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits = join_dimension(
+    revisits = look_up(
         archived.drop("original").where(is_revisit),
         originals.dropDuplicates(["refers_to"]),
         "refers_to",
         "left",
-        spread_by=["record_id"],
+        by="record_id",
     )
     others = archived.drop("original").where(~is_revisit)
     return others.unionByName(revisits, allowMissingColumns=True)
@@ -152,7 +151,7 @@ def _revisits(pages: DataFrame, from_bytes: int) -> DataFrame:
         .agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    copies = join_dimension(digests, repeated, "digest", spread_by=["page_id"])
+    copies = look_up(digests, repeated, "digest", by="page_id")
     return settle(copies.where("page_id != original_id").select("page_id", "original_id"))
 
 
