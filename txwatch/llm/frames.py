@@ -31,6 +31,8 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Itera
             yield from blocks([batch.slice(0, middle), batch.slice(middle)], limit)
         elif batch.num_rows:
             yield batch
+            # Arrow's allocator would keep what the work on a block has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def by_block(
