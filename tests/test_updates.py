@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, cardholder, line, message, payment, update
 from tests.comparison import rows
+from tests.test_outbox import Recorder
 from txwatch import cli, dashboard, erasure
 from txwatch import tables as stored
 from txwatch.plans import networks, updates
@@ -221,3 +222,13 @@ def test_rebuilding_erasing_and_closing_the_day_from_the_command_line(tables, wa
     cli.main(["close-day", *places])
     volume = warehouse.read(dashboard.widget_table("transaction_volume"))
     assert rows(volume) == [("EUR", 1, 10.0, 10.0)]
+
+
+def test_mail_that_an_outage_held_up_is_still_sent_after_a_rebuild(spark, tables, warehouse):
+    tables.add("cardholders", cardholder())
+    tables.add("card_messages", sent("big", amount=500.0))
+    with pytest.raises(StreamingQueryException, match="the relay is down"):
+        updates.full_update(spark, tables.folder, warehouse.root, Recorder(is_down=True))
+    Pipeline(warehouse).rebuild(updates.STRICT_RULES, tables.cardholders())
+    updates.full_update(spark, tables.folder, warehouse.root, recorder := Recorder())
+    assert recorder.handed == [("ALERT-big", 1)]

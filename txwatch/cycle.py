@@ -11,7 +11,7 @@ from txwatch.session import in_parallel
 from txwatch.streaming.pipeline import Pipeline
 
 # Each report has one of these, whose sum is a check on it.
-_MAIN_FIGURES = (
+MAIN_FIGURES = (
     "transaction_count",
     "alert_count",
     "active_alerts",
@@ -37,7 +37,7 @@ def close_day(pipeline: Pipeline, cardholders: DataFrame, as_of: datetime) -> Da
         warehouse.replace(tables.FRAUD_RINGS, graph.rings(links))
 
     def summary(dataset: str, rows: DataFrame) -> DataFrame:
-        [figure] = set(_MAIN_FIGURES) & set(rows.columns)
+        [figure] = set(MAIN_FIGURES) & set(rows.columns)
         total = f"zeroifnull(sum({figure})) AS total"
         return rows.selectExpr(f"'{dataset}' AS dataset", "count(*) AS row_count", total)
 

@@ -25,7 +25,8 @@ def erase(warehouse: Warehouse, customers: DataFrame) -> None:
     """Erase each `customer_id` of `customers`. The pipeline must have caught up, and be at rest.
 
     That covers the messages, the emails, what the watchlist match remembers, and every table with
-    a `customer_id`. Watchlists and window counts stay. An interrupted erasure can be run again.
+    a `customer_id`. Watchlists, window counts and landed input stay, and so does an email whose
+    alert a rebuild has withdrawn. An interrupted erasure can be run again.
     """
     ids = materialize(customers.select("customer_id").distinct())
 

@@ -104,11 +104,12 @@ def difference(before: DataFrame, after: DataFrame) -> DataFrame:
 
     Rows are compared without their processing times, and every copy counts.
     """
-    compared = [name for name in before.columns if name not in PROCESSING_TIMES]
-    sides = before.selectExpr(*compared, "1 AS old", "0 AS new").union(
-        after.selectExpr(*compared, "0", "1")
+    compared = F.struct(*before.drop(*PROCESSING_TIMES).columns)
+    as_text = F.to_json(compared, {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
+    sides = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
+    copies = sides.groupBy(F.unhex(F.sha2(as_text, 256))).agg(
+        F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new")
     )
-    copies = sides.groupBy(*compared).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
     return copies.selectExpr(
         "zeroifnull(sum(old)) AS rows_before",
         "zeroifnull(sum(new)) AS rows_after",

@@ -262,7 +262,7 @@ def dashboard_refresh(
     return dashboard.refresh(warehouse, snapshot)
 
 
-_WIDGET_SQL = {
+WIDGET_SQL = {
     "transaction_volume": TRANSACTION_VOLUME_SQL,
     "active_fraud_alerts": ACTIVE_FRAUD_ALERTS_SQL,
     "active_high_value_alerts": ACTIVE_HIGH_VALUE_ALERTS_SQL,
@@ -284,7 +284,7 @@ _WIDGET_SQL = {
 }
 DASHBOARD_REFRESH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{widget}' AS widget, '{page}' AS page, count(*) AS row_count"
-    f" FROM ({_WIDGET_SQL[widget]})"
+    f" FROM ({WIDGET_SQL[widget]})"
     for page, on_page in dashboard.PAGES.items()
     for widget in on_page
 )

@@ -13,6 +13,8 @@ from txwatch.operators import audits, changes
 from txwatch.operators.alerts import Matching
 from txwatch.operators.payments import PAYMENT_RULES
 from txwatch.plans.inputs import Inputs
+from txwatch.plans.monitoring import WIDGET_SQL
+from txwatch.plans.networks import FRAUD_RINGS_SQL
 from txwatch.plans.shared_sql import FEEDS, STORED
 from txwatch.plans.upkeep import UPSERT_CARDHOLDERS_SQL, upsert_cardholders
 from txwatch.sources.kafka import recorded_topic
@@ -59,6 +61,31 @@ _DATASETS_OF_CUSTOMERS = {
     "high_value_notification_sink": HIGH_VALUE_MAIL.deliveries,
 }
 
+# In SQL: the feeds in place of the archived tables, and the rows of each dataset, as text.
+_FROM_FEEDS = f"""{FEEDS}, card_payments AS (
+    SELECT * REPLACE (timezone('UTC', kafka_timestamp) AS kafka_timestamp) FROM accepted
+), watchlist_entries AS (
+    SELECT *, landed_at AS ingestion_timestamp FROM lines WHERE NOT is_blank
+)"""
+_DATASET_NAMES = f"""(SELECT unnest({list(DATASETS)}) AS dataset,
+    unnest({[table.layer for table in DATASETS.values()]}) AS layer)"""
+_DATASET_ROWS = f"""{_FROM_FEEDS} FROM ({STORED}
+    SELECT 'ingest_transaction_messages' AS dataset, '' AS content,
+        [coalesce(customer_id, try(decode(message_key)))] AS owners
+    FROM messages JOIN card_messages USING (kafka_partition, kafka_offset)
+    UNION ALL SELECT 'ingest_watchlist_files', '', [] FROM watchlist_entries
+    UNION ALL SELECT 'clean_transactions', payments::TEXT, [customer_id] FROM payments
+    UNION ALL SELECT 'clean_watchlist', '', [] FROM watchlist
+    UNION ALL SELECT 'fraud_alerts', alert_id, [customer_id] FROM fraud
+    UNION ALL SELECT 'high_value_alerts', alert_id, [customer_id] FROM high_value
+    UNION ALL SELECT 'tumbling_count', minutes::TEXT, [] FROM minutes
+    UNION ALL SELECT 'sliding_count', (window_start, count(*))::TEXT, []
+    FROM slides GROUP BY window_start
+    UNION ALL SELECT 'fraud_notification_sink', alert_id, list(customer_id) FROM fraud GROUP BY 2
+    UNION ALL SELECT 'high_value_notification_sink', alert_id, list(customer_id)
+    FROM high_value GROUP BY 2
+)"""
+
 
 def full_update(
     spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
@@ -74,25 +101,9 @@ def full_update(
     return warehouse.row_counts(labelled, "dataset", "layer")
 
 
-FULL_UPDATE_SQL = f"""{FEEDS}, card_payments AS (
-    SELECT * REPLACE (timezone('UTC', kafka_timestamp) AS kafka_timestamp) FROM accepted
-), watchlist_entries AS (
-    SELECT *, landed_at AS ingestion_timestamp FROM lines WHERE NOT is_blank
-)
-SELECT * FROM ({STORED}
-    SELECT 'ingest_transaction_messages' AS dataset, 'bronze' AS layer, count(*) AS row_count
-    FROM card_messages
-    UNION ALL SELECT 'ingest_watchlist_files', 'bronze', count(*) FROM watchlist_entries
-    UNION ALL SELECT 'clean_transactions', 'silver', count(*) FROM payments
-    UNION ALL SELECT 'clean_watchlist', 'silver', count(*) FROM watchlist
-    UNION ALL SELECT 'fraud_alerts', 'gold', count(*) FROM fraud
-    UNION ALL SELECT 'high_value_alerts', 'gold', count(*) FROM high_value
-    UNION ALL SELECT 'tumbling_count', 'gold', count(*) FROM minutes
-    UNION ALL SELECT 'sliding_count', 'gold', count(DISTINCT window_start) FROM slides
-    UNION ALL SELECT 'fraud_notification_sink', 'outbox', count(DISTINCT alert_id) FROM fraud
-    UNION ALL
-    SELECT 'high_value_notification_sink', 'outbox', count(DISTINCT alert_id) FROM high_value
-)"""
+FULL_UPDATE_SQL = f"""
+SELECT dataset, layer, count(content) AS row_count
+FROM {_DATASET_NAMES} LEFT JOIN ({_DATASET_ROWS}) USING (dataset) GROUP BY ALL"""
 
 
 def incremental_update(
@@ -153,11 +164,8 @@ def continuous_alerts(
     data = Inputs(spark, data_dir)
     with LiveWarehouse(spark, root and f"{root}/replay/waves", interval) as live:
         feeds = _ReplayedFeeds(data, live, cuts)
-        Pipeline(live, transport or _dry_run(data), matching=_NOTHING_IS_LATE).update(
-            feeds.topic,
-            feeds.watchlist_folder,
-            lambda: stored.cardholders(live) or data.cardholders(),
-        )
+        pipeline = Pipeline(live, transport or _dry_run(data), matching=_NOTHING_IS_LATE)
+        pipeline.update(feeds.topic, feeds.watchlist_folder, lambda: _cardholders(live, data))
         for wave in feeds.land():
             live.drain()
             _note_new_alerts(live, wave)
@@ -206,6 +214,21 @@ def monitoring_cycle(
     return cycle.close_day(pipeline, cardholders, as_of)
 
 
+_DAY_REPORTS = (
+    "\nUNION ALL\n".join(
+        f"""SELECT '{name}' AS dataset, count(*) AS row_count,
+            coalesce(sum(COLUMNS('^({"|".join(cycle.MAIN_FIGURES)})$')), 0)::BIGINT AS total
+        FROM ({sql})"""
+        for name, sql in (WIDGET_SQL | {"fraud_rings": FRAUD_RINGS_SQL}).items()
+    )
+    .replace("2025-03-17", "2025-03-21")
+    .replace("2025-03-16", "2025-03-20")
+    .replace("2025-03-10", "2025-03-14")
+)
+MONITORING_CYCLE_SQL = f"""{_FROM_FEEDS}, merged AS ({UPSERT_CARDHOLDERS_SQL}),
+cardholders AS (FROM merged) {_DAY_REPORTS}"""
+
+
 def reprocess_history(
     spark: SparkSession,
     data_dir: str,
@@ -220,15 +243,36 @@ def reprocess_history(
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, root)
     pipeline = Pipeline(warehouse, transport or _dry_run(data))
     _update(pipeline, data)
-    before = {dataset: warehouse.read(table) for dataset, table in DATASETS.items()}
-    pipeline.rebuild(rules, data.cardholders())
+
+    def contents() -> list[DataFrame]:
+        """A rebuild leaves the other tables alone, so their rows need only be counted."""
+        return [warehouse.read(t).select("*" if t.is_derived else []) for t in DATASETS.values()]
+
+    before = contents()
+    pipeline.rebuild(rules, _cardholders(warehouse, data))
     differences = (
-        audits.difference(before[name], warehouse.read(table)).selectExpr(f"'{name}' dataset", "*")
-        for name, table in DATASETS.items()
+        audits.difference(*versions).select(F.lit(dataset).alias("dataset"), "*")
+        for dataset, *versions in zip(DATASETS, before, contents(), strict=True)
     )
     return reduce(DataFrame.union, differences)
 
 
+REPROCESS_HISTORY_SQL = f"""
+WITH before AS ({_DATASET_ROWS}), rebuilt AS (
+    {_DATASET_ROWS.replace("FROM accepted", "FROM accepted WHERE amount > 0")}
+), copies AS (
+    SELECT dataset, content, sum(old) AS old, sum(new) AS new FROM (
+        SELECT *, 1 AS old, (dataset LIKE '%sink')::INT AS new FROM before
+        UNION ALL SELECT *, 0, 1 FROM rebuilt WHERE dataset NOT LIKE '%sink'
+        UNION ALL SELECT dataset, NULL, NULL, 0, 0 FROM {_DATASET_NAMES}
+    ) GROUP BY ALL
+)
+SELECT dataset, sum(old)::BIGINT AS rows_before, sum(new)::BIGINT AS rows_after,
+    sum(greatest(old - new, 0))::BIGINT AS removed_rows,
+    sum(greatest(new - old, 0))::BIGINT AS added_rows
+FROM copies GROUP BY ALL"""
+
+
 def erase_customers(
     spark: SparkSession,
     data_dir: str,
@@ -255,6 +299,25 @@ def erase_customers(
     )
 
 
+ERASE_CUSTOMERS_SQL = f"""{FEEDS}, deleted AS (
+    SELECT customer_id FROM cardholder_updates
+    EXCEPT SELECT customer_id FROM ({UPSERT_CARDHOLDERS_SQL})
+), judged AS (
+    SELECT dataset, list_has_any(owners, (SELECT list(customer_id) FROM deleted)) IS TRUE AS goes
+    FROM (
+        SELECT dataset, owners FROM ({_DATASET_ROWS})
+        UNION ALL SELECT 'cardholders', [customer_id] FROM cardholders
+        UNION ALL
+        SELECT 'quarantine_transactions', [coalesce(customer_id, try(decode(message_key)))]
+        FROM messages JOIN card_messages USING (kafka_partition, kafka_offset)
+        ANTI JOIN accepted USING (kafka_partition, kafka_offset)
+    )
+)
+SELECT dataset, count(*) FILTER (goes) AS erased_rows, count(*) FILTER (NOT goes) AS remaining_rows
+FROM (SELECT unnest({list(_DATASETS_OF_CUSTOMERS)}) AS dataset) LEFT JOIN judged USING (dataset)
+GROUP BY ALL"""
+
+
 class _ReplayedFeeds:
     """Both recorded feeds as a `topic` and a `watchlist_folder` that fill in instalments."""
 
@@ -281,12 +344,16 @@ def _dry_run(data: Inputs) -> Transport:
     return DryRun(data.read("mailbox_faults"))
 
 
+def _cardholders(warehouse: Warehouse, data: Inputs) -> DataFrame:
+    return stored.cardholders(warehouse) or data.cardholders()
+
+
 def _update(pipeline: Pipeline, data: Inputs) -> None:
     warehouse = pipeline.warehouse
     landing = warehouse.path("landing.watchlist")
     data.lend_to(warehouse)
     restore_files(data.read("watchlist_lines"), landing)
-    pipeline.update(data.topic(), landing, stored.cardholders(warehouse) or data.cardholders())
+    pipeline.update(data.topic(), landing, _cardholders(warehouse, data))
 
 
 def _note_new_alerts(warehouse: Warehouse, run: int) -> None:

@@ -70,7 +70,7 @@ class VersionedTable:
         return replace(self, only_buckets=[row.bucket for row in touched])
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
-        """Those of some rows whose value of the bucket column no earlier version holds."""
+        """Of rows that differ in the bucket column, those whose value no earlier version holds."""
         if not any(version < before for version in self.versions()):
             return rows
         column = self.buckets.column

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txwatch import tables
 from txwatch.operators import alerts, emails
+from txwatch.storage.scratch import cached
 from txwatch.storage.warehouse import Table, Warehouse
 from txwatch.streaming.runner import Counters, for_each_batch
 from txwatch.streaming.transports import Transport
@@ -81,9 +82,12 @@ class Outbox:
 
     def deliver_new_alerts(self, max_attempts: int = 1) -> None:
         """Deliver the alerts that were stored since the last call."""
-        # A rebuild gives the alerts a new stream, whose batches go on from those delivered so far.
-        job = replace(self._mailing.messages, is_derived=True)
-        first = self._warehouse.pinned("first_batch", self._next_batch, of=job)
+
+        def take_over() -> int:
+            """A rebuild gives the alerts a new stream, which goes on where the old one stopped."""
+            if self._next_batch():
+                self._send(self._next_batch() - 1)
+            return self._next_batch()
 
         def deliver(batch: DataFrame, batch_id: int) -> Counters:
             tally = self.deliver(batch, first + batch_id)
@@ -91,6 +95,8 @@ class Outbox:
                 self.retry(max_attempts)
             return tally
 
+        job = replace(self._mailing.messages, is_derived=True)
+        first = self._warehouse.pinned("first_batch", take_over, of=job)
         if max_attempts > 1 and self._next_batch():
             self.retry(max_attempts)
         for_each_batch(self._warehouse.stream(self._mailing.alerts), self._warehouse, job, deliver)
@@ -98,21 +104,10 @@ class Outbox:
     def deliver(self, batch: DataFrame, batch_id: int) -> Counters:
         """Attempt one email for each alert id that no earlier batch held; count this call's."""
         if batch_id not in self._messages.versions():
-            unseen = self._messages.unseen(batch, before=batch_id)
-            self._messages.append(self._mailing.render(emails.one_per_alert(unseen)), batch_id)
-        messages = self._messages.read_version(batch_id).withColumns(
-            {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(0)}
-        )
-        steps = self._warehouse.pinned(
-            f"steps-{batch_id}", lambda: self._steps_for(messages), of=self._mailing.deliveries
-        )
-        tally = Counter()
-        for step, some in enumerate(_split(messages, steps), batch_id * _STEPS_PER_BATCH):
-            if step not in self._deliveries.versions():
-                counted = Observation()
-                self._deliveries.append(self._attempt(some).observe(counted, *_tally()), step)
-                tally.update(counted.get)
-        return tally
+            with cached(emails.one_per_alert(batch)) as firsts:
+                unseen = self._messages.unseen(firsts, before=batch_id)
+                self._messages.append(self._mailing.render(unseen), batch_id)
+        return self._send(batch_id)
 
     def retry(self, max_attempts: int = 3) -> None:
         """Attempt refused emails again, up to `max_attempts` in all, then set the rest aside."""
@@ -149,6 +144,21 @@ class Outbox:
         outcomes = self._deliveries.read().unionByName(batches, allowMissingColumns=True)
         return outcomes.groupBy(F.lit(self._mailing.name).alias("sink"), "batch_id").agg(*_tally())
 
+    def _send(self, batch_id: int) -> Counters:
+        messages = self._messages.read_version(batch_id).withColumns(
+            {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(0)}
+        )
+        steps = self._warehouse.pinned(
+            f"steps-{batch_id}", lambda: self._steps_for(messages), of=self._mailing.deliveries
+        )
+        tally = Counter()
+        for step, some in enumerate(_split(messages, steps), batch_id * _STEPS_PER_BATCH):
+            if step > max(self._deliveries.versions(), default=-1):
+                counted = Observation()
+                self._deliveries.append(self._attempt(some).observe(counted, *_tally()), step)
+                tally.update(counted.get)
+        return tally
+
     def _next_batch(self) -> int:
         return max(self._messages.versions(), default=-1) + 1
 
