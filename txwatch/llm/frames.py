@@ -13,7 +13,11 @@ from txwatch.storage.scratch import materialize
 # A task's working arrays take some tens of times the text that they describe.
 BLOCK_BYTES = 4 << 20
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An executor keeps buffers of several times this size outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 7 // 8),
+}
 # A row here can hold a whole document, so a key is hot with far fewer rows than among payments.
 _SPREAD_EARLY = {MIN_HOT_ROWS: "200"}
 
@@ -63,7 +67,7 @@ def per_worker[T](spark: SparkSession, build: Callable[[str], T], source: str) -
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to shared scratch space, and free the shuffle files that led to them."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, _FRUGAL):
         return materialize(rows)
 
 
