@@ -94,7 +94,7 @@ def test_a_hot_customer_of_a_stream_is_spread_over_tasks(spark, tables, uncoales
     assert largest_share(alerts, F.input_file_name()) < 0.3
 
 
-def test_the_match_spreads_a_hot_card_without_copying_all_entries(spark, tables, warehouse):
+def test_the_match_spreads_a_hot_card_and_copies_no_entry(spark, tables, warehouse, uncoalesced):
     tables.add("cardholders", cardholder())
     tables.add("watchlist_entries", entry(), *(entry(f"other{n}") for n in range(500)))
     tables.add("card_payments", *(payment(kafka_offset=n) for n in range(2000)))
