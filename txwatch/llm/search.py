@@ -21,10 +21,12 @@ from txwatch.session import shuffle_partitions
 
 Metric = Literal["inner_product", "euclidean"]
 
-# Each resolution has this many times the segments of the one before.
+# Each resolution has this many times the segments of the one before; the last has pairs.
 _REFINEMENT = 4
-# At each resolution, this many times k of the best-bounded candidates set the score to beat.
+# At each resolution the best-bounded candidates set the score to beat: this many times k of them,
+# and this share of those that are left.
 _SEEDS_PER_RESULT = 4
+_SEED_SHARE = 0.03
 # Bounds are widened by this share of the norms, far more than rounding can take from them.
 _ROUNDING_MARGIN = 1e-9
 _LONG = np.iinfo(np.int64)
@@ -106,10 +108,10 @@ class _Block:
         self.vectors[enumerate_groups(vectors.value_lengths().to_numpy())] = components
         values = self.vectors.astype(np.float64, copy=False)
         self.norms = np.linalg.norm(values, axis=1)
-        self.statistics, segments = [_segment_statistics(values, 1)], _REFINEMENT
-        while 2 * segments < width:
-            self.statistics.append(_segment_statistics(values, segments))
-            segments *= _REFINEMENT
+        resolutions = [max(width // 2, 1)]
+        while resolutions[0] >= _REFINEMENT:
+            resolutions.insert(0, resolutions[0] // _REFINEMENT)
+        self.statistics = [_segment_statistics(values, segments) for segments in resolutions]
 
 
 def _segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -147,8 +149,9 @@ def _survivors(
     queries: _Block, query: int, corpus: _Block, alive: np.ndarray, k: int, metric: Metric
 ) -> np.ndarray:
     """Those of the `alive` candidates that no resolution can rule out of the query's top k."""
-    norm, seeds, to_beat = queries.norms[query], _SEEDS_PER_RESULT * k, -np.inf
+    norm, to_beat = queries.norms[query], -np.inf
     for of_queries, of_corpus in zip(queries.statistics, corpus.statistics, strict=True):
+        seeds = _SEEDS_PER_RESULT * k + int(_SEED_SHARE * len(alive))
         if len(alive) <= seeds:
             break
         norms = corpus.norms[alive]
