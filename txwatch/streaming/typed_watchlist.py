@@ -34,7 +34,7 @@ def ingest_typed_watchlist(
     Args:
         run_number: what to call this run in the counts. By default its batches are numbered.
         text_fields: fields that have a text column from the start, whatever they hold.
-        max_columns: a schema lives on the driver and in every file's footer, so it has to end
+        max_columns: a schema lives in every plan and in every file's footer, so it has to end
             somewhere. Fields beyond this many, the rarest, are rescued like any other misfit.
     """
     columns = warehouse.versioned(tables.TYPED_COLUMNS, _COLUMN)
