@@ -44,6 +44,20 @@ def test_agrees_with_brute_force(spark, as_if_huge, monkeypatch, window):
         assert row["n_removed"] or row["text"] == texts[row["doc_id"]]
 
 
+def test_a_source_that_is_quoted_in_many_ways_and_across_its_stretches(spark, as_if_large):
+    source = prose(random.Random(2), 600).split()
+    quotes = (source[start:end] for start in range(235, 275) for end in (*range(262, 290), 600))
+    texts = dict(enumerate(["\n\t".join(source), *map(" ".join, quotes)]))
+    result = records(remove_repeats(documents(spark, texts)))
+    assert {r["doc_id"]: words_of(r["text"]) for r in result} == kept_by_brute_force(texts, 13)
+
+
+def test_a_copy_of_a_very_long_text_loses_all_but_its_own_words(spark):
+    text = prose(random.Random(3), 400_000)
+    result = remove_repeats(documents(spark, [text, f"before {text} after"]))
+    assert rows(result, "n_removed", "text") == [(0, text), (400_000, "before after")]
+
+
 def test_a_cut_leaves_the_other_white_space_and_repeats_within_a_document(spark):
     texts = ["a b c a b c", " x\n\na  b\tc y\n", "A b c", "a b", "z a b c"]
     result = remove_repeats(documents(spark, texts), window=3)

@@ -21,8 +21,8 @@ from txwatch.llm.frames import by_block, look_up, one_row_per_id, settle, text_o
 from txwatch.llm.matching import Records, match_across_documents, records
 from txwatch.llm.words import WORD, Words, estimated_words
 
-# Longer passages become overlapping ones of this many windows, which keeps the automata shallow.
-_PASSAGE_WINDOWS = 256
+# A passage lies within a stretch of this many windows of its source, which keeps automata shallow.
+_STRETCH_WINDOWS = 256
 # Bounds one automaton to about 70 MB.
 _SHARD_WORDS = 200_000
 # The automata read a word as a few digits of this many bits, since their nodes list children.
@@ -75,24 +75,29 @@ def recurring_passages(texts: DataFrame, window: int) -> DataFrame:
         emit=partial(_fingerprints, window=window),
         combine=_link_to_earliest,
         summarise=partial(_chain_into_passages, window=window),
-        schema="doc_id long, source_id long, first_word int, n_words int",
+        schema="doc_id long, source_id long, stretch int, first_word int, n_words int",
         expected_records=estimated_words(texts),
     )
-    spans = places.groupBy("source_id").agg(
-        F.collect_set(F.struct("first_word", "n_words")).alias("spans")
+    stretches = settle(_quoted_stretches(texts, places, window))
+    up_to_end = "substring_index(wording, ' ', first_word + n_words)"
+    return look_up(places, stretches, ["source_id", "stretch"], by="doc_id").selectExpr(
+        "doc_id", "source_id", f"substring_index({up_to_end}, ' ', -n_words) AS passage"
     )
-    sources = spans.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
-    quoted = sources.select(
-        "source_id", "spans", once(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("words")
-    ).selectExpr(
-        "source_id",
-        """inline(transform(spans, span -> struct(
-               span.first_word AS first_word, span.n_words AS n_words,
-               array_join(slice(words, span.first_word + 1, span.n_words), ' ') AS passage)))""",
+
+
+def _quoted_stretches(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
+    """The `wording` of each `stretch` of a `source_id` in which some passage lies.
+
+    So a source gives little more than its own text, in however many ways others quote it.
+    """
+    quoted = places.groupBy("source_id").agg(F.collect_set("stretch").alias("stretches"))
+    words = F.slice("words", F.col("stretch") * _STRETCH_WINDOWS + 1, _STRETCH_WINDOWS + window - 1)
+    return (
+        quoted.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+        .withColumn("words", once(F.regexp_extract_all("text", F.lit(WORD), 0)))
+        .withColumn("stretch", F.explode("stretches"))
+        .select("source_id", "stretch", F.array_join(words, " ").alias("wording"))
     )
-    place = ["source_id", "first_word", "n_words"]
-    passages = look_up(places, settle(quoted), place, by="doc_id")
-    return passages.select("doc_id", "source_id", "passage")
 
 
 def _fingerprints(block: pa.RecordBatch, window: int) -> Records:
@@ -117,14 +122,14 @@ def _chain_into_passages(links: Records, window: int) -> pa.RecordBatch:
     links = links.take(np.lexsort((links[2], links[0])), axis=1)
     doc_id, source_id, place, source_place = links
     step = np.arange(len(place))
-    starts, _ = runs(
-        doc_id, source_id, place - step, source_place - step, source_place // _PASSAGE_WINDOWS
-    )
+    stretch, first_word = np.divmod(source_place.astype(np.int32), _STRETCH_WINDOWS)
+    starts, _ = runs(doc_id, source_id, stretch, place - step, source_place - step)
     passages = pa.table(
         {
             "doc_id": doc_id[starts],
             "source_id": source_id[starts],
-            "first_word": source_place[starts].astype(np.int32),
+            "stretch": stretch[starts],
+            "first_word": first_word[starts],
             "n_words": (np.diff(starts, append=len(place)) + window - 1).astype(np.int32),
         }
     )
