@@ -4,9 +4,9 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.builders import frame_of
 from tests.comparison import in_order, records, rows
@@ -60,16 +60,37 @@ def test_any_bytes_survive_the_round_trip(spark, tmp_path):
 def test_the_files_are_plain_gzipped_archives(spark, tmp_path):
     pages = frame_of(spark, [(7, "http://a.test/a b\r\nX: y", b"Hello")], PAGES).coalesce(1)
     write_archives(pages, f"{tmp_path}/out", chunk_bytes=3)
-    (archive,) = (gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.gz"))
+    (archive,) = (gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz"))
     head, block = archive.split(b"\r\n\r\n", 1)
     assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     assert b"WARC-Target-URI: http://a.test/a%20b%0D%0AX:%20y\r\n" in head
     assert head.endswith(b"Content-Length: %d" % (len(block) - 4))
     assert block.endswith(b"chunked\r\n\r\n3\r\nHel\r\n2\r\nlo\r\n0\r\n\r\n\r\n\r\n")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_archives(pages, f"{tmp_path}/out")
 
 
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    pages = frame_of(spark, [(1, "u", b"a"), (2, "u", b"a"), (3, "u", b"b" * 250)], PAGES)
+    write_archives(pages, f"{tmp_path}/out", segment_bytes=200)
+    left, members = b"".join(path.read_bytes() for path in tmp_path.glob("out/*.warc.gz")), []
+    while left:
+        reader = zlib.decompressobj(wbits=31)
+        members.append(reader.decompress(left))
+        left = reader.unused_data
+    kinds = sorted(member.split()[2].decode() for member in members)
+    assert kinds == ["continuation", "response", "response", "revisit"]
+    assert all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
+def test_a_record_of_over_16_mebibytes_survives(spark, tmp_path):
+    pages = frame_of(spark, [(1, "u", b"x" * (17 << 20)), (2, "u", b"y")], PAGES).coalesce(1)
+    write_archives(pages, f"{tmp_path}/out", segment_bytes=32 << 20)
+    read = read_archives(spark, f"{tmp_path}/out").selectExpr("segments", "length(payload)")
+    assert rows(read) == [(1, 1), (1, 17 << 20)]
+
+
 def test_equal_payloads_revisit_the_largest_id_unless_they_are_small(spark, tmp_path, as_if_large):
     given = [(i, None, b"same") for i in range(30)] + [(40, "u", b"x"), (41, "u", b"x")]
     pages = frame_of(spark, [*given, given[0], (None, "u", b"lost")], PAGES)

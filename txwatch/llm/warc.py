@@ -1,11 +1,11 @@
 """Writing and reading web archives (WARC 1.1, ISO 28500) with segmented and chunked responses.
 
-Spark's own text source and sink move the bytes, cut at the blank line that ends every record. So
-archives can lie on any file system that Spark reaches, appear only when complete, and are read as
-streams whatever their size.
+Spark's own text source and sink move the bytes. So archives can lie on any file system that Spark
+reaches, a retried task leaves no second copy, and they are read as streams whatever their size.
 """
 
 import base64
+import gzip
 import hashlib
 import io
 import re
@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from txwatch.llm.frames import BLOCK_BYTES, blocks, look_up, one_row_per_id, settle
+from txwatch.storage.files import Files
 
 _BLANK_LINE = b"\r\n\r\n"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+# A gzip member of less than 16 MiB ends with this, the highest byte of its length.
+_MEMBER_END = b"\0"
 
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\s*$")
@@ -59,7 +62,10 @@ def write_archives(
     chunk_bytes: int = 4096,
     captured_at: datetime | None = None,
 ) -> None:
-    """Write a record for each `page_id`, `url` and binary `payload` to gzip files in a new folder.
+    """Write a record for each `page_id`, `url` and binary `payload` to `*.warc.gz` files.
+
+    Every record is a gzip member of its own, so indexers and replay tools can seek to it. The
+    folder must be new, and appears only when it is complete.
 
     Of equal payloads of at least `revisit_from_bytes`, the page with the largest id is stored as a
     response and the others as revisits of it. A payload over `chunk_bytes` has chunked framing,
@@ -69,6 +75,9 @@ def write_archives(
     url are percent-encoded. Rows without an id are dropped, and of rows that share one the
     greatest payload stands.
     """
+    files = Files(pages.sparkSession, folder)
+    if files.exists(folder):
+        raise FileExistsError(f"{folder} already exists")
     pages = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "coalesce(make_valid_utf8(url), 'about:blank') AS url",
@@ -78,8 +87,12 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     writer = _Writer(uuid.uuid4(), date, segment_bytes, chunk_bytes)
     addressed = pages.join(_revisits(pages, revisit_from_bytes), "page_id", "left")
-    written = addressed.mapInArrow(writer.write, "record binary").selectExpr("string(record)")
-    written.write.text(folder, compression="gzip", lineSep=_BLANK_LINE.decode())
+    draft = f"{folder.rstrip('/')}.{writer.namespace.hex}.draft"
+    members = addressed.mapInArrow(writer.write, "member binary").selectExpr("string(member)")
+    members.write.text(draft, compression="none", lineSep=_MEMBER_END.decode())
+    for part in files.glob(f"{draft}/part-*.txt"):
+        files.commit(part, f"{part.removesuffix('.txt')}.warc.gz")
+    files.commit(draft, folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,8 +179,8 @@ class _Writer:
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            written = [record for page in block.to_pylist() for record in self._records(**page)]
-            yield pa.record_batch({"record": pa.array(written, pa.binary())})
+            written = (record for page in block.to_pylist() for record in self._records(**page))
+            yield pa.record_batch({"member": pa.array(map(_open_member, written), pa.binary())})
 
     def _records(
         self, page_id: int, url: str, payload: bytes, original_id: int | None
@@ -215,6 +228,14 @@ class _Writer:
         return f"<{uuid.uuid5(self.namespace, f'{page_id}/{segment}').urn}>"
 
 
+def _open_member(record: bytes) -> bytes:
+    """A record in gzip, less the last byte, which the text sink adds as its line separator."""
+    member = gzip.compress(record + _BLANK_LINE, compresslevel=6, mtime=0)
+    if not member.endswith(_MEMBER_END):
+        member += gzip.compress(b"", mtime=0)
+    return member.removesuffix(_MEMBER_END)
+
+
 def _cut(content: bytes, size: int) -> list[bytes]:
     return [content[start : start + size] for start in range(0, len(content), size)]
 
