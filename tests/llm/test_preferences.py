@@ -1,10 +1,20 @@
 """All chat turns here are made up for the tests."""
 
-from tests.builders import frame_of
+import random
+from itertools import groupby
+
+from tests.builders import frame_of, session_settings
 from tests.comparison import records, rows
-from txwatch.llm.preferences import ChatTemplate, format_pairs, gather_turns
+from txwatch.llm.preferences import (
+    ChatTemplate,
+    format_conversations,
+    format_pairs,
+    format_parts,
+    gather_turns,
+)
 
 TURNS = "array<struct<role: string, text: string>>"
+TURN_ROWS = "conv_id long, turn long, role string, text string"
 BRACKETS = ChatTemplate(turn_start="[[", role_end=":", turn_end="]]", separator=" ")
 
 ASK, ANSWER, AGAIN = ("user", "Hi"), ("assistant", "Hello"), ("user", "More")
@@ -66,14 +76,57 @@ def test_a_very_long_conversation(spark):
 
 def test_turns_are_gathered_in_order_and_once(spark):
     given = [(1, None, "user", "z"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None)]
-    columns = "conv_id long, turn long, role string, text string"
-    turns = frame_of(spark, [*given, given[1], (None, 0, "user", "lost")], columns)
+    turns = frame_of(spark, [*given, given[1], (None, 0, "user", "lost")], TURN_ROWS)
     assert rows(gather_turns(turns), "conv_id", "turns.text") == [(1, [None, "a", "b", "z"])]
 
 
+def test_a_conversation_that_holds_most_turns_is_cut_into_parts_even_if_they_tie(spark):
+    texts = [f"{number:04}" for number in range(950)]
+    given = [(1, 0 if text < "0900" else None, "user", text) for text in reversed(texts)]
+    turns = frame_of(spark, [*given, *given, (2, 0, "user", "short")], TURN_ROWS)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        gathered = gather_turns(turns.selectExpr("*", "7 AS part", "7 AS id"), turns_per_part=100)
+    parts = [(1, part, texts[100 * part : 100 * (part + 1)]) for part in range(10)]
+    assert rows(gathered, "conv_id", "part", "turns.text") == [*parts, (2, 0, ["short"])]
+
+
+def test_the_parts_of_a_pair_join_up_to_the_whole_pair(spark):
+    chance = random.Random(1)
+
+    def some_turns(least: int = 0) -> list[tuple]:
+        return chance.choices([ASK, ANSWER, AGAIN], k=chance.randrange(least, 8))
+
+    prompts = [some_turns(least=1) for _ in range(120)]
+    pairs = [(prompt + some_turns(), prompt + some_turns()) for prompt in prompts]
+    pairs += [([], [ASK, ANSWER] * 3), ([ASK] * 7, [ASK] * 7)]
+    chosen, rejected = (
+        [(n, place, *turn) for n, turns in enumerate(side) for place, turn in enumerate(turns)]
+        for side in zip(*pairs, strict=True)
+    )
+    tables = (frame_of(spark, side, TURN_ROWS) for side in (chosen, rejected))
+    parts = format_conversations(*tables, BRACKETS, turns_per_part=3).orderBy("conv_id", "part")
+    by_pair = {n: list(some) for n, some in groupby(parts.collect(), lambda part: part.conv_id)}
+    assert len(by_pair) == len(pairs)
+    for whole in formatted(spark, *pairs):
+        own = by_pair[whole["number"]]
+        for name in ("prompt", "chosen", "rejected", "chosen_mask", "rejected_mask"):
+            assert "".join(part[name] for part in own) == whole[name]
+        assert sum(part.prompt_turns for part in own) == whole["prompt_turns"]
+        assert {part.is_trainable for part in own} == {whole["is_trainable"]}
+
+
+def test_short_conversations_are_formatted_with_one_shuffle(spark, sample_data):
+    gathered = gather_turns(spark.read.parquet(f"{sample_data}/conversations.parquet"))
+    pairs = format_parts(gathered.selectExpr("*", "turns AS chosen", "turns AS rejected"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_an_empty_table_stays_empty_and_the_plan_has_no_python(spark, sample_data):
     turns = spark.read.parquet(f"{sample_data}/conversations.parquet")
     pairs = format_pairs(gather_turns(turns).selectExpr("turns AS chosen", "turns AS rejected"))
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
     assert formatted(spark) == []
+    no_turns = frame_of(spark, [], TURN_ROWS)
+    assert rows(format_conversations(no_turns, no_turns)) == []

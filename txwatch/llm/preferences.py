@@ -1,15 +1,20 @@
 """Formatting pairs of a chosen and a rejected conversation for preference training.
 
-Everything here is a Spark expression; no row passes through Python.
+Everything here is a Spark expression; no row passes through Python. `format_pairs` takes a pair in
+one row. `format_conversations` takes tables of turns, in which a conversation may have any length.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwatch.functions.columns import once
+from txwatch.functions.columns import all_of, once
+from txwatch.storage.scratch import materialize
+
+TURNS_PER_PART = 1024
 
 _SIDES = ("chosen", "rejected")
 
@@ -56,20 +61,48 @@ class ChatTemplate:
         return text
 
 
-def gather_turns(turns: DataFrame, id_column: str = "conv_id") -> DataFrame:
-    """One row per conversation, with its `turns` as an array of `role` and `text` in `turn` order.
+def format_conversations(
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    id_column: str = "conv_id",
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """Pair two tables of turns by conversation: `gather_turns` of each, then `format_parts`.
+
+    A conversation that only one table has is paired with one without turns.
+    """
+    chosen, rejected = (
+        gather_turns(turns, id_column, turns_per_part).withColumnRenamed("turns", side)
+        for side, turns in zip(_SIDES, (chosen, rejected), strict=True)
+    )
+    return format_parts(chosen.join(rejected, [id_column, "part"], "full"), template, id_column)
+
+
+def gather_turns(
+    turns: DataFrame, id_column: str = "conv_id", turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Each conversation's `turns` as arrays of `role` and `text`, in `turn` order.
+
+    A row is one `part`, from 0, of at most `turns_per_part` turns. The ids are read at once, so
+    that a table of short conversations is spared the numbering of its turns.
 
     Repeated rows count once. Turns without a number come last, and turns with the same number go
     by role and text. Rows without a conversation are dropped.
     """
-    ordered = F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text")
-    gathered = (
-        turns.where(F.isnotnull(id_column))
-        .groupBy(id_column)
-        .agg(F.sort_array(F.collect_set(ordered)).alias("turns"))
+    if turns_per_part < 1:
+        raise ValueError("A part needs at least one turn")
+    in_order = F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text")
+    turns = turns.where(F.isnotnull(id_column)).select(
+        F.col(id_column).alias("id"), in_order.alias("turn")
     )
-    bare = F.expr("transform(turns, turn -> struct(turn.role AS role, turn.text AS text))")
-    return gathered.withColumn("turns", bare)
+    if turns.groupBy("id").count().where(F.col("count") > turns_per_part).isEmpty():
+        turns = turns.withColumn("part", F.lit(0).cast("long"))
+    else:
+        turns = _with_positions(turns).withColumn("part", F.expr(f"position div {turns_per_part}"))
+    gathered = turns.groupBy("id", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+    bare = "transform(turns, turn -> struct(turn.role AS role, turn.text AS text))"
+    return gathered.select(F.col("id").alias(id_column), "part", F.expr(bare).alias("turns"))
 
 
 def format_pairs(pairs: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
@@ -78,31 +111,103 @@ def format_pairs(pairs: DataFrame, template: ChatTemplate | None = None) -> Data
     The `prompt` is the longest common prefix of `prompt_turns` turns, rendered once. `chosen` and
     `rejected` become the rendered rest of each, and `chosen_mask` and `rejected_mask` have a digit
     for each of their characters: 1 on the text and end marker of the trained role's turns. A pair
-    `is_trainable` if both masks hold a 1, which two equal conversations never do. Columns with
-    these names are replaced, and all other columns and all rows stay.
+    `is_trainable` if both rests hold such a turn, which two equal conversations never do. Columns
+    with these names are replaced, and all other columns and all rows stay.
 
     A null conversation has no turns and a null text is empty. Roles ignore case and white space,
     and a missing one is the template's default. Where a text spells one of the template's markers,
     a space is put into it, so that no text can end its turn.
     """
     template = template or ChatTemplate()
-    tidied = (
-        F.transform(F.coalesce(side, F.array()), template.tidy).alias(side) for side in _SIDES
+    split = _tidied(pairs, template).withColumn("prompt_turns", _common_turns())
+    return _rendered(split.withColumn("is_trainable", _both_answer(template)), template)
+
+
+def format_parts(
+    parts: DataFrame, template: ChatTemplate = ChatTemplate(), id_column: str = "conv_id"
+) -> DataFrame:
+    """`format_pairs` for pairs that have a row per `part`, as `gather_turns` cuts them.
+
+    In the order of a pair's parts, their prompts, completions and masks join up to those of the
+    whole pair, and their `prompt_turns` add up. `is_trainable` speaks of the whole pair.
+    """
+    tidied = _tidied(parts, template)
+    long_pairs = parts.where("part = 1").select(id_column)
+    decided = _across_parts(tidied, long_pairs, template)
+    split = (
+        tidied.join(decided, [id_column, "part"], "left")
+        .withColumn("prompt_turns", F.coalesce("prompt_turns", _common_turns()))
+        .withColumn("is_trainable", F.coalesce("is_trainable", _both_answer(template)))
+    )
+    return _rendered(split, template)
+
+
+def _with_positions(turns: DataFrame) -> DataFrame:
+    """Number each conversation's distinct turns from 0. A long one is sorted by many tasks."""
+    in_ranges = turns.distinct().repartitionByRange("id", "turn")
+    # The ranges come from a sample, so they are stored for both of their readers to agree.
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
+    so_far = F.sum("count").over(Window.partitionBy("id").orderBy("range"))
+    bases = ranged.groupBy("id", "range").count().withColumn("base", so_far - F.col("count"))
+    in_range = F.row_number().over(Window.partitionBy("id", "range").orderBy("turn")) - 1
+    return ranged.join(bases, ["id", "range"]).withColumn("position", F.col("base") + in_range)
+
+
+def _across_parts(tidied: DataFrame, ids: DataFrame, template: ChatTemplate) -> DataFrame:
+    """`prompt_turns` and `is_trainable` of the parts of some pairs, from a few numbers per part."""
+    (id_column,) = ids.columns
+    summaries = tidied.select(
+        id_column,
+        "part",
+        _common_turns().alias("prompt_turns"),
+        (_turns("chosen") != _turns("rejected")).alias("differs"),
+        *(_last_answer(side, template).alias(side) for side in _SIDES),
+    )
+    pair = Window.partitionBy(id_column)
+    is_past_fork = F.col("part") > F.min(F.when(F.col("differs"), F.col("part"))).over(pair)
+    answers = (F.bool_or(F.col(side) > F.col("prompt_turns")).over(pair) for side in _SIDES)
+    return (
+        summaries.join(ids, id_column, "left_semi")
+        .withColumn("prompt_turns", F.when(is_past_fork, 0).otherwise(F.col("prompt_turns")))
+        .select(id_column, "part", "prompt_turns", all_of(answers).alias("is_trainable"))
     )
-    # While the work lasts, `chosen` holds both sides, so that no other column's name is needed.
-    pairs = pairs.withColumn("chosen", once(F.struct(*tidied)))
-    chosen, rejected = (F.col("chosen")[side] for side in _SIDES)
-    agreements = F.array_append(F.zip_with(chosen, rejected, lambda a, b: a.eqNullSafe(b)), False)
-    pairs = pairs.withColumn("prompt_turns", (F.array_position(agreements, False) - 1).cast("int"))
 
-    def joined(turns: Column, form) -> Column:
+
+def _tidied(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
+    """While the work lasts, `chosen` holds both sides, so that no other column's name is needed."""
+    sides = (F.transform(F.coalesce(side, F.array()), template.tidy).alias(side) for side in _SIDES)
+    return pairs.drop("prompt_turns", "is_trainable").withColumn("chosen", once(F.struct(*sides)))
+
+
+def _turns(side: str) -> Column:
+    return F.col("chosen")[side]
+
+
+def _common_turns() -> Column:
+    agreements = F.zip_with(*map(_turns, _SIDES), lambda a, b: a.eqNullSafe(b))
+    return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
+
+
+def _last_answer(side: str, template: ChatTemplate) -> Column:
+    """The number, from 1, of a side's last turn in the trained role; 0 if it has none."""
+    numbers = F.transform(
+        _turns(side), lambda turn, index: F.when(turn["role"] == template.trained_role, index + 1)
+    )
+    return F.coalesce(F.array_max(numbers), F.lit(0))
+
+
+def _both_answer(template: ChatTemplate) -> Column:
+    return all_of(_last_answer(side, template) > F.col("prompt_turns") for side in _SIDES)
+
+
+def _rendered(split: DataFrame, template: ChatTemplate) -> DataFrame:
+    def joined(turns: Column, form: Callable[[Column], Column]) -> Column:
         return F.array_join(F.transform(turns, form), "")
 
     shared = F.col("prompt_turns")
-    formatted = {"prompt": joined(F.slice(chosen, 1, shared), template.render)}
-    for side, turns in zip(_SIDES, (chosen, rejected), strict=True):
-        rest = F.slice(turns, shared + 1, F.size(turns))
+    formatted = {"prompt": joined(F.slice(_turns("chosen"), 1, shared), template.render)}
+    for side in _SIDES:
+        rest = F.slice(_turns(side), shared + 1, F.size(_turns(side)))
         formatted[side] = joined(rest, template.render)
         formatted[f"{side}_mask"] = joined(rest, template.mask)
-    is_trainable = F.col("chosen_mask").contains("1") & F.col("rejected_mask").contains("1")
-    return pairs.withColumns(formatted).withColumn("is_trainable", is_trainable)
+    return split.withColumns(formatted)
