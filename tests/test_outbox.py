@@ -2,6 +2,7 @@
 
 import smtplib
 from dataclasses import dataclass, field
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -92,6 +93,16 @@ def test_only_refused_emails_are_retried_and_then_set_aside(tables, warehouse):
     ]
 
 
+def test_a_refused_email_waits_twice_as_long_each_time_and_is_no_dead_letter_yet(tables, warehouse):
+    tables.add("card_payments", over_limit("a", "FULL"))
+    outbox = Outbox(warehouse, HIGH_VALUE_MAIL, mail := Recorder(), retry_after=timedelta(hours=1))
+    outbox.deliver(tables.high_value_alerts(tables.payments()), batch_id=0)
+    for minutes, attempts, dead_letters in [(50, 1, 0), (70, 2, 0), (130, 3, 1)]:
+        outbox.retry(max_attempts=3, clock=datetime.now(UTC) + timedelta(minutes=minutes))
+        assert len(mail.handed) == attempts
+        assert warehouse.read(HIGH_VALUE_MAIL.dead_letters).count() == dead_letters
+
+
 def smtp(password: str, host: str = "mail.test") -> Smtp:
     """The SMTP transport with a stand-in for the client. The credentials are made up."""
 

@@ -62,6 +62,7 @@ def _start_jobs(warehouse: Warehouse, options: Namespace) -> None:
         recovers=options.recover,
         drops_copies=options.drop_copies,
         attempts=options.attempts,
+        retry_after=timedelta(seconds=options.retry_after),
     )
     if options.customer_changes:
         merges.merge_cardholders(warehouse, data.cardholders(), data.stream("cardholder_updates"))
@@ -167,6 +168,9 @@ def _parser() -> ArgumentParser:
     update.add_argument("--kafka", type=Path, help="JSON file of connection settings")
     update.add_argument("--smtp", type=Path, help="JSON file of mail server settings")
     update.add_argument("--attempts", type=int, default=1, help="how often to try each email")
+    update.add_argument(
+        "--retry-after", type=float, default=300, help="seconds until a refused email is due again"
+    )
     update.add_argument("--quarantine", action="store_true", help="keep rejected messages")
     update.add_argument("--recover", action="store_true", help="repair rejected messages")
     update.add_argument("--drop-copies", action="store_true", help="ignore re-sent payments")

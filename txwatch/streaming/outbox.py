@@ -3,12 +3,14 @@
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from txwatch import tables
+from txwatch.functions.times import micros
 from txwatch.operators import alerts, emails
 from txwatch.storage.scratch import cached
 from txwatch.storage.warehouse import Table, Warehouse
@@ -62,7 +64,8 @@ HIGH_VALUE_MAIL = Mailing(
 class Outbox:
     """Writes each email down before it is sent, and sends none whose outcome is recorded.
 
-    Outcomes are recorded after about every `emails_per_step`, so no failure resends more.
+    Outcomes are recorded after about every `emails_per_step`, so no failure resends more. A refused
+    email is due again after `retry_after`, and after twice as long with each further refusal.
     """
 
     def __init__(
@@ -71,11 +74,13 @@ class Outbox:
         mailing: Mailing,
         transport: Transport,
         emails_per_step: int = 50_000,
+        retry_after: timedelta = timedelta(0),
     ) -> None:
         self._warehouse = warehouse
         self._mailing = mailing
         self._transport = transport
         self._emails_per_step = emails_per_step
+        self._retry_after = retry_after
         self._messages = warehouse.versioned(mailing.messages, _MESSAGE)
         self._deliveries = warehouse.versioned(mailing.deliveries, _OUTCOME)
         self._retries = warehouse.versioned(mailing.retries, _OUTCOME)
@@ -109,18 +114,24 @@ class Outbox:
                 self._messages.append(self._mailing.render(unseen), batch_id)
         return self._send(batch_id)
 
-    def retry(self, max_attempts: int = 3) -> None:
-        """Attempt refused emails again, up to `max_attempts` in all, then set the rest aside."""
+    def retry(self, max_attempts: int = 3, clock: datetime | None = None) -> None:
+        """Attempt the refused emails that are due, up to `max_attempts` in all.
+
+        The hopeless ones are then set aside. Those not yet due, by `clock` or else now, are left
+        to a later call, so no job waits for them.
+        """
+        has_hope = F.col("failure").eqNullSafe("REFUSED") & (F.col("attempt") < max_attempts)
+        is_due = self._is_due(clock or datetime.now(UTC))
         for _ in range(1, max_attempts):
-            pending = self._last_outcomes().where(
-                (F.col("failure") == "REFUSED") & (F.col("attempt") < max_attempts)
-            )
+            pending = self._last_outcomes().where(has_hope & is_due)
             pending = pending.select("alert_id", "batch_id", "attempt")
-            for some in _split(pending, self._steps_for(pending)):
+            if not (steps := self._steps_for(pending)):
+                break
+            for some in _split(pending, steps):
                 again = some.join(self._messages.near(some).read(), "alert_id")
                 self._retries.append(self._attempt(again))
         dead_letters = self._warehouse.versioned(self._mailing.dead_letters, _OUTCOME)
-        dead_letters.replace(self._last_outcomes().where("status = 'FAILED'"))
+        dead_letters.replace(self._last_outcomes().where("status = 'FAILED'").where(~has_hope))
 
     def first_outcomes(self) -> DataFrame:
         """Per email: whether it was SENT in its own batch, or why it FAILED."""
@@ -159,6 +170,12 @@ class Outbox:
                 tally.update(counted.get)
         return tally
 
+    def _is_due(self, now: datetime) -> Column:
+        if not self._retry_after:
+            return F.lit(True)
+        waited = F.unix_micros(F.lit(now)) - F.unix_micros("recorded_at")
+        return waited >= micros(self._retry_after) * F.pow(2.0, F.col("attempt") - 1)
+
     def _next_batch(self) -> int:
         return max(self._messages.versions(), default=-1) + 1
 

@@ -8,7 +8,7 @@
 """
 
 from dataclasses import asdict, dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,7 @@ class Pipeline:
         warehouse: in a `LiveWarehouse`, the jobs that an update starts keep running.
         transport: takes the customers' emails. Without one, none are written.
         attempts: how often an email is tried in all.
+        retry_after: how long a refused email waits at first. Later updates try it when it is due.
         counts_traffic: whether to maintain the two window counts.
         quarantines: whether to keep the messages that the quality rules drop.
         recovers: whether to repair quarantined messages and treat them as payments too.
@@ -54,6 +55,7 @@ class Pipeline:
     drops_copies: bool = False
     bytes_per_batch: int = 2**40
     clock: datetime | None = None
+    retry_after: timedelta = timedelta(0)
 
     def update(self, topic: DataFrame, watchlist_folder: str, cardholders: Lookup) -> None:
         """Take what is new through every layer.
@@ -165,4 +167,5 @@ class Pipeline:
 
     def _notify(self, mailing: Mailing) -> None:
         if self.transport is not None:
-            Outbox(self.warehouse, mailing, self.transport).deliver_new_alerts(self.attempts)
+            outbox = Outbox(self.warehouse, mailing, self.transport, retry_after=self.retry_after)
+            outbox.deliver_new_alerts(self.attempts)
