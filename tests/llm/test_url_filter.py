@@ -2,6 +2,7 @@
 
 import re
 
+import duckdb
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,9 +11,17 @@ from tests.builders import frame_of
 from tests.comparison import assert_matches_sql, in_order, rows
 from tests.llm.corpora import corpus_database
 from txwatch.llm import queries
-from txwatch.llm.url_filter import GlobAutomaton, Rule, judge
+from txwatch.llm.url_filter import GlobAutomaton, Rule, canonical, judge
 
 SITE_RULES = [Rule.parse(line) for line in queries.SITE_RULES]
+SPELLINGS_OF_THE_CART = [
+    "http://shop.test/cart/",
+    "http://user:a@b@SHOP.test.:8080/cart/x",
+    "http://%53hop%2etest/%63ar%74/",
+    "http://shop.test//a/%2E%2E/../cart/.",
+    "http://shop.test/cart/x/..",
+]
+LOOKALIKES = [f"http://shop.test/{path}" for path in ("cart%2F", "cart/../x", "%2563art/")]
 
 
 def judged(spark, urls, *arguments, **options):
@@ -50,10 +59,29 @@ def test_the_longest_rule_of_a_host_or_its_parents_decides(spark):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    result = judged(spark, [row[0] for row in expected], SITE_RULES)
+    result = judged(spark, [row[0] for row in expected], SITE_RULES, as_written=True)
     assert rows(result, "url", "host", "path", "rule", "verdict") == in_order(expected)
 
 
+def test_no_other_spelling_of_a_url_gets_past_a_rule(spark):
+    urls = [*SPELLINGS_OF_THE_CART, *LOOKALIKES, "http://shop.test@other.test/cart/", None]
+    result = judged(spark, urls, [Rule.parse("block shop.test/cart/")])
+    blocked = rows(result.where("verdict = 'block'"), "url")
+    assert blocked == in_order((url,) for url in SPELLINGS_OF_THE_CART)
+
+
+@pytest.mark.parametrize(
+    "written, expected",
+    [
+        (("", ""), ("", "/")),
+        (("[::1]:80", "/../.."), ("[::1]", "/")),
+        (("É.test:", "/A%2fb%20%7e/\0/./c"), ("É.test", "/A%2fb%20~/\0/c")),
+    ],
+)
+def test_a_canonical_url_keeps_what_has_a_meaning(written, expected):
+    assert canonical(*written) == expected
+
+
 def test_ties_block_and_fallback_rules_yield_to_all_others(spark):
     rules = [Rule("allow", "a.test", "/x*"), Rule("block", "a.test", "/*y"), Rule("allow", "test")]
     urls = ["http://a.test/xy", "http://spam.test/", f"http://{'x' * 20_000}spam.org", "http://b"]
@@ -78,6 +106,16 @@ def test_a_rule_with_another_verdict_is_refused():
         Rule.parse("deny a.test/")
 
 
+def test_the_job_agrees_with_its_sql_on_odd_urls(spark, tmp_path):
+    others = [None, "", "http://a.com", "http://a.net:1/es/", "http://a.xxx.:1", "x://a/%/%c3+\n"]
+    urls = enumerate([*SPELLINGS_OF_THE_CART, *LOOKALIKES, *others])
+    pages, database = frame_of(spark, urls, "page_id long, url string"), duckdb.connect()
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    database.from_arrow(pages.toArrow()).create("pages")
+    result = queries.url_verdicts(spark, str(tmp_path))
+    assert_matches_sql(result, queries.URL_VERDICTS_SQL, database)
+
+
 def test_the_job_agrees_with_its_sql(spark, sample_data):
     result = queries.url_verdicts(spark, sample_data)
     assert_matches_sql(result, queries.URL_VERDICTS_SQL, corpus_database(sample_data))

@@ -39,6 +39,9 @@ GENERAL_RULES = (
 
 _WORDS_SQL = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_UNESCAPED_SQL = f"""array_to_string(list_transform(
+    regexp_extract_all({{}}, '(?s){url_filter.NEEDLESS_ESCAPE}|.'),
+    lambda part: if(length(part) = 3, url_decode(part), part)), '')"""
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,11 +111,15 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the rules allow each page's URL, and which rule says so."""
+    """Whether the rules allow each page's URL, and which rule says so.
+
+    The rules for sites take a URL as it is written, and the general ones in its canonical form.
+    """
     judged = url_filter.judge(
         table(spark, data_dir, "pages"),
         [url_filter.Rule.parse(line) for line in SITE_RULES],
         fallback=[url_filter.Rule.parse(line) for line in GENERAL_RULES],
+        as_written=True,
     )
     return judged.select("page_id", "host", "path", "rule", "verdict", "fallback_rule")
 
@@ -123,6 +130,17 @@ WITH urls AS (
            {_LOWER_SQL.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
+), unescaped AS (
+    SELECT *, {_LOWER_SQL.format(_UNESCAPED_SQL.format("host"))} AS authority,
+           string_split({_UNESCAPED_SQL.format("path")}, '/') AS steps
+    FROM urls
+), canonical AS (
+    SELECT *, rtrim(regexp_replace(authority, '^.*@|:[0-9]*$', '', 'gs'), '.') AS canonical_host,
+           list_reduce(steps, lambda so_far, step: CASE
+               WHEN step = '..' THEN regexp_replace(so_far, '/[^/]*$', '')
+               WHEN step IN ('', '.') THEN so_far ELSE so_far || '/' || step END
+           ) || if(steps[-1] IN ('', '.', '..'), '/', '') AS canonical_path
+    FROM unescaped
 ), lines AS (
     SELECT unnest(lines) AS line, generate_subscripts(lines, 1) AS place, is_fallback
     FROM (VALUES ({list(SITE_RULES)}, false), ({list(GENERAL_RULES)}, true)) t(lines, is_fallback)
@@ -131,9 +149,9 @@ WITH urls AS (
 )
 SELECT page_id, host, path, if(is_fallback, NULL, name) AS rule,
        coalesce(rules.verdict, 'allow') AS verdict, if(is_fallback, name, NULL) AS fallback_rule
-FROM urls LEFT JOIN rules
-    ON ('.' || host) GLOB ('*.' || split_part(name, '/', 1))
-    AND path GLOB (regexp_extract(name, '/.*') || '*')
+FROM canonical LEFT JOIN rules
+    ON ('.' || if(is_fallback, canonical_host, host)) GLOB ('*.' || split_part(name, '/', 1))
+    AND if(is_fallback, canonical_path, path) GLOB (regexp_extract(name, '/.*') || '*')
 QUALIFY row_number() OVER (
     PARTITION BY page_id ORDER BY is_fallback, length(name) DESC, rules.verdict DESC, place) = 1
 """

@@ -5,11 +5,13 @@ Each rule is a row of bits, one per prefix of its pattern, and the rows of all r
 character, and they do so for a whole block of URLs side by side.
 """
 
+import posixpath
 import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,15 @@ from txwatch.llm.frames import by_block, text_of
 
 Verdict = Literal["allow", "block"]
 
+# The escapes of letters, digits and `-._~`, which mean the same without one (RFC 3986).
+NEEDLESS_ESCAPE = "%(?:[46][1-9A-Fa-f]|[57][0-9Aa]|3[0-9]|2[DEde]|5[Ff]|7[Ee])"
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Stands between host and path. Neither can hold it, and no wildcard matches it.
 _BOUNDARY = "#"
 # How many words of state a task advances at once.
 _STATE_WORDS = 1 << 18
+_OUTCOME = "struct<rule: string, fallback_rule: string, verdict: string>"
 
 
 @dataclass(frozen=True)
@@ -57,8 +63,8 @@ class Rule:
 
     @property
     def glob(self) -> str:
-        """The pattern for the whole canonical URL, which starts with a dot."""
-        return f"*.{self.host.encode().lower().decode()}{_BOUNDARY}{self.path}*"
+        """The pattern for a whole URL, in the form that the automaton reads."""
+        return f"*{_subject(_ascii_lower(self.host), self.path)}*"
 
 
 def host_of(url: Column | str) -> Column:
@@ -77,12 +83,26 @@ def section_of(url: Column | str) -> Column:
     return F.regexp_extract(path_of(url), "^/[^/]*/", 0)
 
 
+def canonical(host: str, path: str) -> tuple[str, str]:
+    """The one spelling of a host and path, so that no other gets past a rule.
+
+    Needless escapes are decoded. The host loses its login, port and final dots. The path loses
+    repeated slashes, has `.` and `..` resolved, and is at least `/`.
+    """
+    host, path = (re.sub(NEEDLESS_ESCAPE, lambda e: unquote(e[0]), part) for part in (host, path))
+    host = re.sub(r":[0-9]*\Z", "", host.rpartition("@")[2]).rstrip(".")
+    resolved = posixpath.normpath(f"/{path.lstrip('/')}").rstrip("/")
+    is_folder = not resolved or path.endswith(("/", "/.", "/.."))
+    return _ascii_lower(host), f"{resolved}/" if is_folder else resolved
+
+
 def judge(
     pages: DataFrame,
     rules: Sequence[Rule],
     *,
     fallback: Sequence[Rule] = (),
     default: Verdict = "allow",
+    as_written: bool = False,
     url_column: str = "url",
 ) -> DataFrame:
     """Add each URL's `host`, `path`, the `rule` or `fallback_rule` that decides, and the `verdict`.
@@ -90,13 +110,16 @@ def judge(
     The longest of the `rules` that fit decides; of equally long ones, one that blocks, then the
     first. The `fallback` rules decide likewise where none of those fits, and else the `default`.
     Columns with these names are replaced, and all other columns and all rows stay.
+
+    Rules are matched against the `canonical` URL. With `as_written`, the `rules` see `host` and
+    `path` themselves, and so can tell ports or escapes apart; the `fallback` never does.
     """
 
     def by_priority(tier: Sequence[Rule]) -> list[Rule]:
         return sorted(tier, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
 
     rules, fallback = by_priority(rules), by_priority(fallback)
-    automaton = GlobAutomaton([rule.glob for rule in (*rules, *fallback)])
+    of_rules, of_fallback = (GlobAutomaton([r.glob for r in tier]) for tier in (rules, fallback))
     outcomes = pa.array(
         [
             *((rule.name, None, rule.verdict) for rule in rules),
@@ -105,11 +128,16 @@ def judge(
         ],
         pa.struct(dict.fromkeys(["rule", "fallback_rule", "verdict"], pa.string())),
     )
-    outcome = by_block(
-        lambda urls: outcomes.take(automaton.first_match(urls.to_pylist())),
-        "struct<rule: string, fallback_rule: string, verdict: string>",
-        F.concat(F.lit("."), "host", F.lit(_BOUNDARY), "path"),
-    )
+
+    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        urls = list(zip(hosts.to_pylist(), paths.to_pylist(), strict=True))
+        subjects = [_subject(*canonical(*url)) for url in urls]
+        found = of_rules.first_match([_subject(*url) for url in urls] if as_written else subjects)
+        undecided = np.flatnonzero(found == len(rules))
+        found[undecided] += of_fallback.first_match([subjects[index] for index in undecided])
+        return outcomes.take(found)
+
+    outcome = by_block(decide, _OUTCOME, F.col("host"), F.col("path"))
     return (
         pages.withColumns({"host": host_of(url_column), "path": path_of(url_column)})
         .withColumn("rule", once(outcome))
@@ -117,6 +145,15 @@ def judge(
     )
 
 
+def _subject(host: str, path: str) -> str:
+    """With a dot in front, one pattern fits both a host and its subdomains."""
+    return f".{host}{_BOUNDARY}{path}"
+
+
+def _ascii_lower(text: str) -> str:
+    return text.encode().lower().decode()
+
+
 class GlobAutomaton:
     """Matches whole strings against many globs.
 
