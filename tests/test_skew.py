@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, cardholder, entry, frame_of, payment, session_settings, update
 from tests.comparison import assert_same_rows, rows
 from txwatch.operators import ordered
+from txwatch.operators.alerts import Matching
 from txwatch.operators.skew import hot_keys, join_dimension, join_many
 from txwatch.plans import alerting, upkeep
 from txwatch.streaming.watchlist_match import memories
@@ -159,3 +160,9 @@ def test_equal_scores_share_a_rank(frame, events):
     assert dict(rows(ordered.with_rank(frame, "time", "rank"), "id", "rank")) == {
         number: 1 + sum(other[1] > time for other in events) for _, time, number, _ in events
     }
+
+
+@pytest.mark.parametrize("tasks, salts", [(9, 3), (400, 20), (10_000, 100)])
+def test_a_stream_join_spreads_every_card_further_on_a_larger_cluster(spark, tasks, salts):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        assert Matching().sized_for(spark).salts == salts

@@ -35,7 +35,6 @@ from txwatch.session import shuffle_partitions
 FRAUD = "FRAUD_WATCHLIST_MATCH"
 HIGH_VALUE = "HIGH_VALUE_TRANSACTION"
 
-_MAX_COMMON_SALTS = 16
 # Spark never rebalances the partitions of a query with state, so hot cards are cut finer there.
 _SALTS_PER_HOT_PIECE = 8
 
@@ -90,7 +89,7 @@ class Matching:
 
     def sized_for(self, spark: SparkSession, skew_from: DataFrame | None = None) -> Self:
         """This matching with its salts chosen. They cannot change once a job has state."""
-        salts = self.salts or min(isqrt(shuffle_partitions(spark)), _MAX_COMMON_SALTS)
+        salts = self.salts or isqrt(shuffle_partitions(spark))
         found = {} if skew_from is None else hot_keys(skew_from, ["card_number"])
         hot_cards = {card: pieces * _SALTS_PER_HOT_PIECE for card, pieces in found.items()}
         return replace(self, salts=salts, hot_cards={**hot_cards, **self.hot_cards})
