@@ -11,22 +11,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.operators.ordered import first_of_each, latest, scan, upcoming
+from txwatch.operators.skew import hot_keys, key_hash
 from txwatch.schemas import CARDHOLDER, PAYMENT, POSITION
 from txwatch.storage.scratch import materialize
+from txwatch.storage.versioned import Buckets
 
 _ARRIVAL = ("kafka_timestamp", *POSITION)
 _ENTRY_PRECEDENCE = ("effective_from", "source_file", "status", "risk_level", "action")
 
+# All that `latest_transactions` needs to know of a version, beside its id, unless it wins.
+TRANSACTION_RANK = (*_ARRIVAL, "change_type")
+
 
 def transaction_versions(payments: DataFrame) -> DataFrame:
     """New payments as input for `latest_transactions`."""
     return payments.select(*PAYMENT.names, *_ARRIVAL, F.lit("INSERT").alias("change_type"))
 
 
-def initial_transactions(history: DataFrame) -> DataFrame:
-    """The initial load for `latest_transactions`: each id's last arrival among earlier payments."""
+def initial_transactions(history: DataFrame, buckets: Buckets) -> DataFrame:
+    """The initial load for `latest_transactions`: each id's last arrival among earlier payments.
+
+    It is picked within the table's `buckets`, so that one shuffle serves both picking and storing.
+    Ids with more rows than a task should get are reduced beforehand.
+    """
     versions = transaction_versions(history)
-    last = first_of_each(versions, ["transaction_id"], *map(F.desc, _ARRIVAL))
+    key, newest = ["transaction_id"], list(map(F.desc, _ARRIVAL))
+    if hot := hot_keys(versions, key):
+        is_hot = key_hash(key).isin(list(hot))
+        reduced = first_of_each(versions.where(is_hot), key, *newest)
+        versions = versions.where(~is_hot).union(reduced)
+    last = first_of_each(buckets.deal(versions), ["bucket", *key], *newest)
     return last.withColumn("change_type", F.lit("KEEP"))
 
 

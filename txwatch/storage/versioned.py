@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txwatch.operators.skew import join_dimension, whole_row
+from txwatch.operators.skew import is_broadcastable, join_dimension, whole_row
 from txwatch.storage.files import Files
+from txwatch.storage.scratch import materialize
 
 # Readers resolve at most this many upserts; the next one rewrites the table in full.
 UPSERTS_PER_COMPACTION = 24
@@ -35,6 +36,10 @@ class Buckets(NamedTuple):
     def of(self, column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(self.count)).cast("int").alias("bucket")
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add `bucket` and give each its own task. Grouping within it needs no further shuffle."""
+        return rows.select("*", self.of(self.column)).repartitionById(self.count, "bucket")
+
 
 class _Write(NamedTuple):
     version: int
@@ -48,7 +53,8 @@ class VersionedTable:
     """A table with one writer. With a `key`, a later write replaces the rows of its keys.
 
     Writing methods take the version to write, such as a micro-batch id, and do nothing if it
-    exists. Without one they write the next version.
+    exists. Without one they write the next version. Rows that still have the `bucket` from
+    `Buckets.deal` are written by the tasks that hold them.
     """
 
     spark: SparkSession
@@ -78,8 +84,12 @@ class VersionedTable:
         seen = self.near(rows).read(before).select(column).join(rows, column, "left_semi")
         return rows.join(seen, column, "left_anti")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
+    def read(self, before: int | None = None, keys_first: bool = False) -> DataFrame:
+        """The current rows, or the rows as they were before a version was written.
+
+        With `keys_first`, large upserts are compared with the stored keys now. The stored rows are
+        then shuffled only if many of them were replaced, however many new keys there are.
+        """
         writes = _in_effect([w for w in self._writes() if before is None or w.version < before])
         if not self.key or len(writes) < 2:
             return self._scan(writes).drop("version")
@@ -87,7 +97,7 @@ class VersionedTable:
         if len(writes) > 2:
             newest = F.max("version").over(Window.partitionBy(*self.key))
             changes = changes.withColumn("newest", newest).where("version = newest")
-        return self._overlay(self._scan(writes[:1]), changes)
+        return self._overlay(self._scan(writes[:1]), changes, keys_first)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
@@ -143,12 +153,16 @@ class VersionedTable:
             self._commit(rows, version, extent, writes)
 
     def _commit(self, rows: DataFrame, version: int, extent: str, earlier: list[_Write]) -> None:
-        rows = rows.select(*map(_quoted, self.schema.names))
+        columns = list(map(_quoted, self.schema.names))
         serial = max((write.serial for write in earlier), default=-1) + 1
         folder = f"{self.path}/version={version}"
-        writer, draft = rows.write, f"{folder}/_draft-{uuid4().hex}"
-        if self.buckets:
-            dealt = rows.select("*", self.buckets.of(self.buckets.column))
+        draft = f"{folder}/_draft-{uuid4().hex}"
+        if not self.buckets:
+            writer = rows.select(*columns).write
+        elif "bucket" in rows.columns:
+            writer = rows.select(*columns, "bucket").write.partitionBy("bucket")
+        else:
+            dealt = rows.select(*columns, self.buckets.of(self.buckets.column))
             writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket")
         writer.parquet(draft)
         self._files.commit(draft, f"{folder}/write={serial}-{extent}")
@@ -167,10 +181,14 @@ class VersionedTable:
             rows = rows.where(F.col("bucket").isin(self.only_buckets))
         return rows.select(*map(_quoted, self.schema.names), "version")
 
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _overlay(
+        self, stored: DataFrame, changes: DataFrame, keys_first: bool = False
+    ) -> DataFrame:
         # Inside a struct, a null key equals itself.
         key = F.struct(*self.key).alias("_key")
         keyed, changed = stored.select("*", key), changes.select(key)
+        if keys_first and not is_broadcastable(changed):
+            changed = materialize(changed.join(stored.select(key), "_key", "left_semi"))
         untouched = join_dimension(keyed, changed, "_key", "left_anti", spread_by=whole_row(stored))
         return untouched.select(*self.schema.names).union(changes.select(*self.schema.names))
 

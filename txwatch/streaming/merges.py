@@ -4,7 +4,7 @@ A batch reads the partitions that it touches as they were before that batch, and
 own keys. So replaying it changes nothing, and its cost does not follow the table's size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,13 @@ def merge_stream(
     table: Table,
     reduce_to_latest: Callable[[DataFrame], DataFrame],
     initial: DataFrame | None = None,
+    ranked_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge a stream into a keyed table, which starts from `initial`, and return the table."""
+    """Merge a stream into a keyed table, which starts from `initial`, and return the table.
+
+    Where a stored row either stays as it is or gives way to a new one, `ranked_by` names the
+    columns that decide this. A batch then reads only those, and writes only the new rows that win.
+    """
     stored = warehouse.versioned(table, versions.schema)
     if initial is not None:
         stored.replace(initial, version=0)
@@ -37,22 +42,29 @@ def merge_stream(
         version = batch_id + 1
         arrived = materialize(batch)
         before = stored.near(arrived).read(before=version)
+        if ranked_by:
+            before = before.select(*table.key, *ranked_by)
+            arrived = arrived.withColumn("is_new", F.lit(True))
         keys = arrived.select(*table.key).distinct()
         touched = join_dimension(before, keys, table.key, "left_semi", spread_by=whole_row(before))
-        stored.upsert(reduce_to_latest(arrived.unionByName(touched)), version)
+        latest = reduce_to_latest(arrived.unionByName(touched, allowMissingColumns=True))
+        stored.upsert(latest.where("is_new") if ranked_by else latest, version)
 
     for_each_batch(versions, warehouse, table, merge)
-    return stored.read()
+    return stored.read(keys_first=bool(ranked_by))
 
 
 def merge_transactions(warehouse: Warehouse, history: DataFrame, payments: DataFrame) -> DataFrame:
     """Keep the latest version of each transaction, starting from a table of earlier payments."""
+    versions = changes.transaction_versions(payments)
+    stored = warehouse.versioned(tables.CURRENT_PAYMENTS, versions.schema)
     return merge_stream(
-        changes.transaction_versions(payments),
+        versions,
         warehouse,
         tables.CURRENT_PAYMENTS,
         changes.latest_transactions,
-        changes.initial_transactions(history),
+        None if stored.versions() else changes.initial_transactions(history, stored.buckets),
+        changes.TRANSACTION_RANK,
     )
 
 
