@@ -1,7 +1,7 @@
 """Delivery: once per alert, through failures and restarts. No mail leaves the tests."""
 
 import smtplib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, cardholder, entry, payment
 from tests.comparison import rows
+from tests.costs import measured
 from txwatch.plans import alerting, notifications
 from txwatch.streaming import progress
 from txwatch.streaming.outbox import FRAUD_MAIL, HIGH_VALUE_MAIL, Outbox
-from txwatch.streaming.transports import Smtp
+from txwatch.streaming.transports import DryRun, Smtp
 
 
 @dataclass
@@ -198,3 +199,28 @@ def test_attempts_are_numbered_per_email_and_end_at_three(tables, expect):
         *[(3, "GAVE_UP", "no")] * 2,
         columns="attempts status last_reply",
     )
+
+
+def test_more_steps_read_neither_the_messages_nor_the_faults_more_often(spark, tables, warehouse):
+    faults = [f"{name}@mail.test" for name in ["C1", *range(999)]]
+    tables.add("mailbox_faults", *({"email": email, "failing_attempts": 1} for email in faults))
+    tables.add("card_payments", *(over_limit(str(n)) for n in range(59)), over_limit("x", "BLANK"))
+    read = []
+    for layer, emails_per_step in [("few_steps", 30), ("many_steps", 12)]:
+        mailing = replace(HIGH_VALUE_MAIL, layer=layer)
+        outbox = Outbox(warehouse, mailing, DryRun(tables.read("mailbox_faults")), emails_per_step)
+        with measured(spark) as costs:
+            outbox.deliver(tables.high_value_alerts(tables.payments()), batch_id=0)
+            outbox.retry(max_attempts=2)
+        read.append(costs["inputRecords"])
+        outcomes = rows(outbox.final_outcomes(), "attempts", "status")
+        assert outcomes == [(0, "NO_RECIPIENT"), *[(2, "SENT")] * 59]
+    assert read[1] < read[0] + 60
+
+
+def test_a_step_without_messages_holds_up_no_other(tables, warehouse):
+    tables.add("card_payments", *map(over_limit, "abcdef"))
+    outbox = Outbox(warehouse, HIGH_VALUE_MAIL, mail := Recorder(), emails_per_step=1)
+    for _ in range(2):
+        outbox.deliver(tables.high_value_alerts(tables.payments()), batch_id=0)
+    assert sorted(mail.handed) == [(f"ALERT-{name}", 1) for name in "abcdef"]

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from txwatch.session import is_local
 from txwatch.storage.files import Files
@@ -34,6 +34,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_parts(rows: DataFrame, number: Column, count: int) -> Iterator[DataFrame]:
+    """`materialize` the rows, and give those of each `number` from 0 up to `count` in turn.
+
+    The rows are computed once, and each part reads only its own files.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    dealt = rows.withColumn("part", number).hint("rebalance", "part")
+    dealt.write.partitionBy("part").parquet(path)
+    files = Files(spark, path)
+    for folder in (f"{path}/part={part}" for part in range(count)):
+        reader = spark.read.schema(rows.schema)
+        yield reader.parquet(folder) if files.exists(folder) else reader.parquet()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of the block. Lost parts are computed again.

@@ -1,7 +1,7 @@
 """Turning alerts into emails: one per alert id, with every attempt to send it on record."""
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from math import ceil
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from txwatch import tables
 from txwatch.functions.times import micros
 from txwatch.operators import alerts, emails
-from txwatch.storage.scratch import cached
+from txwatch.storage.scratch import cached, materialize_parts
 from txwatch.storage.warehouse import Table, Warehouse
 from txwatch.streaming.runner import Counters, for_each_batch
-from txwatch.streaming.transports import Transport
+from txwatch.streaming.transports import PreparingTransport, Transport
 
 # Each batch has this many version numbers of the deliveries for its steps.
 _STEPS_PER_BATCH = 1_000_000
@@ -123,13 +123,13 @@ class Outbox:
         has_hope = F.col("failure").eqNullSafe("REFUSED") & (F.col("attempt") < max_attempts)
         is_due = self._is_due(clock or datetime.now(UTC))
         for _ in range(1, max_attempts):
-            pending = self._last_outcomes().where(has_hope & is_due)
-            pending = pending.select("alert_id", "batch_id", "attempt")
-            if not (steps := self._steps_for(pending)):
-                break
-            for some in _split(pending, steps):
-                again = some.join(self._messages.near(some).read(), "alert_id")
-                self._retries.append(self._attempt(again))
+            due = self._last_outcomes().where(has_hope & is_due)
+            with cached(due.select("alert_id", "batch_id", "attempt")) as pending:
+                if not (steps := self._steps_for(pending)):
+                    break
+                again = pending.join(self._messages.near(pending).read(), "alert_id")
+                for some in self._split(again, steps):
+                    self._retries.append(self._attempt(some))
         dead_letters = self._warehouse.versioned(self._mailing.dead_letters, _OUTCOME)
         dead_letters.replace(self._last_outcomes().where("status = 'FAILED'").where(~has_hope))
 
@@ -162,9 +162,12 @@ class Outbox:
         steps = self._warehouse.pinned(
             f"steps-{batch_id}", lambda: self._steps_for(messages), of=self._mailing.deliveries
         )
-        tally = Counter()
-        for step, some in enumerate(_split(messages, steps), batch_id * _STEPS_PER_BATCH):
-            if step > max(self._deliveries.versions(), default=-1):
+        tally, first = Counter(), batch_id * _STEPS_PER_BATCH
+        recorded = max(self._deliveries.versions(), default=-1)
+        if recorded >= first + steps - 1:
+            return tally
+        for step, some in enumerate(self._split(messages, steps), first):
+            if step > recorded:
                 counted = Observation()
                 self._deliveries.append(self._attempt(some).observe(counted, *_tally()), step)
                 tally.update(counted.get)
@@ -182,6 +185,14 @@ class Outbox:
     def _steps_for(self, messages: DataFrame) -> int:
         return ceil(messages.count() / self._emails_per_step)
 
+    def _split(self, messages: DataFrame, steps: int) -> Iterable[DataFrame]:
+        """Each step's messages. No step reads those of another, or repeats a lookup."""
+        if steps < 2:
+            return [messages] * steps
+        if isinstance(self._transport, PreparingTransport):
+            messages = self._transport.prepare(messages)
+        return materialize_parts(messages, F.pmod(F.hash("alert_id"), F.lit(steps)), steps)
+
     def _attempt(self, messages: DataFrame) -> DataFrame:
         """The outcome of one more attempt at each message that has a recipient."""
         addressed = messages.where("recipient IS NOT NULL")
@@ -196,11 +207,6 @@ class Outbox:
         return self._deliveries.read().join(retried, "alert_id", "left_anti").unionByName(retried)
 
 
-def _split(messages: DataFrame, steps: int) -> Iterator[DataFrame]:
-    for step in range(steps):
-        yield messages.where(F.pmod(F.hash("alert_id"), F.lit(steps)) == step)
-
-
 def _as_outcomes(attempts: DataFrame) -> DataFrame:
     return attempts.selectExpr(
         "*",

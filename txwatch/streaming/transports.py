@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass, field
 from email.message import EmailMessage
-from typing import Any, Protocol
+from typing import Any, Protocol, runtime_checkable
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,21 +31,39 @@ class Transport(Protocol):
         """
 
 
+@runtime_checkable
+class PreparingTransport(Transport, Protocol):
+    """A transport that looks things up in a table, which it need not read again for each step."""
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        """Return every message with what `send` needs for it, which may leave out the `body`.
+
+        The outbox calls this once on messages that take several steps, and on no others. It must
+        send nothing, nor depend on the number of the `attempt`.
+        """
+
+
 @dataclass(frozen=True)
 class DryRun:
     """Sends nothing. Accepts every message but those that a table of mailbox faults refuses."""
 
     faults: DataFrame
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return self._with_faults(messages.drop("body"))
+
     def send(self, messages: DataFrame) -> DataFrame:
-        faults = self.faults.selectExpr(
-            "email AS recipient", "struct(failing_attempts, reply_text) AS fault"
-        )
         is_refused = F.expr("fault IS NOT NULL AND (attempt > fault.failing_attempts) IS NOT TRUE")
         outcome = {"accepted": ~is_refused, "reply": F.when(is_refused, F.col("fault.reply_text"))}
-        addressed = join_dimension(messages, faults, "recipient", "left", spread_by=["alert_id"])
+        addressed = messages if "fault" in messages.columns else self._with_faults(messages)
         return addressed.withColumns(outcome).drop("fault")
 
+    def _with_faults(self, messages: DataFrame) -> DataFrame:
+        faults = self.faults.selectExpr(
+            "email AS recipient", "struct(failing_attempts, reply_text) AS fault"
+        )
+        return join_dimension(messages, faults, "recipient", "left", spread_by=["alert_id"])
+
 
 @dataclass(frozen=True)
 class Smtp:
