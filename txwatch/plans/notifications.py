@@ -9,6 +9,7 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txwatch.operators import emails
 from txwatch.operators.skew import join_dimension, whole_row
@@ -173,14 +174,22 @@ def _alert_batches(data: Inputs, mailing: Mailing, cuts: Sequence[datetime]) ->
     An alert id brings its rows from other instalments along, so the cuts never change a recipient.
     """
     arrivals = instalments(data.payments(), "kafka_timestamp", cuts)
-    parts = in_parallel(
-        data.spark, *(partial(materialize, _alerts(data, mailing, paid)) for paid in arrivals)
+    numbered = (
+        _alerts(data, mailing, paid).withColumn("instalment", F.lit(number))
+        for number, paid in enumerate(arrivals)
     )
-    raised = reduce(DataFrame.union, parts)
-    return [
-        join_dimension(raised, ids, "alert_id", "left_semi", spread_by=whole_row(raised))
-        for ids in (part.select("alert_id").distinct() for part in parts)
-    ]
+    # Within one job, the instalments share the broadcast or shuffle of customers and watchlist.
+    raised = materialize(reduce(DataFrame.union, numbered))
+    holders = raised.groupBy("alert_id").agg(F.collect_set("instalment").alias("instalments"))
+    shared = materialize(holders.where(F.size("instalments") > 1))
+
+    def batch(number: int) -> DataFrame:
+        is_own = F.col("instalment") == number
+        ids, others = shared.where(F.array_contains("instalments", number)), raised.where(~is_own)
+        brought = join_dimension(others, ids, "alert_id", "left_semi", spread_by=whole_row(others))
+        return raised.where(is_own).unionByName(brought).drop("instalment")
+
+    return [batch(number) for number in range(len(arrivals))]
 
 
 def _dry_run(data: Inputs) -> Transport:
