@@ -100,6 +100,7 @@ def match_watchlist(
     watchlist: DataFrame,
     matching: Matching = Matching(),
     skew_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """One row per payment and entry whose `watchlist_id` is exactly the payment's `card_number`.
 
@@ -121,7 +122,9 @@ def match_watchlist(
     if entries.isStreaming:
         matches = _join_streams(payments, entries, keys, matching.sized_for(spark, skew_from))
     else:
-        matches = join_many(payments, entries, keys, skew_from=skew_from)
+        matches = join_many(
+            payments, entries, keys, skew_from=skew_from, may_broadcast=may_broadcast
+        )
     if matching.effective_only:
         matches = matches.where("effective_from <= event_time")
     if matching.within is not None:

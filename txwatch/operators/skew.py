@@ -84,10 +84,10 @@ def hot_among(draws: pa.Table, spark: SparkSession) -> dict[int, int]:
     }
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark sizes the rows within the session's `autoBroadcastJoinThreshold`."""
+def is_broadcastable(rows: DataFrame, times: int = 1) -> bool:
+    """Whether the rows, as Spark sizes them, fit `autoBroadcastJoinThreshold` so many times."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    return _estimated_bytes(rows) * times <= threshold
 
 
 def salts_per_key(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
@@ -121,6 +121,7 @@ def join_dimension(
     *,
     spread_by: Spread = POSITION,
     skew_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Equi-join facts, which may have hot keys, with a table of any size.
 
@@ -132,12 +133,16 @@ def join_dimension(
         spread_by: columns that tell the facts of one key apart.
         skew_from: a table that holds the facts, in which to look for hot keys. A stream cannot
             be sampled, so without one it relies on adaptive execution to split its partitions.
+        may_broadcast: if false, neither side passes through the driver, however small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched rows of a salted dimension")
     keys = [on] if isinstance(on, str) else list(on)
     sampled = facts if skew_from is None else skew_from
-    hot = {} if sampled.isStreaming or is_broadcastable(dimension) else hot_keys(sampled, keys)
+    is_left_to_spark = sampled.isStreaming or (may_broadcast and is_broadcastable(dimension))
+    hot = {} if is_left_to_spark else hot_keys(sampled, keys)
+    if not may_broadcast:
+        dimension = dimension.hint("merge")
     if not hot:
         return facts.join(dimension, keys, how)
     salts = salts_per_key(hot, keys)
@@ -153,6 +158,7 @@ def join_many(
     *,
     spread_by: Spread = POSITION,
     skew_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner or left `join_dimension` with a table that may have hot keys of its own.
 
@@ -160,8 +166,10 @@ def join_many(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A {how} join cannot be dealt into shares")
-    join = partial(join_dimension, spread_by=spread_by, skew_from=skew_from)
-    crowded = {} if is_broadcastable(table) else hot_keys(table, keys)
+    join = partial(
+        join_dimension, spread_by=spread_by, skew_from=skew_from, may_broadcast=may_broadcast
+    )
+    crowded = {} if may_broadcast and is_broadcastable(table) else hot_keys(table, keys)
     if not crowded:
         return join(facts, table, keys, how)
     shares = salts_per_key(crowded, keys)

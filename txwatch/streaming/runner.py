@@ -4,15 +4,17 @@ Either way the next run resumes where this one stopped.
 """
 
 from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 from threading import Event, Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txwatch.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
+from txwatch.sources.watchlist_files import listing_in_bulk
 from txwatch.storage.warehouse import Table, Warehouse
 from txwatch.streaming import progress
 
@@ -47,6 +49,10 @@ STATE_ON_HEAP = {_STATE_STORE: f"{_STREAMING}.state.HDFSBackedStateStoreProvider
 # next batch, instead of going through all of its state once more in a batch without input.
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# A running job lists its input at every trigger, even when nothing is new. From 33 folders on,
+# Spark would make each poll a job with a task per folder, whose results far outweigh the listing.
+_POLLING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 # Spark remembers only a query's last hundred batches, so a long run reports them as it goes.
 _SECONDS_PER_REPORT = 10
 
@@ -74,16 +80,27 @@ class _Job:
 
 
 class LiveWarehouse(Warehouse, AbstractContextManager):
-    """A warehouse whose jobs keep running, with a batch every `interval`, until its block ends."""
+    """A warehouse whose jobs keep running, with a batch every `interval`, until its block ends.
+
+    File sources take their listing settings from the session at each poll, so those that suit
+    polling hold for the whole block, unless the session has its own.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None, interval: timedelta) -> None:
         super().__init__(spark, root)
         self.interval = interval
         self.jobs: list[_Job] = []
+        self._settings = ExitStack()
+
+    def __enter__(self) -> Self:
+        self._settings.enter_context(default_settings(self.spark, _POLLING))
+        self._settings.enter_context(listing_in_bulk(self.spark))
+        return self
 
     def __exit__(self, *_) -> None:
-        for job in self.jobs:
-            job.stop()
+        with self._settings:
+            for job in self.jobs:
+                job.stop()
 
     def drain(self) -> None:
         """Wait until all that has arrived has passed every job. Raises if one has failed."""

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from txwatch.functions.times import micros
 from txwatch.operators.alerts import Matching, match_watchlist
+from txwatch.operators.skew import is_broadcastable
 from txwatch.session import in_parallel
 from txwatch.storage.scratch import cached
 from txwatch.storage.warehouse import Table, Warehouse
 from txwatch.streaming.runner import Counters, for_each_batch
 
 _SIDES = ("payments", "entries")
+# Spark sizes Parquet by its compressed bytes. Broadcast rows can be this many times larger.
+_UNPACKED = 8
 
 
 def memories(table: Table) -> list[Table]:
@@ -66,6 +69,11 @@ def match_streams(
             return {}
         return warehouse.pinned(f"clocks-{batch_id}", lambda: latest, of=table)
 
+    def meet(*sides: DataFrame) -> DataFrame:
+        """Each batch would broadcast anew, so the sides are shuffled unless one is small."""
+        is_small = any(is_broadcastable(side, _UNPACKED) for side in sides)
+        return match_watchlist(*sides, matching, may_broadcast=is_small)
+
     def match(batch: DataFrame, batch_id: int) -> Counters:
         cutoff = _watermark(clocks_after(batch_id - 2), matching.lateness)
         is_late = F.coalesce(F.unix_micros("time") <= F.lit(cutoff), F.lit(False))
@@ -88,12 +96,12 @@ def match_streams(
         clocks_after(batch_id, clocks)
 
         new_payments, new_entries = paid.read_version(batch_id), listed.read_version(batch_id)
-        matches = match_watchlist(new_payments, new_entries, matching)
+        matches = meet(new_payments, new_entries)
         if batch_id:
             old_entries = listed.near(new_payments, "card_number").read(before=batch_id)
             old_payments = paid.near(new_entries, "watchlist_id").read(before=batch_id)
-            matches = matches.union(match_watchlist(new_payments, old_entries, matching))
-            matches = matches.union(match_watchlist(old_payments, new_entries, matching))
+            matches = matches.union(meet(new_payments, old_entries))
+            matches = matches.union(meet(old_payments, new_entries))
         store(matches, batch_id)
         return counters
 
